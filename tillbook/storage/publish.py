@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,13 @@ def publish(rows: DataFrame, target: Folder, partition_by: str | None = None) ->
     return target.spark.read.schema(rows.schema).parquet(target.path)
 
 
+def publish_json(value: Any, target: Folder) -> None:
+    """Store a small ``value``, such as a report, as the JSON file ``target``."""
+    with staged(target) as draft:
+        file = Folder(target.spark, draft)
+        file.parent.write_json(file.name, value)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back, in ``spark`` if given.
 
