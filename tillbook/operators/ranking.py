@@ -48,11 +48,12 @@ def top_scores_per_group(rows: DataFrame, group: str, score: str, k: int, rank:
 
     Only the distinct scores are ranked, so tied rows are never gathered, however many they are.
     """
-    rows = materialize(rows.withColumn("_place", F.struct(group, score)))
-    scores = rows.select(group, score).distinct()
-    best = top_k_per_group(scores, [group], [F.desc(score)], k, rank)
-    places = materialize(best.select(F.struct(group, score).alias("_place"), rank))
-    return lookup(rows, places, "_place", "inner").drop("_place")
+    rows = materialize(rows)
+    best = top_k_per_group(rows.select(group, score).distinct(), [group], [F.desc(score)], k, rank)
+    # As one text, the pair also matches where the group or the score is null.
+    place = F.to_json(F.struct(group, score)).alias("_place")
+    places = materialize(best.select(place, rank))
+    return lookup(rows.select("*", place), places, "_place", "inner").drop("_place")
 
 
 def with_rank(rows: DataFrame, score: str, rank: str) -> DataFrame:

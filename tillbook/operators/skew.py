@@ -52,7 +52,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
 def is_small(table: DataFrame) -> bool:
     """Whether all the stored data behind ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
 
 
@@ -70,8 +70,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where any ``key`` may be hot, to a ``table`` with a few rows per key.
 
-    A small table is broadcast; otherwise hot keys are looked for and salted. ``sample_from``
-    names where to look for them when ``rows`` is a stream or costly to compute twice.
+    The key is a number, a text or a date. A small table is broadcast; otherwise hot keys are
+    looked for and salted. ``sample_from`` names where to look for them when ``rows`` is a stream
+    or costly to compute twice.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)

@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which hides skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One class loader for all sessions, so that a stream's batches reuse generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression is a large part of a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.sources.schemas import WAREHOUSE_TABLES, SchemaError, conform
 from tillbook.storage.folders import Folder
@@ -26,7 +28,7 @@ class Shop:
 
         def load(table: str) -> DataFrame | None:
             location = table_location(spark, folder, table)
-            return spark.read.parquet(location.path) if location.exists() else None
+            return read_parquet(location) if location.exists() else None
 
         return cls(load)
 
@@ -95,5 +97,18 @@ def open_shop(spark: SparkSession, source: Source) -> Shop:
     return source if isinstance(source, Shop) else Shop.from_folder(spark, source)
 
 
+def read_parquet(location: Folder) -> DataFrame:
+    """Open a Parquet table. Spark runs a job to learn a schema, so a file's is remembered."""
+    reader = location.spark.read
+    if location.is_file():
+        reader = reader.schema(_file_schema(location.spark, location.path, location.fingerprint()))
+    return reader.parquet(location.path)
+
+
+@lru_cache(maxsize=64)
+def _file_schema(spark: SparkSession, path: str, fingerprint: str) -> StructType:
+    return spark.read.parquet(path).schema
+
+
 def table_location(spark: SparkSession, folder: str | os.PathLike, table: str) -> Folder:
     return Folder(spark, folder) / f"{table}.parquet"

@@ -48,6 +48,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._hadoop_path).isFile()
+
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
         if not self.exists():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.session import temporary_settings
 from tillbook.sources.schemas import conform
-from tillbook.sources.shop import Shop, table_location
+from tillbook.sources.shop import Shop, read_parquet, table_location
 from tillbook.storage.folders import Folder
 from tillbook.storage.publish import materialize, staged
 
@@ -26,10 +27,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def read_feed(source: FeedFolder, table: str, job: Folder, batches: int) -> DataFrame:
-    """Stream ``table`` from the folder ``source``, in about ``batches`` batches for all of it.
+    """Stream ``table`` from the folder ``source``, in ``batches`` or a few more batches in all.
 
     A table of many files is read where it lies, and a later run takes in only the files added
     since. One of too few files is first cut into parts inside the job's folder, once per state of
@@ -40,13 +43,13 @@ def read_feed(source: FeedFolder, table: str, job: Folder, batches: int) -> Data
     spark = job.spark
     files = len(Shop.from_folder(spark, source).table(table).inputFiles())
     feed = table_location(spark, source, table)
-    stored = spark.read.parquet(feed.path)
+    stored = read_parquet(feed)
     reader = spark.readStream.schema(stored.schema)
     if files < max(batches, 2):
         parts = job / "landing" / table / feed.fingerprint()
         files, feed = _cut_into_parts(stored, parts, batches), parts.parent
         reader = reader.option("recursiveFileLookup", True)
-    reader = reader.option("maxFilesPerTrigger", math.ceil(files / batches))
+    reader = reader.option("maxFilesPerTrigger", max(1, files // batches))
     return conform(reader.parquet(feed.path), table)
 
 
@@ -71,7 +74,7 @@ def run_batches(
 def catch_up(job: Folder, writer: DataStreamWriter) -> None:
     """Run a stream from the job's checkpoint to the end of what has arrived."""
     writer = writer.option("checkpointLocation", (job / "checkpoint").path)
-    with temporary_settings(job.spark, _unset(job.spark, _STATE_SETTINGS)):
+    with _STARTING, temporary_settings(job.spark, _unset(job.spark, _STATE_SETTINGS)):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
