@@ -46,7 +46,7 @@ def filled(*columns: str) -> Column:
 
 def is_delete() -> Column:
     """Whether a row of a change feed removes its key. Every other ``op`` is an upsert."""
-    return F.col("op") == "delete"
+    return F.col("op").eqNullSafe("delete")
 
 
 def _as_list(values: str | Sequence[str]) -> list[str]:

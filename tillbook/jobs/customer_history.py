@@ -40,9 +40,12 @@ def merge_customer_history(
     history = history_table(job)
     history.seed(changes.read())
 
-    def take_in(news: DataFrame, batch: int) -> None:
-        merged = changes.merge(batch, news, lambda old: _one_per_moment(old.unionByName(news)))
-        history.merge(batch, news, lambda old: account_versions(merged.new))
+    def take_in(news: DataFrame, number: int) -> None:
+        batch = changes.begin(number, news)
+        contenders = changes.old_rows(batch).unionByName(news)
+        known = materialize(greatest_per_key(contenders, ["customer_id", "changed_at"], ["update_id"]))
+        changes.commit(batch, known)
+        history.commit(history.begin(number, news), account_versions(known))
 
     run_batches(updates, job, take_in)
     open_versions = history.read().where(F.isnull("valid_to"))
@@ -64,14 +67,10 @@ def account_versions(changes: DataFrame) -> DataFrame:
     a deleted account has no state. A version lasts until the next change that counts.
     """
     hot = hot_keys(changes, "customer_id")
-    state = F.when(F.isnull("op") | ~is_delete(), F.struct(*ACCOUNT_VALUES))
-    states = changes.select("customer_id", F.col("changed_at").alias("valid_from"), state.alias("now"))
+    state = F.when(~is_delete(), F.struct(*ACCOUNT_VALUES)).alias("now")
+    states = changes.select("customer_id", F.col("changed_at").alias("valid_from"), state)
     looking_back = Timeline("customer_id", ["valid_from"], previous={"before": "now"})
     counting = looking_back.apply(states, hot).where(~F.col("now").eqNullSafe(F.col("before")))
     looking_ahead = Timeline("customer_id", ["valid_from"], following={"valid_to": "valid_from"})
     versions = looking_ahead.apply(counting.drop("before"), hot).where(filled("now"))
     return versions.select("customer_id", "valid_from", "valid_to", "now.*")
-
-
-def _one_per_moment(changes: DataFrame) -> DataFrame:
-    return materialize(greatest_per_key(changes, ["customer_id", "changed_at"], ["update_id"]))

@@ -28,12 +28,12 @@ def load_order_export(
     job = job_folder(spark, output, "load_order_export")
     orders, quarantine = orders_table(job), quarantine_table(job)
 
-    def take_in(parsed: DataFrame, batch: int) -> None:
+    def take_in(parsed: DataFrame, number: int) -> None:
         good, bad = accepted_orders(parsed), rejected_lines(parsed)
-        orders.merge(
-            batch, good, lambda old: greatest_per_key(old.unionByName(good), ["id"], ["line_id"])
-        )
-        quarantine.merge(batch, bad, lambda old: bad.distinct())
+        batch = orders.begin(number, good)
+        contenders = orders.old_rows(batch).unionByName(good)
+        orders.commit(batch, greatest_per_key(contenders, ["id"], ["line_id"]))
+        quarantine.commit(quarantine.begin(number, bad), bad.distinct())
 
     lines = read_feed(source, "order_export_lines", job, batches)
     run_batches(parse_export_lines(lines), job, take_in)

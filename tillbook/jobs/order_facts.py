@@ -11,6 +11,7 @@ from tillbook.functions.dates import days_between, period_start
 from tillbook.functions.measures import is_refund
 from tillbook.functions.predicates import filled
 from tillbook.functions.products import brand, clean_name
+from tillbook.operators.ranking import greatest_per_key
 from tillbook.operators.skew import attach, lookup
 from tillbook.sources.schemas import WAREHOUSE_TABLES
 from tillbook.sources.shop import Shop, Source, open_shop
@@ -27,27 +28,24 @@ def build_order_facts(spark: SparkSession, source: Source, output: Output = None
     """
     shop = open_shop(spark, source).checked()
     job = job_folder(spark, output, "build_order_facts")
-    winners = {table: _winners(shop.table(table)) for table in WAREHOUSE_TABLES}
-    set_aside = [_set_aside(table, shop.table(table), winners[table]) for table in winners]
+    set_aside = [_set_aside(table, shop.table(table)) for table in WAREHOUSE_TABLES]
     publish(reduce(DataFrame.union, set_aside), job / "quarantine")
-    facts = _facts(Shop.from_frames(**winners))
-    by_month = facts.withColumn("purchase_month", period_start("purchase_ts", "month"))
-    return publish(by_month, job / "order_facts", "purchase_month").drop("purchase_month")
+    facts = _facts(shop).withColumn("purchase_month", period_start("purchase_ts", "month"))
+    return publish(facts, job / "order_facts", "purchase_month").drop("purchase_month")
 
 
 def _winners(rows: DataFrame) -> DataFrame:
-    """The greatest row per key, and whether it was ``contested`` by a different one."""
-    key, *values = rows.columns
-    ends = rows.where(filled(key)).groupBy(key)
-    ends = ends.agg(F.max(F.struct(*values)).alias("top"), F.min(F.struct(*values)).alias("bottom"))
-    contested = (F.col("top") != F.col("bottom")).alias("contested")
-    return materialize(ends.select(key, "top.*", contested))
+    key = rows.columns[0]
+    return greatest_per_key(rows.where(filled(key)), [key])
 
 
-def _set_aside(table: str, rows: DataFrame, winners: DataFrame) -> DataFrame:
+def _set_aside(table: str, rows: DataFrame) -> DataFrame:
+    """Few keys repeat, so they are found from the key column before whole rows are compared."""
     key, row = rows.columns[0], F.struct(*rows.columns)
-    contests = winners.where("contested").select(key, row.alias("winner"))
-    losers = lookup(rows, contests, key, "inner").where(row != F.col("winner")).drop("winner")
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    rivals = materialize(lookup(rows, repeated, key, "left_semi"))
+    judged = lookup(rivals, _winners(rivals).select(key, row.alias("winner")), key, "inner")
+    losers = judged.where(row != F.col("winner")).drop("winner")
     return losers.unionByName(rows.where(F.isnull(key))).select(
         F.lit(table).alias("table_name"),
         F.when(F.isnull(key), "null key").otherwise("lost to another row").alias("reason"),
@@ -55,12 +53,13 @@ def _set_aside(table: str, rows: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def _facts(clean: Shop) -> DataFrame:
-    regions = clean.geo.withColumnRenamed("country", "country_code")
-    accounts = lookup(clean.customers, regions, "country_code")
-    status = clean.status.drop("purchase_ts").withColumnRenamed("order_id", "id")
-    buyers = lookup(clean.orders, accounts.withColumnRenamed("id", "customer_id"), "customer_id")
-    return attach(buyers, status, "id").select(
+def _facts(shop: Shop) -> DataFrame:
+    regions = _winners(shop.geo).withColumnRenamed("country", "country_code")
+    customers = _winners(shop.customers).withColumnRenamed("id", "customer_id")
+    accounts = lookup(customers, regions, "country_code", sample_from=shop.customers)
+    status = _winners(shop.status).drop("purchase_ts").withColumnRenamed("order_id", "id")
+    orders = attach(_winners(shop.orders), status, "id")
+    return lookup(orders, accounts, "customer_id", sample_from=shop.orders).select(
         "id",
         "customer_id",
         "purchase_ts",

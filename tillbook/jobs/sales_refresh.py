@@ -12,7 +12,7 @@ from tillbook.operators.ranking import greatest_per_key
 from tillbook.sources.export_lines import accepted_orders, parse_export_lines
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder, Output, job_folder
-from tillbook.storage.keyed_table import KeyedTable, Merged
+from tillbook.storage.keyed_table import KeyedTable, signed
 from tillbook.storage.publish import materialize
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
 
@@ -43,14 +43,17 @@ def refresh_sales_trend(
     ledger.seed(orders)
     months.seed(_figures(ledger.read()))
 
-    def take_in(news: DataFrame, batch: int) -> None:
-        replaced = ledger.merge(
-            batch, news, lambda old: greatest_per_key(old.unionByName(news), ["id"], ["line_id"])
-        )
-        steps = materialize(_steps(replaced))
-        months.merge(batch, steps, lambda old: _add_up(old.unionByName(steps)))
+    def take_in(news: DataFrame, number: int) -> None:
+        batch = ledger.begin(number, news)
+        old = materialize(ledger.old_rows(batch))
+        new = greatest_per_key(old.unionByName(news), ["id"], ["line_id"])
+        ledger.commit(batch, new)
 
-    exported = accepted_orders(parse_export_lines(lines)).select(ledger.read().columns)
+        steps = materialize(_steps(old, new))
+        batch = months.begin(number, steps)
+        months.commit(batch, _add_up(months.old_rows(batch).unionByName(steps)))
+
+    exported = accepted_orders(parse_export_lines(lines)).select(ledger.columns)
     run_batches(exported, job, take_in)
     return months.read().select(
         F.col("month").try_cast("date").alias("period"),
@@ -79,9 +82,9 @@ def _figures(orders: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _steps(replaced: Merged) -> DataFrame:
+def _steps(old: DataFrame, new: DataFrame) -> DataFrame:
     """Even the distinct order count can be subtracted, as an id's rows are replaced together."""
-    return _figures(replaced.signed("sign"), "sign").select(
+    return _figures(signed(old, new, "sign"), "sign").select(
         "month", *((F.col(name) * F.col("sign")).alias(name) for name in _FIGURES)
     )
 

@@ -33,17 +33,15 @@ def merge_status_updates(
     table = status_table(job)
     table.seed(status)
 
-    def take_in(changes: DataFrame, batch: int) -> None:
-        table.merge(batch, changes, lambda stored: _latest(stored.unionByName(changes)))
+    def take_in(changes: DataFrame, number: int) -> None:
+        batch = table.begin(number, changes)
+        contenders = table.old_rows(batch, with_seed=False).unionByName(changes)
+        table.commit(batch, greatest_per_key(contenders, ["order_id"], ["changed_at", "update_id"]))
 
     run_batches(updates, job, take_in)
-    return table.read().where(F.isnull("op") | ~is_delete()).select(status.columns)
+    return table.read().where(~is_delete()).select(status.columns)
 
 
 def status_table(job: Folder) -> KeyedTable:
     """Status rows in the feed's columns; those that no update has touched have a null ``op``."""
     return KeyedTable(job / "order_status", ddl(TABLES["status_updates"]), "order_id")
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, ["order_id"], ["changed_at", "update_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ _PIECES_PER_TASK = 4
 _SALT = "_salt"
 
 
+@lru_cache(maxsize=32)
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The values of ``key`` too frequent for one task, each with the pieces to cut it into.
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import period_start, year_of
 from tillbook.functions.predicates import filled
 from tillbook.plans import joins
+from tillbook.session import temporary_settings
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import publish
 
 # 2**14 registers: a standard error of 0.8% in 16 KB or less per month and region.
 _SKETCH_LOG_SIZE = 14
+# A task would otherwise sort its rows once it holds 128 sketches; 4,096 of them take 64 MB.
+_SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Together these keep a quantile's rank within 0.06% of the rows.
 _PRICE_POINTS = 1_000
@@ -39,7 +42,9 @@ def approx_buyers_by_period(spark: SparkSession, source: Source, output: Output
         )
     )
     folder = job_folder(spark, output, "approx_buyers_by_period")
-    return buyers_from_sketches(publish(sketches, folder / "buyer_sketches"))
+    with temporary_settings(spark, _SKETCH_SETTINGS):
+        stored = publish(sketches, folder / "buyer_sketches")
+    return buyers_from_sketches(stored)
 
 
 def buyers_from_sketches(sketches: DataFrame) -> DataFrame:

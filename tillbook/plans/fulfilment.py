@@ -57,7 +57,7 @@ def avg_days_to_ship(spark: SparkSession, source: Source, *, currency: str = "EU
     shop = open_shop(spark, source)
     orders = shop.orders.where(F.col("currency") == currency)
     shipped = lookup(orders, _status_spans(shop, "ship_ts"), "id", "inner")
-    return shipped.agg(ratio(F.sum("days"), F.sum("spans"), 2).alias("avg_days_to_ship"))
+    return shipped.agg(ratio(_total("days"), _total("spans"), 2).alias("avg_days_to_ship"))
 
 
 def delivery_by_region(
@@ -87,7 +87,7 @@ def delivery_by_platform(spark: SparkSession, source: Source) -> DataFrame:
     return (
         _with_delivery_spans(shop, counted=F.lit(True))
         .groupBy("purchase_platform")
-        .agg(ratio(F.sum("days"), F.sum("spans"), 4).alias("avg_time_to_deliver"))
+        .agg(ratio(_total("days"), _total("spans"), 4).alias("avg_time_to_deliver"))
     )
 
 
@@ -149,8 +149,13 @@ def _with_delivery_spans(shop: Shop, counted: Column) -> DataFrame:
 
 def _mean_days_by_place(shop: Shop, orders: DataFrame, place: str, name: str) -> DataFrame:
     buyers = orders.groupBy("customer_id").agg(
-        F.sum("days").alias("days"), F.sum("spans").alias("spans")
+        _total("days").alias("days"), _total("spans").alias("spans")
     )
     mean = ratio(joins.weighted_sum("days"), joins.weighted_sum("spans"))
     located = attach(buyers, joins.accounts(shop, place), "customer_id")
     return located.groupBy(place).agg(mean.alias(name))
+
+
+def _total(column: str) -> Column:
+    """A sum over pairs of rows, which a much repeated order can carry beyond 64 bits."""
+    return F.sum(F.col(column).cast("decimal(20,0)"))

@@ -67,8 +67,11 @@ def spend_per_customer(orders: DataFrame, *columns: str) -> DataFrame:
 
 
 def weighted_sum(column: str) -> Column:
-    """The sum of ``column`` over all the pairs that the joined rows stand for."""
-    return F.sum(F.col(column) * matches())
+    """The sum of ``column`` over all the pairs that the joined rows stand for.
+
+    It is a decimal, since repeats on both sides of a join multiply beyond 64 bits.
+    """
+    return F.sum(F.col(column) * matches().cast("decimal(20,0)"))
 
 
 def spend_aov() -> Column:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Container
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.operators.skew import lookup
 from tillbook.session import shuffle_partitions
@@ -14,27 +15,28 @@ from tillbook.storage.folders import Folder, unique_name
 
 _SEED_BATCH = -1
 _PART = "part"
+# True on the one extra row per changed key that hides the key's seed rows.
+_MARKER = "hides_seed"
 # Runs of 2**18 consecutive ids share a partition, so that a batch of recent ids touches few.
 _ID_RUN_BITS = 18
 
 
-class Merged(NamedTuple):
-    """The rows of a batch's keys before and after the batch."""
+class Batch(NamedTuple):
+    """One batch of changes to a table: its keys, where they lie, and the table before it."""
 
-    old: DataFrame
-    new: DataFrame
-
-    def signed(self, sign: str) -> DataFrame:
-        """The old rows with -1 and the new ones with 1 in ``sign``, for keeping totals current."""
-        return self.old.withColumn(sign, F.lit(-1)).union(self.new.withColumn(sign, F.lit(1)))
+    number: int
+    keys: DataFrame
+    parts: set[str]
+    before: dict
 
 
 class KeyedTable:
-    """A stored table that takes in numbered batches, rewriting only the partitions they touch.
+    """A stored table that takes in numbered batches of changes by key.
 
-    A batch writes its partitions to a new folder under ``data``, and then a small file under
-    ``commits`` that says where each partition now lies. Readers go by the last such file, so a
-    batch is applied wholly or not at all, and replaying it after a stop changes nothing.
+    The rows it was seeded with are written once. The rows of keys that have changed since lie in
+    partitions, and a batch rewrites only those it touches. It writes them to a new folder, and then
+    a small file under ``commits`` that says where everything now lies. Readers go by the last such
+    file, so a batch is applied wholly or not at all, and replaying it changes nothing.
 
     ``partition`` must follow from ``key`` alone. By default the key is an id, and runs of ids are
     spread over as many partitions as the session had shuffle partitions when the table was made.
@@ -42,36 +44,64 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, schema: str, key: str, partition: Column | None = None):
         self._folder, self._spark = folder, folder.spark
-        self._schema, self._key, self._partition = schema, key, partition
+        self._schema = StructType.fromDDL(f"{schema}, {_MARKER} boolean")
+        self._key, self._partition = key, partition
+        self.columns = self._schema.names[:-1]
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         state = self._state()
-        return self._read(state, state["partitions"])
+        return self._current(self._read(state["seed"]), self._changed(state, state["partitions"]))
 
     def seed(self, rows: DataFrame) -> None:
-        """Store the table's first rows, unless it exists already."""
+        """Store the table's first rows, unless it exists already. Missing columns are null."""
         if not self._batches():
-            self._commit(_SEED_BATCH, self._state(), rows, replaced=())
+            home = f"data/{unique_name()}"
+            rows.to(self._schema).write.parquet((self._folder / home).path)
+            self._record(_SEED_BATCH, {**self._state(), "seed": [home]})
+
+    def begin(self, number: int, changes: DataFrame) -> Batch:
+        """Start the batch that replaces the rows of the keys in ``changes``, which are not null."""
+        before = self._state(before=number)
+        parts = {row[_PART] for row in changes.select(self._part(before)).distinct().collect()}
+        return Batch(number, changes.select(self._key).distinct(), parts, before)
 
-    def merge(
-        self, batch: int, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-    ) -> Merged:
-        """Replace the stored rows of the keys in ``changes`` by ``resolve(those rows)``.
+    def old_rows(self, batch: Batch, with_seed: bool = True) -> DataFrame:
+        """The rows of the batch's keys before it.
 
-        The keys of ``changes`` are never null. A replayed batch returns what it did the first
-        time, so that tables which are derived from this one can catch up.
+        A replayed batch gets the same rows again, so that tables derived from them can catch up.
         """
-        state = self._state(before=batch)
-        parts = changes.select(self._part(state)).distinct()
-        touched = [row[_PART] for row in parts.collect()]
-        stored, keys = self._read(state, touched), changes.select(self._key).distinct()
-        old = lookup(stored, keys, self._key, "left_semi").select(stored.columns)
-        new = resolve(old).select(stored.columns)
-        if batch not in self._batches():
-            others = lookup(stored, keys, self._key, "left_anti")
-            self._commit(batch, state, others.unionByName(new), replaced=touched)
-        return Merged(old, new)
+        seed = self._read(batch.before["seed"] if with_seed else [])
+        changed = self._changed(batch.before, batch.parts)
+        theirs = (lookup(rows, batch.keys, self._key, "left_semi") for rows in (seed, changed))
+        return self._current(*theirs, sample_from=seed)
+
+    def commit(self, batch: Batch, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of the batch's keys, unless the batch is applied already."""
+        if batch.number in self._batches():
+            return
+        others = lookup(self._changed(batch.before, batch.parts), batch.keys, self._key, "left_anti")
+        stored = others.unionByName(rows.select(self.columns).to(self._schema))
+        if batch.before["seed"]:
+            stored = stored.unionByName(batch.keys.withColumn(_MARKER, F.lit(True)).to(self._schema))
+
+        home = f"data/{unique_name()}"
+        writer = stored.withColumn(_PART, self._part(batch.before)).hint("rebalance", _PART).write
+        writer.partitionBy(_PART).parquet((self._folder / home).path)
+        homes = dict(batch.before["partitions"])
+        for part in batch.parts:
+            homes.pop(part, None)
+        for name in (self._folder / home).children():
+            if name.startswith(f"{_PART}="):
+                homes[name.removeprefix(f"{_PART}=")] = f"{home}/{name}"
+        self._record(batch.number, {**batch.before, "partitions": homes})
+
+    def _current(
+        self, seed: DataFrame, changed: DataFrame, sample_from: DataFrame | None = None
+    ) -> DataFrame:
+        hidden = changed.where(_MARKER).select(self._key)
+        unchanged = lookup(seed, hidden, self._key, "left_anti", sample_from)
+        return unchanged.unionByName(changed.where(F.isnull(_MARKER))).select(self.columns)
 
     def _part(self, state: dict) -> Column:
         part = self._partition
@@ -79,6 +109,15 @@ class KeyedTable:
             part = F.pmod(F.shiftright(self._key, _ID_RUN_BITS), F.lit(state["id_partitions"]))
         return F.coalesce(part.cast("string"), F.lit("none")).alias(_PART)
 
+    def _changed(self, state: dict, parts: Container[str]) -> DataFrame:
+        return self._read([home for part, home in state["partitions"].items() if part in parts])
+
+    def _read(self, homes: list[str]) -> DataFrame:
+        if not homes:
+            return self._spark.range(0).drop("id").to(self._schema)
+        paths = [(self._folder / home).path for home in homes]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
     def _batches(self) -> list[int]:
         names = (self._folder / "commits").children()
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
@@ -86,25 +125,13 @@ class KeyedTable:
     def _state(self, before: float = float("inf")) -> dict:
         done = [batch for batch in self._batches() if batch < before]
         if not done:
-            return {"id_partitions": shuffle_partitions(self._spark), "partitions": {}}
+            return {"seed": [], "id_partitions": shuffle_partitions(self._spark), "partitions": {}}
         return (self._folder / "commits").read_json(f"{max(done)}.json")
 
-    def _read(self, state: dict, parts: Iterable[str]) -> DataFrame:
-        homes = state["partitions"]
-        paths = [(self._folder / homes[part]).path for part in parts if part in homes]
-        if not paths:
-            no_row = F.lit(None).cast(f"struct<{self._schema}>").alias("row")
-            return self._spark.range(0).select(no_row).select("row.*")
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _record(self, batch: int, state: dict) -> None:
+        (self._folder / "commits").write_json(f"{batch}.json", state)
 
-    def _commit(self, batch: int, state: dict, rows: DataFrame, replaced: Iterable[str]) -> None:
-        home = f"data/{unique_name()}"
-        typed = rows.to(self._read(state, ()).schema).withColumn(_PART, self._part(state))
-        typed.hint("rebalance", _PART).write.partitionBy(_PART).parquet((self._folder / home).path)
-        homes = dict(state["partitions"])
-        for part in replaced:
-            homes.pop(part, None)
-        for name in (self._folder / home).children():
-            if name.startswith(f"{_PART}="):
-                homes[name.removeprefix(f"{_PART}=")] = f"{home}/{name}"
-        (self._folder / "commits").write_json(f"{batch}.json", {**state, "partitions": homes})
+
+def signed(old: DataFrame, new: DataFrame, sign: str) -> DataFrame:
+    """``old`` rows with -1 and ``new`` ones with 1 in ``sign``, for keeping totals current."""
+    return old.withColumn(sign, F.lit(-1)).unionByName(new.withColumn(sign, F.lit(1)))

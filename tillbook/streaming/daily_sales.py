@@ -35,8 +35,8 @@ def stream_daily_sales(
     located = lookup(orders, regions, "customer_id", sample_from=shop.orders)
     table = daily_sales_table(job)
 
-    def take_in(changed: DataFrame, batch: int) -> None:
-        table.merge(batch, changed, lambda stored: changed)
+    def take_in(changed: DataFrame, number: int) -> None:
+        table.commit(table.begin(number, changed), changed)
 
     run_batches(_daily_figures(located), job, take_in, mode="update")
     return table.read().select("day.*", "order_count", "total_sales")

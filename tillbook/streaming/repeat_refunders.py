@@ -45,12 +45,15 @@ def stream_repeat_refunders(
     owners = orders.select(F.col("id").alias("order_id"), "customer_id")
     tally = KeyedTable(job / "tally", _TALLY_SCHEMA, "customer_id")
 
-    def take_in(refunds: DataFrame, batch: int) -> None:
+    def take_in(refunds: DataFrame, number: int) -> None:
         theirs = lookup(owners, refunds.select("order_id").distinct(), "order_id", "left_semi")
         news = materialize(lookup(theirs.distinct(), refunds, "order_id", "inner", owners))
-        old, new = tally.merge(batch, news, lambda stored: materialize(_add(stored, news, n)))
+        batch = tally.begin(number, news)
+        old = tally.old_rows(batch)
+        new = materialize(_add(old, news, n))
+        tally.commit(batch, new)
         alerts = _flagged(new, n).join(_flagged(old, n), _CUSTOMER_YEAR, "left_anti")
-        publish(alerts, job / "alerts" / f"batch={batch}")
+        publish(alerts, job / "alerts" / f"batch={number}")
 
     run_batches(_unseen_refunds(read_feed(source, "order_status", job, batches)), job, take_in)
     return _flagged(tally.read(), n)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import period_start
 from tillbook.functions.predicates import filled, is_delete
 from tillbook.storage.folders import Folder, Output, job_folder
-from tillbook.storage.keyed_table import KeyedTable
+from tillbook.storage.keyed_table import KeyedTable, signed
 from tillbook.storage.publish import materialize
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
 
@@ -29,10 +29,13 @@ def stream_refunds_by_week(
     refunded = KeyedTable(job / "refunded_orders", "order_id bigint, week date", "order_id")
     weeks = weekly_refunds_table(job)
 
-    def take_in(orders: DataFrame, batch: int) -> None:
-        moved = refunded.merge(batch, orders, lambda stored: orders.where(filled("week")))
-        steps = materialize(_total_per_week(moved.signed("refunds")))
-        weeks.merge(batch, steps, lambda stored: _total_per_week(stored.unionByName(steps)))
+    def take_in(orders: DataFrame, number: int) -> None:
+        batch, new = refunded.begin(number, orders), orders.where(filled("week"))
+        refunded.commit(batch, new)
+
+        steps = materialize(_total_per_week(signed(refunded.old_rows(batch), new, "refunds")))
+        batch = weeks.begin(number, steps)
+        weeks.commit(batch, _total_per_week(weeks.old_rows(batch).unionByName(steps)))
 
     updates = read_feed(source, "status_updates", job, batches)
     run_batches(_latest_refund_week(updates), job, take_in, mode="update")
