@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +18,13 @@ from tillbook.plans import (
     retention,
     sales,
 )
+from tillbook.session import in_parallel
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import publish
 
 Analysis = Callable[[SparkSession, Source], DataFrame]
 
-# Reports that run side by side, so that the small last stages of one leave no executor idle.
-_AT_ONCE = 4
-
 
 def by_name(*analyses: Analysis) -> dict[str, Analysis]:
     return {analysis.__name__: analysis for analysis in analyses}
@@ -107,13 +103,11 @@ def run_reports(
     shop = open_shop(spark, source).checked()
     job = job_folder(spark, output, "reports")
 
-    @inheritable_thread_target(spark)
     def store(name: str) -> DataFrame:
         stored = publish(reports[name](spark, shop), job / name)
         return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
-    with ThreadPoolExecutor(_AT_ONCE) as pool:
-        return reduce(DataFrame.union, pool.map(store, reports))
+    return reduce(DataFrame.union, in_parallel(spark, store, reports))
 
 
 def run_basic_reports(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import days_between
 from tillbook.functions.measures import order_count, revenue
 from tillbook.functions.predicates import filled
+from tillbook.session import in_parallel
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import materialize, publish, publish_json
@@ -22,6 +23,8 @@ Centres = list[list[float]]
 _AXES = ("recency_days", "log_order_count", "log_total_sales")
 # The share of buyers that may lie nearer to another segment's mean than to their own.
 _MISPLACED_SHARE = 0.01
+_STARTS = 4
+_STARTING_POINTS = 200_000
 
 
 def customer_segments(
@@ -39,7 +42,7 @@ def customer_segments(
     scaled = [(F.col(axis) - scale["mean"]) * scale["factor"] for axis, scale in scaling.items()]
     points = buyers.withColumn("point", F.array(*scaled))
 
-    segments = [] if buyers.isEmpty() else _settle(points, _k_means(points, k, seed), k)
+    segments = [] if buyers.isEmpty() else _settle(points, _starting_centres(points, k, seed), k)
     publish_json({"axes": _AXES, "scaling": scaling, "segments": segments}, job / "model.json")
     segment = _nearest([segment["centre"] for segment in segments]).alias("segment")
     members = points.select("customer_id", "recency_days", "order_count", "total_sales", segment)
@@ -78,17 +81,31 @@ def _scaling(buyers: DataFrame) -> dict[str, dict[str, float]]:
     return scales.first().asDict(recursive=True)
 
 
-def _k_means(points: DataFrame, k: int, seed: int) -> Centres:
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.01).fit(vectors)
-    return [centre.tolist() for centre in model.clusterCenters()]
+def _starting_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """The best of several k-means runs, as a single one can stop in a poor local optimum.
+
+    They only choose where to start, so on a large table a sample spares them dozens of passes.
+    """
+    fraction = min(1.0, _STARTING_POINTS / points.count())
+    sample = materialize(points.sample(fraction, seed=seed).groupBy("point").count())
+    few = sample.take(k + 1)
+    if len(few) <= k:
+        return [row.point for row in few]
+    vectors = sample.withColumn("features", array_to_vector(F.col("point")))
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + start, weightCol="count", maxIter=50, tol=0.02).fit(vectors)
+
+    models = in_parallel(points.sparkSession, fit, range(_STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: Centres, k: int) -> list[dict]:
-    """Make sure of what k-means leaves open: that no segment is empty and that it converged.
+    """Run k-means steps over all points until no segment is empty and few points are misplaced.
 
-    A missing segment starts at the point farthest from its centre. Every pass but the last lowers
-    the total squared distance, so the loop ends; as a rule the first pass is the last.
+    A missing segment starts at the point farthest from its centre. The total squared distance
+    keeps falling, so the loop ends; as a rule it does so after a pass or two.
     """
     while True:
         centres = sorted(centres, key=lambda centre: centre[::-1])

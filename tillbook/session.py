@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+A = TypeVar("A")
+B = TypeVar("B")
+
+_AT_ONCE = 4
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,6 +46,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_parallel(spark: SparkSession, work: Callable[[A], B], items: Iterable[A]) -> list[B]:
+    """Do ``work`` for a few items at a time, so that one's small stages leave no executor idle."""
+    with ThreadPoolExecutor(_AT_ONCE) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in jobs]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the former ones back after it."""
