@@ -14,7 +14,6 @@ from tests.support import (
     assert_matches_sql,
     bag,
     day,
-    read_json,
     rows,
     side_by_side,
     write_shop,
@@ -45,9 +44,9 @@ LAST_STEPS = {
     "load_order_export": "quarantine/commits/1.json",
     "merge_status_updates": "order_status/commits/1.json",
     "merge_customer_history": "history/commits/1.json",
-    "refresh_sales_trend": "monthly_sales/commits/1.json",
-    "stream_daily_sales": "daily_sales/commits/1.json",
-    "stream_refunds_by_week": "refunds_by_week/commits/1.json",
+    "refresh_sales_trend": "monthly_sales/2",
+    "stream_daily_sales": "daily_sales/2",
+    "stream_refunds_by_week": "refunds_by_week/2",
     "stream_repeat_refunders": "alerts/batch=1",
 }
 
@@ -134,7 +133,7 @@ def test_a_run_with_nothing_new_adds_no_batch(spark, runs):
     folder = runs[0] / "stream_refunds_by_week"
     again = stream_refunds_by_week(spark, folder / "shop", folder / "out", batches=2)
     assert_matches_sql(again, "stream_refunds_by_week", folder / "shop")
-    assert len(list((folder / "out" / "refunds_by_week" / "commits").glob("*.json"))) == 3
+    assert len(list((folder / "out" / "refunds_by_week").glob("[0-9]"))) == 3
 
 
 def test_a_replaced_feed_file_can_take_a_refund_back(spark, tmp_path):
@@ -153,5 +152,5 @@ def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, make_
     line = {"line_id": 1, "file_name": "a.csv", "raw_line": "1,,2023-02-09,,,,5.01,"}
     trend = refresh_sales_trend(spark, make_shop(store_orders=stored, order_export_lines=[line]), tmp_path)
     assert bag(trend) == bag([(day("2023-02-01"), 2, 15.01, 7.51), (day("2023-03-01"), 1, 10.0, 10.0)])
-    written = read_json(tmp_path / "monthly_sales" / "commits" / "0.json")["partitions"]
-    assert set(written) == {"2023-01-01", "2023-02-01"}
+    written = spark.read.parquet(str(tmp_path / "monthly_sales" / "1")).select("period")
+    assert bag(written) == bag([(day("2023-01-01"),), (day("2023-02-01"),)])

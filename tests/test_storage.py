@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import as_if_large, bag, read_json, rows
 from tillbook.session import temporary_settings
+from tillbook.storage import totals_table
 from tillbook.storage.folders import Folder, job_folder, shared_folder
 from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize, publish
@@ -65,7 +66,7 @@ class TestKeyedTable:
     def upsert(self, spark, table, number, *records):
         """Apply one batch, where a null value deletes its key, and return the rows it replaced."""
         changes = materialize(self.frame(spark, *records).coalesce(1))
-        batch = table.begin(number, changes)
+        batch = table.begin(changes, number)
         table.commit(batch, changes.where("value is not null"))
         return rows(table.old_rows(batch))
 
@@ -95,3 +96,21 @@ class TestKeyedTable:
         resized.conf.set("spark.sql.shuffle.partitions", "3")
         reopened = KeyedTable(Folder(resized, tmp_path), "key long, value string", "key")
         assert self.upsert(resized, reopened, 1, (5 * FAR, "y")) == [(5 * FAR, "x")]
+
+
+def test_totals_follow_their_steps_through_replays_and_full_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(totals_table, "FULL_VERSION_EVERY", 2)
+    schema = "key string, n long, money long"
+    table = totals_table.TotalsTable(Folder(spark, tmp_path), schema, ["key"], count="n")
+
+    def add(batch, *steps):
+        table.add(spark.createDataFrame(list(steps), schema), batch)
+
+    table.seed(spark.createDataFrame([("a", 1, None), (None, 1, 5), ("c", 1, None)], schema))
+    add(0, ("a", 1, 7), ("a", 1, None), (None, -1, -5))
+    add(0, ("a", 100, 100))
+    assert bag(table.read()) == bag([("a", 3, 7), ("c", 1, None)])
+    add(1, ("b", 1, 1))
+    add(2, (None, 2, 3))
+    assert bag(table.read()) == bag([("a", 3, 7), ("b", 1, 1), ("c", 1, None), (None, 2, 3)])
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"2", "3"}

@@ -41,11 +41,11 @@ def merge_customer_history(
     history.seed(changes.read())
 
     def take_in(news: DataFrame, number: int) -> None:
-        batch = changes.begin(number, news)
+        batch = changes.begin(news, number)
         contenders = changes.old_rows(batch).unionByName(news)
         known = materialize(greatest_per_key(contenders, ["customer_id", "changed_at"], ["update_id"]))
         changes.commit(batch, known)
-        history.commit(history.begin(number, news), account_versions(known))
+        history.commit(history.begin(news, number), account_versions(known))
 
     run_batches(updates, job, take_in)
     open_versions = history.read().where(F.isnull("valid_to"))

@@ -30,10 +30,10 @@ def load_order_export(
 
     def take_in(parsed: DataFrame, number: int) -> None:
         good, bad = accepted_orders(parsed), rejected_lines(parsed)
-        batch = orders.begin(number, good)
+        batch = orders.begin(good, number)
         contenders = orders.old_rows(batch).unionByName(good)
         orders.commit(batch, greatest_per_key(contenders, ["id"], ["line_id"]))
-        quarantine.commit(quarantine.begin(number, bad), bad.distinct())
+        quarantine.commit(quarantine.begin(bad, number), bad.distinct())
 
     lines = read_feed(source, "order_export_lines", job, batches)
     run_batches(parse_export_lines(lines), job, take_in)

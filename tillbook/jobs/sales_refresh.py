@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import period_start
@@ -12,13 +12,14 @@ from tillbook.operators.ranking import greatest_per_key
 from tillbook.sources.export_lines import accepted_orders, parse_export_lines
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder, Output, job_folder
-from tillbook.storage.keyed_table import KeyedTable, signed
+from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize
+from tillbook.storage.totals_table import TotalsTable, signed
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
 
 _LEDGER_SCHEMA = "id bigint, purchase_ts date, usd_price decimal(12,2), line_id bigint"
 _MONTHS_SCHEMA = (
-    "month string, order_rows bigint, order_count bigint, priced bigint, sales decimal(38,2)"
+    "period date, order_rows bigint, order_count bigint, priced bigint, sales decimal(38,2)"
 )
 _FIGURES = ("order_rows", "order_count", "priced", "sales")
 
@@ -39,42 +40,33 @@ def refresh_sales_trend(
     job = job_folder(spark, output, "refresh_sales_trend")
     orders = Shop.from_folder(spark, source).orders
     lines = read_feed(source, "order_export_lines", job, batches)
-    ledger, months = KeyedTable(job / "ledger", _LEDGER_SCHEMA, "id"), monthly_table(job)
+    ledger, months = KeyedTable(job / "ledger", _LEDGER_SCHEMA, "id"), monthly_sales_table(job)
     ledger.seed(orders)
     months.seed(_figures(ledger.read()))
 
     def take_in(news: DataFrame, number: int) -> None:
-        batch = ledger.begin(number, news)
+        batch = ledger.begin(news, number)
         old = materialize(ledger.old_rows(batch))
         new = greatest_per_key(old.unionByName(news), ["id"], ["line_id"])
         ledger.commit(batch, new)
-
-        steps = materialize(_steps(old, new))
-        batch = months.begin(number, steps)
-        months.commit(batch, _add_up(months.old_rows(batch).unionByName(steps)))
+        months.add(_steps(old, new), number)
 
     exported = accepted_orders(parse_export_lines(lines)).select(ledger.columns)
     run_batches(exported, job, take_in)
     return months.read().select(
-        F.col("month").try_cast("date").alias("period"),
+        "period",
         "order_count",
         F.when(F.col("priced") > 0, F.col("sales")).cast("double").alias("total_sales"),
         ratio(F.col("sales"), F.col("priced"), 2).alias("aov"),
     )
 
 
-def monthly_table(job: Folder) -> KeyedTable:
-    """Figures that add up, with one partition per month and one for undated orders."""
-    return KeyedTable(job / "monthly_sales", _MONTHS_SCHEMA, "month", partition=F.col("month"))
-
-
-def _month() -> Column:
-    first_day = period_start("purchase_ts", "month").cast("string")
-    return F.coalesce(first_day, F.lit("undated")).alias("month")
+def monthly_sales_table(job: Folder) -> TotalsTable:
+    return TotalsTable(job / "monthly_sales", _MONTHS_SCHEMA, ["period"], count="order_rows")
 
 
 def _figures(orders: DataFrame, *by: str) -> DataFrame:
-    return orders.groupBy(_month(), *by).agg(
+    return orders.groupBy(period_start("purchase_ts", "month").alias("period"), *by).agg(
         F.count("*").alias("order_rows"),
         order_count().alias("order_count"),
         priced_rows().alias("priced"),
@@ -85,10 +77,5 @@ def _figures(orders: DataFrame, *by: str) -> DataFrame:
 def _steps(old: DataFrame, new: DataFrame) -> DataFrame:
     """Even the distinct order count can be subtracted, as an id's rows are replaced together."""
     return _figures(signed(old, new, "sign"), "sign").select(
-        "month", *((F.col(name) * F.col("sign")).alias(name) for name in _FIGURES)
+        "period", *((F.col(name) * F.col("sign")).alias(name) for name in _FIGURES)
     )
-
-
-def _add_up(figures: DataFrame) -> DataFrame:
-    totals = figures.groupBy("month").agg(*(F.sum(name).alias(name) for name in _FIGURES))
-    return totals.where(F.col("order_rows") > 0)

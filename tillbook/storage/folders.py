@@ -19,7 +19,7 @@ Output = str | os.PathLike | None
 
 
 class Folder:
-    """A path on a Hadoop file system. It offers no way to delete anything."""
+    """A path on a Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
@@ -116,3 +116,11 @@ def job_folder(spark: SparkSession, output: Output, job: str) -> Folder:
     if output is not None:
         return Folder(spark, output)
     return shared_folder(spark) / "tillbook" / job / unique_name()
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """Make a new folder in the shared one, which is removed when the application ends."""
+    folder = job_folder(spark, None, "scratch")
+    folder._files.mkdirs(folder._hadoop_path)
+    folder._files.deleteOnExit(folder._hadoop_path)
+    return folder

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.skew import lookup
+from tillbook.operators.skew import is_small, lookup
 from tillbook.session import shuffle_partitions
 from tillbook.storage.folders import Folder, unique_name
+from tillbook.storage.publish import read_parts
 
 _SEED_BATCH = -1
 _PART = "part"
@@ -31,21 +32,19 @@ class Batch(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table that takes in numbered batches of changes by key.
+    """A stored table that takes in numbered batches of changes by a numeric id.
 
-    The rows it was seeded with are written once. The rows of keys that have changed since lie in
+    The rows it was seeded with are written once. The rows of ids that have changed since lie in
     partitions, and a batch rewrites only those it touches. It writes them to a new folder, and then
     a small file under ``commits`` that says where everything now lies. Readers go by the last such
     file, so a batch is applied wholly or not at all, and replaying it changes nothing.
 
-    ``partition`` must follow from ``key`` alone. By default the key is an id, and runs of ids are
-    spread over as many partitions as the session had shuffle partitions when the table was made.
+    There are as many partitions as the session had shuffle partitions when the table was made.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: str, partition: Column | None = None):
-        self._folder, self._spark = folder, folder.spark
+    def __init__(self, folder: Folder, schema: str, key: str):
+        self._folder, self._key = folder, key
         self._schema = StructType.fromDDL(f"{schema}, {_MARKER} boolean")
-        self._key, self._partition = key, partition
         self.columns = self._schema.names[:-1]
 
     def read(self) -> DataFrame:
@@ -60,14 +59,14 @@ class KeyedTable:
             rows.to(self._schema).write.parquet((self._folder / home).path)
             self._record(_SEED_BATCH, {**self._state(), "seed": [home]})
 
-    def begin(self, number: int, changes: DataFrame) -> Batch:
-        """Start the batch that replaces the rows of the keys in ``changes``, which are not null."""
-        before = self._state(before=number)
-        parts = {row[_PART] for row in changes.select(self._part(before)).distinct().collect()}
-        return Batch(number, changes.select(self._key).distinct(), parts, before)
+    def begin(self, changes: DataFrame, number: int) -> Batch:
+        """Start the batch that replaces the rows of the ids in ``changes``, which are not null."""
+        before, keys = self._state(before=number), changes.select(self._key)
+        parts = {row[_PART] for row in keys.select(self._part(before)).distinct().collect()}
+        return Batch(number, keys if is_small(keys) else keys.distinct(), parts, before)
 
     def old_rows(self, batch: Batch, with_seed: bool = True) -> DataFrame:
-        """The rows of the batch's keys before it.
+        """The rows of the batch's ids before it.
 
         A replayed batch gets the same rows again, so that tables derived from them can catch up.
         """
@@ -77,24 +76,23 @@ class KeyedTable:
         return self._current(*theirs, sample_from=seed)
 
     def commit(self, batch: Batch, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the batch's keys, unless the batch is applied already."""
-        if batch.number in self._batches():
+        """Make ``rows`` the only rows of the batch's ids, unless the batch is applied already."""
+        number, keys, parts, before = batch
+        if number in self._batches():
             return
-        others = lookup(self._changed(batch.before, batch.parts), batch.keys, self._key, "left_anti")
+        others = lookup(self._changed(before, parts), keys, self._key, "left_anti")
         stored = others.unionByName(rows.select(self.columns).to(self._schema))
-        if batch.before["seed"]:
-            stored = stored.unionByName(batch.keys.withColumn(_MARKER, F.lit(True)).to(self._schema))
+        if before["seed"]:
+            stored = stored.unionByName(keys.withColumn(_MARKER, F.lit(True)).to(self._schema))
 
         home = f"data/{unique_name()}"
-        writer = stored.withColumn(_PART, self._part(batch.before)).hint("rebalance", _PART).write
+        writer = stored.withColumn(_PART, self._part(before)).hint("rebalance", _PART).write
         writer.partitionBy(_PART).parquet((self._folder / home).path)
-        homes = dict(batch.before["partitions"])
-        for part in batch.parts:
-            homes.pop(part, None)
+        homes = {part: path for part, path in before["partitions"].items() if part not in parts}
         for name in (self._folder / home).children():
             if name.startswith(f"{_PART}="):
                 homes[name.removeprefix(f"{_PART}=")] = f"{home}/{name}"
-        self._record(batch.number, {**batch.before, "partitions": homes})
+        self._record(number, {**before, "partitions": homes})
 
     def _current(
         self, seed: DataFrame, changed: DataFrame, sample_from: DataFrame | None = None
@@ -104,34 +102,25 @@ class KeyedTable:
         return unchanged.unionByName(changed.where(F.isnull(_MARKER))).select(self.columns)
 
     def _part(self, state: dict) -> Column:
-        part = self._partition
-        if part is None:
-            part = F.pmod(F.shiftright(self._key, _ID_RUN_BITS), F.lit(state["id_partitions"]))
-        return F.coalesce(part.cast("string"), F.lit("none")).alias(_PART)
+        run = F.shiftright(self._key, _ID_RUN_BITS)
+        return F.pmod(run, F.lit(state["partition_count"])).cast("string").alias(_PART)
 
     def _changed(self, state: dict, parts: Container[str]) -> DataFrame:
         return self._read([home for part, home in state["partitions"].items() if part in parts])
 
     def _read(self, homes: list[str]) -> DataFrame:
-        if not homes:
-            return self._spark.range(0).drop("id").to(self._schema)
-        paths = [(self._folder / home).path for home in homes]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return read_parts(self._folder, homes, self._schema)
 
     def _batches(self) -> list[int]:
         names = (self._folder / "commits").children()
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def _state(self, before: float = float("inf")) -> dict:
-        done = [batch for batch in self._batches() if batch < before]
-        if not done:
-            return {"seed": [], "id_partitions": shuffle_partitions(self._spark), "partitions": {}}
-        return (self._folder / "commits").read_json(f"{max(done)}.json")
-
-    def _record(self, batch: int, state: dict) -> None:
-        (self._folder / "commits").write_json(f"{batch}.json", state)
-
-
-def signed(old: DataFrame, new: DataFrame, sign: str) -> DataFrame:
-    """``old`` rows with -1 and ``new`` ones with 1 in ``sign``, for keeping totals current."""
-    return old.withColumn(sign, F.lit(-1)).unionByName(new.withColumn(sign, F.lit(1)))
+        done = [number for number in self._batches() if number < before]
+        if done:
+            return (self._folder / "commits").read_json(f"{max(done)}.json")
+        count = shuffle_partitions(self._folder.spark)
+        return {"seed": [], "partition_count": count, "partitions": {}}
+
+    def _record(self, number: int, state: dict) -> None:
+        (self._folder / "commits").write_json(f"{number}.json", state)

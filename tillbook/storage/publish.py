@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillbook.storage.folders import Folder, job_folder, unique_name
+from tillbook.storage.folders import Folder, scratch_folder, unique_name
 
 
 @contextmanager
@@ -51,6 +52,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     This cuts the lineage, survives the loss of executors and tells Spark the rows' true size.
     """
     spark = spark or rows.sparkSession
-    path = job_folder(spark, None, "intermediate").path
+    path = (scratch_folder(spark) / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def read_parts(folder: Folder, parts: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some Parquet folders inside ``folder``, of which there may be none."""
+    if not parts:
+        return folder.spark.range(0).drop("id").to(schema).limit(0)
+    return folder.spark.read.schema(schema).parquet(*((folder / part).path for part in parts))

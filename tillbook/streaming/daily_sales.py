@@ -10,9 +10,15 @@ from tillbook.operators.skew import lookup
 from tillbook.plans import joins
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder, Output, job_folder
-from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize
+from tillbook.storage.totals_table import TotalsTable
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
+from tillbook.streaming.repeats import first_sightings
+
+_SCHEMA = (
+    "purchase_ts date, region string, "
+    "order_rows bigint, order_count bigint, total_sales decimal(38,2)"
+)
 
 
 def stream_daily_sales(
@@ -24,8 +30,9 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep daily orders and revenue per region current from a stream of orders.
 
-    A redelivered row counts once, however late it comes. A buyer who reaches several regions is
-    counted in the last of them by name. The result is stored as ``daily_sales``.
+    A redelivered row counts once, however late it comes. Accounts are taken to stand still, and a
+    buyer who reaches several regions is counted in the last of them by name. The result is stored
+    as ``daily_sales``.
     """
     job = job_folder(spark, output, "stream_daily_sales")
     shop = Shop.from_folder(spark, source)
@@ -34,36 +41,29 @@ def stream_daily_sales(
     orders = read_feed(source, "store_orders", job, batches)
     located = lookup(orders, regions, "customer_id", sample_from=shop.orders)
     table = daily_sales_table(job)
-
-    def take_in(changed: DataFrame, number: int) -> None:
-        table.commit(table.begin(number, changed), changed)
-
-    run_batches(_daily_figures(located), job, take_in, mode="update")
-    return table.read().select("day.*", "order_count", "total_sales")
+    run_batches(first_sightings(_entries(located)), job, table.add, "update", reduce=_steps)
+    figures = table.read().drop("order_rows")
+    return figures.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
-def daily_sales_table(job: Folder) -> KeyedTable:
-    """The stored figures. The key is a struct, so that null days and regions match too."""
-    schema = "day struct<purchase_ts date, region string>, order_count bigint, total_sales double"
-    return KeyedTable(job / "daily_sales", schema, "day", partition=F.year("day.purchase_ts"))
+def daily_sales_table(job: Folder) -> TotalsTable:
+    return TotalsTable(job / "daily_sales", _SCHEMA, ["purchase_ts", "region"], count="order_rows")
 
 
-def _daily_figures(orders: DataFrame) -> DataFrame:
+def _entries(orders: DataFrame) -> DataFrame:
     """A stream cannot count distinct ids, so each row is entered twice before repeats are dropped.
 
-    The whole row carries the price and survives once per distinct row. The entry without it
-    survives once per order, day and region.
+    The entry with the row's details survives once per distinct row, and carries the price. The
+    one without them survives once per order, day and region.
     """
-    whole_row = F.struct(*orders.columns)
-    entries = orders.select(
-        "purchase_ts", "region", "id", F.explode(F.array(whole_row, F.lit(None))).alias("row")
-    )
-    return (
-        entries.dropDuplicates()
-        .groupBy("purchase_ts", "region")
-        .agg(
-            F.count(F.when(F.isnull("row"), F.col("id"))).alias("order_count"),
-            F.sum("row.usd_price").cast("double").alias("total_sales"),
-        )
-        .select(F.struct("purchase_ts", "region").alias("day"), "order_count", "total_sales")
+    counted_by = ("purchase_ts", "region", "id")
+    details = F.struct(*(name for name in orders.columns if name not in counted_by))
+    return orders.select(*counted_by, F.explode(F.array(details, F.lit(None))).alias("details"))
+
+
+def _steps(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("purchase_ts", "region").agg(
+        F.count("details").alias("order_rows"),
+        F.count(F.when(F.isnull("details"), F.col("id"))).alias("order_count"),
+        F.sum("details.usd_price").alias("total_sales"),
     )

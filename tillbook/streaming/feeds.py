@@ -58,15 +58,16 @@ def run_batches(
     job: Folder,
     take_in: Callable[[DataFrame, int], object],
     mode: str = "append",
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Call ``take_in(rows, batch number)`` for each batch that ``job`` has not finished yet.
 
-    A batch's rows are stored before they are handed over. They can then be read repeatedly, and
-    with adaptive execution, which Spark turns off inside a stateful stream.
+    A batch's rows pass through ``reduce`` and are stored before they are handed over. They can then
+    be read repeatedly, and with adaptive execution, which Spark turns off in a stateful stream.
     """
 
     def hand_over(rows: DataFrame, batch: int) -> None:
-        take_in(materialize(rows, job.spark), batch)
+        take_in(materialize(reduce(rows), job.spark), batch)
 
     catch_up(job, stream.writeStream.outputMode(mode).foreachBatch(hand_over))
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_between
 from tillbook.functions.predicates import filled
 from tillbook.operators.skew import hot_keys, salted_join
 from tillbook.sources.shop import Shop
-from tillbook.storage.folders import Output, job_folder
+from tillbook.storage.folders import Folder, Output, job_folder
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, catch_up, read_feed
+from tillbook.streaming.repeats import drop_repeats
 
 _ORDER_COLUMNS = ("id", "customer_id", "product_name", "usd_price", "purchase_ts")
 
@@ -29,18 +29,29 @@ def stream_refunded_orders(
     table ``refunded_orders`` exactly once, however far apart its two rows arrive.
     """
     job = job_folder(spark, output, "stream_refunded_orders")
-    orders = read_feed(source, "store_orders", job, batches).where(filled("id"))
-    status = read_feed(source, "order_status", job, batches).withColumnRenamed("order_id", "id")
-    # The join's state depends on which ids are salted, so an output's first run settles that.
-    known = Shop.from_folder(spark, source).orders.where(filled("id"))
-    hot = job.settle("hot_ids.json", lambda: list(hot_keys(known, "id").items()))
-    matches = salted_join(
-        orders.select(*_ORDER_COLUMNS).dropDuplicates(),
-        status.where(filled("id", "refund_ts")).select("id", "refund_ts").dropDuplicates(),
-        "id",
-        "inner",
-        dict(hot),
-    ).withColumn("days_to_refund", days_between("purchase_ts", "refund_ts"))
+    shop = Shop.from_folder(spark, source)
+    orders = _orders(read_feed(source, "store_orders", job, batches))
+    refunds = _refunds(read_feed(source, "order_status", job, batches))
+    hot_orders = _hot_ids(job, "hot_orders.json", _orders(shop.orders))
+    hot_refunds = _hot_ids(job, "hot_refunds.json", _refunds(shop.status))
+    orders, refunds = drop_repeats(orders, "id", hot_orders), drop_repeats(refunds, "id", hot_refunds)
+    matches = salted_join(orders, refunds, "id", "inner", hot_orders).withColumn(
+        "days_to_refund", days_between("purchase_ts", "refund_ts")
+    )
     target = (job / "refunded_orders").path
     catch_up(job, matches.writeStream.format("parquet").option("path", target))
     return spark.read.schema(matches.schema).parquet(target)
+
+
+def _orders(orders: DataFrame) -> DataFrame:
+    return orders.where(filled("id")).select(*_ORDER_COLUMNS)
+
+
+def _refunds(status: DataFrame) -> DataFrame:
+    refunds = status.where(filled("order_id", "refund_ts"))
+    return refunds.select(F.col("order_id").alias("id"), "refund_ts")
+
+
+def _hot_ids(job: Folder, file: str, rows: DataFrame) -> dict:
+    """The stream's state depends on which ids are spread, so an output's first run settles it."""
+    return dict(job.settle(file, lambda: list(hot_keys(rows, "id").items())))

@@ -14,6 +14,7 @@ from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize, publish
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
+from tillbook.streaming.repeats import first_sightings
 
 _CUSTOMER_YEAR = ["customer_id", "refund_year"]
 _TALLY_SCHEMA = (
@@ -48,27 +49,24 @@ def stream_repeat_refunders(
     def take_in(refunds: DataFrame, number: int) -> None:
         theirs = lookup(owners, refunds.select("order_id").distinct(), "order_id", "left_semi")
         news = materialize(lookup(theirs.distinct(), refunds, "order_id", "inner", owners))
-        batch = tally.begin(number, news)
+        batch = tally.begin(news, number)
         old = tally.old_rows(batch)
         new = materialize(_add(old, news, n))
         tally.commit(batch, new)
         alerts = _flagged(new, n).join(_flagged(old, n), _CUSTOMER_YEAR, "left_anti")
         publish(alerts, job / "alerts" / f"batch={number}")
 
-    run_batches(_unseen_refunds(read_feed(source, "order_status", job, batches)), job, take_in)
+    status = read_feed(source, "order_status", job, batches)
+    run_batches(first_sightings(_entries(status)), job, take_in, "update")
     return _flagged(tally.read(), n)
 
 
-def _unseen_refunds(status: DataFrame) -> DataFrame:
-    """Each refund date of an order once, and an undated row with its first refund in a year."""
-    return (
-        status.where(filled("order_id", "refund_ts"))
-        .select(
-            "order_id",
-            year_of("refund_ts").alias("refund_year"),
-            F.explode(F.array("refund_ts", F.lit(None))).alias("refund_ts"),
-        )
-        .dropDuplicates()
+def _entries(status: DataFrame) -> DataFrame:
+    """Each refund with its date and without. The undated entry is new once per order and year."""
+    return status.where(filled("order_id", "refund_ts")).select(
+        "order_id",
+        year_of("refund_ts").alias("refund_year"),
+        F.explode(F.array("refund_ts", F.lit(None))).alias("refund_ts"),
     )
 
 

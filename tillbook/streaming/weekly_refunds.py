@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import period_start
 from tillbook.functions.predicates import filled, is_delete
 from tillbook.storage.folders import Folder, Output, job_folder
-from tillbook.storage.keyed_table import KeyedTable, signed
-from tillbook.storage.publish import materialize
+from tillbook.storage.keyed_table import KeyedTable
+from tillbook.storage.totals_table import TotalsTable, signed
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
 
 
@@ -30,21 +30,17 @@ def stream_refunds_by_week(
     weeks = weekly_refunds_table(job)
 
     def take_in(orders: DataFrame, number: int) -> None:
-        batch, new = refunded.begin(number, orders), orders.where(filled("week"))
+        batch, new = refunded.begin(orders, number), orders.where(filled("week"))
         refunded.commit(batch, new)
-
-        steps = materialize(_total_per_week(signed(refunded.old_rows(batch), new, "refunds")))
-        batch = weeks.begin(number, steps)
-        weeks.commit(batch, _total_per_week(weeks.old_rows(batch).unionByName(steps)))
+        weeks.add(signed(refunded.old_rows(batch), new, "refunds"), number)
 
     updates = read_feed(source, "status_updates", job, batches)
     run_batches(_latest_refund_week(updates), job, take_in, mode="update")
     return weeks.read()
 
 
-def weekly_refunds_table(job: Folder) -> KeyedTable:
-    schema = "week date, refunds bigint"
-    return KeyedTable(job / "refunds_by_week", schema, "week", partition=F.year("week"))
+def weekly_refunds_table(job: Folder) -> TotalsTable:
+    return TotalsTable(job / "refunds_by_week", "week date, refunds bigint", ["week"], "refunds")
 
 
 def _latest_refund_week(updates: DataFrame) -> DataFrame:
@@ -52,8 +48,3 @@ def _latest_refund_week(updates: DataFrame) -> DataFrame:
     week = F.when(~is_delete(), period_start("refund_ts", "week")).alias("week")
     latest = F.max(F.struct("changed_at", "update_id", week))
     return updates.groupBy("order_id").agg(latest["week"].alias("week"))
-
-
-def _total_per_week(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy("week").agg(F.sum("refunds").alias("refunds"))
-    return totals.where(F.col("refunds") != 0)
