@@ -18,7 +18,7 @@ NAMES = [
     *("Sleeve for Macbook", "ThinkPad Laptop", "Samsung Tablet", "bose earbuds", "Bose Soundbar"),
     *("27in 4K gaming monitor", '27in"" 4k gaming monitor', "Cable, 2m", "小型カメラ", "🎧", ""),
 ]
-PRICES = ["-20.00", "0.00", "0.01", "1.01", "49.99", "50.00", "50.01", "100.00", "999.99", "2500.00"]
+PRICES = ["-20", "0.00", "0.01", "1.01", "49.99", "50.00", "50.01", "100.0", "999.99", "2500.00"]
 GEO = [
     *(("US", "NA"), ("US", "NA"), ("CA", "NA"), ("DO", "NA"), ("DO", "LATAM"), ("NA", "EMEA")),
     *(("JP", "APAC"), ("ZZ", None), ("XE", ""), (None, "NA")),
@@ -104,7 +104,11 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             ]
         ),
         "order_export_lines": [
-            {"line_id": number, "file_name": f"orders-{number // 50}.csv", "raw_line": export_line()}
+            {
+                "line_id": number,
+                "file_name": f"orders-{number // 50}.csv",
+                "raw_line": export_line(),
+            }
             for number in chance.sample(range(300), 300)
         ],
     }

@@ -19,7 +19,8 @@ def test_every_command_is_listed_with_its_purpose(capsys):
 
 def test_an_analysis_takes_its_parameters_and_is_stored_under_its_name(spark, messy_shop, tmp_path):
     folders = ["--input", str(messy_shop), "--output", str(tmp_path)]
-    assert main(["top_regions_by_sales", *folders, "--pattern", "%Apple%", "--year", "null", "--k", "3"]) == 0
+    settings = ["--pattern", "%Apple%", "--year", "null", "--k", "3"]
+    assert main(["top_regions_by_sales", *folders, *settings]) == 0
     expected = sales.top_regions_by_sales(spark, messy_shop, pattern="%Apple%", year=None, k=3)
     assert bag(spark.read.parquet(str(tmp_path / "top_regions_by_sales"))) == bag(expected)
 

@@ -23,7 +23,8 @@ def test_buyers_per_period(spark, shop, tmp_path):
     exact = run_sql(
         shop,
         f"""
-        SELECT grain, date_trunc(grain, purchase_ts)::DATE, region, count(*), count(DISTINCT customer_id)
+        SELECT grain, date_trunc(grain, purchase_ts)::DATE, region,
+            count(*), count(DISTINCT customer_id)
         FROM {LOCATED_ORDERS}, unnest(['month', 'quarter', 'year']) grains(grain)
         WHERE customer_id IS NOT NULL AND purchase_ts IS NOT NULL
         GROUP BY ALL

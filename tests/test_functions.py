@@ -59,7 +59,11 @@ def test_unknown_grains_and_weekdays_are_refused():
 
 
 def test_months_count_boundaries_not_durations(spark):
-    spans = [("2021-01-31", "2021-02-01"), ("2021-01-01", "2021-01-31"), ("2021-03-01", "2019-12-31")]
+    spans = [
+        ("2021-01-31", "2021-02-01"),
+        ("2021-01-01", "2021-01-31"),
+        ("2021-03-01", "2019-12-31"),
+    ]
     frame = spark.createDataFrame([(day(a), day(b)) for a, b in spans], "start date, end date")
     assert rows(frame.select(months_crossed("start", "end"))) == [(1,), (0,), (-15,)]
 

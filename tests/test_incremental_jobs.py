@@ -148,9 +148,10 @@ def test_a_replaced_feed_file_can_take_a_refund_back(spark, tmp_path):
 
 
 def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, make_shop, tmp_path):
-    stored = [{"id": month, "purchase_ts": f"2023-0{month}-05", "usd_price": 10} for month in (1, 2, 3)]
+    stored = [{"id": n, "purchase_ts": f"2023-0{n}-05", "usd_price": 10} for n in (1, 2, 3)]
     line = {"line_id": 1, "file_name": "a.csv", "raw_line": "1,,2023-02-09,,,,5.01,"}
-    trend = refresh_sales_trend(spark, make_shop(store_orders=stored, order_export_lines=[line]), tmp_path)
-    assert bag(trend) == bag([(day("2023-02-01"), 2, 15.01, 7.51), (day("2023-03-01"), 1, 10.0, 10.0)])
+    shop = make_shop(store_orders=stored, order_export_lines=[line])
+    expected = [(day("2023-02-01"), 2, 15.01, 7.51), (day("2023-03-01"), 1, 10.0, 10.0)]
+    assert bag(refresh_sales_trend(spark, shop, tmp_path)) == bag(expected)
     written = spark.read.parquet(str(tmp_path / "monthly_sales" / "1")).select("period")
     assert bag(written) == bag([(day("2023-01-01"),), (day("2023-02-01"),)])

@@ -16,9 +16,13 @@ from tillbook.models.forecast import sales_forecast
 from tillbook.models.loyalty_effect import loyalty_effect_estimate
 from tillbook.models.segments import customer_segments
 
-MODELS = {name: job for name, job in catalog.commands("models").items() if catalog.stores_tables(job)}
+MODELS = {
+    name: job for name, job in catalog.commands("models").items() if catalog.stores_tables(job)
+}
 ORDERS = "(SELECT id, min(purchase_ts) AS day FROM store_orders WHERE id IS NOT NULL GROUP BY id)"
-HELD_OUT = f"{ORDERS} LEFT JOIN order_status ON order_id = id WHERE year(day) >= 2023 GROUP BY id, day"
+HELD_OUT = f"""
+    {ORDERS} LEFT JOIN order_status ON order_id = id WHERE year(day) >= 2023 GROUP BY id, day
+"""
 HISTORY = """
     SELECT DISTINCT customer_id, product_id FROM store_orders
     WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND year(purchase_ts) < 2023
@@ -81,7 +85,7 @@ def with_another_future() -> dict[str, list[dict]]:
     tables["order_status"] = [
         row if row["order_id"] in past else {**row, **outcome} for row in tables["order_status"]
     ]
-    tables["store_orders"] += [{**order, "id": None, "purchase_ts": "2023-06-01"} for order in dated]
+    tables["store_orders"] += [{**row, "id": None, "purchase_ts": "2023-06-01"} for row in dated]
     return tables
 
 
@@ -91,7 +95,7 @@ def shops(data_dir, messy_shop, empty_shop, tmp_path_factory):
     first_order = {"id": 1, "customer_id": 1, "purchase_ts": "2023-01-01"}
     new = write_shop(tmp_path_factory.mktemp("new"), store_orders=[first_order])
     sample = data_dir / "sf0.1"
-    return {"sample": sample, "messy": messy_shop, "altered": altered, "new": new, "empty": empty_shop}
+    return dict(sample=sample, messy=messy_shop, altered=altered, new=new, empty=empty_shop)
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +115,8 @@ def result(spark, shops, output):
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (1 - labels).sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 @pytest.mark.parametrize("shop", ["sample", "messy", "new", "empty"])
@@ -248,11 +253,18 @@ class TestLoyaltyEffect:
             member = int(chance.random() < (0.8 if by_email else 0.2))
             channel = "email" if by_email else "direct"
             accounts.append(
-                {"id": number, "loyalty_program": member, "created_on": signup, "marketing_channel": channel}
+                {
+                    "id": number,
+                    "loyalty_program": member,
+                    "created_on": signup,
+                    "marketing_channel": channel,
+                }
             )
             price = round(100 + 200 * by_email + 30 * member + chance.gauss(0, 20), 2)
             when = signup + timedelta(chance.randrange(365))
-            orders.append({"id": number, "customer_id": number, "purchase_ts": when, "usd_price": price})
+            orders.append(
+                {"id": number, "customer_id": number, "purchase_ts": when, "usd_price": price}
+            )
         shared = {"customer_id": 1, "purchase_ts": signup, "usd_price": 5_000}
         orders += [{"id": -number, **shared} for number in range(1, 200)]
 

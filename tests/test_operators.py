@@ -90,9 +90,14 @@ def test_a_timeline_is_the_same_whichever_keys_are_split(spark, hot):
         values = [None, *(value for _, _, value in group), None]
         for place, record in enumerate(group, start=1):
             known = [value for value in values[: place + 1] if value is not None]
-            expected.append((*record, sum(known) if known else None, *values[place - 1 : place + 2 : 2]))
+            total = sum(known) if known else None
+            expected.append((*record, total, values[place - 1], values[place + 1]))
     timeline = Timeline(
-        "key", ["step"], {"total": "value"}, previous={"before": "value"}, following={"after": "value"}
+        "key",
+        ["step"],
+        totals={"total": "value"},
+        previous={"before": "value"},
+        following={"after": "value"},
     )
     frame = spark.createDataFrame(records, "key long, step long, value long")
     assert bag(timeline.apply(frame, hot)) == bag(expected)

@@ -19,7 +19,8 @@ def plans(spark, messy_shop):
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_python_workers_and_no_cross_joins(plans, name):
-    assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plans[name].result())
+    unwanted = "EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
+    assert not re.search(unwanted, plans[name].result())
 
 
 @pytest.mark.parametrize(

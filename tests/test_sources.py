@@ -56,12 +56,16 @@ def test_extra_columns_are_dropped_and_the_rest_put_in_order(frames):
 def test_a_timestamp_late_on_the_last_day_is_inside_a_date_range(spark, frames):
     evening = F.lit(datetime(2022, 3, 31, 18).isoformat()).cast("timestamp_ntz")
     account = frames["store_customers"].limit(1)
-    account = account.withColumns({"id": F.lit(1), "created_on": evening, "country_code": F.lit("CA")})
+    account = account.withColumns(
+        {"id": F.lit(1), "created_on": evening, "country_code": F.lit("CA")}
+    )
     shop = Shop.from_frames(store_customers=account, geo_lookup=frames["geo_lookup"])
     assert rows(acquisition.signups_by_region(spark, shop)) == [("NA", 1)]
 
 
-@pytest.mark.parametrize("analysis", [products.top_product_per_region, refunds.refund_rate_by_brand])
+@pytest.mark.parametrize(
+    "analysis", [products.top_product_per_region, refunds.refund_rate_by_brand]
+)
 def test_keys_may_be_text(spark, messy_shop, frames, analysis):
     as_text = {
         table: frame.withColumns({key: F.hex(key) for key in KEY_COLUMNS if key in frame.columns})
@@ -73,6 +77,7 @@ def test_keys_may_be_text(spark, messy_shop, frames, analysis):
 def test_tables_may_come_from_a_catalog_under_other_names(spark, messy_shop, frames):
     frames["store_orders"].createOrReplaceGlobalTempView("orders")
     shop = Shop.from_catalog(spark, "global_temp", {"store_orders": "orders"})
-    assert bag(products.product_catalog(spark, shop)) == bag(products.product_catalog(spark, messy_shop))
+    expected = products.product_catalog(spark, messy_shop)
+    assert bag(products.product_catalog(spark, shop)) == bag(expected)
     with pytest.raises(SchemaError, match="missing table order_status"):
         shop.checked()

@@ -72,7 +72,8 @@ class TestKeyedTable:
 
     def test_batches_insert_replace_and_delete(self, spark, table):
         assert self.upsert(spark, table, 0, (1, "x"), (2, "y")) == [(1, "a"), (1, "a")]
-        assert bag(self.upsert(spark, table, 1, (1, None), (FAR, None))) == bag([(1, "x"), (FAR, "b")])
+        deleted = self.upsert(spark, table, 1, (1, None), (FAR, None))
+        assert bag(deleted) == bag([(1, "x"), (FAR, "b")])
         assert self.upsert(spark, table, 2, (FAR, None)) == []
         assert bag(table.read()) == bag([(2, "y"), (None, "c")])
 

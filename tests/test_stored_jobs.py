@@ -1,6 +1,7 @@
 """Report runs, the order fact table and the dashboard table."""
 
 import json
+from datetime import date, datetime
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.support import STATEMENTS, assert_matches_sql, bag, rows, run_sql, si
 from tillbook import SchemaError, Shop
 from tillbook.jobs import reports
 from tillbook.jobs.dashboard import dashboard_totals
+from tillbook.jobs.membership_sales import with_account_value
 from tillbook.jobs.order_facts import build_order_facts
 
 REPORT_COUNTS = {
@@ -47,7 +49,9 @@ def test_a_run_can_be_repeated_after_it_failed_halfway(spark, messy_shop, tmp_pa
         raise RuntimeError("stopped for the test")
 
     with pytest.raises(RuntimeError, match="stopped"):
-        reports.run_reports(spark, messy_shop, tmp_path, {**reports.TREND, "loyalty_by_channel": failing})
+        reports.run_reports(
+            spark, messy_shop, tmp_path, {**reports.TREND, "loyalty_by_channel": failing}
+        )
     reports.run_trend_reports(spark, messy_shop, tmp_path)
     for name in reports.TREND:
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, messy_shop)
@@ -95,3 +99,16 @@ def test_the_dashboard_table_is_stored(spark, messy_shop, tmp_path):
     dashboard_totals(spark, messy_shop, tmp_path)
     stored = spark.read.parquet(str(tmp_path / "dashboard_totals"))
     assert_matches_sql(stored, "dashboard_totals", messy_shop)
+
+
+def test_an_account_value_is_the_one_at_the_end_of_the_day(spark):
+    joined, left, back = datetime(2024, 1, 2, 9), datetime(2024, 1, 4), datetime(2024, 1, 6, 8)
+    versions = [(7, None, joined, 0), (7, joined, left, 1), (7, back, back.replace(hour=9), 1)]
+    history = spark.createDataFrame(
+        [*versions, (7, back.replace(hour=9), None, 0)],
+        "customer_id long, valid_from timestamp_ntz, valid_to timestamp_ntz, member int",
+    )
+    days = [(7, date(2024, 1, number)) for number in range(1, 7)] + [(None, date(2024, 1, 7))]
+    purchases = spark.createDataFrame(days, "customer_id long, day date")
+    found = with_account_value(purchases, history, "member").orderBy("day")
+    assert [row.member for row in found.collect()] == [0, 1, 1, None, None, 0, None]

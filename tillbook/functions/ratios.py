@@ -25,7 +25,7 @@ def percent(part: Column, whole: Column, places: int) -> Column:
 def decimal_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two counts or sums of money, with halves rounded away from zero.
 
-    Spark's own division rounds once before ``round`` rounds again, which can be a cent off.
+    Spark's own quotient is rounded already, and rounding it once more can be a cent off.
     Here the quotient is cut one digit beyond ``places`` instead, and that digit decides.
     """
     shifted = numerator.cast(_WIDE) * 10 ** (places + 1)

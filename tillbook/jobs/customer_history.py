@@ -43,7 +43,8 @@ def merge_customer_history(
     def take_in(news: DataFrame, number: int) -> None:
         batch = changes.begin(news, number)
         contenders = changes.old_rows(batch).unionByName(news)
-        known = materialize(greatest_per_key(contenders, ["customer_id", "changed_at"], ["update_id"]))
+        moment = ["customer_id", "changed_at"]
+        known = materialize(greatest_per_key(contenders, moment, ["update_id"]))
         changes.commit(batch, known)
         history.commit(history.begin(news, number), account_versions(known))
 

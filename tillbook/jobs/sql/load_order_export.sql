@@ -3,7 +3,7 @@ WITH split AS (
         line_id,
         list_transform(
             regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-            lambda text: nullif(if(starts_with(text, '"'), replace(text[2:-2], '""', '"'), text), '')
+            lambda t: nullif(if(starts_with(t, '"'), replace(t[2:-2], '""', '"'), t), '')
         ) AS f
     FROM order_export_lines
     WHERE regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^,"]*),){8}')

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.predicates import is_delete
 from tillbook.operators.ranking import greatest_per_key

@@ -54,7 +54,8 @@ class Timeline:
         # The ranges come from a sample, so they are stored for both uses to see the same ones.
         pieces = materialize(ranges.withColumn(_PIECE, F.spark_partition_id()))
         window = Window.partitionBy(self.key, _PIECE).orderBy(*self.order)
-        is_first, is_last = F.lag(_PIECE).over(window).isNull(), F.lead(_PIECE).over(window).isNull()
+        is_first = F.lag(_PIECE).over(window).isNull()
+        is_last = F.lead(_PIECE).over(window).isNull()
         columns, carried = self._within(window), F.col("_carried")
         for name in self.totals:
             columns[name] = F.coalesce(columns[name] + carried[name], columns[name], carried[name])

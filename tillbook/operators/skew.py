@@ -85,7 +85,7 @@ def lookup(
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: dict[Any, int]
 ) -> DataFrame:
-    """Deal each ``hot`` key's ``rows`` out over several tasks, with copies of its ``table`` rows."""
+    """Deal a ``hot`` key's ``rows`` out over several tasks, with copies of its ``table`` rows."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched rows")
     if not hot:

@@ -99,17 +99,14 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _lifetime_figures(shop: Shop, orders: DataFrame) -> DataFrame:
-    refunds = joins.status_per_order(
-        shop.status.where(filled("refund_ts")), F.count("*").alias("refunds")
-    )
     per_order = (
-        lookup(orders, refunds, "id")
+        lookup(orders, joins.first_refunds(shop), "id")
         .groupBy("customer_id", "id")
         .agg(
             revenue().alias("sales"),
             F.min("purchase_ts").alias("first"),
             F.max("purchase_ts").alias("last"),
-            F.max("refunds").alias("refunds"),
+            F.max("refund_ts").alias("refund_ts"),
         )
     )
     return per_order.groupBy("customer_id").agg(
@@ -117,7 +114,7 @@ def _lifetime_figures(shop: Shop, orders: DataFrame) -> DataFrame:
         F.sum("sales").alias("total_sales"),
         F.min("first").alias("first_purchase"),
         F.max("last").alias("last_purchase"),
-        F.count("refunds").alias("refunded_orders"),
+        F.count("refund_ts").alias("refunded_orders"),
     )
 
 

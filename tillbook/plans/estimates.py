@@ -25,7 +25,9 @@ _PRICE_POINTS = 1_000
 _PRICE_ACCURACY = 10_000
 
 
-def approx_buyers_by_period(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def approx_buyers_by_period(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Estimated distinct buyers and exact order rows per region and month, quarter and year.
 
     One HyperLogLog sketch per month and region is stored as ``buyer_sketches``, and all three

@@ -9,17 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import days_between, in_year, period_start, within
+from tillbook.functions.dates import days_between, in_year, period_start, within, year_of
 from tillbook.functions.predicates import any_of, filled
 from tillbook.functions.ratios import ratio
 from tillbook.operators.intervals import open_per_day
 from tillbook.operators.ranking import sort_evenly
 from tillbook.operators.skew import attach, lookup
 from tillbook.plans import joins
-from tillbook.sources.schemas import STATUS_VALUES
 from tillbook.sources.shop import Shop, Source, open_shop
 
 
@@ -98,18 +97,46 @@ def delivery_by_country(spark: SparkSession, source: Source) -> DataFrame:
     return _mean_days_by_place(shop, unrefunded, "country", "avg_delivery_days").orderBy("country")
 
 
+def delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+    """Per region and purchase year, the days within which 50, 90 and 99% of orders arrived.
+
+    These are what a delivery promise can be based on, which the mean is not. Each order counts
+    once per region, from its earliest status dates, and arrivals before the purchase are left out.
+    """
+    shop = open_shop(spark, source)
+    spans = joins.order_milestones(shop).select(
+        "id",
+        year_of("purchase_ts").alias("year"),
+        days_between("purchase_ts", "delivery_ts").alias("days"),
+    )
+    orders = joins.with_region(shop, shop.orders).select("id", "region").distinct()
+    delivered = attach(orders, spans.where(F.col("days") >= 0), "id", "inner")
+    # Spans are whole days, so their exact distribution is a few hundred rows per group.
+    group = Window.partitionBy("region", "year")
+    distribution = (
+        delivered.groupBy("region", "year", "days")
+        .count()
+        .withColumn("arrived", F.sum("count").over(group.orderBy("days")))
+        .withColumn("deliveries", F.sum("count").over(group))
+    )
+
+    def days_for(share: int) -> Column:
+        reached = 100 * F.col("arrived") >= share * F.col("deliveries")
+        return F.min(F.when(reached, F.col("days"))).alias(f"p{share}_days")
+
+    return distribution.groupBy("region", "year", "deliveries").agg(*map(days_for, (50, 90, 99)))
+
+
 def daily_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """For every day, the orders waiting to ship and the orders in transit at its end.
 
     An order with several status rows takes the earliest of each date. Delivery or a refund ends
     both states, also when shipping was never recorded.
     """
-    status = open_shop(spark, source).status
-    orders = joins.status_per_order(status, *(F.min(day).alias(day) for day in STATUS_VALUES))
     closed = F.least("delivery_ts", "refund_ts")
     on_its_way = F.when(filled("ship_ts"), F.greatest("purchase_ts", "ship_ts"))
     return open_per_day(
-        orders.where(filled("purchase_ts")),
+        joins.order_milestones(open_shop(spark, source)),
         calendar="purchase_ts",
         intervals={
             "awaiting_shipment": (F.col("purchase_ts"), F.least("ship_ts", closed)),

@@ -14,7 +14,7 @@ from tillbook.functions.measures import priced_rows, revenue
 from tillbook.functions.predicates import filled
 from tillbook.functions.ratios import ratio
 from tillbook.operators.skew import lookup
-from tillbook.sources.schemas import TABLES
+from tillbook.sources.schemas import STATUS_VALUES, TABLES
 from tillbook.sources.shop import Shop
 
 
@@ -25,7 +25,7 @@ def countries(shop: Shop) -> DataFrame:
 
 
 def accounts(shop: Shop, *columns: str) -> DataFrame:
-    """``customer_id``, some account or geography ``columns``, and how many ``matches`` have them."""
+    """``customer_id``, some account or geography ``columns``, and the ``matches`` with them."""
     rows, weight = shop.customers.where(filled("id")), F.lit(1)
     if TABLES["geo_lookup"].keys() & columns:
         rows, weight = lookup(rows, countries(shop), "country_code"), matches()
@@ -55,6 +55,18 @@ def status_per_order(status: DataFrame, *figures: Column) -> DataFrame:
     return status.where(filled("order_id")).groupBy(F.col("order_id").alias("id")).agg(*figures)
 
 
+def first_refunds(shop: Shop) -> DataFrame:
+    """One row per refunded order ``id``, with its earliest ``refund_ts``."""
+    refunded = shop.status.where(filled("refund_ts"))
+    return status_per_order(refunded, F.min("refund_ts").alias("refund_ts"))
+
+
+def order_milestones(shop: Shop) -> DataFrame:
+    """One row per order ``id`` that has a purchase day, with the earliest of each status date."""
+    earliest = (F.min(day).alias(day) for day in STATUS_VALUES)
+    return status_per_order(shop.status, *earliest).where(filled("purchase_ts"))
+
+
 def spend_per_customer(orders: DataFrame, *columns: str) -> DataFrame:
     """``sales`` and ``priced`` rows per ``customer_id`` and ``columns``.
 

@@ -6,12 +6,12 @@ status row, where an order without a status row is one unrefunded pair.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import in_year, period_start
+from tillbook.functions.dates import days_between, in_year, period_start
 from tillbook.functions.measures import is_refund
 from tillbook.functions.predicates import filled, priced_between
 from tillbook.functions.products import BRANDS_ANY_CASE, NAME_FIXES, BrandRules, brand, clean_name
@@ -97,6 +97,27 @@ def refunds_by_week(
     return _refunds_per_period(open_shop(spark, source), year, "week", week_start)
 
 
+def refund_maturity(
+    spark: SparkSession, source: Source, *, horizons: Sequence[int] = (14, 30, 90)
+) -> DataFrame:
+    """Per purchase month, the share of orders refunded within each of some numbers of days.
+
+    A plain refund rate flatters recent months, whose refunds are still to come. Here an order only
+    counts for a horizon once it is that old, measured from the latest purchase.
+    """
+    shop = open_shop(spark, source)
+    today = shop.status.agg(F.max("purchase_ts")).scalar()
+    orders = joins.order_milestones(shop).withColumn("age", days_between("purchase_ts", today))
+
+    def rate_within(days: int) -> Column:
+        is_mature = F.col("age") >= days
+        refunds = F.count_if(is_mature & (days_between("purchase_ts", "refund_ts") <= days))
+        return ratio(refunds, F.count_if(is_mature), 4).alias(f"refunded_within_{days}")
+
+    months = orders.groupBy(period_start("purchase_ts", "month").alias("month"))
+    return months.agg(F.count("*").alias("orders"), *map(rate_within, horizons))
+
+
 def refund_sequence(spark: SparkSession, source: Source, *, year: int | None = 2020) -> DataFrame:
     """One row per refund of a year with its running number for the customer, highest first.
 

@@ -6,7 +6,9 @@ WITH purchases AS (
     FROM store_orders
     WHERE customer_id IS NOT NULL AND purchase_ts IS NOT NULL
 ),
-sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM purchases GROUP BY ALL)
+sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM purchases GROUP BY ALL
+)
 SELECT
     cohort_month,
     date_diff('month', cohort_month, purchase_ts) AS months_since,

@@ -3,10 +3,11 @@ WITH counts AS (
         'store_orders' AS table_name,
         count(*) AS rows,
         count(*) - count(DISTINCT t) AS repeated_rows,
-        (SELECT count(id) FROM (SELECT id FROM store_orders GROUP BY id HAVING count(*) > 1))
-            AS duplicate_keys,
-        (SELECT count(customer_id) FROM store_orders ANTI JOIN store_customers c ON c.id = customer_id)
-            AS orphan_keys,
+        (SELECT count(id)
+         FROM (SELECT id FROM store_orders GROUP BY ALL HAVING count(*) > 1)
+        ) AS duplicate_keys,
+        (SELECT count(customer_id)
+         FROM store_orders ANTI JOIN store_customers p ON p.id = customer_id) AS orphan_keys,
         count(*) - count(COLUMNS(*)) AS "null_\0"
     FROM store_orders t
     UNION ALL BY NAME
@@ -14,10 +15,11 @@ WITH counts AS (
         'order_status' AS table_name,
         count(*) AS rows,
         count(*) - count(DISTINCT t) AS repeated_rows,
-        (SELECT count(id) FROM (SELECT order_id AS id FROM order_status GROUP BY id HAVING count(*) > 1))
-            AS duplicate_keys,
-        (SELECT count(order_id) FROM order_status ANTI JOIN store_orders ON id = order_id)
-            AS orphan_keys,
+        (SELECT count(order_id)
+         FROM (SELECT order_id FROM order_status GROUP BY ALL HAVING count(*) > 1)
+        ) AS duplicate_keys,
+        (SELECT count(order_id)
+         FROM order_status ANTI JOIN store_orders p ON p.id = order_id) AS orphan_keys,
         count(*) - count(COLUMNS(*)) AS "null_\0"
     FROM order_status t
     UNION ALL BY NAME
@@ -25,10 +27,11 @@ WITH counts AS (
         'store_customers' AS table_name,
         count(*) AS rows,
         count(*) - count(DISTINCT t) AS repeated_rows,
-        (SELECT count(id) FROM (SELECT id FROM store_customers GROUP BY id HAVING count(*) > 1))
-            AS duplicate_keys,
-        (SELECT count(country_code) FROM store_customers ANTI JOIN geo_lookup ON country = country_code)
-            AS orphan_keys,
+        (SELECT count(id)
+         FROM (SELECT id FROM store_customers GROUP BY ALL HAVING count(*) > 1)
+        ) AS duplicate_keys,
+        (SELECT count(country_code)
+         FROM store_customers ANTI JOIN geo_lookup p ON p.country = country_code) AS orphan_keys,
         count(*) - count(COLUMNS(*)) AS "null_\0"
     FROM store_customers t
     UNION ALL BY NAME
@@ -36,8 +39,9 @@ WITH counts AS (
         'geo_lookup' AS table_name,
         count(*) AS rows,
         count(*) - count(DISTINCT t) AS repeated_rows,
-        (SELECT count(country) FROM (SELECT country FROM geo_lookup GROUP BY country HAVING count(*) > 1))
-            AS duplicate_keys,
+        (SELECT count(country)
+         FROM (SELECT country FROM geo_lookup GROUP BY ALL HAVING count(*) > 1)
+        ) AS duplicate_keys,
         count(*) - count(COLUMNS(*)) AS "null_\0"
     FROM geo_lookup t
 )

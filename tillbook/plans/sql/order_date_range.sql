@@ -1,3 +1,3 @@
-WITH chosen AS (SELECT purchase_ts AS day FROM store_orders WHERE usd_price > 50 AND currency = 'AUD')
-SELECT min(day) AS earliest_purchase, max(day) AS latest_purchase
-FROM chosen
+SELECT min(purchase_ts) AS earliest_purchase, max(purchase_ts) AS latest_purchase
+FROM store_orders
+WHERE currency = 'AUD' AND usd_price > 50

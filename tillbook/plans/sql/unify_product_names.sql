@@ -13,7 +13,9 @@ reach AS (
     UNION
     SELECT r.product_id, n.other FROM reach r JOIN neighbours n ON n.product_id = r.other
 ),
-products AS (SELECT product_id, min(other) AS product_key, count(*) AS id_count FROM reach GROUP BY ALL)
+products AS (
+    SELECT product_id, min(other) AS product_key, count(*) AS id_count FROM reach GROUP BY ALL
+)
 SELECT
     product_name,
     product_key,

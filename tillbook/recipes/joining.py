@@ -22,8 +22,8 @@ def join_left(spark: SparkSession, source: Source) -> DataFrame:
 def join_left_chain(spark: SparkSession, source: Source) -> DataFrame:
     """``LEFT JOIN`` through all four tables: orders and refunded orders per region."""
     shop = open_shop(spark, source)
-    refunds = joins.status_per_order(shop.status, F.max("refund_ts").alias("refund_ts"))
-    orders = lookup(joins.with_region(shop, shop.orders), refunds, "id", sample_from=shop.orders)
+    located = joins.with_region(shop, shop.orders)
+    orders = lookup(located, joins.first_refunds(shop), "id", sample_from=shop.orders)
     refunded = F.count_distinct(F.when(filled("refund_ts"), F.col("id")))
     return orders.groupBy("region").agg(order_count().alias("orders"), refunded.alias("refunded"))
 

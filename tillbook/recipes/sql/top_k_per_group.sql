@@ -3,6 +3,7 @@ WITH variants AS (
     FROM store_orders
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (PARTITION BY year ORDER BY orders DESC, product_id NULLS FIRST) AS place
+SELECT
+    *, row_number() OVER (PARTITION BY year ORDER BY orders DESC, product_id NULLS FIRST) AS place
 FROM variants
 QUALIFY place <= 3

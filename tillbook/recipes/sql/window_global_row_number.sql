@@ -4,4 +4,6 @@ WITH days AS (
     WHERE purchase_ts IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, row_number() OVER (ORDER BY orders DESC, purchase_ts) AS place FROM days QUALIFY place <= 10
+SELECT *, row_number() OVER (ORDER BY orders DESC, purchase_ts) AS place
+FROM days
+QUALIFY place <= 10

@@ -48,10 +48,11 @@ class TotalsTable:
         for name in self._figures:
             before, change = F.max_by(name, "version"), F.sum(F.when(is_step, F.col(name)))
             totals.append(F.coalesce(before + change, before, change).alias(name))
-        rows = grouped.agg(*totals, F.max(is_step).alias("touched"), F.lit(version).alias("version"))
+        rows = grouped.agg(*totals, F.max(is_step).alias("touched"))
         if version % FULL_VERSION_EVERY:
             rows = rows.where("touched")
-        publish(rows.to(self._schema), self._folder / str(version))
+        rows = rows.withColumn("version", F.lit(version)).to(self._schema)
+        publish(rows, self._folder / str(version))
 
     def _versions(self) -> list[int]:
         return [int(name) for name in self._folder.children() if name.isdigit()]

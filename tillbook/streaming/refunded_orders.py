@@ -34,7 +34,8 @@ def stream_refunded_orders(
     refunds = _refunds(read_feed(source, "order_status", job, batches))
     hot_orders = _hot_ids(job, "hot_orders.json", _orders(shop.orders))
     hot_refunds = _hot_ids(job, "hot_refunds.json", _refunds(shop.status))
-    orders, refunds = drop_repeats(orders, "id", hot_orders), drop_repeats(refunds, "id", hot_refunds)
+    orders = drop_repeats(orders, "id", hot_orders)
+    refunds = drop_repeats(refunds, "id", hot_refunds)
     matches = salted_join(orders, refunds, "id", "inner", hot_orders).withColumn(
         "days_to_refund", days_between("purchase_ts", "refund_ts")
     )

@@ -4,7 +4,8 @@ WITH refunded AS (
     WHERE s.refund_ts IS NOT NULL AND o.customer_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT customer_id, refund_year, count(*) AS refunded_orders, list(day ORDER BY day)[2] AS reached_on
+SELECT
+    customer_id, refund_year, count(*) AS refunded_orders, list(day ORDER BY day)[2] AS reached_on
 FROM refunded
 GROUP BY customer_id, refund_year
 HAVING count(*) >= 2
