@@ -9,16 +9,24 @@ from tests.messy_shop import messy_tables
 from tests.support import write_shop
 from tillbook.session import build_session
 
+# Without native libraries Hadoop starts a process for every local file, checksum files included.
+FAST_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs end before the optimising compiler could pay for itself.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        **FAST_LOCAL_FILES,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)

@@ -36,7 +36,7 @@ def delivery_days_model(
 
     is_past = F.col("purchase_ts") < F.lit(cutoff).cast("date")
     past = examples.where(is_past & filled("actual_days"))
-    regression = LinearRegression(solver="l-bfgs", maxIter=60, tol=1e-4)
+    regression = LinearRegression(solver="l-bfgs")
     model = MODEL.fit(regression, past.withColumn("log_days", F.log1p("actual_days")), job)
 
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
