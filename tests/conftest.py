@@ -18,6 +18,15 @@ FAST_LOCAL_FILES = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+# Thousands of tiny jobs end before the optimising compiler could pay for itself.
+SHORT_JOB_JVM = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+    "-Xms2g",
+)
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +34,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_JVM),
         **FAST_LOCAL_FILES,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,6 +28,7 @@ from tillbook.jobs.sales_refresh import refresh_sales_trend
 from tillbook.sources.export_lines import parse_export_lines, rejected_lines
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder
+from tillbook.streaming.feeds import read_feed, run_batches
 from tillbook.streaming.repeat_refunders import stream_repeat_refunders
 from tillbook.streaming.weekly_refunds import stream_refunds_by_week
 
@@ -82,6 +86,8 @@ def runs(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("mishaps")
     pending = {str(root / name / "out" / step) for name, step in LAST_STEPS.items()}
     rename = Folder.rename
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "3")
 
     def rename_or_stop(self, target):
         if target.path in pending:
@@ -91,7 +97,7 @@ def runs(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "rename", rename_or_stop)
-        return root, side_by_side(FEEDS, lambda name: run_with_mishaps(spark, name, root / name))
+        return root, side_by_side(FEEDS, lambda name: run_with_mishaps(narrow, name, root / name))
 
 
 @pytest.mark.parametrize("name", FEEDS)
@@ -155,3 +161,22 @@ def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, make_
     assert bag(refresh_sales_trend(spark, shop, tmp_path)) == bag(expected)
     written = spark.read.parquet(str(tmp_path / "monthly_sales" / "1")).select("period")
     assert bag(written) == bag([(day("2023-01-01"),), (day("2023-02-01"),)])
+
+
+@pytest.mark.parametrize("file_name", ["{}.parquet", "op=upsert/{}.parquet"])
+def test_a_feed_may_grow_from_one_file_to_many_of_any_age(spark, tmp_path, file_name):
+    job, seen = Folder(spark, tmp_path / "out"), []
+
+    def deliver(*numbers, written_at):
+        for number in numbers:
+            path = tmp_path / "status_updates.parquet" / file_name.format(number)
+            write_table(path, "status_updates", [{"update_id": number, "op": "upsert"}])
+            if "=" in file_name:
+                pq.write_table(pq.ParquetFile(path).read().drop_columns("op"), path)
+            os.utime(path, (written_at, written_at))
+        feed = read_feed(tmp_path, "status_updates", job, batches=2).select("update_id", "op")
+        run_batches(feed, job, lambda batch, _: seen.extend(rows(batch)))
+
+    deliver(1, written_at=time.time())
+    deliver(2, 3, written_at=time.time() - 90 * 24 * 3600)
+    assert set(seen) == {(1, "upsert"), (2, "upsert"), (3, "upsert")}

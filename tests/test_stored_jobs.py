@@ -36,6 +36,7 @@ def test_a_run_stores_each_answer_under_its_name(report_runs, messy_shop, run):
     statements = {**STATEMENTS, "nth_refund_customers_2020": earlier_year}
     counts = dict(results[run].result())
     assert len(counts) == REPORT_COUNTS[run]
+    assert counts == dict(run_sql(messy_shop, STATEMENTS[run]).rows)
     for name, count in counts.items():
         stored = run_sql(messy_shop, f"FROM '{root / run / name}/*.parquet'")
         expected = run_sql(messy_shop, statements[name])

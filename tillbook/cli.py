@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import Any
 
@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     commands = catalog.commands()
     options = _parser(commands).parse_args(arguments)
     if options.command == "list":
-        _print_list(commands)
+        sys.stdout.write("".join(_listing(commands)))
         return 0
     command = commands[options.command]
     settings = {name: getattr(options, name) for name in _settings(command)}
@@ -80,8 +80,8 @@ def _settings(command: Callable) -> dict[str, Any]:
     }
 
 
-def _print_list(commands: dict[str, Callable]) -> None:
+def _listing(commands: dict[str, Callable]) -> Iterator[str]:
     for module, members in groupby(commands.items(), key=lambda item: item[1].__module__):
-        print(module)
+        yield f"{module}\n"
         for name, command in members:
-            print(f"  {name:31}{catalog.summary(command)}")
+            yield f"  {name:31}{catalog.summary(command)}\n"

@@ -79,6 +79,7 @@ def _extrapolate(history: DataFrame, year: int) -> DataFrame:
     )
     level = F.try_divide("last_year", "trading_months")
     forecast = level * F.coalesce("growth", F.lit(1.0)) * F.coalesce("season", F.lit(1.0))
+    # Whatever the data, there are two trends and twenty-four seasons at most.
     return (
         history.groupBy("region", "measure")
         .agg(F.sum(F.when(is_last_year, F.col("value"))).alias("last_year"))

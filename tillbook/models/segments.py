@@ -125,7 +125,7 @@ def _settle(points: DataFrame, centres: Centres, k: int) -> list[dict]:
             centres = used
         else:
             centres = [row.mean for row in found]
-            misplaced = placed.where(_nearest(centres) != F.col("segment")).count()
+            misplaced = placed.agg(F.count_if(_nearest(centres) != F.col("segment"))).first()[0]
             if misplaced <= _MISPLACED_SHARE * sum(row.size for row in found):
                 return [
                     {"segment": row.segment, "centre": centre, "size": row.size}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.predicates import filled
 from tillbook.models.training import report_quality
 from tillbook.operators.ranking import top_k_per_group
-from tillbook.operators.skew import lookup
+from tillbook.operators.skew import is_small, lookup
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import materialize, publish
@@ -116,6 +116,9 @@ def _profiles(affinity: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[s
 
 def _affinity(history: DataFrame, profiles: DataFrame, sizes: dict[str, float]) -> DataFrame:
     """``history`` with how likely each taste is for the row's buyer, the likeliest being 1."""
+    if is_small(profiles):
+        # Shuffle for the window now, before the broadcast join makes each row much wider.
+        history = history.repartition("customer_id")
     evidence = lookup(history, profiles, "product_id", "inner").withColumns(
         {taste: F.sum(taste).over(_buyer()) + F.log(F.lit(size)) for taste, size in sizes.items()}
     )
@@ -147,7 +150,8 @@ def _hits(suggestions: DataFrame, later: DataFrame) -> int:
 
 
 def _slot() -> Column:
-    return F.concat_ws(":", "taste", "place").alias("slot")
+    """A taste and a place in its chart as one join key."""
+    return (F.shiftleft(F.col("taste").cast("long"), 32) + F.col("place")).alias("slot")
 
 
 def _buyer() -> WindowSpec:

@@ -61,8 +61,8 @@ def with_rank(rows: DataFrame, score: str, rank: str) -> DataFrame:
 
     ``score`` is a count or an amount of money and never null. Rows are counted per score, and
     the counts added up within bands of scores; only one total per band meets in a single task.
+    ``rows`` is read several times, so it should be stored.
     """
-    rows = materialize(rows)
     scores = rows.groupBy(score).count().withColumn("band", F.floor(F.col(score) / _BAND_WIDTH))
     bands = (
         scores.groupBy("band")

@@ -94,7 +94,7 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
             "top_product",
         )
     )
-    ranked = ranking.with_rank(summary, "total_sales", "sales_rank")
+    ranked = ranking.with_rank(materialize(summary), "total_sales", "sales_rank")
     return ranked.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 

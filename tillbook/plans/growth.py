@@ -13,6 +13,7 @@ from tillbook.operators.ranking import with_rank
 from tillbook.operators.skew import lookup
 from tillbook.plans import joins
 from tillbook.sources.shop import Source, open_shop
+from tillbook.storage.publish import materialize
 
 
 def sales_bridge(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,8 +73,8 @@ def sales_concentration(spark: SparkSession, source: Source, *, groups: int = 10
     Buyers with equal revenue stay in one group, so the groups need not be equally large.
     """
     orders = open_shop(spark, source).orders.where(filled("customer_id"))
-    spend = orders.groupBy("customer_id").agg(F.zeroifnull(revenue()).alias("sales"))
-    buyers = orders.agg(F.count_distinct("customer_id")).scalar()
+    spend = materialize(orders.groupBy("customer_id").agg(F.zeroifnull(revenue()).alias("sales")))
+    buyers, all_sales = spend.agg(F.count("*")).scalar(), spend.agg(F.sum("sales")).scalar()
     group = F.call_function("div", (F.col("rank") - 1) * groups, buyers) + 1
     return (
         with_rank(spend, "sales", "rank")
@@ -84,7 +85,7 @@ def sales_concentration(spark: SparkSession, source: Source, *, groups: int = 10
             "spend_group",
             "buyers",
             F.col("sales").cast("double").alias("total_sales"),
-            ratio(F.col("sales"), orders.agg(revenue()).scalar(), 4).alias("sales_share"),
+            ratio(F.col("sales"), all_sales, 4).alias("sales_share"),
         )
     )
 

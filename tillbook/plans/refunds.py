@@ -74,7 +74,7 @@ def most_refunded_products(
     spark: SparkSession, source: Source, *, fixes: Mapping[str, str] = NAME_FIXES
 ) -> DataFrame:
     """All products ranked by their number of refunds; ties share a rank."""
-    products = _product_refunds(open_shop(spark, source), fixes)
+    products = materialize(_product_refunds(open_shop(spark, source), fixes))
     return with_rank(products, "refunds", "refund_rank").orderBy("refund_rank", "product_clean")
 
 

@@ -19,6 +19,8 @@ from tillbook.storage.publish import materialize, staged
 FeedFolder = str | os.PathLike
 DEFAULT_BATCHES = 3
 
+# By default Spark skips a new file that is dated more than a week before the latest one.
+_ANY_AGE = "36500d"
 # Rows count however late they come, so state cannot expire; RocksDB keeps it off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,14 +44,16 @@ def read_feed(source: FeedFolder, table: str, job: Folder, batches: int) -> Data
         raise ValueError(f"batches must be at least 1, not {batches}")
     spark = job.spark
     files = len(Shop.from_folder(spark, source).table(table).inputFiles())
-    feed = table_location(spark, source, table)
+    feed, landing = table_location(spark, source, table), job / "landing" / table
     stored = read_parquet(feed)
-    reader = spark.readStream.schema(stored.schema)
-    if files < max(batches, 2):
-        parts = job / "landing" / table / feed.fingerprint()
-        files, feed = _cut_into_parts(stored, parts, batches), parts.parent
-        reader = reader.option("recursiveFileLookup", True)
-    reader = reader.option("maxFilesPerTrigger", max(1, files // batches))
+    if files < max(batches, 2) and not _is_partitioned(feed):
+        files, feed = _cut_into_parts(stored, landing / feed.fingerprint(), batches), landing
+    reader = spark.readStream.schema(stored.schema).options(
+        maxFilesPerTrigger=max(1, files // batches),
+        maxFileAge=_ANY_AGE,
+        # Stays on once the table has outgrown the parts, as the checkpoint still names them.
+        recursiveFileLookup=landing.exists(),
+    )
     return conform(reader.parquet(feed.path), table)
 
 
@@ -83,6 +87,10 @@ def catch_up(job: Folder, writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def _is_partitioned(table: Folder) -> bool:
+    return any("=" in name for name in table.children())
+
+
 def _cut_into_parts(rows: DataFrame, target: Folder, parts: int) -> int:
     if not target.exists():
         with staged(target) as draft:
