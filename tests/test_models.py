@@ -280,7 +280,7 @@ class TestLoyaltyEffect:
         cells = people.groupby(["loyalty_program", "marketing_channel"]).usd_price
         by_hand = np.average(cells.mean()[1] - cells.mean()[0], weights=cells.size()[1])
         assert revenue.effect == pytest.approx(by_hand)
-        assert revenue.members + revenue.non_members == 1_999
+        assert (revenue.members + revenue.non_members, revenue.shared_accounts) == (1_999, 1)
         assert found["first_year_orders"].effect == found["second_year_active"].effect == 0
 
     def test_dirty_and_empty_tables_raise_nothing(self, spark, messy_shop, empty_shop):

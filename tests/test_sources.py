@@ -49,7 +49,7 @@ def test_an_analysis_needs_only_its_own_tables_and_notices_a_changed_file(spark,
 
 
 def test_extra_columns_are_dropped_and_the_rest_put_in_order(frames):
-    shuffled = frames["geo_lookup"].select(F.lit(1).alias("extra"), "region", "country")
+    shuffled = frames["geo_lookup"].select(F.lit(1).alias("extra"), "REGION", "country")
     assert Shop.from_frames(geo_lookup=shuffled).geo.columns == list(TABLES["geo_lookup"])
 
 

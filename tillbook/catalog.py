@@ -21,7 +21,8 @@ def commands(*packages: str) -> dict[str, Callable[..., DataFrame]]:
             for name, value in vars(importlib.import_module(entry.name)).items():
                 is_own = inspect.isfunction(value) and value.__module__ == entry.name
                 if is_own and not name.startswith("_") and _required(value) == ["spark", "source"]:
-                    found[name] = value
+                    if found.setdefault(name, value) is not value:
+                        raise ValueError(f"two commands are named {name}")
     return found
 
 

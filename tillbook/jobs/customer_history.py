@@ -56,6 +56,7 @@ def merge_customer_history(
 
 
 def history_table(job: Folder) -> KeyedTable:
+    """The versions of all accounts."""
     validity = "valid_from timestamp_ntz, valid_to timestamp_ntz"
     schema = f"customer_id bigint, {validity}, {ddl(ACCOUNT_VALUES)}"
     return KeyedTable(job / "history", schema, "customer_id")

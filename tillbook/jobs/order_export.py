@@ -41,9 +41,11 @@ def load_order_export(
 
 
 def orders_table(job: Folder) -> KeyedTable:
+    """The loaded orders, each with the line that it came from."""
     return KeyedTable(job / "orders", f"{ddl(TABLES['store_orders'])}, line_id bigint", "id")
 
 
 def quarantine_table(job: Folder) -> KeyedTable:
+    """The rejected lines, each with its reason."""
     schema = f"{ddl(TABLES['order_export_lines'])}, reason string"
     return KeyedTable(job / "quarantine", schema, "line_id")

@@ -62,6 +62,7 @@ def refresh_sales_trend(
 
 
 def monthly_sales_table(job: Folder) -> TotalsTable:
+    """Each month's rows, orders, priced rows and revenue."""
     return TotalsTable(job / "monthly_sales", _MONTHS_SCHEMA, ["period"], count="order_rows")
 
 

@@ -28,14 +28,17 @@ def loyalty_effect_estimate(
     differences, with a 95% interval; ``raw_difference`` is what a plain comparison would claim.
 
     The estimate is for households. An account with more than ``household_orders`` orders in the
-    two years is a shared or reseller account, which alone would outweigh thousands of them. And it
-    is causal only as far as nothing unrecorded drives both joining and buying.
+    two years is a shared or reseller account, and is counted apart in ``shared_accounts``. The
+    estimate is causal only as far as nothing unrecorded leads to both joining and buying.
     """
     accounts = _followed_accounts(open_shop(spark, source))
-    households = accounts.where(F.col("orders") <= household_orders)
-    values = households.unpivot([*MATCHED_ON, "is_member"], list(OUTCOMES), "outcome", "value")
+    is_member = F.when(F.col("orders") <= household_orders, F.col("is_member"))
+    accounts = accounts.withColumn("is_member", is_member)
+    values = accounts.unpivot([*MATCHED_ON, "is_member"], list(OUTCOMES), "outcome", "value")
     groups = values.groupBy("outcome", *MATCHED_ON).agg(
-        _moments(F.col("is_member")).alias("inside"), _moments(~F.col("is_member")).alias("outside")
+        _moments(F.col("is_member")).alias("inside"),
+        _moments(~F.col("is_member")).alias("outside"),
+        F.count_if(F.isnull("is_member")).alias("shared"),
     )
     groups = groups.withColumn("noise", _squared_error("inside") + _squared_error("outside"))
 
@@ -46,6 +49,7 @@ def loyalty_effect_estimate(
         F.sum("inside.n").alias("members"),
         F.sum(weight).alias("matched_members"),
         F.sum("outside.n").alias("non_members"),
+        F.sum("shared").alias("shared_accounts"),
         _overall_mean("inside").alias("member_mean"),
         (_overall_mean("inside") - _overall_mean("outside")).alias("raw_difference"),
         F.try_divide(F.sum(weight * difference), F.sum(weight)).alias("effect"),

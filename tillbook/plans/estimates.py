@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import period_start, year_of
@@ -20,9 +20,11 @@ _SKETCH_LOG_SIZE = 14
 # A task would otherwise sort its rows once it holds 128 sketches; 4,096 of them take 64 MB.
 _SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Together these keep a quantile's rank within 0.06% of the rows.
+# Together these keep a quantile's rank within 0.1% of the rows.
 _PRICE_POINTS = 1_000
-_PRICE_ACCURACY = 10_000
+_PRICE_ACCURACY = 2_500
+# Every input task leaves a sketch. They are merged in this many shards, not by a single task.
+_SHARDS = 128
 
 
 def approx_buyers_by_period(
@@ -79,7 +81,8 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     group = Window.partitionBy("year", "region")
     points = (
         joins.with_region(shop, shop.orders.where(filled("usd_price")))
-        .groupBy(year_of("purchase_ts").alias("year"), "region", joins.matches().alias("weight"))
+        .withColumns({"year": year_of("purchase_ts"), "weight": joins.matches(), "shard": _shard()})
+        .groupBy("year", "region", "weight", "shard")
         .agg(F.count("*").alias("rows"), prices.alias("prices"))
         .withColumn("pairs", F.col("rows") * F.col("weight"))
         .withColumn("priced_rows", F.sum("pairs").over(group))
@@ -104,10 +107,21 @@ def approx_frequent_customers(
         raise ValueError("error must be positive and below share, and share at most 1")
     # Half of the error is the sketch's, whose bound is 3.5 over the number of items it tracks.
     threshold, tracked = share - error / 2, F.lit(math.ceil(8 / error))
-    leaders = F.call_function("approx_top_k", F.col("customer_id"), tracked, tracked)
     orders = open_shop(spark, source).orders.where(filled("customer_id"))
+    shards = orders.groupBy(_shard()).agg(
+        F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
+        F.count("*").alias("rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, tracked)
     return (
-        orders.agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
+        # With a constant key no orders give no row, instead of a sketch of unknown type.
+        shards.groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("rows").alias("total_rows"))
         .select(F.inline("leaders").alias("customer_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * threshold)
     )
+
+
+def _shard() -> Column:
+    return F.spark_partition_id() % _SHARDS

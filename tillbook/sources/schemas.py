@@ -65,16 +65,16 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
     Timestamps in date columns become dates, so that a date range covers its whole last day.
     """
-    stored = {field.name: field.dataType for field in rows.schema}
-    if list(stored.items()) == list(TABLES[table].items()):
+    if [(field.name, field.dataType) for field in rows.schema] == list(TABLES[table].items()):
         return rows
+    stored = {field.name.lower(): field.dataType for field in rows.schema}
     columns, problems = [], []
     for name, wanted in TABLES[table].items():
         found = stored.get(name)
         if found is None:
             problems.append(f"missing column {table}.{name}")
         elif name in KEY_COLUMNS and found == TEXT:
-            columns.append(F.col(name))
+            columns.append(F.col(name).alias(name))
         elif isinstance(found, (READABLE_AS[wanted], T.NullType)):
             columns.append(F.col(name).cast(wanted).alias(name))
         else:

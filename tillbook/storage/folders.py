@@ -15,6 +15,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillbook.session import is_local
+
 Output = str | os.PathLike | None
 
 
@@ -105,7 +107,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return Folder(spark, named)
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return Folder(spark, context.getCheckpointDir())

@@ -47,6 +47,7 @@ def stream_daily_sales(
 
 
 def daily_sales_table(job: Folder) -> TotalsTable:
+    """The distinct rows, orders and revenue of each day and region."""
     return TotalsTable(job / "daily_sales", _SCHEMA, ["purchase_ts", "region"], count="order_rows")
 
 

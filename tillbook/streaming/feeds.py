@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.session import temporary_settings
+from tillbook.session import is_local, shuffle_partitions, temporary_settings
 from tillbook.sources.schemas import conform
 from tillbook.sources.shop import Shop, read_parquet, table_location
 from tillbook.storage.folders import Folder
@@ -29,7 +29,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A stream copies the session's settings as it starts, so streams start one at a time.
+# Setting a stream up changes state that the session shares, so threads take turns.
 _STARTING = threading.Lock()
 
 
@@ -73,13 +73,15 @@ def run_batches(
     def hand_over(rows: DataFrame, batch: int) -> None:
         take_in(materialize(reduce(rows), job.spark), batch)
 
-    catch_up(job, stream.writeStream.outputMode(mode).foreachBatch(hand_over))
+    with _STARTING:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over)
+    catch_up(job, writer)
 
 
 def catch_up(job: Folder, writer: DataStreamWriter) -> None:
     """Run a stream from the job's checkpoint to the end of what has arrived."""
     writer = writer.option("checkpointLocation", (job / "checkpoint").path)
-    with _STARTING, temporary_settings(job.spark, _unset(job.spark, _STATE_SETTINGS)):
+    with _STARTING, temporary_settings(job.spark, _stream_settings(job.spark)):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -98,5 +100,10 @@ def _cut_into_parts(rows: DataFrame, target: Folder, parts: int) -> int:
     return sum(name.endswith(".parquet") for name in target.children())
 
 
-def _unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session leaves open, and locally one state store per core."""
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
+    return settings

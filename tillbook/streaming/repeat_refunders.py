@@ -10,7 +10,7 @@ from tillbook.functions.predicates import filled
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.skew import lookup
 from tillbook.sources.shop import Shop
-from tillbook.storage.folders import Output, job_folder
+from tillbook.storage.folders import Folder, Output, job_folder
 from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize, publish
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
@@ -44,7 +44,7 @@ def stream_repeat_refunders(
         raise ValueError(f"{job.path} was started with another n; use a new output folder")
     orders = Shop.from_folder(spark, source).orders.where(filled("id", "customer_id"))
     owners = orders.select(F.col("id").alias("order_id"), "customer_id")
-    tally = KeyedTable(job / "tally", _TALLY_SCHEMA, "customer_id")
+    tally = tally_table(job)
 
     def take_in(refunds: DataFrame, number: int) -> None:
         theirs = lookup(owners, refunds.select("order_id").distinct(), "order_id", "left_semi")
@@ -61,6 +61,11 @@ def stream_repeat_refunders(
     return _flagged(tally.read(), n)
 
 
+def tally_table(job: Folder) -> KeyedTable:
+    """Per customer and year, the earliest refunds by ``place``, each with the count of all."""
+    return KeyedTable(job / "tally", _TALLY_SCHEMA, "customer_id")
+
+
 def _entries(status: DataFrame) -> DataFrame:
     """Each refund with its date and without. The undated entry is new once per order and year."""
     return status.where(filled("order_id", "refund_ts")).select(

@@ -40,6 +40,7 @@ def stream_refunds_by_week(
 
 
 def weekly_refunds_table(job: Folder) -> TotalsTable:
+    """The refunded orders of each week."""
     return TotalsTable(job / "refunds_by_week", "week date, refunds bigint", ["week"], "refunds")
 
 
