@@ -180,3 +180,10 @@ def test_a_feed_may_grow_from_one_file_to_many_of_any_age(spark, tmp_path, file_
     deliver(1, written_at=time.time())
     deliver(2, 3, written_at=time.time() - 90 * 24 * 3600)
     assert set(seen) == {(1, "upsert"), (2, "upsert"), (3, "upsert")}
+
+
+def test_an_output_whose_checkpoint_is_gone_is_refused(spark, empty_shop, tmp_path):
+    stream_refunds_by_week(spark, empty_shop, tmp_path)
+    (tmp_path / "checkpoint").rename(tmp_path / "misplaced")
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        stream_refunds_by_week(spark, empty_shop, tmp_path)

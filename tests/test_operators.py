@@ -57,6 +57,24 @@ def test_a_lookup_spreads_exact_copies_and_nulls(large, hot_key):
     assert largest_task_share(lookup(facts, table, "key")) < 0.15
 
 
+def test_a_salted_lookup_survives_the_loss_of_shuffle_output(large):
+    first_shuffle = large.sparkContext._jsc.sc().newShuffleId()
+    joined = lookup(skewed(large, 2), large.range(20_000).toDF("key"), "key", "inner")
+    counts = joined.groupBy(F.col("key") % 7).count()
+    before = bag(counts)
+
+    tracker = large._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles, lost = tracker.shuffleStatuses().iterator(), 0
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        if shuffle._1() > first_shuffle:
+            for task, output in list(enumerate(shuffle._2().mapStatuses()))[::2]:
+                tracker.unregisterMapOutput(shuffle._1(), task, output.location())
+                lost += 1
+    assert lost
+    assert bag(counts) == before
+
+
 def test_only_tables_of_a_known_small_size_are_broadcast(spark):
     small, huge = spark.range(100), spark.range(10**12)
     assert is_small(small)

@@ -19,6 +19,7 @@ from tillbook.storage.publish import materialize, staged
 FeedFolder = str | os.PathLike
 DEFAULT_BATCHES = 3
 
+_STREAM_ID = "stream_id.json"
 # By default Spark skips a new file that is dated more than a week before the latest one.
 _ANY_AGE = "36500d"
 # Rows count however late they come, so state cannot expire; RocksDB keeps it off the heap.
@@ -80,10 +81,15 @@ def run_batches(
 
 def catch_up(job: Folder, writer: DataStreamWriter) -> None:
     """Run a stream from the job's checkpoint to the end of what has arrived."""
-    writer = writer.option("checkpointLocation", (job / "checkpoint").path)
+    checkpoint = job / "checkpoint"
+    if (job / _STREAM_ID).exists() and not checkpoint.exists():
+        # Batch numbers would start again, and the job's tables would skip them as replays.
+        raise FileNotFoundError(f"{checkpoint.path} is gone; restore it or use a new output folder")
+    writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
     with _STARTING, temporary_settings(job.spark, _stream_settings(job.spark)):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.start()
     try:
+        job.settle(_STREAM_ID, lambda: query.id)
         query.awaitTermination()
     finally:
         query.stop()

@@ -76,6 +76,7 @@ def _entries(status: DataFrame) -> DataFrame:
 
 
 def _add(tally: DataFrame, news: DataFrame, n: int) -> DataFrame:
+    """The tally with new entries. Dates only move earlier, so the first ``n`` are all it needs."""
     rows = tally.unionByName(news, allowMissingColumns=True)
     counted = F.when(F.col("place") == 1, F.col("refunded_orders")).when(F.isnull("refund_ts"), 1)
     counts = rows.groupBy(_CUSTOMER_YEAR).agg(F.sum(counted).alias("refunded_orders"))
