@@ -26,12 +26,14 @@ from tillbook import catalog
 from tillbook.jobs.order_export import quarantine_table
 from tillbook.jobs.sales_refresh import refresh_sales_trend
 from tillbook.sources.export_lines import parse_export_lines, rejected_lines
+from tillbook.sources.schemas import ACCOUNT_VALUES
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder
 from tillbook.streaming.feeds import read_feed, run_batches
 from tillbook.streaming.repeat_refunders import stream_repeat_refunders
 from tillbook.streaming.weekly_refunds import stream_refunds_by_week
 
+SEED = 2
 FEEDS = {
     "load_order_export": ["order_export_lines"],
     "merge_status_updates": ["status_updates"],
@@ -59,7 +61,7 @@ def run_with_mishaps(spark, name: str, folder: Path) -> Result:
     """Stop the job in its second batch, then deliver the rest and some rows again, and resume."""
     job, source, output = catalog.commands()[name], folder / "shop", folder / "out"
     late = {}
-    for table, records in messy_tables(seed=2).items():
+    for table, records in messy_tables(SEED).items():
         if table in FEEDS[name]:
             random.Random(0).shuffle(records)
             write_table(source / f"{table}.parquet" / "0.parquet", table, records[0::3])
@@ -114,6 +116,30 @@ def test_each_rejected_line_is_quarantined_once(spark, runs):
     assert quarantined == bag(rejected_lines(parse_export_lines(lines)))
 
 
+def test_the_history_equals_a_change_by_change_replay(runs):
+    def values(record):
+        return tuple(record.get(name) for name in ACCOUNT_VALUES)
+
+    def nulls_lowest(record):
+        return [(value is not None, value) for value in values(record)]
+
+    tables = messy_tables(SEED)
+    accounts = sorted(tables["store_customers"], key=nulls_lowest)
+    current = {row["id"]: (None, values(row)) for row in accounts if row["id"] is not None}
+    by_number = sorted(tables["customer_updates"], key=lambda update: update["update_id"])
+    by_moment = {(update["changed_at"], update["customer_id"]): update for update in by_number}
+    expected = []
+    for (moment, account), update in sorted(by_moment.items()):
+        since, before = current.get(account, (None, None))
+        after = None if update["op"] == "delete" else values(update)
+        if after != before:
+            if before:
+                expected.append((account, since, moment, *before))
+            current[account] = (moment, after)
+    expected += [(key, since, None, *now) for key, (since, now) in current.items() if now]
+    assert bag(runs[1]["merge_customer_history"].result().rows) == bag(expected)
+
+
 def test_the_current_accounts_are_the_open_versions(spark, runs):
     root, results = runs
     current = spark.read.parquet(str(root / "merge_customer_history" / "out" / "current_accounts"))

@@ -15,7 +15,7 @@ from tillbook.operators.components import component_roots
 from tillbook.operators.intervals import open_per_day
 from tillbook.operators.sequences import Timeline, count_up
 from tillbook.operators.skew import hot_keys, is_small, lookup, salted_join
-from tillbook.operators.subtotals import distinct_per_subtotal
+from tillbook.operators.subtotals import LEVEL, MAX_CELLS, distinct_per_subtotal
 
 
 @pytest.fixture(scope="module")
@@ -174,13 +174,15 @@ def test_open_intervals_equal_a_day_by_day_count(spark):
     assert bag(open_per_day(frame, "day", {"n": (F.col("start"), F.col("end"))})) == bag(expected)
 
 
-def test_distinct_subtotals_equal_a_cube(spark):
+@pytest.mark.parametrize("cells", [27, MAX_CELLS + 1])
+def test_distinct_subtotals_equal_a_cube_and_gather_only_few_cells(spark, cells):
     chance = random.Random(7)
     values = [None, "x", "y"]
     records = [(*chance.choices(values, k=3), chance.randrange(40)) for _ in range(120)]
     frame = spark.createDataFrame(records, "a string, b string, c string, buyer long")
     cube = frame.cube("a", "b", "c").agg(
-        F.grouping_id().alias("level"), F.count_distinct("buyer").alias("buyers")
+        F.grouping_id().alias(LEVEL), F.count_distinct("buyer").alias("buyers")
     )
-    found = distinct_per_subtotal(frame, ["a", "b", "c"], "buyer", "level", "buyers")
-    assert bag(found) == bag(cube.select(found.columns))
+    found = distinct_per_subtotal(frame, ["a", "b", "c"], "buyer", "buyers", cells)
+    assert bag(found) == bag(cube)
+    assert ("collect_set" in plan_of(found)) == (cells <= MAX_CELLS)

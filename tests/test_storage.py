@@ -91,6 +91,14 @@ class TestKeyedTable:
         assert after["partitions"]["1"] == before["partitions"]["1"]
         assert after["partitions"]["0"] != before["partitions"]["0"]
 
+    def test_only_folders_that_no_replay_needs_are_unused(self, spark, table, tmp_path):
+        self.upsert(spark, table, 0, (1, "x"))
+        self.upsert(spark, table, 1, (1, "y"))
+        assert table.unused_folders() == []
+        self.upsert(spark, table, 2, (1, "z"))
+        first = read_json(tmp_path / "commits" / "0.json")["partitions"]["0"]
+        assert table.unused_folders() == [str((tmp_path / first).parent)]
+
     def test_the_layout_survives_a_change_of_cluster_size(self, spark, table, tmp_path):
         self.upsert(spark, table, 0, (5 * FAR, "x"))
         resized = as_if_large(spark)

@@ -94,6 +94,20 @@ class KeyedTable:
                 homes[name.removeprefix(f"{_PART}=")] = f"{home}/{name}"
         self._record(number, {**before, "partitions": homes})
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that may be cleared while no job runs; age does not tell.
+
+        The last two commits stay in use, as the last batch can still be replayed.
+        """
+        last = max(self._batches(), default=_SEED_BATCH)
+        used = {
+            path.split("/")[1]
+            for state in (self._state(), self._state(before=last))
+            for path in (*state["seed"], *state["partitions"].values())
+        }
+        data = self._folder / "data"
+        return sorted((data / name).path for name in data.children() if name not in used)
+
     def _current(
         self, seed: DataFrame, changed: DataFrame, sample_from: DataFrame | None = None
     ) -> DataFrame:
