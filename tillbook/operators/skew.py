@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.names import spare_name
 from tillbook.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tillbook.hotKeyRows"
@@ -18,7 +19,6 @@ MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 250
 # Pieces land on tasks by hash, so they must be smaller than a task's share to even out.
 _PIECES_PER_TASK = 4
-_SALT = "_salt"
 
 
 @lru_cache(maxsize=32)
@@ -90,12 +90,12 @@ def salted_join(
         raise ValueError(f"a {how} join would return the copies of unmatched rows")
     if not hot:
         return rows.join(table, key, how)
-    pieces = _pieces(F.col(key), hot)
+    pieces, salt = _pieces(F.col(key), hot), spare_name(rows, "salt")
     # The input partition tells exact copies apart, and a retried task repeats it; a hash of the
     # row fails at the first and a random number at the second.
-    dealt = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [key, _SALT], how).drop(_SALT)
+    dealt = rows.withColumn(salt, F.spark_partition_id() % pieces)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [key, salt], how).drop(salt)
 
 
 def _pieces(key: Column, hot: dict[Any, int]) -> Column:
