@@ -9,9 +9,12 @@ from __future__ import annotations
 from pathlib import Path
 from string import Template
 
+from tillbook.catalog import PACKAGES
 
-def sql_statements() -> dict[str, str]:
-    """The statements by the name of their analysis or job. ``${name}`` includes another one."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+
+def sql_statements(*packages: str) -> dict[str, str]:
+    """The statements of ``packages``, or else of the shop's, by name. ``${name}`` includes one."""
+    folders = (Path(__file__).parent / package / "sql" for package in packages or PACKAGES)
+    files = sorted(file for folder in folders for file in folder.glob("*.sql"))
     texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
     return {name: Template(text).safe_substitute(texts) for name, text in texts.items()}
