@@ -59,7 +59,8 @@ def test_at_every_moment_each_source_has_supplied_the_integral_of_its_schedule(s
     schedules = {"fading": [3.0, 0.0], "late": [0.0, 0.0, 6.0], "dipping": [3.0, 0.0, 0.0, 6.0]}
     session = as_if_large(spark)
     docs = corpus(session, fading=1200, late=300, dipping=300)
-    mixed = apply_curriculum(docs, plan_curriculum(docs, table(session, schedules.items(), SCHEDULES)))
+    plan = plan_curriculum(docs, table(session, schedules.items(), SCHEDULES))
+    mixed = apply_curriculum(docs, plan)
     assert "rangepartitioning(position" in plan_of(mixed)
     copies = mixed.collect()
     assert [row.position for row in copies] == sorted(row.position for row in copies)

@@ -29,7 +29,7 @@ def plain_counts(text):
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:], strict=False))
     seen = Counter(windows)
-    covered = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    covered = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -98,7 +98,8 @@ def test_a_large_bad_host_is_rejected_and_a_small_one_at_its_rate_is_not(spark):
 def test_odd_rows(spark):
     listed = [(1, prose(1), None), (2, None, None), (None, prose(2), "a"), (4, "", "a")]
     listed += [(5, prose(3), "a")] * 2
-    docs = with_clashes(table(spark, listed, SOURCED), "n_words", "kept", "host", "host_failure_rate")
+    clashes = ("n_words", "kept", "host", "host_failure_rate")
+    docs = with_clashes(table(spark, listed, SOURCED), *clashes)
     judged = judge_hosts(measure_documents(docs))
     assert bag(judged.select("doc_id", "host_failure_rate", "kept")) == bag(
         [(1, None, True), (2, None, False), (None, 0.25, True), (4, 0.25, False)]

@@ -39,7 +39,8 @@ def test_gradients_equal_finite_differences():
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(6), labels]).mean()
 
-    for values, gradient in zip(network.parameters, network.gradients(windows, labels), strict=True):
+    gradients = network.gradients(windows, labels)
+    for values, gradient in zip(network.parameters, gradients, strict=True):
         nudge = draw.normal(0, 1e-7, values.shape)
         if values is network.filters:
             nudge *= values != 0

@@ -73,7 +73,7 @@ def test_a_notice_at_the_end_of_a_very_long_text_is_found(spark):
 
 
 def test_odd_rows(spark):
-    docs = [*enumerate(ODD_TEXTS), *[(20, "All rights reserved")] * 2, (None, "all rights reserved")]
+    docs = [*enumerate(ODD_TEXTS), *((doc_id, "All rights reserved") for doc_id in (20, 20, None))]
     result = find_licenses(with_clashes(table(spark, docs), "words", "license", "start"))
     assert sorted(rows(result), key=str) == [
         (doc_id, "all-rights-reserved", 1.0, 1, "all rights reserved") for doc_id in (20, None)

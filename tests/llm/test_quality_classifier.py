@@ -62,11 +62,12 @@ def test_held_out_accuracy_on_a_stored_corpus(spark, data_dir):
 
 
 def test_held_out_labels_and_metadata_change_no_score(spark, data_dir, tmp_path):
-    docs, labels = (read_table(spark, data_dir / "sf0.001", name) for name in ("documents", "labels"))
+    corpus = data_dir / "sf0.001"
+    docs, labels = read_table(spark, corpus, "documents"), read_table(spark, corpus, "labels")
     flipped = F.when(in_fold(0, 5), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs.select("doc_id", "text").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    expected = by_id(quality_scores(spark, data_dir / "sf0.001"), "score")
+    expected = by_id(quality_scores(spark, corpus), "score")
     assert by_id(quality_scores(spark, tmp_path), "score") == expected
 
 

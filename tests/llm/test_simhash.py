@@ -23,7 +23,8 @@ def plain_simhash(text):
 
 
 def near_pairs(points, reach=4):
-    return set(map(tuple, np.argwhere(np.bitwise_count(points[:, None] ^ points) <= reach).tolist()))
+    near = np.bitwise_count(points[:, None] ^ points) <= reach
+    return set(map(tuple, np.argwhere(near).tolist()))
 
 
 def least_reachable(count, pairs):

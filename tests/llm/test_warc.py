@@ -6,7 +6,7 @@ import pytest
 import zstandard
 
 from tests.llm.support import ODD_TEXTS, prose, sql_rows, table, with_clashes
-from tests.support import as_if_large, bag
+from tests.support import as_if_large, bag, rows
 from tillbook.llm.queries import archive_round_trip
 from tillbook.llm.warc import read_warc, write_warc
 from tillbook.llm.warc_format import WarcError, read_archive
@@ -84,7 +84,7 @@ def test_no_flipped_byte_or_cut_goes_unnoticed_or_hides_the_next_record():
 def test_damage_is_a_row_unless_strict(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(FRAME + FRAME[:-9])
     (tmp_path / "empty.warc.zst").touch()
-    found = [(row.offset, row.payload, row.error) for row in read_warc(spark, str(tmp_path)).collect()]
+    found = rows(read_warc(spark, str(tmp_path)).select("offset", "payload", "error"))
     assert found == [(0, b"hello", None), (len(FRAME), None, "unreadable frame: it is cut off")]
     with pytest.raises(Exception, match=f"cut.warc.zst at byte {len(FRAME)}"):
         read_warc(spark, str(tmp_path), strict=True).collect()

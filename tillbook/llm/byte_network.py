@@ -15,6 +15,9 @@ from tillbook.llm.training import Adam
 # Fills up short windows. It never occurs in UTF-8.
 PAD = 0xFF
 
+_BATCH = 48
+_RATE = 0.02
+
 
 class ByteNetwork:
     """Narrow filters are stored as wide ones with zeros, so that one product applies them all."""
@@ -47,16 +50,14 @@ class ByteNetwork:
         _, _, responses = self._convolve(windows)
         return self._classify(responses.max(axis=0))[1]
 
-    def fit(
-        self, windows: np.ndarray, labels: np.ndarray, steps: int, batch: int = 48, rate: float = 0.02
-    ) -> None:
+    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int) -> None:
         """Minimise the cross-entropy on batches in which all classes are equally likely."""
         odds = 1 / np.bincount(labels)[labels]
-        batches = self._random.choice(len(labels), (steps, batch), p=odds / odds.sum())
+        batches = self._random.choice(len(labels), (steps, _BATCH), p=odds / odds.sum())
         optimiser = Adam(self.parameters)
         for step, chosen in enumerate(batches):
             gradients = self.gradients(windows[chosen], labels[chosen])
-            optimiser.step(gradients, rate * (1 - step / steps))
+            optimiser.step(gradients, _RATE * (1 - step / steps))
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy. Only the place where a filter peaks passes anything back."""

@@ -56,7 +56,7 @@ class Quantiser:
 
 @dataclass(frozen=True)
 class BitIndex:
-    """``entries`` has each ``vec_id`` and ``embedding`` with its ``bits``, ``scale`` and ``error``."""
+    """``entries`` has ``vec_id`` and ``embedding``, with ``bits``, ``scale`` and ``error``."""
 
     quantiser: Quantiser
     entries: DataFrame
@@ -133,11 +133,9 @@ def search(
         .applyInArrow(search_tile, "query_id long, vec_id long, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-        .sortWithinPartitions("query_id", "rank")
-    )
+    rank = F.row_number().over(nearest_first).alias("rank")
+    nearest = found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+    return nearest.sortWithinPartitions("query_id", "rank")
 
 
 def _search_tile(
@@ -167,7 +165,8 @@ def _search_tile(
             rows = np.flatnonzero(within_reach)
             scores = _scores(vectors[rows], query)
             order = np.lexsort((ids[rows], -scores))[:wanted]
-            for vec_id, score in zip(ids[rows[order]].tolist(), scores[order].tolist(), strict=True):
+            nearest = zip(ids[rows[order]].tolist(), scores[order].tolist(), strict=True)
+            for vec_id, score in nearest:
                 if not (skip_own_id and vec_id == query_id):
                     best[query_id, vec_id] = max(score, best.get((query_id, vec_id), score))
     pairs = np.array(list(best), np.int64).reshape(-1, 2)

@@ -78,7 +78,7 @@ def fit_quality_model(
     # The words form one vector of length 1, and together weigh as much as one statistic.
     spread[_STATISTICS:] = 1
     positives, unlabelled = (
-        np.insert((features - centre) / spread, 0, 1, axis=1) for features in (positives, unlabelled)
+        np.insert((rows - centre) / spread, 0, 1, axis=1) for rows in (positives, unlabelled)
     )
     prior = prior or estimate_prior(positives, unlabelled)
     fitted = minimise_risk(positives, unlabelled, prior).astype(float)
@@ -183,7 +183,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def _sample_features(
     docs: DataFrame, trusted: DataFrame, size: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features of trusted and of unlabelled documents, from one scan and no shuffle of texts."""
+    """The features of trusted and of unlabelled documents, from one scan of the texts."""
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:

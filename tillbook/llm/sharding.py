@@ -1,8 +1,8 @@
 """Lay documents out along a Hilbert curve, so that files can be skipped by any of several columns.
 
-Each column is cut into cells with equal numbers of rows, the curve orders the cells, and the ordered
-rows are cut into runs of equal bytes. A run is one file, and consecutive runs form a shard. All cuts
-are found exactly on narrow summaries, so the texts themselves are shuffled only once.
+Each column is cut into cells with equal numbers of rows, the curve orders the cells, and the rows
+are cut into runs of equal bytes. A run is one file, and consecutive runs form a shard. All cuts are
+found exactly on narrow summaries, so the texts themselves are shuffled only once.
 """
 
 from __future__ import annotations

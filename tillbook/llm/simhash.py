@@ -64,9 +64,9 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Of rows that share that id, the one with the least text stays. Rows with a null id never do.
     """
     copy = spare_name(docs, "copy")
-    numbered = docs.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    single = numbered.where(F.col(copy) == 1).drop(copy)
+    single = docs.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
     return attach(single, keepers, "doc_id", "left_semi")
 
 

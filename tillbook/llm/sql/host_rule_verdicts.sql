@@ -35,7 +35,8 @@ WITH worded AS (
     FROM ruled WHERE source IS NOT NULL GROUP BY source
 ), prior AS (
     SELECT round(least(1, greatest(0,
-               (sum(n * (failures / n - mean) ** 2) / nullif(min(mean * (1 - mean)), 0) - count(*) + 1)
+               (sum(n * (failures / n - mean) ** 2) / nullif(min(mean * (1 - mean)), 0)
+                   - count(*) + 1)
                / nullif(sum(n) - sum(n * n) / sum(n) - count(*) + 1, 0))), 10) AS own
     FROM hosts
 ), rates AS (

@@ -18,5 +18,5 @@ def read_table(spark: SparkSession, corpus: Corpus, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; a split any tool can repeat."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder, as any tool can check."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -1,4 +1,4 @@
-"""Read and write web archives in the ``.warc.zst`` format, on any file system that Spark reaches."""
+"""Read and write ``.warc.zst`` web archives, on any file system that Spark reaches."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def read_warc(
     payloads: bool = True,
     max_record_bytes: int = 1 << 30,
 ) -> DataFrame:
-    """One row per record of the ``.warc.zst`` files at ``path``, with its ``archive`` and ``offset``.
+    """One row per record of the archives at ``path``, with its ``archive`` and ``offset``.
 
     A sound record has its ``headers`` by lower-case name, its ``payload`` unless ``payloads`` is
     false, ``payload_bytes``, and ``payload_digest``, a SHA-1 in base32. A damaged one has only an
@@ -81,7 +81,7 @@ def write_warc(
     response and the others revisit it. The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the
     ids. Records are dated ``captured_at``, by default now.
 
-    Null html is an empty payload, a null URL is ``about:blank``, and a page with a null id is always
+    Null html is an empty payload, a null URL is ``about:blank``, and a page with a null id is
     a response. Repeated rows each get a record. A long page lengthens its archive rather than being
     cut. An empty table gives a folder without records, and other columns are ignored.
     """

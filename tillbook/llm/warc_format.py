@@ -1,6 +1,6 @@
 """The bytes of a WARC file compressed with Zstandard.
 
-Such a file may begin with a skippable frame that holds a dictionary, and then has one frame for each
+Such a file may begin with a skippable frame that holds a dictionary, and then has one frame per
 record. See "The WARC Format 1.1" and "Zstandard Compression for WARC Files" (IIPC), and RFC 8878.
 """
 
