@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import with_fields
+from tillbook.operators.ranking import greatest_per_key
 from tillbook.storage.publish import materialize
 
 _ESTIMATES_AT_ONCE = 1 << 20
 _MIN_BLOCKS = 3
 _CODE = pa.struct({"bits": pa.binary(), "scale": pa.float64(), "error": pa.float64()})
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,9 @@ def build_index(vectors: DataFrame, *, seed: int = 0) -> BitIndex:
     """Encode every usable ``embedding``, under its integer ``vec_id``.
 
     Left out are rows with a null id; vectors that are null, empty or zero, or hold a null or
-    non-finite component; and those whose length is not the most common one. An empty table gives an
-    empty index, and other columns are ignored.
+    non-finite component; and those whose length is not the most common one. Repeated rows count
+    once, and of several vectors under one id the greatest does. An empty table gives an empty
+    index, and other columns are ignored.
     """
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -107,8 +110,7 @@ def search(
     scored if its estimate, raised by ``confidence`` standard errors, could be among the best; at
     2.5 a vector right at the edge is missed about once in 160 times, and a nearer one more rarely.
 
-    ``queries`` has the columns of the indexed table, and vectors that the index would leave out get
-    no rows. Repeated rows count once, and an id with several vectors counts with its best score.
+    ``queries`` is read like the indexed table: vectors that the index would leave out get no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -146,7 +148,7 @@ def _search_tile(
     confidence: float,
     skip_own_id: bool,
 ) -> pa.Table:
-    best: dict[tuple[int, int], float] = {}
+    found = []
     if len(entries) and len(asking):
         ids = entries["vec_id"].to_numpy()
         vectors = _matrix(entries["embedding"], len(quantiser.centre))
@@ -154,24 +156,19 @@ def _search_tile(
         bits = np.frombuffer(b"".join(entries["bits"].to_pylist()), np.uint8).reshape(len(ids), -1)
         margins = confidence * entries["error"].to_numpy()
         estimates = quantiser.estimates(bits, entries["scale"].to_numpy(), queries)
-        # So many rows hold k ids beside the query's own, however often ids are repeated.
-        wanted = min(len(ids), k + 1 + len(ids) - len(np.unique(ids)))
-        query_ids = asking["vec_id"].to_pylist()
+        # One more than k, as one of them may be the query's own row.
+        wanted, query_ids = min(len(ids), k + 1), asking["vec_id"].to_numpy()
         for query_id, query, estimate in zip(query_ids, queries, estimates, strict=True):
             favourites = np.argpartition(estimate, -wanted)[-wanted:]
             bar = _scores(vectors[favourites], query).min()
             within_reach = estimate + margins * np.linalg.norm(query) >= bar
             within_reach[favourites] = True
-            rows = np.flatnonzero(within_reach)
+            rows = np.flatnonzero(within_reach & (ids != query_id) if skip_own_id else within_reach)
             scores = _scores(vectors[rows], query)
-            order = np.lexsort((ids[rows], -scores))[:wanted]
-            nearest = zip(ids[rows[order]].tolist(), scores[order].tolist(), strict=True)
-            for vec_id, score in nearest:
-                if not (skip_own_id and vec_id == query_id):
-                    best[query_id, vec_id] = max(score, best.get((query_id, vec_id), score))
-    pairs = np.array(list(best), np.int64).reshape(-1, 2)
-    scores = np.array(list(best.values()), float)
-    return pa.table({"query_id": pairs[:, 0], "vec_id": pairs[:, 1], "score": scores})
+            best = np.lexsort((ids[rows], -scores))[:k]
+            columns = [np.full(len(best), query_id), ids[rows[best]], scores[best]]
+            found.append(pa.record_batch(columns, _FOUND))
+    return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
 
 def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -189,4 +186,4 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
     sound = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    return rows.where(F.col("vec_id").isNotNull() & sound)
+    return materialize(greatest_per_key(rows.where(F.isnotnull("vec_id") & sound), ["vec_id"]))
