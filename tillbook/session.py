@@ -51,6 +51,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session gives one task to read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def in_parallel(spark: SparkSession, work: Callable[[A], B], items: Iterable[A]) -> list[B]:
     """Do ``work`` for a few items at a time, so that one's small stages leave no executor idle."""
     with ThreadPoolExecutor(_AT_ONCE) as pool:
