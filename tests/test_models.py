@@ -85,7 +85,13 @@ def with_another_future() -> dict[str, list[dict]]:
     tables["order_status"] = [
         row if row["order_id"] in past else {**row, **outcome} for row in tables["order_status"]
     ]
-    tables["store_orders"] += [{**row, "id": None, "purchase_ts": "2023-06-01"} for row in dated]
+    fresh = range(-1, -1 - len(dated), -1)
+    for ids in (fresh, [None] * len(dated)):
+        tables["store_orders"] += [
+            {**row, "id": number, "purchase_ts": "2023-06-01"}
+            for number, row in zip(ids, dated, strict=True)
+        ]
+    tables["order_status"] += [{"order_id": number, **outcome} for number in fresh]
     return tables
 
 
@@ -140,6 +146,9 @@ def test_nothing_from_the_held_out_year_informs_an_estimate(result, name):
         for shop in ("messy", "altered")
     )
     assert len(original) > 0
+    if "id" in columns:
+        assert (altered.id < 0).any()
+        altered = altered[altered.id > 0].reset_index(drop=True)
     pd.testing.assert_frame_equal(original, altered, atol=1e-4)
 
 
@@ -162,6 +171,28 @@ def test_classifiers_rank_well_and_are_calibrated(
     assert (output / "sample" / name / "model" / "stages").is_dir()
 
 
+@pytest.mark.parametrize("shop", ["sample", "messy"])
+@pytest.mark.parametrize(
+    "report",
+    [
+        "refund_risk_model/quality.json",
+        "repeat_purchase_model/quality.json",
+        "delivery_days_model/quality.json",
+        "customer_segments/model.json",
+    ],
+)
+def test_fits_run_until_they_converge(result, output, shop, report):
+    fit = read_json(output / shop / report)
+    assert fit["converged"]
+    assert 1 < fit["steps"] < 500
+
+
+def test_the_tastes_are_fitted_until_the_likelihood_stops_rising(result, output):
+    report = read_json(output / "sample" / "next_product_suggestions" / "quality.json")
+    *earlier, last = np.diff(report["log_likelihoods"])
+    assert last < 0.001 <= min(earlier)
+
+
 def test_delivery_predictions_beat_the_past_median(result, output):
     frame = result("delivery_days_model").to_pandas()
     error = (frame.actual_days - frame.predicted_days).abs().mean()
@@ -214,7 +245,7 @@ def test_suggestions_beat_the_most_bought_products(result, shops, output):
     bought = later.intersection(zip(frame.customer_id, frame.product_id, strict=True))
     hits = len({buyer for buyer, _ in bought})
     report = read_json(output / "sample" / "next_product_suggestions" / "quality.json")
-    assert report == {"hits": hits, "hits_of_most_bought": baseline}
+    assert (report["hits"], report["hits_of_most_bought"]) == (hits, baseline)
     assert hits >= 1.3 * baseline
 
 
@@ -269,20 +300,25 @@ class TestLoyaltyEffect:
         orders += [{"id": -number, **shared} for number in range(1, 200)]
 
         shop = make_shop(store_orders=orders * 2, store_customers=accounts)
-        found = {row.outcome: row for row in loyalty_effect_estimate(spark, shop).collect()}
-        revenue = found["first_year_revenue"]
+        found = {row[:2]: row for row in loyalty_effect_estimate(spark, shop).collect()}
+        revenue = found["households", "first_year_revenue"]
         assert revenue.raw_difference > 120
         assert revenue.effect_low < 30 < revenue.effect_high
         # Noise of 20 over groups of 800 and 200, in two channels that weigh 0.8 and 0.2.
         in_theory = 20 * np.sqrt((0.8**2 + 0.2**2) * (1 / 800 + 1 / 200))
         assert revenue.std_error == pytest.approx(in_theory, rel=0.05)
-        people = pd.DataFrame(accounts[1:]).merge(pd.DataFrame(orders), on="id")
-        cells = people.groupby(["loyalty_program", "marketing_channel"]).usd_price
-        by_hand = np.average(cells.mean()[1] - cells.mean()[0], weights=cells.size()[1])
-        assert revenue.effect == pytest.approx(by_hand)
-        assert (revenue.members + revenue.non_members, revenue.shared_accounts) == (1_999, 1)
-        assert found["first_year_orders"].effect == found["second_year_active"].effect == 0
+
+        spent = pd.DataFrame(orders).groupby("customer_id").usd_price.sum()
+        for population, covered in (("all", accounts), ("households", accounts[1:])):
+            people = pd.DataFrame(covered).join(spent, on="id")
+            cells = people.groupby(["loyalty_program", "marketing_channel"]).usd_price
+            by_hand = np.average(cells.mean()[1] - cells.mean()[0], weights=cells.size()[1])
+            estimate = found[population, "first_year_revenue"]
+            assert estimate.effect == pytest.approx(by_hand)
+            assert estimate.members + estimate.non_members == len(covered)
+        assert found["households", "first_year_orders"].effect == 0
+        assert found["all", "second_year_active"].effect == 0
 
     def test_dirty_and_empty_tables_raise_nothing(self, spark, messy_shop, empty_shop):
-        assert len(loyalty_effect_estimate(spark, messy_shop).collect()) == 4
+        assert len(loyalty_effect_estimate(spark, messy_shop).collect()) == 8
         assert loyalty_effect_estimate(spark, empty_shop).collect() == []

@@ -37,12 +37,12 @@ def delivery_days_model(
     is_past = F.col("purchase_ts") < F.lit(cutoff).cast("date")
     past = examples.where(is_past & filled("actual_days"))
     regression = LinearRegression(solver="l-bfgs")
-    model = MODEL.fit(regression, past.withColumn("log_days", F.log1p("actual_days")), job)
+    model, fit = MODEL.fit(regression, past.withColumn("log_days", F.log1p("actual_days")), job)
 
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
     scored = model.transform(examples.where(~is_past)).select("id", "actual_days", predicted)
     predictions = publish(scored, job / "predictions")
-    report_quality(job, _errors(predictions, past))
+    report_quality(job, _errors(predictions, past) | fit)
     return predictions
 
 

@@ -14,6 +14,7 @@ OUTCOMES = ("first_year_revenue", "first_year_orders", "second_year_revenue", "s
 # What is fixed at sign-up, and so cannot itself be an effect of membership.
 MATCHED_ON = ("signup_quarter", "marketing_channel", "account_creation_method", "region")
 
+_ESTIMATE = ("population", "outcome")
 _YEAR_DAYS = 365
 _NORMAL_95 = 1.96
 
@@ -27,29 +28,31 @@ def loyalty_effect_estimate(
     who signed up in the same quarter, region, channel and way, and ``effect`` is the mean of those
     differences, with a 95% interval; ``raw_difference`` is what a plain comparison would claim.
 
-    The estimate is for households. An account with more than ``household_orders`` orders in the
-    two years is a shared or reseller account, and is counted apart in ``shared_accounts``. The
-    estimate is causal only as far as nothing unrecorded leads to both joining and buying.
+    The rows whose ``population`` is ``all`` cover every account. A few shared and reseller accounts
+    can widen their intervals greatly, so the rows for ``households`` repeat the estimate without
+    the accounts that have more than ``household_orders`` orders. That selects on an outcome, which
+    makes them a check and not the answer. Either is causal only as far as nothing unrecorded leads
+    to both joining and buying.
     """
-    accounts = _followed_accounts(open_shop(spark, source))
-    is_member = F.when(F.col("orders") <= household_orders, F.col("is_member"))
-    accounts = accounts.withColumn("is_member", is_member)
-    values = accounts.unpivot([*MATCHED_ON, "is_member"], list(OUTCOMES), "outcome", "value")
-    groups = values.groupBy("outcome", *MATCHED_ON).agg(
-        _moments(F.col("is_member")).alias("inside"),
-        _moments(~F.col("is_member")).alias("outside"),
-        F.count_if(F.isnull("is_member")).alias("shared"),
+    is_household = F.col("orders") <= household_orders
+    populations = F.array_compact(F.array(F.lit("all"), F.when(is_household, "households")))
+    values = (
+        _followed_accounts(open_shop(spark, source))
+        .withColumn("population", F.explode(populations))
+        .unpivot(["population", *MATCHED_ON, "is_member"], list(OUTCOMES), "outcome", "value")
+    )
+    groups = values.groupBy(*_ESTIMATE, *MATCHED_ON).agg(
+        _moments(F.col("is_member")).alias("inside"), _moments(~F.col("is_member")).alias("outside")
     )
     groups = groups.withColumn("noise", _squared_error("inside") + _squared_error("outside"))
 
     comparable = (F.col("inside.n") > 0) & (F.col("outside.n") > 0)
     weight = F.when(comparable, F.col("inside.n")).otherwise(0)
     difference = F.col("inside.mean") - F.col("outside.mean")
-    estimates = groups.groupBy("outcome").agg(
+    estimates = groups.groupBy(*_ESTIMATE).agg(
         F.sum("inside.n").alias("members"),
         F.sum(weight).alias("matched_members"),
         F.sum("outside.n").alias("non_members"),
-        F.sum("shared").alias("shared_accounts"),
         _overall_mean("inside").alias("member_mean"),
         (_overall_mean("inside") - _overall_mean("outside")).alias("raw_difference"),
         F.try_divide(F.sum(weight * difference), F.sum(weight)).alias("effect"),
@@ -57,7 +60,7 @@ def loyalty_effect_estimate(
     )
     margin = _NORMAL_95 * F.col("std_error")
     bounds = {"effect_low": F.col("effect") - margin, "effect_high": F.col("effect") + margin}
-    return estimates.withColumns(bounds).orderBy("outcome")
+    return estimates.withColumns(bounds).orderBy(*_ESTIMATE)
 
 
 def _followed_accounts(shop: Shop) -> DataFrame:
@@ -106,7 +109,7 @@ def _moments(chosen: Column) -> Column:
 def _squared_error(side: str) -> Column:
     """The variance of a group's mean. A group of one borrows the variance within the others."""
     n, variance = F.col(f"{side}.n"), F.col(f"{side}.variance")
-    freedom, same_outcome = F.greatest(n - 1, F.lit(0)), Window.partitionBy("outcome")
+    freedom, same_outcome = F.greatest(n - 1, F.lit(0)), Window.partitionBy(*_ESTIMATE)
     pooled = F.try_divide(
         F.sum(variance * freedom).over(same_outcome), F.sum(freedom).over(same_outcome)
     )

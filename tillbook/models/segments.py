@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import days_between
 from tillbook.functions.measures import order_count, revenue
 from tillbook.functions.predicates import filled
+from tillbook.models.training import RUNAWAY_STEPS, convergence
 from tillbook.session import in_parallel
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
@@ -24,7 +25,8 @@ _AXES = ("recency_days", "log_order_count", "log_total_sales")
 # The share of buyers that may lie nearer to another segment's mean than to their own.
 _MISPLACED_SHARE = 0.01
 _STARTS = 4
-_STARTING_POINTS = 200_000
+# A run has converged once no centre moves further than this, in standard deviations.
+_LEAST_MOVE = 0.02
 
 
 def customer_segments(
@@ -34,7 +36,7 @@ def customer_segments(
 
     Counts and revenue enter as logarithms, and each axis is scaled to unit variance. Segments are
     numbered from the lowest revenue up. The job stores ``customer_segments``, and in
-    ``model.json`` the scaling and each segment's centre and size.
+    ``model.json`` the scaling, each segment's centre and size, and the steps to convergence.
     """
     job = job_folder(spark, output, "customer_segments")
     buyers = materialize(_buyers(open_shop(spark, source).orders))
@@ -42,8 +44,10 @@ def customer_segments(
     scaled = [(F.col(axis) - scale["mean"]) * scale["factor"] for axis, scale in scaling.items()]
     points = buyers.withColumn("point", F.array(*scaled))
 
-    segments = [] if buyers.isEmpty() else _settle(points, _starting_centres(points, k, seed), k)
-    publish_json({"axes": _AXES, "scaling": scaling, "segments": segments}, job / "model.json")
+    centres, rounds = _best_fit(points, k, seed)
+    segments = _settle(points, centres, k) if centres else []
+    model = {"axes": _AXES, "scaling": scaling, "segments": segments, **convergence(rounds)}
+    publish_json(model, job / "model.json")
     segment = _nearest([segment["centre"] for segment in segments]).alias("segment")
     members = points.select("customer_id", "recency_days", "order_count", "total_sales", segment)
     return publish(members, job / "customer_segments")
@@ -81,24 +85,24 @@ def _scaling(buyers: DataFrame) -> dict[str, dict[str, float]]:
     return scales.first().asDict(recursive=True)
 
 
-def _starting_centres(points: DataFrame, k: int, seed: int) -> Centres:
-    """The best of several k-means runs, as a single one can stop in a poor local optimum.
+def _best_fit(points: DataFrame, k: int, seed: int) -> tuple[Centres, int]:
+    """The centres and rounds of the best of several k-means runs over all the distinct points.
 
-    They only choose where to start, so on a large table a sample spares them dozens of passes.
+    A single run can stop in a poor local optimum.
     """
-    fraction = min(1.0, _STARTING_POINTS / points.count())
-    sample = materialize(points.sample(fraction, seed=seed).groupBy("point").count())
-    few = sample.take(k + 1)
+    distinct = materialize(points.groupBy("point").count())
+    few = distinct.take(k + 1)
     if len(few) <= k:
-        return [row.point for row in few]
-    vectors = sample.withColumn("features", array_to_vector(F.col("point")))
+        return [row.point for row in few], 0
+    vectors = distinct.withColumn("features", array_to_vector(F.col("point")))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, weightCol="count", maxIter=50, tol=0.02).fit(vectors)
+        stop = {"maxIter": RUNAWAY_STEPS, "tol": _LEAST_MOVE}
+        return KMeans(k=k, seed=seed + start, weightCol="count", **stop).fit(vectors)
 
     models = in_parallel(points.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    return [centre.tolist() for centre in best.clusterCenters()], best.summary.numIter
 
 
 def _settle(points: DataFrame, centres: Centres, k: int) -> list[dict]:

@@ -36,13 +36,16 @@ def next_product_suggestions(
     cutoff: date | str = "2023-01-01",
     k: int = 5,
     tastes: int = 16,
-    passes: int = 2,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """For everyone who bought before ``cutoff``, ``k`` products they have not bought, best first.
 
-    The job stores ``suggestions`` and a ``quality`` report: how many buyers went on to buy a
-    suggestion, against how many would have if the most bought products had been suggested.
+    The fit ends when a step raises the log-likelihood per purchase by less than ``tolerance``. The
+    job stores ``suggestions`` and a ``quality`` report: the likelihood after each step, and how
+    many buyers went on to buy a suggestion, against how many would have bought a best seller.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be above 0, not {tolerance}")
     job = job_folder(spark, output, "next_product_suggestions")
     orders = open_shop(spark, source).orders.where(filled(*_PAIR))
     is_past = F.col("purchase_ts") < F.lit(cutoff).cast("date")
@@ -51,7 +54,7 @@ def next_product_suggestions(
     history = materialize(history.withColumn("owned", F.count("*").over(_buyer())))
     popularity = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
-    profiles, buyers = _fit_tastes(history, popularity, tastes, passes)
+    profiles, buyers, likelihoods = _fit_tastes(history, popularity, tastes, tolerance)
     suggestions = publish(_best_unowned(buyers, profiles, history, k), job / "suggestions")
 
     one_taste = F.lit(0).alias("taste")
@@ -62,18 +65,18 @@ def next_product_suggestions(
         k,
     )
     later = orders.where(~is_past).select(_PAIR).distinct()
-    report_quality(
-        job, {"hits": _hits(suggestions, later), "hits_of_most_bought": _hits(most_bought, later)}
-    )
+    hits = {"hits": _hits(suggestions, later), "hits_of_most_bought": _hits(most_bought, later)}
+    report_quality(job, {**hits, "steps": len(likelihoods), "log_likelihoods": likelihoods})
     return suggestions
 
 
 def _fit_tastes(
-    history: DataFrame, popularity: DataFrame, count: int, passes: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each product's ``score`` under each ``taste``, and each buyer's likeliest ``taste``.
+    history: DataFrame, popularity: DataFrame, count: int, tolerance: float
+) -> tuple[DataFrame, DataFrame, list[float]]:
+    """Each product's ``score`` per ``taste``, each buyer's ``taste``, and the likelihoods.
 
-    The tastes start as the buyers of the ``count`` most bought products.
+    The tastes start as the buyers of the ``count`` most bought products. A log-likelihood cannot
+    rise above 0, so the steps come to an end.
     """
     tastes = [f"taste_{number}" for number in range(count)]
     leaders = popularity.orderBy(F.desc("buyers"), "product_id").take(count)
@@ -82,19 +85,22 @@ def _fit_tastes(
         taste: F.count_if(F.col("product_id") == F.lit(seeds.get(taste))).over(_buyer())
         for taste in tastes
     }
-    affinity = history.withColumns(bought_seed)
-    for _ in range(passes + 1):
-        profiles, sizes = _profiles(affinity, tastes)
-        affinity = _affinity(history, profiles, sizes)
+    profiles, sizes, _ = _profiles(history.withColumns({**bought_seed, "best": F.lit(0.0)}), tastes)
+    likelihoods = []
+    while len(likelihoods) < 2 or likelihoods[-1] - likelihoods[-2] >= tolerance:
+        profiles, sizes, likelihood = _profiles(_affinity(history, profiles, sizes), tastes)
+        likelihoods.append(likelihood)
+    affinity = _affinity(history, profiles, sizes)
     likeliest = F.array_position(F.array(*tastes), F.array_max(F.array(*tastes))) - 1
     return (
         profiles.select("product_id", F.posexplode(F.array(*tastes)).alias("taste", "score")),
         affinity.select("customer_id", "owned", likeliest.cast("int").alias("taste")).distinct(),
+        likelihoods,
     )
 
 
-def _profiles(affinity: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[str, float]]:
-    """The log chance of each product under each taste, and the size of each taste.
+def _profiles(affinity: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[str, float], float]:
+    """Each product's log chance per taste, each taste's share, and the likelihood of ``affinity``.
 
     A buyer weighs as the root of their number of products, or a shared account that has bought
     everything would flatten its taste.
@@ -103,15 +109,18 @@ def _profiles(affinity: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[s
     weighted = affinity.withColumn("weight", F.try_divide(1 / F.sqrt("owned"), total))
     mass = weighted.groupBy("product_id").agg(
         F.count("*").alias("buyers"),
+        F.sum((F.col("best") + F.log(total)) / F.col("owned") ** 1.5).alias("fit"),
         *(F.zeroifnull(F.sum(F.col(taste) * F.col("weight"))).alias(taste) for taste in tastes),
     )
     mass = materialize(mass)
-    totals = mass.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("buyers", *tastes)))
-    totals = totals.first()
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("buyers", "fit", *tastes))
+    totals = mass.agg(*sums).first()
     sizes = {taste: totals[taste] + _PRIOR_PURCHASES for taste in tastes}
     prior = _PRIOR_PURCHASES * F.col("buyers") / totals.buyers
     chances = [F.log((F.col(taste) + prior) / size).alias(taste) for taste, size in sizes.items()]
-    return mass.select("product_id", *chances), sizes
+    purchases = sum(sizes.values())
+    shares = {taste: size / purchases for taste, size in sizes.items()}
+    return mass.select("product_id", *chances), shares, totals.fit / purchases
 
 
 def _affinity(history: DataFrame, profiles: DataFrame, sizes: dict[str, float]) -> DataFrame:
