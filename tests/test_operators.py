@@ -14,8 +14,8 @@ from tillbook.operators import ranking
 from tillbook.operators.components import component_roots
 from tillbook.operators.intervals import open_per_day
 from tillbook.operators.sequences import Timeline, count_up
-from tillbook.operators.skew import hot_keys, is_small, lookup, salted_join
-from tillbook.operators.subtotals import LEVEL, MAX_CELLS, distinct_per_subtotal
+from tillbook.operators.skew import hot_among, hot_keys, is_small, lookup, salted_join
+from tillbook.operators.subtotals import LEVEL, distinct_per_subtotal
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,20 @@ def test_only_frequent_keys_are_hot(large):
     assert hot_keys(large.range(0), "id") == {}
 
 
+def test_a_wide_cluster_splits_every_key_that_outweighs_a_piece(spark):
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    counts = session.range(1_500, numPartitions=1).withColumn("count", F.lit(10**6))
+    assert hot_among(counts, "id") == dict.fromkeys(range(1_500), 3)
+
+
+def test_frames_that_come_down_to_one_column_share_its_hot_keys(large):
+    facts = skewed(large, 2)
+    derived = facts.select(F.lit("more"), F.col("key").alias("renamed"))
+    assert hot_keys(derived, "renamed") is hot_keys(facts, "key")
+    assert hot_keys(facts.where("key != 2"), "key") == {}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(large, how):
     facts = skewed(large, 2)
@@ -174,15 +188,12 @@ def test_open_intervals_equal_a_day_by_day_count(spark):
     assert bag(open_per_day(frame, "day", {"n": (F.col("start"), F.col("end"))})) == bag(expected)
 
 
-@pytest.mark.parametrize("cells", [27, MAX_CELLS + 1])
-def test_distinct_subtotals_equal_a_cube_and_gather_only_few_cells(spark, cells):
+def test_distinct_subtotals_equal_a_cube_and_gather_nothing(spark):
     chance = random.Random(7)
-    values = [None, "x", "y"]
-    records = [(*chance.choices(values, k=3), chance.randrange(40)) for _ in range(120)]
-    frame = spark.createDataFrame(records, "a string, b string, c string, buyer long")
-    cube = frame.cube("a", "b", "c").agg(
-        F.grouping_id().alias(LEVEL), F.count_distinct("buyer").alias("buyers")
-    )
-    found = distinct_per_subtotal(frame, ["a", "b", "c"], "buyer", "buyers", cells)
-    assert bag(found) == bag(cube)
-    assert ("collect_set" in plan_of(found)) == (cells <= MAX_CELLS)
+    values, buyers = [None, "x", "y"], [None, *[0] * 40, *range(80)]
+    records = [(*chance.choices(values, k=3), chance.choice(buyers)) for _ in range(150)]
+    frame = as_if_large(spark).createDataFrame(records, "a string, b string, c string, buyer long")
+    cube = frame.dropna(subset="buyer").cube("a", "b", "c")
+    found = distinct_per_subtotal(frame, ["a", "b", "c"], "buyer", "buyers")
+    assert bag(found) == bag(cube.agg(F.grouping_id().alias(LEVEL), F.count_distinct("buyer")))
+    assert "collect_set" not in plan_of(found)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import lookup
+from tillbook.functions.names import spare_name
+from tillbook.operators.skew import attach, lookup
 from tillbook.storage.publish import materialize
 
 Order = Sequence[Column | str]
@@ -21,7 +22,8 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
 
     Ties are broken by the input partition, so that exact copies can be told apart too.
     """
-    return rows.withColumn("_tie", F.spark_partition_id()).orderBy(*order, "_tie").drop("_tie")
+    tie = spare_name(rows, "tie")
+    return rows.withColumn(tie, F.spark_partition_id()).orderBy(*order, tie).drop(tie)
 
 
 def top_k(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
@@ -50,10 +52,10 @@ def top_scores_per_group(rows: DataFrame, group: str, score: str, k: int, rank:
     """
     rows = materialize(rows)
     best = top_k_per_group(rows.select(group, score).distinct(), [group], [F.desc(score)], k, rank)
-    # As one text, the pair also matches where the group or the score is null.
-    place = F.to_json(F.struct(group, score)).alias("_place")
+    # As a struct, the pair also matches where the group or the score is null.
+    place = F.struct(group, score).alias("_place")
     places = materialize(best.select(place, rank))
-    return lookup(rows.select("*", place), places, "_place", "inner").drop("_place")
+    return attach(rows.select("*", place), places, "_place", "inner").drop("_place")
 
 
 def with_rank(rows: DataFrame, score: str, rank: str) -> DataFrame:
@@ -61,9 +63,10 @@ def with_rank(rows: DataFrame, score: str, rank: str) -> DataFrame:
 
     ``score`` is a count or an amount of money and never null. Rows are counted per score, and
     the counts added up within bands of scores; only one total per band meets in a single task.
-    ``rows`` is read several times, so it should be stored.
+    ``rows`` is read twice, so it should be stored.
     """
-    scores = rows.groupBy(score).count().withColumn("band", F.floor(F.col(score) / _BAND_WIDTH))
+    counts = materialize(rows.groupBy(score).count())
+    scores = counts.withColumn("band", F.floor(F.col(score) / _BAND_WIDTH))
     bands = (
         scores.groupBy("band")
         .agg(F.sum("count").alias("count"))
@@ -73,7 +76,7 @@ def with_rank(rows: DataFrame, score: str, rank: str) -> DataFrame:
     ranks = scores.join(bands, "band").select(
         score, (F.col("in_higher_bands") + in_own_band + 1).alias(rank)
     )
-    return lookup(rows, ranks, score).select(*rows.columns, rank)
+    return lookup(rows, ranks, score, counts=counts).select(*rows.columns, rank)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], first: Sequence[str] = ()) -> DataFrame:

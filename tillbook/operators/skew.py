@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import spare_name
@@ -14,48 +15,50 @@ from tillbook.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tillbook.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
-MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 250
 # Pieces land on tasks by hash, so they must be smaller than a task's share to even out.
 _PIECES_PER_TASK = 4
 
 
-@lru_cache(maxsize=32)
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The values of ``key`` too frequent for one task, each with the pieces to cut it into.
 
-    They are estimated from a sample, and at most ``MAX_HOT_KEYS`` values leave the executors.
+    They are estimated from a sample, once for all frames that come down to the same stored column.
     The estimate decides only how work is spread, never what a result holds.
     """
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    counts = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("sampled"), F.grouping(key).alias("is_total"))
-        .where(F.col("sampled") >= least_rows * fraction)
-        .orderBy(F.desc("is_total"), F.desc("sampled"))
-        .take(MAX_HOT_KEYS + 1)
+    column, spark = rows.select(F.col(key).alias("key")), rows.sparkSession
+    plan = column._jdf.queryExecution().optimizedPlan()
+    settings = (_least_hot_rows(spark), shuffle_partitions(spark))
+    identity = (spark, settings, plan.semanticHash(), _stored_bytes(column), column.dtypes[0])
+    return _sampled_hot_keys(_KeyColumn(identity, column))
+
+
+def hot_among(counts: DataFrame, key: str, fraction: float = 1.0) -> dict[Any, int]:
+    """``hot_keys`` from rows of ``key`` and ``count`` that cover ``fraction`` of a table.
+
+    A hot key fills more than one piece, so there are fewer of them than the cluster has pieces.
+    """
+    spark = counts.sparkSession
+    pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+    found = (
+        counts.rollup(key)
+        .agg(F.sum("count").alias("rows"), F.grouping(key).alias("is_total"))
+        .where(F.col("rows") >= _least_hot_rows(spark) * fraction)
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(pieces + 1)
     )
-    if not counts:
+    if not found:
         return {}
-    total, *frequent = counts
-    piece_rows = total.sampled / (_PIECES_PER_TASK * shuffle_partitions(spark))
-    return {
-        row[key]: math.ceil(row.sampled / piece_rows)
-        for row in frequent
-        if row.sampled > piece_rows
-    }
+    total, *frequent = found
+    piece_rows = total.rows / pieces
+    return {row[key]: math.ceil(row.rows / piece_rows) for row in frequent if row.rows > piece_rows}
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether all the stored data behind ``table`` is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
+    return _stored_bytes(table) <= limit
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -69,16 +72,20 @@ def lookup(
     key: str,
     how: str = "left",
     sample_from: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, where any ``key`` may be hot, to a ``table`` with a few rows per key.
 
     The key is a number, a text or a date. A small table is broadcast; otherwise hot keys are
     looked for and salted. ``sample_from`` names where to look for them when ``rows`` is a stream
-    or costly to compute twice.
+    or costly to compute twice. ``counts`` of the rows per key, if at hand, spare the looking.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows if sample_from is None else sample_from, key)
+    if counts is None:
+        hot = hot_keys(rows if sample_from is None else sample_from, key)
+    else:
+        hot = hot_among(counts, key)
     return salted_join(rows, table, key, how, hot)
 
 
@@ -98,6 +105,28 @@ def salted_join(
     return dealt.join(copied, [key, salt], how).drop(salt)
 
 
+@dataclass(frozen=True)
+class _KeyColumn:
+    identity: tuple
+    rows: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _sampled_hot_keys(column: _KeyColumn) -> dict[Any, int]:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _least_hot_rows(column.rows.sparkSession))
+    sample = column.rows.sample(fraction, seed=0)
+    return hot_among(sample.withColumn("count", F.lit(1)), "key", fraction)
+
+
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+
+
 def _pieces(key: Column, hot: dict[Any, int]) -> Column:
     known = {value: count for value, count in hot.items() if value is not None}
     pieces = F.when(key.isNull(), hot.get(None, 1))
