@@ -27,7 +27,6 @@ GEO = [
 
 def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     chance = random.Random(seed)
-    # Ids lie far apart, so that stored tables get several partitions.
     order_ids = [HOT_ORDER, *range(10**11, 10**11 + 400 * 4_000, 4_000)]
     customer_ids = [*range(100_000, 100_000 + 70 * 15_000, 15_000)]
     days = [date(2019, 1, 1) + timedelta(chance.randrange(1826)) for _ in range(120)]
@@ -111,4 +110,7 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for number in chance.sample(range(300), 300)
         ],
+        "loyalty_joins": with_copies(
+            [{"customer_id": customer_id(null=0), "joined_on": pick(days)} for _ in range(60)]
+        ),
     }

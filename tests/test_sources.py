@@ -1,13 +1,15 @@
 """Opening a shop and checking its tables."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, rows, write_table
 from tillbook import SchemaError, Shop
-from tillbook.plans import acquisition, products, quality, refunds
+from tillbook.plans import acquisition, fulfilment, products, quality, refunds
+from tillbook.recipes import selecting
 from tillbook.sources.schemas import KEY_COLUMNS, TABLES, WAREHOUSE_TABLES
 
 
@@ -48,9 +50,30 @@ def test_an_analysis_needs_only_its_own_tables_and_notices_a_changed_file(spark,
         acquisition.countries_in_region(spark, tmp_path)
 
 
-def test_extra_columns_are_dropped_and_the_rest_put_in_order(frames):
+def test_the_known_columns_are_put_in_order_and_the_whole_table_has_the_rest(frames):
     shuffled = frames["geo_lookup"].select(F.lit(1).alias("extra"), "REGION", "country")
-    assert Shop.from_frames(geo_lookup=shuffled).geo.columns == list(TABLES["geo_lookup"])
+    shop = Shop.from_frames(geo_lookup=shuffled)
+    assert shop.geo.columns == list(TABLES["geo_lookup"])
+    assert shop.whole("geo_lookup").columns == ["country", "region", "extra"]
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        partial(selecting.table_scan, table="order_status"),
+        selecting.project_star,
+        fulfilment.days_to_ship,
+        fulfilment.slowest_shipments,
+        refunds.refund_flags,
+        refunds.refund_flags_preview,
+    ],
+)
+def test_analyses_of_whole_rows_pass_extra_columns_through(spark, make_shop, analysis):
+    folder = make_shop(order_status=[{"order_id": 1, "purchase_ts": "2020-05-01"}])
+    extras = {"carrier.name": F.lit("post"), "_tie": F.create_map(F.lit("kg"), F.lit(2))}
+    status = Shop.from_folder(spark, folder).status.withColumns(extras)
+    (row,) = analysis(spark, Shop.from_frames(order_status=status)).collect()
+    assert (row.order_id, row["carrier.name"], row["_tie"]) == (1, "post", {"kg": 2})
 
 
 def test_a_timestamp_late_on_the_last_day_is_inside_a_date_range(spark, frames):

@@ -33,8 +33,8 @@ def orders_by_ship_month(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def days_to_ship(spark: SparkSession, source: Source) -> DataFrame:
-    """Every status row with its days from purchase to shipping."""
-    status = open_shop(spark, source).status
+    """Every status row, with all its columns and its days from purchase to shipping."""
+    status = open_shop(spark, source).whole("order_status")
     return status.withColumn("days_to_ship", days_between("purchase_ts", "ship_ts"))
 
 
@@ -46,7 +46,7 @@ def slowest_shipments(
     end: date | str = "2021-12-31",
 ) -> DataFrame:
     """All status rows of a purchase period, slowest to ship first and unshipped ones last."""
-    status = open_shop(spark, source).status.where(within("purchase_ts", start, end))
+    status = open_shop(spark, source).whole("order_status").where(within("purchase_ts", start, end))
     timed = status.withColumn("time_to_ship", days_between("purchase_ts", "ship_ts"))
     return sort_evenly(timed, [F.desc("time_to_ship"), "order_id"])
 

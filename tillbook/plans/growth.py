@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,18 +14,26 @@ from tillbook.functions.ratios import ratio
 from tillbook.operators.ranking import with_rank
 from tillbook.operators.skew import lookup
 from tillbook.plans import joins
+from tillbook.sources.schemas import WAREHOUSE_DAY
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.publish import materialize
 
 
-def sales_bridge(spark: SparkSession, source: Source) -> DataFrame:
+def sales_bridge(
+    spark: SparkSession, source: Source, *, as_of: date | str = WAREHOUSE_DAY
+) -> DataFrame:
     """Each year's change in revenue, split between new, returning, retained and lost buyers.
 
     A retained buyer also bought in the year before, a returning one only earlier, and a lost one
     bought in the year before but not in this one. A year's changes add up to its change in
     revenue from known buyers.
+
+    The bridge ends with the year of ``as_of``, and later purchases are left out. If that year is
+    not over, ``year_is_complete`` is false: its lost buyers may still come back.
     """
-    orders = open_shop(spark, source).orders.where(filled("customer_id", "purchase_ts"))
+    last_day = F.lit(as_of).cast("date")
+    orders = open_shop(spark, source).orders
+    orders = orders.where(filled("customer_id") & (F.col("purchase_ts") <= last_day))
     years = orders.groupBy("customer_id", year_of("purchase_ts").alias("year")).agg(
         F.zeroifnull(revenue()).alias("sales")
     )
@@ -41,9 +51,10 @@ def sales_bridge(spark: SparkSession, source: Source) -> DataFrame:
     return (
         years.select(moves.alias("moves"))
         .select(F.inline("moves"))
-        .where(year <= orders.agg(F.max(year_of("purchase_ts"))).scalar())
+        .where(year <= F.year(last_day))
         .groupBy("year", "movement")
         .agg(F.count("*").alias("buyers"), F.sum("change").cast("double").alias("sales_change"))
+        .withColumn("year_is_complete", year < F.year(F.date_add(last_day, 1)))
     )
 
 

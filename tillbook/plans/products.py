@@ -131,17 +131,13 @@ def product_mix(
     spark: SparkSession, source: Source, *, fixes: Mapping[str, str] = NAME_FIXES
 ) -> DataFrame:
     """Each product's orders, revenue and share of all revenue, with known corrupt names fixed."""
-    orders = open_shop(spark, source).orders
-    all_sales = orders.agg(revenue()).scalar()
-    return (
-        orders.groupBy(clean_name(fixes))
-        .agg(order_count().alias("order_count"), revenue().alias("sales"))
-        .select(
-            "product_clean",
-            "order_count",
-            F.col("sales").cast("double").alias("total_sales"),
-            ratio(F.col("sales"), all_sales, 4).alias("sales_share"),
-        )
+    products = open_shop(spark, source).orders.groupBy(clean_name(fixes))
+    totals = materialize(products.agg(order_count().alias("order_count"), revenue().alias("sales")))
+    return totals.select(
+        "product_clean",
+        "order_count",
+        F.col("sales").cast("double").alias("total_sales"),
+        ratio(F.col("sales"), totals.agg(F.sum("sales")).scalar(), 4).alias("sales_share"),
     )
 
 

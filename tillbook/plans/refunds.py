@@ -7,6 +7,7 @@ status row, where an order without a status row is one unrefunded pair.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,20 @@ from tillbook.operators.ranking import with_rank
 from tillbook.operators.sequences import count_up
 from tillbook.operators.skew import attach, lookup
 from tillbook.plans import joins
+from tillbook.sources.schemas import TABLES, WAREHOUSE_DAY
 from tillbook.sources.shop import Shop, Source, open_shop
 from tillbook.storage.publish import materialize
 
 
 def refund_flags(spark: SparkSession, source: Source) -> DataFrame:
-    """Every status row with ``is_refund``, which is 1 or 0."""
-    return open_shop(spark, source).status.select("*", is_refund())
+    """Every status row, with all its columns and ``is_refund``, which is 1 or 0."""
+    return open_shop(spark, source).whole("order_status").withColumn("is_refund", is_refund())
 
 
 def refund_flags_preview(spark: SparkSession, source: Source, *, k: int = 20) -> DataFrame:
     """The first ``k`` flagged status rows by order and dates, for a quick look."""
-    status = open_shop(spark, source).status
-    first = status.orderBy(*(F.asc_nulls_last(name) for name in status.columns)).limit(k)
-    return first.select("*", is_refund())
+    order = (F.asc_nulls_last(name) for name in TABLES["order_status"])
+    return refund_flags(spark, source).orderBy(*order).limit(k)
 
 
 def refund_date_range(
@@ -98,16 +99,25 @@ def refunds_by_week(
 
 
 def refund_maturity(
-    spark: SparkSession, source: Source, *, horizons: Sequence[int] = (14, 30, 90)
+    spark: SparkSession,
+    source: Source,
+    *,
+    horizons: Sequence[int] = (14, 30, 90),
+    as_of: date | str = WAREHOUSE_DAY,
+    skip_misdated: bool = False,
 ) -> DataFrame:
     """Per purchase month, the share of orders refunded within each of some numbers of days.
 
     A plain refund rate flatters recent months, whose refunds are still to come. Here an order only
-    counts for a horizon once it is that old, measured from the latest purchase.
+    counts for a horizon once it is that old on the day ``as_of``; later purchases are left out.
+
+    A refund dated before its purchase did happen, so it counts as made at once. With
+    ``skip_misdated`` such orders are left out instead.
     """
-    shop = open_shop(spark, source)
-    today = shop.status.agg(F.max("purchase_ts")).scalar()
-    orders = joins.order_milestones(shop).withColumn("age", days_between("purchase_ts", today))
+    age = days_between("purchase_ts", F.lit(as_of).cast("date"))
+    orders = joins.order_milestones(open_shop(spark, source)).withColumn("age", age).where(age >= 0)
+    if skip_misdated:
+        orders = orders.where(F.isnull("refund_ts") | (F.col("refund_ts") >= F.col("purchase_ts")))
 
     def rate_within(days: int) -> Column:
         is_mature = F.col("age") >= days

@@ -1,7 +1,7 @@
 WITH lives AS (
     SELECT
         date_trunc('month', min(purchase_ts))::DATE AS month,
-        (SELECT max(purchase_ts) FROM order_status) - min(purchase_ts) AS age,
+        DATE '2023-12-31' - min(purchase_ts) AS age,
         ifnull(min(refund_ts) - min(purchase_ts), 1000) AS wait
     FROM order_status
     WHERE order_id IS NOT NULL
@@ -17,5 +17,5 @@ SELECT
     round(10000 * count_if(age >= 90 AND wait <= 90) / nullif(count_if(age >= 90), 0)) / 10000
         AS refunded_within_90
 FROM lives
-WHERE month IS NOT NULL
+WHERE age >= 0
 GROUP BY month

@@ -5,7 +5,7 @@ WITH years AS (
         ifnull(sum(usd_price), 0) AS sales,
         min(year(purchase_ts)) OVER (PARTITION BY customer_id) AS first_year
     FROM store_orders
-    WHERE customer_id IS NOT NULL AND purchase_ts IS NOT NULL
+    WHERE customer_id IS NOT NULL AND purchase_ts <= DATE '2023-12-31'
     GROUP BY customer_id, year(purchase_ts)
 ),
 moves AS (
@@ -21,7 +21,12 @@ moves AS (
     FROM years now
     FULL JOIN years prior ON prior.customer_id = now.customer_id AND prior.year + 1 = now.year
 )
-SELECT year, movement, count(*) AS buyers, sum(change)::DOUBLE AS sales_change
+SELECT
+    year,
+    movement,
+    count(*) AS buyers,
+    sum(change)::DOUBLE AS sales_change,
+    make_date(year, 12, 31) <= DATE '2023-12-31' AS year_is_complete
 FROM moves
-WHERE year <= (SELECT max(year) FROM years)
+WHERE year <= 2023
 GROUP BY ALL

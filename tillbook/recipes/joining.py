@@ -13,10 +13,10 @@ from tillbook.sources.shop import Source, open_shop
 
 
 def join_left(spark: SparkSession, source: Source) -> DataFrame:
-    """``LEFT JOIN``: every account row with each region of its country, if that is known."""
+    """``LEFT JOIN``: every account row once per lookup row of its country, or once without any."""
     shop = open_shop(spark, source)
-    located = lookup(shop.customers, joins.countries(shop), "country_code")
-    return located.select("id", "country_code", "region")
+    countries = shop.geo.withColumnRenamed("country", "country_code")
+    return lookup(shop.customers, countries, "country_code").select("id", "country_code", "region")
 
 
 def join_left_chain(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,8 +11,8 @@ from tillbook.sources.shop import Source, open_shop
 
 
 def table_scan(spark: SparkSession, source: Source, *, table: str = "store_orders") -> DataFrame:
-    """``FROM``: a whole table, checked against its schema."""
-    return open_shop(spark, source).table(table)
+    """``FROM``: a whole table, checked against its schema, with any further columns."""
+    return open_shop(spark, source).whole(table)
 
 
 def project_alias(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,8 +25,8 @@ def project_alias(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def project_star(spark: SparkSession, source: Source) -> DataFrame:
-    """``*`` and one more: every status row with its days in transit."""
-    status = open_shop(spark, source).status
+    """``*`` and one more: every status row, however wide, with its days in transit."""
+    status = open_shop(spark, source).whole("order_status")
     return status.withColumn("days_in_transit", days_between("ship_ts", "delivery_ts"))
 
 

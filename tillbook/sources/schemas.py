@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillbook.functions.names import column_named
+
 LONG, INT, DATE, TEXT = T.LongType(), T.IntegerType(), T.DateType(), T.StringType()
 MONEY, MOMENT = T.DecimalType(12, 2), T.TimestampNTZType()
 
@@ -39,8 +41,12 @@ TABLES: dict[str, dict[str, T.DataType]] = {
     "status_updates": {"update_id": LONG, "order_id": LONG, **CHANGE, **STATUS_VALUES},
     "customer_updates": {"update_id": LONG, "customer_id": LONG, **CHANGE, **ACCOUNT_VALUES},
     "order_export_lines": {"line_id": LONG, "file_name": TEXT, "raw_line": TEXT},
+    "loyalty_joins": {"customer_id": LONG, "joined_on": DATE},
 }
 WAREHOUSE_TABLES = ("store_orders", "order_status", "store_customers", "geo_lookup")
+FEED_TABLES = ("order_export_lines", "status_updates", "customer_updates")
+# The last day that the warehouse covers, unless an analysis is told another. The feeds follow it.
+WAREHOUSE_DAY = "2023-12-31"
 
 # The analyses only compare, group and count these, so a warehouse may hold them as text.
 KEY_COLUMNS = ("id", "customer_id", "order_id")
@@ -60,16 +66,21 @@ class SchemaError(ValueError):
     """A table is missing, lacks a column or holds one in an unusable type."""
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(
+    rows: DataFrame, table: str, *, like: str | None = None, extras: bool = False
+) -> DataFrame:
     """The columns of ``table`` in their order and types, or an error naming every misfit.
 
     Timestamps in date columns become dates, so that a date range covers its whole last day.
+    ``like`` names the table whose columns are wanted, if that is another. With ``extras`` all
+    further columns follow, as they are.
     """
-    if [(field.name, field.dataType) for field in rows.schema] == list(TABLES[table].items()):
+    known = TABLES[like or table]
+    if [(field.name, field.dataType) for field in rows.schema] == list(known.items()):
         return rows
     stored = {field.name.lower(): field.dataType for field in rows.schema}
     columns, problems = [], []
-    for name, wanted in TABLES[table].items():
+    for name, wanted in known.items():
         found = stored.get(name)
         if found is None:
             problems.append(f"missing column {table}.{name}")
@@ -83,6 +94,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             )
     if problems:
         raise SchemaError("; ".join(problems))
+    if extras:
+        columns += [column_named(name) for name in rows.columns if name.lower() not in known]
     return rows.select(columns)
 
 

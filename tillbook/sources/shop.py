@@ -50,20 +50,17 @@ class Shop:
         return cls(frames.get)
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            try:
-                rows = self._load(name)
-            except AnalysisException as error:
-                raise SchemaError(f"unreadable table {name}: {error.getMessage()}") from error
-            if rows is None:
-                raise SchemaError(f"missing table {name}")
-            self._opened[name] = conform(rows, name)
-        return self._opened[name]
+        """The known columns of a table."""
+        return conform(self._open(name), name)
+
+    def whole(self, name: str, like: str | None = None) -> DataFrame:
+        """The known columns of a table, or those of the one it is ``like``, and then all others."""
+        return conform(self._open(name), name, like=like, extras=True)
 
-    def checked(self) -> Shop:
-        """Open the four warehouse tables now, and name all that is wrong in one error."""
+    def checked(self, *more: str) -> Shop:
+        """Open the four warehouse tables and ``more`` now, and name all that is wrong at once."""
         problems = []
-        for name in WAREHOUSE_TABLES:
+        for name in (*WAREHOUSE_TABLES, *more):
             try:
                 self.table(name)
             except SchemaError as error:
@@ -88,6 +85,17 @@ class Shop:
     def geo(self) -> DataFrame:
         return self.table("geo_lookup")
 
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            try:
+                rows = self._load(name)
+            except AnalysisException as error:
+                raise SchemaError(f"unreadable table {name}: {error.getMessage()}") from error
+            if rows is None:
+                raise SchemaError(f"missing table {name}")
+            self._opened[name] = rows
+        return self._opened[name]
+
 
 Source = Shop | str | os.PathLike
 
