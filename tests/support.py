@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tillbook.operators.skew import HOT_KEY_ROWS_SETTING
 from tillbook.sources.schemas import DATE, MOMENT, MONEY, TABLES
 from tillbook.statements import sql_statements
+from tillbook.storage.keyed_table import RANGE_ROWS_SETTING
 
 STATEMENTS = sql_statements()
 day = date.fromisoformat
@@ -76,7 +78,8 @@ def run_sql(folder: Path, statement: str) -> Result:
         for table in TABLES:
             path = folder / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            if path.exists():
+                connection.read_parquet(str(files)).create_view(table)
         result = connection.sql(statement)
         kinds = [str(kind).lower() for kind in result.types]
         kinds = [_SPARK_TYPES.get(kind, kind) for kind in kinds]
@@ -91,10 +94,11 @@ def assert_matches_sql(result: DataFrame | Result, name: str, folder: Path) -> N
 
 
 def as_if_large(spark: SparkSession, hot_key_rows: int = 5) -> SparkSession:
-    """A session that plans tiny tables like large ones: nothing is broadcast and keys run hot."""
+    """A session that plans tiny tables like large ones: no broadcasts, hot keys, many ranges."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(HOT_KEY_ROWS_SETTING, str(hot_key_rows))
+    session.conf.set(RANGE_ROWS_SETTING, "100")
     return session
 
 
@@ -108,5 +112,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(spark: SparkSession, work: Callable[[], object], name: str) -> int:
+    """How many scans of the table ``name`` all the queries of ``work`` hold together."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict[int, object]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList().takeRight(100)
+        return {each.executionId(): each for each in map(latest.apply, range(latest.size()))}
+
+    earlier = executions()
+    work()
+    plans = (each.physicalPlanDescription() for n, each in executions().items() if n not in earlier)
+    return sum(len(re.findall(rf"Location: .*/{name}\.parquet", plan)) for plan in plans)
+
+
 def read_json(path: Path):
     return json.loads(path.read_text())

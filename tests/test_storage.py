@@ -6,12 +6,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, bag, read_json, rows
+from tests.support import as_if_large, bag, plan_of, read_json, rows
 from tillbook.session import temporary_settings
-from tillbook.storage import totals_table
+from tillbook.storage import keyed_table, totals_table
 from tillbook.storage.folders import Folder, job_folder, shared_folder
 from tillbook.storage.keyed_table import KeyedTable
-from tillbook.storage.publish import materialize, publish
+from tillbook.storage.publish import materialize, publish, staged
 
 FAR = 2**18
 
@@ -33,6 +33,14 @@ def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
     assert spark.read.parquet(target.path).count() == 3
 
 
+def test_the_old_table_gets_its_name_back_if_the_new_one_cannot_take_it(spark, tmp_path):
+    target = Folder(spark, tmp_path) / "numbers"
+    publish(spark.range(3), target)
+    with pytest.raises(Exception, match="_staging"), staged(target):
+        pass
+    assert spark.read.parquet(target.path).count() == 3
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     shared = shared_folder(spark).path.removeprefix("file:")
     assert shared in job_folder(spark, None, "job").path
@@ -83,21 +91,57 @@ class TestKeyedTable:
         table.seed(self.frame(spark, (9, "again")))
         assert rows(table.read().where("key > 1")) == [(FAR, "x")]
 
-    def test_untouched_partitions_are_not_rewritten(self, spark, table, tmp_path):
-        self.upsert(spark, table, 0, (1, "x"), (FAR, "y"))
-        self.upsert(spark, table, 1, (2, "z"))
-        before, after = (read_json(tmp_path / "commits" / f"{n}.json") for n in (0, 1))
-        assert after["seed"] == before["seed"]
-        assert after["partitions"]["1"] == before["partitions"]["1"]
-        assert after["partitions"]["0"] != before["partitions"]["0"]
+    def test_rows_can_be_added_or_replaced_one_by_one_within_an_id(self, spark, tmp_path):
+        table = KeyedTable(Folder(spark, tmp_path), "key long, value string", "key", ["value"])
+        table.seed(self.frame(spark, (1, None), (1, "a"), (2, None)))
+        table.append(table.begin(added := self.frame(spark, (1, "b")), 0), added)
+        replaced = self.frame(spark, (1, None), (1, "b"))
+        table.commit(table.begin(replaced, 1), self.frame(spark, (1, "b"), (1, "c")), replaced)
+        assert bag(table.read()) == bag([(1, "a"), (1, "b"), (1, "c"), (2, None)])
 
-    def test_only_folders_that_no_replay_needs_are_unused(self, spark, table, tmp_path):
+    @pytest.fixture
+    def ranged(self, spark, tmp_path):
+        """A session and its table of 1,000 widely scattered ids, in ranges of about 100."""
+        session = as_if_large(spark)
+        table = KeyedTable(Folder(session, tmp_path), "key long, value string", "key")
+        table.seed(session.range(-500, 500).select((F.col("id") * FAR**2).alias("key")))
+        return session, table
+
+    def test_a_batch_of_one_id_reads_one_range_and_writes_only_its_own_rows(self, ranged, tmp_path):
+        session, table = ranged
+        seeded = set(tmp_path.glob("data/*/*/*.parquet"))
+        assert len({file.parent for file in seeded}) >= 8
+        change = self.frame(session, (0, "x"))
+        (read,) = table.rows_of(change).inputFiles()
+        assert self.upsert(session, table, 0, (0, "x")) == [(0, None)]
+        (written,) = set(tmp_path.glob("data/*/*/*.parquet")) - seeded
+        assert written.parent.name == read.split("/")[-2]
+        assert session.read.parquet(str(written)).count() == 2
+        assert (table.read().count(), rows(table.read().dropna())) == (1_000, [(0, "x")])
+
+    def test_a_range_that_grows_is_split(self, ranged, tmp_path):
+        session, table = ranged
+        self.upsert(session, table, 0, *((key, "new") for key in range(1, 1_001)))
+        before, after = (read_json(tmp_path / "commits" / f"{n}.json") for n in (-1, 0))
+        assert len(after) >= len(before) + 7
+        assert sum(after[low] != before[low] for low in before) == 1
+        assert table.read().distinct().count() == table.read().count() == 2_000
+        assert self.upsert(session, table, 1, (777, None)) == [(777, "new")]
+
+    def test_layers_are_folded_in_and_are_unused_once_no_replay_needs_them(
+        self, spark, table, monkeypatch
+    ):
+        monkeypatch.setattr(keyed_table, "MAX_LAYERS", 1)
         self.upsert(spark, table, 0, (1, "x"))
-        self.upsert(spark, table, 1, (1, "y"))
-        assert table.unused_folders() == []
+        self.upsert(spark, table, 1, (FAR, None))
+        assert "Join" not in plan_of(table.read())
+        assert bag(table.read()) == bag([(1, "x"), (None, "c")])
+        assert self.upsert(spark, table, 1, (FAR, None)) == [(FAR, "b")]
+        assert len(table.unused_folders()) == 1
         self.upsert(spark, table, 2, (1, "z"))
-        first = read_json(tmp_path / "commits" / "0.json")["partitions"]["0"]
-        assert table.unused_folders() == [str((tmp_path / first).parent)]
+        unused = table.unused_folders()
+        assert len(unused) == 3
+        assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
     def test_the_layout_survives_a_change_of_cluster_size(self, spark, table, tmp_path):
         self.upsert(spark, table, 0, (5 * FAR, "x"))

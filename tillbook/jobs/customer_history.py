@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.predicates import filled, is_delete
 from tillbook.operators.ranking import greatest_per_key
 from tillbook.operators.sequences import Timeline
-from tillbook.operators.skew import hot_keys
+from tillbook.operators.skew import hot_keys, lookup
 from tillbook.sources.schemas import ACCOUNT_VALUES, TABLES, ddl
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder, Output, job_folder
 from tillbook.storage.keyed_table import KeyedTable
-from tillbook.storage.publish import materialize, publish
+from tillbook.storage.publish import materialize
 from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
 
 
@@ -30,28 +30,38 @@ def merge_customer_history(
     while it is open. The open versions are stored as ``current_accounts``.
 
     A late change can split a version, or make a change matter that had altered nothing. So all
-    changes are kept in ``changes``, and a batch rebuilds the versions of the accounts it names.
+    changes are kept in ``changes``, and a batch replays each account that it names from its
+    earliest new change. Older versions stay as they are, however many the account has.
     """
     job = job_folder(spark, output, "merge_customer_history")
     customers = Shop.from_folder(spark, source).customers.where(filled("id"))
     updates = read_feed(source, "customer_updates", job, batches)
-    changes = KeyedTable(job / "changes", ddl(TABLES["customer_updates"]), "customer_id")
-    changes.seed(greatest_per_key(customers, ["id"]).withColumnRenamed("id", "customer_id"))
-    history = history_table(job)
-    history.seed(changes.read())
+    schema = ddl(TABLES["customer_updates"])
+    changes = KeyedTable(job / "changes", schema, "customer_id", within=["changed_at"])
+    history, current = history_table(job), current_accounts_table(job)
+    current.seed(greatest_per_key(customers, ["id"]))
+    history.seed(current.read().withColumnRenamed("id", "customer_id"))
 
     def take_in(news: DataFrame, number: int) -> None:
-        batch = changes.begin(news, number)
-        contenders = changes.old_rows(batch).unionByName(news)
-        moment = ["customer_id", "changed_at"]
-        known = materialize(greatest_per_key(contenders, moment, ["update_id"]))
-        changes.commit(batch, known)
-        history.commit(history.begin(news, number), account_versions(known))
-
-    run_batches(updates, job, take_in)
-    open_versions = history.read().where(F.isnull("valid_to"))
-    current = open_versions.select(F.col("customer_id").alias("id"), *ACCOUNT_VALUES)
-    publish(current, job / "current_accounts")
+        logged, batch = changes.begin(news, number), history.begin(news, number)
+        changes.append(logged, news)
+        recent = _not_before(news, changes.old_rows(logged), "changed_at")
+        stale = materialize(_not_before(news, history.old_rows(batch), "valid_to"))
+        # The version that held just before the earliest new change starts the replay.
+        openings = stale.where(F.isnull("valid_from") | (F.col("valid_from") < F.col("since")))
+        contenders = news.unionByName(recent.drop("since")).unionByName(
+            openings.withColumnRenamed("valid_from", "changed_at").to(news.schema)
+        )
+        replay = greatest_per_key(contenders, ["customer_id", "changed_at"], ["update_id"])
+        versions = materialize(account_versions(materialize(replay)))
+        history.commit(batch, versions, replaced=stale)
+        named, still_open = (
+            rows.withColumnRenamed("customer_id", "id")
+            for rows in (news, versions.where(F.isnull("valid_to")))
+        )
+        current.commit(current.begin(named, number), still_open)
+
+    run_batches(updates, job, take_in, reduce=lambda rows: rows.distinct())
     return history.read()
 
 
@@ -59,7 +69,12 @@ def history_table(job: Folder) -> KeyedTable:
     """The versions of all accounts."""
     validity = "valid_from timestamp_ntz, valid_to timestamp_ntz"
     schema = f"customer_id bigint, {validity}, {ddl(ACCOUNT_VALUES)}"
-    return KeyedTable(job / "history", schema, "customer_id")
+    return KeyedTable(job / "history", schema, "customer_id", within=["valid_from"])
+
+
+def current_accounts_table(job: Folder) -> KeyedTable:
+    """The open version of every account, in the columns of ``store_customers``."""
+    return KeyedTable(job / "current_accounts", ddl(TABLES["store_customers"]), "id")
 
 
 def account_versions(changes: DataFrame) -> DataFrame:
@@ -76,3 +91,15 @@ def account_versions(changes: DataFrame) -> DataFrame:
     looking_ahead = Timeline("customer_id", ["valid_from"], following={"valid_to": "valid_from"})
     versions = looking_ahead.apply(counting.drop("before"), hot).where(filled("now"))
     return versions.select("customer_id", "valid_from", "valid_to", "now.*")
+
+
+def _not_before(news: DataFrame, rows: DataFrame, moment: str) -> DataFrame:
+    """The ``rows`` whose ``moment`` is open or not before ``since``, their account's first news.
+
+    The bound for all accounts is applied first, as Parquet can skip old data by it.
+    """
+    earliest = news.groupBy("customer_id").agg(F.min("changed_at").alias("since"))
+    overall = F.lit(news.agg(F.min("changed_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    recent = rows.where(F.isnull(moment) | (F.col(moment) >= overall))
+    dated = lookup(recent, earliest, "customer_id", "inner")
+    return dated.where(F.isnull(moment) | (F.col(moment) >= F.col("since")))

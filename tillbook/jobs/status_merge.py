@@ -34,7 +34,7 @@ def merge_status_updates(
 
     def take_in(changes: DataFrame, number: int) -> None:
         batch = table.begin(changes, number)
-        contenders = table.old_rows(batch, with_seed=False).unionByName(changes)
+        contenders = table.old_rows(batch).unionByName(changes)
         table.commit(batch, greatest_per_key(contenders, ["order_id"], ["changed_at", "update_id"]))
 
     run_batches(updates, job, take_in)

@@ -53,6 +53,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._hadoop_path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def children(self) -> list[str]:
         """Names of the entries in this folder; none if it does not exist."""
         if not self.exists():

@@ -2,97 +2,123 @@
 
 from __future__ import annotations
 
-from collections.abc import Container
+import math
+import sys
+from collections.abc import Collection, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.skew import is_small, lookup
-from tillbook.session import shuffle_partitions
+from tillbook.functions.search import bounds_passed
+from tillbook.operators.skew import attach, lookup
 from tillbook.storage.folders import Folder, unique_name
 from tillbook.storage.publish import read_parts
 
+RANGE_ROWS_SETTING = "spark.tillbook.rangeRows"
+DEFAULT_RANGE_ROWS = 4_000_000
+MAX_LAYERS = 8
+
 _SEED_BATCH = -1
-_PART = "part"
-# True on the one extra row per changed key that hides the key's seed rows.
-_MARKER = "hides_seed"
-# Runs of 2**18 consecutive ids share a partition, so that a batch of recent ids touches few.
-_ID_RUN_BITS = 18
+_LEAST_ID = -(2**63)
+_SAMPLED_PER_RANGE = 16
+_RANGE, _BATCH = "ids_from", "batch"
+# True on the extra rows that hide what earlier batches stored.
+_MARKER = "hides_older"
+
+
+class Range(NamedTuple):
+    """The folders of some ids: their settled rows, and later changes to ``changed`` ids."""
+
+    base: Sequence[str] = ()
+    layers: Sequence[str] = ()
+    changed: int = 0
 
 
 class Batch(NamedTuple):
-    """One batch of changes to a table: its keys, where they lie, and the table before it."""
+    """One batch of changes: its ids, how many lie in each range, and the table before it."""
 
     number: int
     keys: DataFrame
-    parts: set[str]
-    before: dict
+    touched: dict[int, int]
+    before: dict[int, Range]
 
 
 class KeyedTable:
     """A stored table that takes in numbered batches of changes by a numeric id.
 
-    The rows it was seeded with are written once. The rows of ids that have changed since lie in
-    partitions, and a batch rewrites only those it touches. It writes them to a new folder, and then
-    a small file under ``commits`` that says where everything now lies. Readers go by the last such
-    file, so a batch is applied wholly or not at all, and replaying it changes nothing.
+    Rows lie in ranges of ids with about ``spark.tillbook.rangeRows`` rows each. A batch reads only
+    the ranges of its ids and writes only its own rows, as a layer on top of them. A range with many
+    layers or changes is written afresh, and split if it has grown.
+
+    Data always goes to a new folder, followed by a small file under ``commits`` that says where
+    everything now lies. Readers go by the last such file, so a batch is applied wholly or not at
+    all, and replaying it changes nothing.
 
-    There are as many partitions as the session had shuffle partitions when the table was made.
+    If columns ``within`` tell an id's rows apart, a batch can replace just some of those rows.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: str):
-        self._folder, self._key = folder, key
-        self._schema = StructType.fromDDL(f"{schema}, {_MARKER} boolean")
-        self.columns = self._schema.names[:-1]
+    def __init__(self, folder: Folder, schema: str, key: str, within: Sequence[str] = ()):
+        self._folder, self._key, self._within = folder, key, within
+        self._schema = StructType.fromDDL(f"{schema}, {_BATCH} bigint, {_MARKER} boolean")
+        self.columns = self._schema.names[:-2]
+        self._range_rows = int(folder.spark.conf.get(RANGE_ROWS_SETTING, str(DEFAULT_RANGE_ROWS)))
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        state = self._state()
-        return self._current(self._read(state["seed"]), self._changed(state, state["partitions"]))
+        return self._current(self._ranges().values())
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows that the ids in ``keys`` have as of the last complete batch."""
+        return self.old_rows(self.begin(keys, sys.maxsize))
 
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless it exists already. Missing columns are null."""
-        if not self._batches():
-            home = f"data/{unique_name()}"
-            rows.to(self._schema).write.parquet((self._folder / home).path)
-            self._record(_SEED_BATCH, {**self._state(), "seed": [home]})
+        if not self.exists():
+            self._record(_SEED_BATCH, self._settle(rows, [_LEAST_ID]))
+
+    def exists(self) -> bool:
+        return bool(self._batches())
 
     def begin(self, changes: DataFrame, number: int) -> Batch:
-        """Start the batch that replaces the rows of the ids in ``changes``, which are not null."""
-        before, keys = self._state(before=number), changes.select(self._key)
-        parts = {row[_PART] for row in keys.select(self._part(before)).distinct().collect()}
-        return Batch(number, keys if is_small(keys) else keys.distinct(), parts, before)
+        """Start the batch that changes the ids in ``changes``, which are not null."""
+        before, keys = self._ranges(before=number), changes.select(self._key).distinct()
+        touched = dict(keys.groupBy(self._range_of(before)).count().collect())
+        return Batch(number, keys, touched, before)
 
-    def old_rows(self, batch: Batch, with_seed: bool = True) -> DataFrame:
+    def old_rows(self, batch: Batch) -> DataFrame:
         """The rows of the batch's ids before it.
 
         A replayed batch gets the same rows again, so that tables derived from them can catch up.
         """
-        seed = self._read(batch.before["seed"] if with_seed else [])
-        changed = self._changed(batch.before, batch.parts)
-        theirs = (lookup(rows, batch.keys, self._key, "left_semi") for rows in (seed, changed))
-        return self._current(*theirs, sample_from=seed)
-
-    def commit(self, batch: Batch, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of the batch's ids, unless the batch is applied already."""
-        number, keys, parts, before = batch
-        if number in self._batches():
-            return
-        others = lookup(self._changed(before, parts), keys, self._key, "left_anti")
-        stored = others.unionByName(rows.select(self.columns).to(self._schema))
-        if before["seed"]:
-            stored = stored.unionByName(keys.withColumn(_MARKER, F.lit(True)).to(self._schema))
+        return self._current([batch.before[low] for low in batch.touched], batch.keys)
 
-        home = f"data/{unique_name()}"
-        writer = stored.withColumn(_PART, self._part(before)).hint("rebalance", _PART).write
-        writer.partitionBy(_PART).parquet((self._folder / home).path)
-        homes = {part: path for part, path in before["partitions"].items() if part not in parts}
-        for name in (self._folder / home).children():
-            if name.startswith(f"{_PART}="):
-                homes[name.removeprefix(f"{_PART}=")] = f"{home}/{name}"
-        self._record(number, {**before, "partitions": homes})
+    def commit(self, batch: Batch, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Store ``rows`` in place of all the rows of the batch's ids, or only of ``replaced``.
+
+        Nothing happens if the batch is applied already.
+        """
+        if batch.number in self._batches():
+            return
+        gone = (batch.keys if replaced is None else replaced).select(self._key, *self._within)
+        layer = rows.select(self.columns).unionByName(
+            gone.withColumn(_MARKER, F.lit(True)), allowMissingColumns=True
+        )
+        ranges, worn = dict(batch.before), {}
+        for low, path in self._write(layer.withColumn(_BATCH, F.lit(batch.number)), ranges).items():
+            base, layers, changed = ranges[low]
+            ranges[low] = grown = Range(base, [*layers, path], changed + batch.touched[low])
+            if len(grown.layers) > MAX_LAYERS or grown.changed > self._range_rows:
+                worn[low] = grown
+        if worn:
+            ranges |= self._settle(self._current(worn.values()), worn)
+        self._record(batch.number, ranges)
+
+    def append(self, batch: Batch, rows: DataFrame) -> None:
+        """Add ``rows`` to those that the batch's ids have, unless the batch is applied already."""
+        self.commit(batch, rows, replaced=rows.limit(0))
 
     def unused_folders(self) -> list[str]:
         """The data folders that may be cleared while no job runs; age does not tell.
@@ -100,41 +126,77 @@ class KeyedTable:
         The last two commits stay in use, as the last batch can still be replayed.
         """
         last = max(self._batches(), default=_SEED_BATCH)
-        used = {
-            path.split("/")[1]
-            for state in (self._state(), self._state(before=last))
-            for path in (*state["seed"], *state["partitions"].values())
-        }
-        data = self._folder / "data"
-        return sorted((data / name).path for name in data.children() if name not in used)
-
-    def _current(
-        self, seed: DataFrame, changed: DataFrame, sample_from: DataFrame | None = None
-    ) -> DataFrame:
-        hidden = changed.where(_MARKER).select(self._key)
-        unchanged = lookup(seed, hidden, self._key, "left_anti", sample_from)
-        return unchanged.unionByName(changed.where(F.isnull(_MARKER))).select(self.columns)
-
-    def _part(self, state: dict) -> Column:
-        run = F.shiftright(self._key, _ID_RUN_BITS)
-        return F.pmod(run, F.lit(state["partition_count"])).cast("string").alias(_PART)
-
-    def _changed(self, state: dict, parts: Container[str]) -> DataFrame:
-        return self._read([home for part, home in state["partitions"].items() if part in parts])
-
-    def _read(self, homes: list[str]) -> DataFrame:
-        return read_parts(self._folder, homes, self._schema)
+        ranges = (*self._ranges().values(), *self._ranges(before=last).values())
+        used = {path for base, layers, _ in ranges for path in (*base, *layers)}
+        homes = (self._folder / "data").children()
+        stored = {path for home in homes for path in self._parts(f"data/{home}").values()}
+        return sorted((self._folder / path).path for path in stored - used)
+
+    def _current(self, ranges: Collection[Range], keys: DataFrame | None = None) -> DataFrame:
+        layers = [path for each in ranges for path in each.layers]
+        stored = self._read([path for each in ranges for path in each.base] + layers)
+        rows = stored.where(F.isnull(_MARKER))
+        if keys is not None:
+            rows = lookup(rows, keys, self._key, "left_semi", sample_from=stored)
+        if not layers:
+            return rows.select(self.columns)
+
+        markers, newest = self._read(layers).where(_MARKER), F.max(_BATCH).alias("_newest")
+        if self._within:
+            identity = F.struct(self._key, *self._within).alias("_identity")
+            hidden = markers.groupBy(identity).agg(newest)
+            rows = attach(rows.select("*", identity), hidden, "_identity")
+        else:
+            hidden = markers.groupBy(self._key).agg(newest)
+            rows = lookup(rows, hidden, self._key, sample_from=stored)
+        is_current = F.isnull("_newest") | (F.col(_BATCH) >= F.col("_newest"))
+        return rows.where(is_current).select(self.columns)
+
+    def _settle(self, rows: DataFrame, lows: Collection[int]) -> dict[int, Range]:
+        """Write all the ``rows`` of the ranges from ``lows``, cutting large ones by a sample."""
+        ids = rows.select(self._range_of(lows), self._key).dropna()
+        sample = ids.sample(min(1.0, _SAMPLED_PER_RANGE / self._range_rows), seed=0).collect()
+        cuts = set(lows)
+        for _, members in groupby(sorted(sample), key=lambda row: row[_RANGE]):
+            keys = [key for _, key in members]
+            pieces = math.ceil(len(keys) / _SAMPLED_PER_RANGE)
+            cuts.update(keys[piece * len(keys) // pieces] for piece in range(1, pieces))
+        written = self._write(rows, cuts)
+        return {low: Range([written[low]] if low in written else []) for low in cuts}
+
+    def _write(self, rows: DataFrame, lows: Collection[int]) -> dict[int, str]:
+        """Store ``rows`` in a new folder, and say where each range's share of them lies."""
+        home = f"data/{unique_name()}"
+        placed = rows.to(self._schema).select("*", self._range_of(lows)).hint("rebalance", _RANGE)
+        ordered = placed.sortWithinPartitions(_RANGE, self._key, *self._within)
+        ordered.write.partitionBy(_RANGE).parquet((self._folder / home).path)
+        return self._parts(home)
+
+    def _parts(self, home: str) -> dict[int, str]:
+        names = (name for name in (self._folder / home).children() if name.startswith(_RANGE))
+        return {int(name.removeprefix(f"{_RANGE}=")): f"{home}/{name}" for name in names}
+
+    def _range_of(self, lows: Collection[int]) -> Column:
+        # As one text, a long list reaches Spark in one call instead of in one per number.
+        bounds = F.split(F.lit(",".join(map(str, sorted(lows)))), ",").cast("array<bigint>")
+        place = F.greatest(bounds_passed(F.col(self._key), bounds, len(lows)) - 1, F.lit(0))
+        return bounds[place].alias(_RANGE)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return read_parts(self._folder, paths, self._schema)
 
     def _batches(self) -> list[int]:
         names = (self._folder / "commits").children()
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
-    def _state(self, before: float = float("inf")) -> dict:
+    def _ranges(self, before: int = sys.maxsize) -> dict[int, Range]:
+        """The ranges by their least id, as the last batch before that number left them."""
         done = [number for number in self._batches() if number < before]
-        if done:
-            return (self._folder / "commits").read_json(f"{max(done)}.json")
-        count = shuffle_partitions(self._folder.spark)
-        return {"seed": [], "partition_count": count, "partitions": {}}
-
-    def _record(self, number: int, state: dict) -> None:
-        (self._folder / "commits").write_json(f"{number}.json", state)
+        if not done:
+            return {_LEAST_ID: Range()}
+        recorded = (self._folder / "commits").read_json(f"{max(done)}.json")
+        return {int(low): Range(**fields) for low, fields in recorded.items()}
+
+    def _record(self, number: int, ranges: dict[int, Range]) -> None:
+        recorded = {low: each._asdict() for low, each in ranges.items()}
+        (self._folder / "commits").write_json(f"{number}.json", recorded)

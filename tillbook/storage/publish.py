@@ -17,14 +17,20 @@ def staged(target: Folder) -> Iterator[str]:
     """Yield a path to write to, and give it the name ``target`` once the writing is done.
 
     A job that stops halfway therefore never leaves part of a result under that name. What was
-    stored there before is kept in ``_previous`` beside it, so a bad run can be rolled back.
+    stored there before is kept in ``_previous`` beside it, so a bad run can be rolled back. If the
+    new table cannot take the name, the old one gets it back.
     """
     run = unique_name()
     draft = target.parent / "_staging" / f"{target.name}-{run}"
     yield draft.path
+    previous = target.parent / "_previous" / target.name / run
     if target.exists():
-        target.rename(target.parent / "_previous" / target.name / run)
-    draft.rename(target)
+        target.rename(previous)
+    try:
+        draft.rename(target)
+    finally:
+        if not target.exists() and previous.exists():
+            previous.rename(target)
 
 
 def publish(rows: DataFrame, target: Folder, partition_by: str | None = None) -> DataFrame:

@@ -55,10 +55,12 @@ def _entries(orders: DataFrame) -> DataFrame:
     """A stream cannot count distinct ids, so each row is entered twice before repeats are dropped.
 
     The entry with the row's details survives once per distinct row, and carries the price. The
-    one without them survives once per order, day and region.
+    one without them survives once per order, day and region. Entries stay in the stream's state,
+    so the other columns, which hold free text, enter the details only as a digest.
     """
     counted_by = ("purchase_ts", "region", "id")
-    details = F.struct(*(name for name in orders.columns if name not in counted_by))
+    others = F.struct(*(name for name in orders.columns if name not in (*counted_by, "usd_price")))
+    details = F.struct("usd_price", F.unhex(F.sha2(F.to_json(others), 256)).alias("digest"))
     return orders.select(*counted_by, F.explode(F.array(details, F.lit(None))).alias("details"))
 
 

@@ -7,10 +7,10 @@ import os
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.session import is_local, shuffle_partitions, temporary_settings
+from tillbook.session import temporary_settings
 from tillbook.sources.schemas import conform
 from tillbook.sources.shop import Shop, read_parquet, table_location
 from tillbook.storage.folders import Folder
@@ -18,6 +18,8 @@ from tillbook.storage.publish import materialize, staged
 
 FeedFolder = str | os.PathLike
 DEFAULT_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.tillbook.batchBytes"
+DEFAULT_BATCH_BYTES = 8 << 30
 
 _STREAM_ID = "stream_id.json"
 # By default Spark skips a new file that is dated more than a week before the latest one.
@@ -35,24 +37,30 @@ _STARTING = threading.Lock()
 
 
 def read_feed(source: FeedFolder, table: str, job: Folder, batches: int) -> DataFrame:
-    """Stream ``table`` from the folder ``source``, in ``batches`` or a few more batches in all.
+    """Stream ``table`` from the folder ``source``, in at least ``batches`` if it has the files.
 
-    A table of many files is read where it lies, and a later run takes in only the files added
-    since. One of too few files is first cut into parts inside the job's folder, once per state of
-    those files. Every job ignores rows that it has seen before, so the two can follow each other.
+    However large the table is, a batch holds at most ``spark.tillbook.batchBytes``, or one file.
+
+    A folder is read where it lies, and a later run takes in only the files added since. Spark
+    cannot stream a table that is a single file, so each version of one is copied into the job's
+    folder, as ``batches`` files. Every job ignores rows that it has seen before, so the two can
+    follow each other.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     spark = job.spark
-    files = len(Shop.from_folder(spark, source).table(table).inputFiles())
+    Shop.from_folder(spark, source).table(table)
     feed, landing = table_location(spark, source, table), job / "landing" / table
     stored = read_parquet(feed)
-    if files < max(batches, 2) and not _is_partitioned(feed):
-        files, feed = _cut_into_parts(stored, landing / feed.fingerprint(), batches), landing
+    if feed.is_file():
+        size, feed = _cut_into_parts(stored, landing / feed.fingerprint(), batches).size(), landing
+    else:
+        size = feed.size()
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
     reader = spark.readStream.schema(stored.schema).options(
-        maxFilesPerTrigger=max(1, files // batches),
+        maxBytesPerTrigger=min(limit, size // batches + 1),
         maxFileAge=_ANY_AGE,
-        # Stays on once the table has outgrown the parts, as the checkpoint still names them.
+        # Stays on once the file has become a folder, as the checkpoint still names its copies.
         recursiveFileLookup=landing.exists(),
     )
     return conform(reader.parquet(feed.path), table)
@@ -76,17 +84,18 @@ def run_batches(
 
     with _STARTING:
         writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over)
-    catch_up(job, writer)
+    _catch_up(job, writer)
 
 
-def catch_up(job: Folder, writer: DataStreamWriter) -> None:
+def _catch_up(job: Folder, writer: DataStreamWriter) -> None:
     """Run a stream from the job's checkpoint to the end of what has arrived."""
     checkpoint = job / "checkpoint"
     if (job / _STREAM_ID).exists() and not checkpoint.exists():
         # Batch numbers would start again, and the job's tables would skip them as replays.
         raise FileNotFoundError(f"{checkpoint.path} is gone; restore it or use a new output folder")
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-    with _STARTING, temporary_settings(job.spark, _stream_settings(job.spark)):
+    settings = {name: job.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    with _STARTING, temporary_settings(job.spark, settings):
         query = writer.start()
     try:
         job.settle(_STREAM_ID, lambda: query.id)
@@ -95,21 +104,8 @@ def catch_up(job: Folder, writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def _is_partitioned(table: Folder) -> bool:
-    return any("=" in name for name in table.children())
-
-
-def _cut_into_parts(rows: DataFrame, target: Folder, parts: int) -> int:
+def _cut_into_parts(rows: DataFrame, target: Folder, parts: int) -> Folder:
     if not target.exists():
         with staged(target) as draft:
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(draft)
-    return sum(name.endswith(".parquet") for name in target.children())
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """The state settings that the session leaves open, and locally one state store per core."""
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
-    return settings
+    return target

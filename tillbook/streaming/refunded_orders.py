@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import days_between
 from tillbook.functions.predicates import filled
-from tillbook.operators.skew import hot_keys, salted_join
-from tillbook.sources.shop import Shop
-from tillbook.storage.folders import Folder, Output, job_folder
-from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, catch_up, read_feed
-from tillbook.streaming.repeats import drop_repeats
+from tillbook.operators.skew import lookup
+from tillbook.sources.schemas import TABLES, ddl
+from tillbook.storage.folders import Output, job_folder
+from tillbook.storage.keyed_table import KeyedTable
+from tillbook.storage.publish import materialize, publish, read_parts
+from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
 
 _ORDER_COLUMNS = ("id", "customer_id", "product_name", "usd_price", "purchase_ts")
+# Rows of both sides share one table, in which only refunds have a refund date.
+_SEEN_SCHEMA = (
+    f"{ddl({name: TABLES['store_orders'][name] for name in _ORDER_COLUMNS})}, refund_ts date"
+)
 
 
 def stream_refunded_orders(
@@ -25,34 +31,39 @@ def stream_refunded_orders(
 ) -> DataFrame:
     """Report each refund with its customer, product and price, from two streams.
 
-    Both sides drop their repeats before they are joined, so every match is added to the stored
-    table ``refunded_orders`` exactly once, however far apart its two rows arrive.
+    The distinct rows of both sides are kept once, in ``seen``. A batch reads those of its own ids
+    and joins only what is new, so every match is added to the stored table ``refunded_orders``
+    exactly once, however far apart its two rows arrive. Hot ids are looked for in every batch.
     """
     job = job_folder(spark, output, "stream_refunded_orders")
-    shop = Shop.from_folder(spark, source)
-    orders = _orders(read_feed(source, "store_orders", job, batches))
-    refunds = _refunds(read_feed(source, "order_status", job, batches))
-    hot_orders = _hot_ids(job, "hot_orders.json", _orders(shop.orders))
-    hot_refunds = _hot_ids(job, "hot_refunds.json", _refunds(shop.status))
-    orders = drop_repeats(orders, "id", hot_orders)
-    refunds = drop_repeats(refunds, "id", hot_refunds)
-    matches = salted_join(orders, refunds, "id", "inner", hot_orders).withColumn(
-        "days_to_refund", days_between("purchase_ts", "refund_ts")
-    )
-    target = (job / "refunded_orders").path
-    catch_up(job, matches.writeStream.format("parquet").option("path", target))
-    return spark.read.schema(matches.schema).parquet(target)
+    seen, matches = KeyedTable(job / "seen", _SEEN_SCHEMA, "id"), job / "refunded_orders"
 
+    def take_in(arrivals: DataFrame, number: int) -> None:
+        batch = seen.begin(arrivals, number)
+        sightings = seen.old_rows(batch).withColumn("is_new", F.lit(False))
+        sightings = sightings.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+        known = materialize(sightings.groupBy(seen.columns).agg(F.every("is_new").alias("is_new")))
+        seen.append(batch, known.where("is_new"))
+        publish(new_matches(known), matches / f"batch={number}")
 
-def _orders(orders: DataFrame) -> DataFrame:
-    return orders.where(filled("id")).select(*_ORDER_COLUMNS)
+    orders = read_feed(source, "store_orders", job, batches).select(*_ORDER_COLUMNS)
+    status = read_feed(source, "order_status", job, batches).where(filled("refund_ts"))
+    refunds = status.select(F.col("order_id").alias("id"), "refund_ts")
+    both = orders.unionByName(refunds, allowMissingColumns=True)
+    run_batches(both.where(filled("id")), job, take_in)
+    stored = [name for name in matches.children() if name.startswith("batch=")]
+    return read_parts(matches, stored, StructType.fromDDL(f"{_SEEN_SCHEMA}, days_to_refund bigint"))
 
 
-def _refunds(status: DataFrame) -> DataFrame:
-    refunds = status.where(filled("order_id", "refund_ts"))
-    return refunds.select(F.col("order_id").alias("id"), "refund_ts")
+def new_matches(known: DataFrame) -> DataFrame:
+    """The pairs of an order and a refund among the ``known`` rows of which one or both are new."""
+    orders, refunds = known.where(F.isnull("refund_ts")), known.where(filled("refund_ts"))
 
+    def pairs(some_orders: DataFrame, some_refunds: DataFrame) -> DataFrame:
+        dates = some_refunds.select("id", "refund_ts")
+        return lookup(some_orders.select(*_ORDER_COLUMNS), dates, "id", "inner", sample_from=orders)
 
-def _hot_ids(job: Folder, file: str, rows: DataFrame) -> dict:
-    """The stream's state depends on which ids are spread, so an output's first run settles it."""
-    return dict(job.settle(file, lambda: list(hot_keys(rows, "id").items())))
+    is_new = F.col("is_new")
+    found = pairs(orders.where(is_new), refunds)
+    found = found.union(pairs(orders.where(~is_new), refunds.where(is_new)))
+    return found.withColumn("days_to_refund", days_between("purchase_ts", "refund_ts"))

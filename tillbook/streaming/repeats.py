@@ -5,8 +5,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +18,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_seen", F.current_timestamp())
     seen = stamped.groupBy(stream.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
     return seen.where("_new").drop("_new")
-
-
-def drop_repeats(stream: DataFrame, key: str, hot: Collection) -> DataFrame:
-    """Each distinct row once, in append mode. ``key`` is never null.
-
-    The rows of ``hot`` keys are thinned out first, to one copy per input partition.
-    """
-    if hot:
-        is_hot = F.col(key).isin(list(hot))
-        thinned = stream.where(is_hot).withColumn("_from", F.spark_partition_id()).dropDuplicates()
-        stream = stream.where(~is_hot).unionByName(thinned.drop("_from"))
-    return stream.dropDuplicates()
