@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import as_if_large, plan_of, side_by_side
+from tests.support import as_if_large, plan_of, scans_of, side_by_side
 from tillbook import catalog
 
 ANALYSES = catalog.commands("plans", "recipes")
@@ -65,3 +65,18 @@ def test_top_rows_are_limited_before_the_shuffle(plans, name):
 def test_joins_on_hot_keys_are_salted_when_nothing_may_be_broadcast(plans, name):
     assert re.search(r"Join .*_salt", plans[name].result())
     assert "Broadcast" not in plans[name].result()
+
+
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [("product_mix", 1), ("initial_checks", 2), ("customer_summary", 2), ("build_order_facts", 2)],
+)
+def test_the_orders_are_scanned_no_more_often_than_needed(spark, messy_shop, name, most):
+    # An adaptive plan lists a scan twice, before and after it is planned again.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def run():
+        catalog.commands()[name](session, messy_shop).collect()
+
+    assert 1 <= scans_of(spark, run, "store_orders") <= most

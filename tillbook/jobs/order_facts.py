@@ -11,13 +11,21 @@ from tillbook.functions.dates import days_between, period_start
 from tillbook.functions.measures import is_refund
 from tillbook.functions.predicates import filled
 from tillbook.functions.products import brand, clean_name
-from tillbook.operators.ranking import greatest_per_key
 from tillbook.operators.skew import attach, lookup
+from tillbook.session import in_parallel
 from tillbook.sources.schemas import WAREHOUSE_TABLES
-from tillbook.sources.shop import Shop, Source, open_shop
+from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import materialize, publish
 
+ACCOUNT_FACTS = ("loyalty_program", "marketing_channel", "country_code")
+FACTS_SCHEMA = (
+    "id bigint, customer_id bigint, purchase_ts date, product_id string, product_clean string, "
+    "brand string, currency string, usd_price decimal(12,2), purchase_platform string, "
+    "loyalty_program int, marketing_channel string, country_code string, region string, "
+    "days_to_ship bigint, days_to_deliver bigint, is_refund bigint"
+)
+
 
 def build_order_facts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Store one row per order with its status, account and region, and return the table.
@@ -28,38 +36,26 @@ def build_order_facts(spark: SparkSession, source: Source, output: Output = None
     """
     shop = open_shop(spark, source).checked()
     job = job_folder(spark, output, "build_order_facts")
-    set_aside = [_set_aside(table, shop.table(table)) for table in WAREHOUSE_TABLES]
+    winners = in_parallel(spark, lambda table: _winners(shop.table(table)), WAREHOUSE_TABLES)
+    set_aside = (
+        _set_aside(table, shop.table(table), rows)
+        for table, rows in zip(WAREHOUSE_TABLES, winners, strict=True)
+    )
     publish(reduce(DataFrame.union, set_aside), job / "quarantine")
-    facts = _facts(shop).withColumn("purchase_month", period_start("purchase_ts", "month"))
-    return publish(facts, job / "order_facts", "purchase_month").drop("purchase_month")
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    key = rows.columns[0]
-    return greatest_per_key(rows.where(filled(key)), [key])
 
-
-def _set_aside(table: str, rows: DataFrame) -> DataFrame:
-    """Few keys repeat, so they are found from the key column before whole rows are compared."""
-    key, row = rows.columns[0], F.struct(*rows.columns)
-    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    rivals = materialize(lookup(rows, repeated, key, "left_semi"))
-    judged = lookup(rivals, _winners(rivals).select(key, row.alias("winner")), key, "inner")
-    losers = judged.where(row != F.col("winner")).drop("winner")
-    return losers.unionByName(rows.where(F.isnull(key))).select(
-        F.lit(table).alias("table_name"),
-        F.when(F.isnull(key), "null key").otherwise("lost to another row").alias("reason"),
-        F.to_json(row, {"ignoreNullFields": "false"}).alias("record"),
-    )
+    orders, status, customers, regions = (rows.select("winner.*") for rows in winners)
+    dated = attach(orders, status.drop("purchase_ts").withColumnRenamed("order_id", "id"), "id")
+    facts = widen(dated, customers.withColumnRenamed("id", "customer_id"), regions, orders)
+    facts = facts.withColumn("purchase_month", period_start("purchase_ts", "month"))
+    return publish(facts, job / "order_facts", "purchase_month").drop("purchase_month")
 
 
-def _facts(shop: Shop) -> DataFrame:
-    regions = _winners(shop.geo).withColumnRenamed("country", "country_code")
-    customers = _winners(shop.customers).withColumnRenamed("id", "customer_id")
-    accounts = lookup(customers, regions, "country_code", sample_from=shop.customers)
-    status = _winners(shop.status).drop("purchase_ts").withColumnRenamed("order_id", "id")
-    orders = attach(_winners(shop.orders), status, "id")
-    return lookup(orders, accounts, "customer_id", sample_from=shop.orders).select(
+def widen(
+    orders: DataFrame, accounts: DataFrame, regions: DataFrame, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The facts of ``orders`` that carry their status dates. Each table has one row per key."""
+    located = lookup(accounts, regions.withColumnRenamed("country", "country_code"), "country_code")
+    return lookup(orders, located, "customer_id", sample_from=sample_from).select(
         "id",
         "customer_id",
         "purchase_ts",
@@ -69,11 +65,28 @@ def _facts(shop: Shop) -> DataFrame:
         "currency",
         "usd_price",
         "purchase_platform",
-        "loyalty_program",
-        "marketing_channel",
-        "country_code",
+        *ACCOUNT_FACTS,
         "region",
         days_between("purchase_ts", "ship_ts").alias("days_to_ship"),
         days_between("purchase_ts", "delivery_ts").alias("days_to_deliver"),
         is_refund(),
     )
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    """Per key its greatest row as ``winner``, and whether another row ``contested`` it."""
+    key, row = rows.columns[0], F.struct(*rows.columns)
+    verdict = (F.max(row).alias("winner"), (F.min(row) != F.max(row)).alias("contested"))
+    return materialize(rows.where(filled(key)).groupBy(key).agg(*verdict).drop(key))
+
+
+def _set_aside(table: str, rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Few keys are contested, so as a rule their rows are picked out without a shuffle."""
+    key, row = rows.columns[0], F.struct(*rows.columns)
+    contested = materialize(winners.where("contested").select(f"winner.{key}", "winner"))
+    losers = lookup(rows, contested, key).where(F.isnull(key) | (row != F.col("winner")))
+    return losers.select(
+        F.lit(table).alias("table_name"),
+        F.when(F.isnull(key), "null key").otherwise("lost to another row").alias("reason"),
+        F.to_json(row, {"ignoreNullFields": "false"}).alias("record"),
+    )
