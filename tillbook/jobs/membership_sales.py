@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,21 +14,33 @@ from tillbook.functions.ratios import ratio
 from tillbook.jobs.customer_history import merge_customer_history
 from tillbook.jobs.order_export import load_order_export
 from tillbook.operators.ranking import greatest_per_key
+from tillbook.operators.skew import attach
 from tillbook.session import in_parallel
+from tillbook.sources.schemas import WAREHOUSE_DAY
+from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import publish
 from tillbook.streaming.feeds import FeedFolder
 
 
 def sales_by_membership(
-    spark: SparkSession, source: FeedFolder, output: Output = None
+    spark: SparkSession,
+    source: FeedFolder,
+    output: Output = None,
+    *,
+    warehouse_day: date | str = WAREHOUSE_DAY,
 ) -> DataFrame:
     """Monthly sales of the exported orders, by the buyer's loyalty status on the day of purchase.
 
     Today's status would credit the programme with all that its members bought before they joined.
     The job brings the exported orders and the account history up to date, each in a folder of its
     own, and stores the result as ``sales_by_membership``.
+
+    The history knows nothing of the time up to ``warehouse_day``. Nobody had left the programme by
+    then, so for earlier purchases a member's first date in ``loyalty_joins`` decides. Without
+    one they count as a member all along, in rows that are marked ``status_assumed``.
     """
+    enrolments = Shop.from_folder(spark, source).table("loyalty_joins")
     job = job_folder(spark, output, "sales_by_membership")
     orders, history = in_parallel(
         spark,
@@ -37,9 +51,17 @@ def sales_by_membership(
     purchases = dated.groupBy("customer_id", "day").agg(
         F.count("*").alias("orders"), revenue().alias("sales"), priced_rows().alias("priced")
     )
+    joined = enrolments.groupBy("customer_id").agg(F.min("joined_on").alias("joined_on"))
+    day, flag = F.col("day"), F.col("loyalty_program")
+    is_early_member = flag.eqNullSafe(1) & (day <= F.lit(warehouse_day).cast("date"))
+    status = {
+        "loyalty_program": F.when(is_early_member & (day < F.col("joined_on")), 0).otherwise(flag),
+        "status_assumed": is_early_member & F.isnull("joined_on"),
+    }
     months = (
-        with_account_value(purchases, history, "loyalty_program")
-        .groupBy(period_start("day", "month").alias("period"), "loyalty_program")
+        attach(with_account_value(purchases, history, "loyalty_program"), joined, "customer_id")
+        .withColumns(status)
+        .groupBy(period_start("day", "month").alias("period"), *status)
         .agg(
             F.sum("orders").alias("order_count"),
             F.sum("sales").cast("double").alias("total_sales"),
