@@ -14,22 +14,30 @@ from pyspark.errors import StreamingQueryException
 from tests.messy_shop import messy_tables
 from tests.support import (
     Result,
+    as_if_large,
     assert_matches_sql,
     bag,
     day,
+    read_json,
     rows,
     side_by_side,
     write_shop,
     write_table,
 )
 from tillbook import catalog
+from tillbook.jobs.customer_history import current_accounts_table, merge_customer_history
+from tillbook.jobs.facts_refresh import refresh_order_facts
 from tillbook.jobs.order_export import quarantine_table
 from tillbook.jobs.sales_refresh import refresh_sales_trend
+from tillbook.operators import skew
 from tillbook.sources.export_lines import parse_export_lines, rejected_lines
 from tillbook.sources.schemas import ACCOUNT_VALUES
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder
-from tillbook.streaming.feeds import read_feed, run_batches
+from tillbook.storage.keyed_table import RANGE_ROWS_SETTING
+from tillbook.streaming.daily_sales import stream_daily_sales
+from tillbook.streaming.feeds import BATCH_BYTES_SETTING, read_feed, run_batches
+from tillbook.streaming.refunded_orders import stream_refunded_orders
 from tillbook.streaming.repeat_refunders import stream_repeat_refunders
 from tillbook.streaming.weekly_refunds import stream_refunds_by_week
 
@@ -39,6 +47,7 @@ FEEDS = {
     "merge_status_updates": ["status_updates"],
     "merge_customer_history": ["customer_updates"],
     "refresh_sales_trend": ["order_export_lines"],
+    "refresh_order_facts": ["order_export_lines", "status_updates", "customer_updates"],
     "stream_daily_sales": ["store_orders"],
     "stream_refunds_by_week": ["status_updates"],
     "stream_refunded_orders": ["store_orders", "order_status"],
@@ -49,9 +58,11 @@ FEEDS = {
 LAST_STEPS = {
     "load_order_export": "quarantine/commits/1.json",
     "merge_status_updates": "order_status/commits/1.json",
-    "merge_customer_history": "history/commits/1.json",
+    "merge_customer_history": "current_accounts/commits/1.json",
     "refresh_sales_trend": "monthly_sales/2",
+    "refresh_order_facts": "order_facts/commits/1.json",
     "stream_daily_sales": "daily_sales/2",
+    "stream_refunded_orders": "refunded_orders/batch=1",
     "stream_refunds_by_week": "refunds_by_week/2",
     "stream_repeat_refunders": "alerts/batch=1",
 }
@@ -70,13 +81,8 @@ def run_with_mishaps(spark, name: str, folder: Path) -> Result:
         else:
             write_table(source / f"{table}.parquet", table, records)
 
-    if name in LAST_STEPS:
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            job(spark, source, output, batches=2)
-    else:
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
         job(spark, source, output, batches=2)
-        for file in (output / "checkpoint" / "commits").glob("*1*"):
-            file.unlink()
 
     for table, records in late.items():
         write_table(source / f"{table}.parquet" / "2.parquet", table, records)
@@ -90,6 +96,7 @@ def runs(spark, tmp_path_factory):
     rename = Folder.rename
     narrow = spark.newSession()
     narrow.conf.set("spark.sql.shuffle.partitions", "3")
+    narrow.conf.set(RANGE_ROWS_SETTING, "150")
 
     def rename_or_stop(self, target):
         if target.path in pending:
@@ -108,8 +115,9 @@ def test_a_stop_and_a_redelivery_lose_and_double_nothing(runs, name):
     assert_matches_sql(results[name].result(), name, root / name / "shop")
 
 
-def test_each_rejected_line_is_quarantined_once(spark, runs):
-    folder = runs[0] / "load_order_export"
+@pytest.mark.parametrize("name", ["load_order_export", "refresh_order_facts"])
+def test_each_rejected_line_is_quarantined_once(spark, runs, name):
+    folder = runs[0] / name
     lines = Shop.from_folder(spark, folder / "shop").table("order_export_lines").distinct()
     quarantined = bag(quarantine_table(Folder(spark, folder / "out")).read())
     assert quarantined
@@ -142,7 +150,7 @@ def test_the_history_equals_a_change_by_change_replay(runs):
 
 def test_the_current_accounts_are_the_open_versions(spark, runs):
     root, results = runs
-    current = spark.read.parquet(str(root / "merge_customer_history" / "out" / "current_accounts"))
+    current = current_accounts_table(Folder(spark, root / "merge_customer_history" / "out")).read()
     history = results["merge_customer_history"].result().rows
     assert bag(current) == bag((key, *values) for key, _, end, *values in history if end is None)
 
@@ -213,3 +221,96 @@ def test_an_output_whose_checkpoint_is_gone_is_refused(spark, empty_shop, tmp_pa
     (tmp_path / "checkpoint").rename(tmp_path / "misplaced")
     with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
         stream_refunds_by_week(spark, empty_shop, tmp_path)
+
+
+def last_layer(spark, table: Path, batch: int):
+    """The rows that a batch wrote to a keyed table of one range, without its markers."""
+    (only,) = read_json(table / "commits" / f"{batch}.json").values()
+    return spark.read.parquet(str(table / only["layers"][-1])).where("hides_older IS NULL")
+
+
+def test_a_batch_does_not_grow_with_the_feed(spark, tmp_path):
+    for number in range(6):
+        path = tmp_path / "status_updates.parquet" / f"{number}.parquet"
+        write_table(path, "status_updates", [{"update_id": number}])
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, str(int(2.5 * path.stat().st_size)))
+    job, sizes = Folder(session, tmp_path / "out"), []
+    feed = read_feed(tmp_path, "status_updates", job, batches=1)
+    run_batches(feed, job, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2, 2, 2]
+    assert not (tmp_path / "out" / "landing").exists()
+
+
+def test_a_single_file_comes_in_several_batches_and_may_become_a_folder(spark, tmp_path):
+    job, seen, feed = Folder(spark, tmp_path / "out"), [], tmp_path / "status_updates.parquet"
+
+    def catch_up():
+        updates = read_feed(tmp_path, "status_updates", job, batches=3).select("update_id")
+        run_batches(updates, job, lambda batch, _: seen.append(sorted(rows(batch))))
+
+    write_table(feed, "status_updates", [{"update_id": number} for number in range(5)])
+    catch_up()
+    feed.rename(tmp_path / "earlier.parquet")
+    write_table(feed / "more.parquet", "status_updates", [{"update_id": 5}])
+    catch_up()
+    assert sorted(seen) == [[(0,), (1,)], [(2,), (3,)], [(4,)], [(5,)]]
+
+
+def test_the_daily_state_does_not_grow_with_the_length_of_names(spark, make_shop, tmp_path):
+    names = [random.Random(number).randbytes(50_000).hex() for number in range(20)]
+    sold = [{"id": 1, "product_name": name, "usd_price": 1} for name in names]
+    found = stream_daily_sales(spark, make_shop(store_orders=sold * 2), tmp_path, batches=1)
+    assert rows(found) == [(None, None, 1, 20.0)]
+    state = (tmp_path / "checkpoint" / "state").rglob("*.changelog")
+    assert 0 < sum(file.stat().st_size for file in state) < len(names[0]) / 10
+
+
+def test_an_id_that_turns_hot_in_a_later_run_is_spread(spark, tmp_path, monkeypatch):
+    spread, salted_join = set(), skew.salted_join
+
+    def watched_join(*arguments):
+        spread.update(arguments[-1])
+        return salted_join(*arguments)
+
+    def deliver(*prices):
+        shop = write_shop(
+            tmp_path / "shop",
+            store_orders=[{"id": 5, "usd_price": price} for price in prices],
+            order_status=[{"order_id": 5, "refund_ts": "2021-01-01"}],
+        )
+        return stream_refunded_orders(as_if_large(spark), shop, tmp_path / "out", batches=1).count()
+
+    monkeypatch.setattr(skew, "salted_join", watched_join)
+    assert (deliver(0), spread) == (1, set())
+    assert (deliver(*range(60)), spread) == (60, {5})
+
+
+def test_a_late_change_rewrites_only_the_versions_from_its_moment_on(spark, tmp_path):
+    def deliver(*changes):
+        updates = [
+            {"update_id": n, "customer_id": 1, "changed_at": moment, "country_code": moment}
+            for n, moment in changes
+        ]
+        shop = write_shop(tmp_path / "shop", customer_updates=updates)
+        return merge_customer_history(spark, shop, tmp_path / "out", batches=1).count()
+
+    assert deliver(*((n, f"2024-01-{n}") for n in range(10, 31))) == 21
+    assert deliver((99, "2024-01-29 12:00")) == 22
+    written = last_layer(spark, tmp_path / "out" / "history", 1).select("country_code")
+    assert sorted(rows(written)) == [("2024-01-29",), ("2024-01-29 12:00",), ("2024-01-30",)]
+
+
+def test_an_account_change_rewrites_its_own_orders_and_no_others(spark, make_shop, tmp_path):
+    change = {"op": "upsert", "changed_at": "2024-01-01"}
+    moved = {"update_id": 1, "customer_id": 7, "country_code": "JP", **change}
+    unseen = {"update_id": 2, "customer_id": 8, "created_on": "2020-01-01", **change}
+    shop = make_shop(
+        store_orders=[{"id": number, "customer_id": 7 + number % 2} for number in range(4)],
+        store_customers=[{"id": 7}, {"id": 8}],
+        geo_lookup=[{"country": "JP", "region": "APAC"}],
+        customer_updates=[moved, unseen],
+    )
+    facts = refresh_order_facts(spark, shop, tmp_path, batches=1).select("id", "region")
+    assert sorted(rows(facts)) == [(0, "APAC"), (1, None), (2, "APAC"), (3, None)]
+    assert rows(last_layer(spark, tmp_path / "order_facts", 0).select("id")) == [(0,), (2,)]

@@ -4,13 +4,16 @@ import json
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import STATEMENTS, assert_matches_sql, bag, rows, run_sql, side_by_side
 from tillbook import SchemaError, Shop
 from tillbook.jobs import reports
+from tillbook.jobs.business_review import ANSWERS, run_business_review
 from tillbook.jobs.dashboard import dashboard_totals
-from tillbook.jobs.membership_sales import with_account_value
+from tillbook.jobs.membership_sales import sales_by_membership, with_account_value
 from tillbook.jobs.order_facts import build_order_facts
+from tillbook.jobs.wide_status import publish_wide_status
 
 REPORT_COUNTS = {
     "run_basic_reports": 13,
@@ -65,7 +68,7 @@ def test_empty_answers_are_stored_with_their_columns(spark, empty_shop, tmp_path
     assert stored.columns == ["region", "time_to_deliver"]
 
 
-@pytest.mark.parametrize("job", [reports.run_basic_reports, build_order_facts])
+@pytest.mark.parametrize("job", [reports.run_basic_reports, build_order_facts, run_business_review])
 def test_a_missing_table_stops_a_job_before_it_writes(spark, messy_shop, tmp_path, job):
     only_orders = Shop.from_frames(store_orders=Shop.from_folder(spark, messy_shop).orders)
     with pytest.raises(SchemaError, match="missing table geo_lookup"):
@@ -113,3 +116,60 @@ def test_an_account_value_is_the_one_at_the_end_of_the_day(spark):
     purchases = spark.createDataFrame(days, "customer_id long, day date")
     found = with_account_value(purchases, history, "member").orderBy("day")
     assert [row.member for row in found.collect()] == [0, 1, 1, None, None, 0, None]
+
+
+def test_membership_before_the_feeds_goes_by_the_day_of_joining_or_is_marked(spark, make_shop):
+    sold = [(1, "2023-03-09"), (1, "2023-03-10"), (2, "2023-03-01"), (2, "2024-01-01")]
+    lines = [f"{n},{buyer},{when},,,,{10**n}," for n, (buyer, when) in enumerate(sold)]
+    shop = make_shop(
+        order_export_lines=[{"line_id": n, "raw_line": line} for n, line in enumerate(lines)],
+        store_customers=[{"id": number, "loyalty_program": 1} for number in (1, 2)],
+        loyalty_joins=[{"customer_id": 1, "joined_on": on} for on in ("2023-03-10", "2023-09-01")],
+    )
+    assert sorted(rows(sales_by_membership(spark, shop).drop("order_count", "aov"))) == [
+        (date(2023, 3, 1), 0, False, 1.0),
+        (date(2023, 3, 1), 1, False, 10.0),
+        (date(2023, 3, 1), 1, True, 100.0),
+        (date(2024, 1, 1), 1, False, 1000.0),
+    ]
+
+
+def test_the_review_answers_from_the_tables_that_it_stores(spark, messy_shop, tmp_path):
+    summary = run_business_review(spark, messy_shop, tmp_path)
+    assert_matches_sql(summary, "run_business_review", messy_shop)
+    warehouse = tmp_path / "warehouse"
+    status = Shop.from_folder(spark, warehouse).status
+    assert_matches_sql(status, "merge_status_updates", messy_shop)
+    for name in ANSWERS:
+        assert_matches_sql(spark.read.parquet(str(tmp_path / name)), name, warehouse)
+    assert spark.read.parquet(str(tmp_path / "quarantine")).where("reason IS NOT NULL").count() > 0
+
+
+class TestWideStatus:
+    @pytest.fixture
+    def status(self, spark, make_shop):
+        row = {"order_id": 1, "purchase_ts": "2021-01-03", "ship_ts": "2021-01-01"}
+        return Shop.from_folder(spark, make_shop(order_status=[row])).status
+
+    def test_columns_of_any_name_and_type_pass_through(self, spark, status, tmp_path):
+        extras = {"a.b `c`": F.array(F.lit(" x ")), "is_refund": F.lit("no"), "fee": F.lit(None)}
+        turned = status.select(F.lit(0.5).alias("fee"), *reversed(status.columns))
+        shop = Shop.from_frames(one=status.withColumns(extras), other=turned)
+        publish_wide_status(spark, shop, tmp_path, tables=["one"])
+        wide = publish_wide_status(spark, shop, tmp_path, tables=["one", "other"])
+        assert wide.columns[5:] == ["a.b `c`", "_is_refund", "fee", "days_to_ship", "is_refund"]
+        assert sorted((row[5:] for row in rows(wide)), key=str) == [
+            (None, None, 0.5, -2, 0),
+            ([" x "], "no", None, -2, 0),
+        ]
+
+    def test_a_missing_column_or_one_with_two_types_stops_the_job(self, spark, status, tmp_path):
+        shop = Shop.from_frames(
+            one=status.withColumn("fee", F.lit(1)),
+            other=status.withColumn("fee", F.lit("1")),
+            narrow=status.drop("ship_ts"),
+        )
+        for table, complaint in (("narrow", "column narrow.ship_ts"), ("other", "fee is string")):
+            with pytest.raises(SchemaError, match=complaint):
+                publish_wide_status(spark, shop, tmp_path, tables=["one", table])
+        assert not list(tmp_path.iterdir())
