@@ -91,7 +91,7 @@ def test_the_digests_of_a_stored_corpus(spark, data_dir, encoders):
         digests = (hashlib.sha256(each.encode()) for each in (" ".join(map(str, ids)), doc["text"]))
         expected[doc["doc_id"]] = (len(ids), *(digest.hexdigest() for digest in digests))
     result = token_round_trip(spark, data_dir / "sf0.01")
-    assert plan_of(result).count("encode(") == 1
+    assert plan_of(result).count("by_slice(") == 1
     assert by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == expected
 
 

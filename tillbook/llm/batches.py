@@ -1,19 +1,36 @@
-"""Cutting an Arrow batch of texts down to what a task should work on at once."""
+"""Cutting Arrow batches down to what a task should work on at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Runs of whole, non-null ``texts``, each with at most ``size`` bytes before its last text."""
-    lengths = pc.binary_length(texts).to_numpy()
+def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of whole texts or lists, each with less than ``size`` bytes or items before its last."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = measure(values).fill_null(0).to_numpy()
     run = (lengths.cumsum(dtype=np.int64) - lengths) // size
-    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), len(values)]
     for start, end in pairwise(cuts):
-        yield texts[start:end]
+        yield values[start:end]
+
+
+def map_slices(
+    work: Callable[[pa.Array], pa.Array], values: Column, kind: str, size: int
+) -> Column:
+    """Apply ``work`` slice by slice, handing each result of type ``kind`` back before the next."""
+
+    @F.arrow_udf(kind)
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(work, slices(batch, size))
+
+    # Marked so that Spark never copies the call into each expression that uses its result.
+    return by_slice.asNondeterministic()(values)

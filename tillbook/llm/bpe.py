@@ -13,15 +13,16 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import slices
-from tillbook.llm.columns import text_bytes
+from tillbook.llm.batches import map_slices
+from tillbook.llm.columns import text_bytes, with_fields
 from tillbook.llm.merge_tree import GONE, PairRanks, merge_piece, merge_pieces
 
 # The pieces that the 50k byte-level vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
+_IDS_AT_ONCE = 1 << 20
 _CELLS_AT_ONCE = 1 << 16
 # With fewer pieces than this, a round of array operations costs more than merging them in turn.
 _LOCKSTEP_PIECES = 32
@@ -41,26 +42,14 @@ class Vocabulary:
         self._pattern = regex.compile(pattern)
 
     @classmethod
-    def load(cls, path: str | os.PathLike | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         """Read lines of a base64 token and its rank; by default from the folder TOKENIZER_DIR."""
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE))
         entries = (line.split() for line in path.read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for each of the UTF-8 ``texts``."""
-        return pa.concat_arrays([self._encode(part) for part in slices(texts, _BYTES_AT_ONCE)])
-
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells; null if it is null or has an unknown id."""
-        ids = id_lists.values
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
-        tokens = self._tokens.take(pc.if_else(known, ids, None))
-        spelled = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, tokens), b"")
-        return pc.if_else(id_lists.is_valid(), spelled, None)
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        """Merge each distinct piece once, and lay the results out in the order of the texts."""
+        """A list of ids for each of the UTF-8 ``texts``. Each distinct piece is merged once."""
         pieces = [
             pa.array(self._pattern.findall(text.as_py().decode(errors="replace")), pa.binary())
             for text in texts
@@ -70,6 +59,14 @@ class Vocabulary:
         ends = np.cumsum([0, *map(len, pieces)])
         return pa.ListArray.from_arrays(encoded.offsets.take(ends), encoded.values)
 
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells; null if it is null or has an unknown id."""
+        ids = id_lists.values
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
+        tokens = self._tokens.take(pc.if_else(known, ids, None))
+        spelled = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, tokens), b"")
+        return pc.if_else(id_lists.is_valid(), spelled, None)
+
     def _merge(self, pieces: pa.Array) -> pa.Array:
         lengths = pc.binary_length(pieces).to_numpy()
         offsets = np.append(0, lengths.cumsum())
@@ -108,20 +105,24 @@ class Vocabulary:
         ids[cells] = rows[inside]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without special tokens.
 
+    With ``round_trip`` the same pass also adds ``decoded``, as ``decode_tokens`` would.
+
     Null and empty texts have no ids, and invalid UTF-8 is read as U+FFFD. Of pairs with equal rank
     the leftmost is merged first. A text without breaks takes n log n steps. Every row is encoded by
     itself, repeated or not, and an empty table stays empty.
     """
+    kind = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return vocabulary.encode(texts)
+        fields = {"token_ids": vocabulary.encode(texts)}
+        if round_trip:
+            fields["decoded"] = vocabulary.decode(fields["token_ids"])
+        return pa.record_batch(fields).to_struct_array()
 
-    # Marked so that Spark never copies the call into each expression that uses the ids.
-    return docs.withColumn("token_ids", encode.asNondeterministic()(text_bytes()))
+    return with_fields(docs, map_slices(encode, text_bytes(), kind, _BYTES_AT_ONCE))
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -129,9 +130,5 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     The result is binary, as a part of a text's ids may end inside a character.
     """
-
-    @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        return vocabulary.decode(id_lists)
-
-    return encoded.withColumn("decoded", decode("token_ids"))
+    decoded = map_slices(vocabulary.decode, F.col("token_ids"), "binary", _IDS_AT_ONCE)
+    return encoded.withColumn("decoded", decoded)

@@ -46,7 +46,7 @@ def license_scan(spark: SparkSession, corpus: Corpus) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, corpus: Corpus) -> DataFrame:
-    """The 20 largest inner products of every vector whose id is divisible by 20, among all others."""
+    """For each vector whose id is divisible by 20, the 20 others of largest inner product."""
     vectors = read_table(spark, corpus, "embeddings")
     queries = vectors.where(F.col("vec_id") % 20 == 0)
     return neighbours.search(neighbours.build_index(vectors), queries, k=20)
@@ -145,15 +145,14 @@ def plan_mix(docs: DataFrame) -> DataFrame:
 
 def tokenise(docs: DataFrame) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and the digests ``ids_sha256`` and ``decoded_sha256``."""
-    vocabulary = bpe.Vocabulary.load()
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(decimal_ids, 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    encoded = bpe.encode_texts(docs, vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).withColumns(digests).drop("decoded")
+    encoded = bpe.encode_texts(docs, bpe.Vocabulary.load(), round_trip=True)
+    return encoded.withColumns(digests).drop("decoded")
 
 
 def _target(spark: SparkSession, output: Output, name: str) -> Folder:
