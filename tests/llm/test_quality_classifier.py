@@ -37,6 +37,14 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.score(f"{prose(1, 2000)} {'BUY NOW!! ' * 50_000}".encode()) < 0.3
 
 
+def test_a_corpus_without_junk_is_kept_whole_with_its_rare_kinds_of_text(spark):
+    listed = [(i, prose(i) if i % 25 else f"{prose(i)} {'la la ' * 200}") for i in range(600)]
+    docs = table(spark, listed)
+    fitted = fit_quality_model(docs, docs.where("doc_id % 2 = 0"))
+    assert fitted.prior > 0.9
+    assert min(fitted.score(text.encode()) for _, text in listed) > 0.5
+
+
 @pytest.mark.parametrize("share", [0.2, 0.6, 0.9])
 def test_the_prior_is_recovered(share):
     draw = np.random.default_rng(1)

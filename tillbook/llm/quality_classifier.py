@@ -9,7 +9,9 @@ Estimation and PU Learning" (NeurIPS 2021).
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -34,8 +36,11 @@ _STATISTICS = len(_BYTE_CLASSES) + 8
 _WORD_BUCKETS = 256
 
 _STEPS = 300
-_RATE = 0.05
-_DECAY = 1e-4
+_RATE = 0.1
+# How hard weights are pulled to zero, in trusted examples. Words are many and easy to overfit.
+_STATISTIC_SHRINKAGE, _WORD_SHRINKAGE = 0.3, 5.0
+# The model behind the prior only has to rank, so it is kept much smoother.
+_RANKING_STEPS, _RANKING_DECAY = 60, 0.05
 _LEAST_SPREAD = 0.05
 
 
@@ -74,14 +79,16 @@ def fit_quality_model(
     if min(len(positives), len(unlabelled)) < 2:
         return QualityModel(np.zeros(_STATISTICS + _WORD_BUCKETS), 0.0, prior or 0.5)
 
-    centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
+    centre, spread = positives.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
     # The words form one vector of length 1, and together weigh as much as one statistic.
     spread[_STATISTICS:] = 1
     positives, unlabelled = (
         np.insert((rows - centre) / spread, 0, 1, axis=1) for rows in (positives, unlabelled)
     )
-    prior = prior or estimate_prior(positives, unlabelled)
-    fitted = minimise_risk(positives, unlabelled, prior).astype(float)
+    shrinkage = [0, *[_STATISTIC_SHRINKAGE] * _STATISTICS, *[_WORD_SHRINKAGE] * _WORD_BUCKETS]
+    decay = np.array(shrinkage) / len(positives)
+    prior = prior or estimate_prior(positives, unlabelled, decay)
+    fitted = minimise_risk(positives, unlabelled, prior, decay).astype(float)
     weights = fitted[1:] / spread
     return QualityModel(weights, float(fitted[0] - weights @ centre), prior)
 
@@ -124,39 +131,64 @@ def text_features(text: bytes) -> np.ndarray:
     return np.sqrt(np.concatenate([classes / max(len(text), 1), shares, buckets / count]))
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The linear weights with the least non-negative risk under the sigmoid loss.
+def minimise_risk(
+    positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: np.ndarray | float = 0.0
+) -> np.ndarray:
+    """The linear weights with the least non-negative risk.
 
-    The risk on bad texts is that on unlabelled ones less the good texts' share of it. Only a model
-    that overfits can push it below zero, and the step is then taken to raise it again.
+    Rejecting a good text costs the logarithmic loss, so that no kind of trusted text is ever given
+    up on. Accepting a bad one costs its score, which is bounded and so can be estimated without bad
+    examples: it is the mean over unlabelled texts less the good texts' share of that. Only a model
+    that overfits can push this estimate below zero, and the step is then taken to raise it again.
     """
-    weights = np.zeros(positives.shape[1], positives.dtype)
-    optimiser = Adam([weights])
-    for step in range(_STEPS):
-        accepted_good, good_slope = _mean_score(positives, weights)
-        accepted_any, any_slope = _mean_score(unlabelled, weights)
-        bad_slope = any_slope - prior * good_slope
-        if accepted_any >= prior * accepted_good:
-            gradient = bad_slope - prior * good_slope
-        else:
-            gradient = -bad_slope
-        optimiser.step([gradient + _DECAY * weights], _RATE * (1 - step / _STEPS))
-    return weights
 
+    def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_good, by_mixed = -prior * good * (1 - good), mixed * (1 - mixed)
+        if mixed.mean() < prior * good.mean():
+            return -by_good, -by_mixed
+        return by_good + prior * (good - 1), by_mixed
+
+    return _descend(positives, unlabelled, slopes, decay, _STEPS)
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+
+def estimate_prior(
+    positives: np.ndarray, unlabelled: np.ndarray, decay: np.ndarray | float = 0.0
+) -> float:
     """The share of the unlabelled rows that are like the positive ones.
 
     Above a score that no bad row reaches, it is the share of unlabelled rows over that of positive
     ones. The score with the least upper bound on that ratio is used. Each half of the rows is
-    scored by a model of the other half; with a prior of 1/2 it just tells the two samples apart.
+    scored by a logistic regression that tells the two samples apart in the other half.
     """
-    good, mixed = [], []
-    for half in (0, 1):
-        weights = minimise_risk(positives[half::2], unlabelled[half::2], 0.5)
-        good.append(positives[1 - half :: 2] @ weights)
-        mixed.append(unlabelled[1 - half :: 2] @ weights)
-    return float(np.mean([_best_bin(*scores) for scores in zip(good, mixed, strict=True)]))
+
+    def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return good - 1, mixed
+
+    estimates = []
+    for seen, unseen in permutations((slice(0, None, 2), slice(1, None, 2))):
+        halves = positives[seen], unlabelled[seen]
+        weights = _descend(*halves, slopes, decay + _RANKING_DECAY, _RANKING_STEPS)
+        estimates.append(_best_bin(positives[unseen] @ weights, unlabelled[unseen] @ weights))
+    return float(np.mean(estimates))
+
+
+def _descend(
+    positives: np.ndarray,
+    unlabelled: np.ndarray,
+    slopes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    decay: np.ndarray | float,
+    steps: int,
+) -> np.ndarray:
+    """Fit weights to a loss, given its ``slopes`` by each row's margin for the rows' scores."""
+    weights = np.zeros(positives.shape[1], positives.dtype)
+    optimiser, samples = Adam([weights]), (positives, unlabelled)
+    for step in range(steps):
+        scores = (_sigmoid(np.einsum("ij,j->i", rows, weights)) for rows in samples)
+        gradient = decay * weights
+        for rows, slope in zip(samples, slopes(*scores), strict=True):
+            gradient += np.einsum("i,ij->j", slope, rows) / len(rows)
+        optimiser.step([gradient], _RATE * (1 - step / steps))
+    return weights
 
 
 def _best_bin(good: np.ndarray, mixed: np.ndarray) -> float:
@@ -170,12 +202,6 @@ def _best_bin(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 1))
 
 
-def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean score of ``rows`` and its gradient."""
-    scores = _sigmoid(rows @ weights)
-    return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
