@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import as_if_large, bag, plan_of, read_json, rows
 from tillbook.session import temporary_settings
 from tillbook.storage import keyed_table, totals_table
-from tillbook.storage.folders import Folder, job_folder, shared_folder
+from tillbook.storage.folders import Folder, job_folder, scratch_scope, shared_folder
 from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize, publish, staged
 
@@ -47,6 +47,15 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = materialize(earlier.coalesce(1)).inputFiles()
+        assert Folder(spark, inside).exists()
+    assert not Folder(spark, inside).exists()
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,8 +7,9 @@ import json
 import os
 import tempfile
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
@@ -19,6 +20,8 @@ from tillbook.session import is_local
 
 Output = str | os.PathLike | None
 
+_SCRATCH_IN_SCOPE: ContextVar[list[Folder]] = ContextVar("scratch_in_scope")
+
 
 class Folder:
     """A path on a Hadoop file system."""
@@ -125,8 +128,23 @@ def job_folder(spark: SparkSession, output: Output, job: str) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new folder in the shared one, which is removed when the application ends."""
+    """Make a new folder in the shared one, to last until its scope or the application ends."""
     folder = job_folder(spark, None, "scratch")
     folder._files.mkdirs(folder._hadoop_path)
     folder._files.deleteOnExit(folder._hadoop_path)
+    _SCRATCH_IN_SCOPE.get([]).append(folder)
     return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside a ``with`` block when it ends."""
+    made: list[Folder] = []
+    outer = _SCRATCH_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_IN_SCOPE.reset(outer)
+        for folder in made:
+            folder._files.delete(folder._hadoop_path, True)
+            folder._files.cancelDeleteOnExit(folder._hadoop_path)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.session import temporary_settings
 from tillbook.sources.schemas import conform
 from tillbook.sources.shop import Shop, read_parquet, table_location
-from tillbook.storage.folders import Folder
+from tillbook.storage.folders import Folder, scratch_scope
 from tillbook.storage.publish import materialize, staged
 
 FeedFolder = str | os.PathLike
@@ -49,6 +49,7 @@ def read_feed(source: FeedFolder, table: str, job: Folder, batches: int) -> Data
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     spark = job.spark
+    # Opened as a table first, for the error that names what is missing.
     Shop.from_folder(spark, source).table(table)
     feed, landing = table_location(spark, source, table), job / "landing" / table
     stored = read_parquet(feed)
@@ -77,10 +78,12 @@ def run_batches(
 
     A batch's rows pass through ``reduce`` and are stored before they are handed over. They can then
     be read repeatedly, and with adaptive execution, which Spark turns off in a stateful stream.
+    They and the batch's other scratch data are removed once it is done.
     """
 
     def hand_over(rows: DataFrame, batch: int) -> None:
-        take_in(materialize(reduce(rows), job.spark), batch)
+        with scratch_scope():
+            take_in(materialize(reduce(rows), job.spark), batch)
 
     with _STARTING:
         writer = stream.writeStream.outputMode(mode).foreachBatch(hand_over)
