@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 
 from tests.messy_shop import messy_tables
-from tests.support import bag, day, read_json, run_sql, side_by_side, write_shop
+from tests.support import bag, day, read_json, rows, run_sql, side_by_side, write_shop
 from tillbook import catalog
 from tillbook.models.forecast import sales_forecast
+from tillbook.models.joining_effect import loyalty_joining_effect
 from tillbook.models.loyalty_effect import loyalty_effect_estimate
 from tillbook.models.segments import customer_segments
 
@@ -322,3 +323,35 @@ class TestLoyaltyEffect:
     def test_dirty_and_empty_tables_raise_nothing(self, spark, messy_shop, empty_shop):
         assert len(loyalty_effect_estimate(spark, messy_shop).collect()) == 8
         assert loyalty_effect_estimate(spark, empty_shop).collect() == []
+
+
+class TestJoiningEffect:
+    def test_the_season_and_a_standing_difference_cancel_out(self, spark, make_shop):
+        """Account 1 always spends 20 more than 2 and 3 on average, and 5 more again once joined."""
+        spent = {1: [30, 40, 155, 65, 75], 2: [20, 40, 60, 80, 100], 4: [999] * 5, 5: [999] * 5}
+        orders = [
+            {"id": n, "customer_id": buyer, "purchase_ts": f"2021-0{n}-20", "usd_price": price}
+            for buyer, prices in spent.items()
+            for n, price in enumerate(prices, 2)
+        ]
+        # Member 4 has no date of joining, and 5 joined too soon after signing up.
+        joins = [(1, "2021-04-30"), (1, "2021-08-01"), (4, None), (5, "2021-03-31")]
+        shop = make_shop(
+            store_orders=orders * 2,
+            store_customers=[
+                {"id": n, "created_on": "2021-01-15", "loyalty_program": int(n not in (2, 3))}
+                for n in range(1, 6)
+            ],
+            loyalty_joins=[{"customer_id": n, "joined_on": when} for n, when in joins],
+        )
+        assert rows(loyalty_joining_effect(spark, shop, months=2)) == [
+            (-2, 1, 30, 10, 0),
+            (-1, 1, 40, 20, 0),
+            (0, 1, 155, 30, 105),
+            (1, 1, 65, 40, 5),
+            (2, 1, 75, 50, 5),
+        ]
+        assert loyalty_joining_effect(spark, shop, months=2, as_of="2021-06-29").isEmpty()
+
+    def test_an_empty_shop_has_no_rows(self, spark, empty_shop):
+        assert loyalty_joining_effect(spark, empty_shop).isEmpty()
