@@ -48,9 +48,10 @@ class PairRanks:
 
 def merge_piece(row: np.ndarray, ranks: PairRanks) -> None:
     """Merge one piece of any length, in n log n steps."""
-    width, ids = len(row), row.tolist()
-    tree = _build(row[None], ranks).tolist()
-    before, after = list(range(-1, width - 1)), list(range(1, width + 1))
+    width = len(row)
+    arrays = row, _build(row[None], ranks), np.arange(-1, width - 1), np.arange(1, width + 1)
+    # Views give plain ints, which are quicker than numpy's one at a time, and copy nothing.
+    ids, tree, before, after = map(memoryview, arrays)
     while tree[1] < _NO_RANK * width:
         rank, at = divmod(tree[1], width)
         left, absorbed = before[at], after[at]
@@ -66,7 +67,6 @@ def merge_piece(row: np.ndarray, ranks: PairRanks) -> None:
                 tree[node] = least
                 least = min(least, tree[node ^ 1])
                 node >>= 1
-    row[:] = ids
 
 
 def merge_pieces(rows: np.ndarray, ranks: PairRanks) -> None:
