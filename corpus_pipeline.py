@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.llm import curriculum, host_rules, queries, simhash
 from tillbook.llm.ordering import with_stored_order
 from tillbook.llm.tables import read_table
-from tillbook.storage.publish import materialize
+from tillbook.storage.folders import Folder, Output, scratch_folder, scratch_scope
+from tillbook.storage.publish import publish
 
 _INPUTS = ("doc_id", "text", "source")
 
@@ -71,11 +72,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``, storing each result for the next."""
+def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in ``sf_dir``, storing each result for the next.
+
+    Results lie under their stages' names in ``output``, or else last as long as the application.
+    """
+    folder = scratch_folder(spark) if output is None else Folder(spark, output)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = publish(stage(spark, docs, sf_dir), folder / name)
     return docs
 
 
