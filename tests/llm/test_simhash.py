@@ -1,4 +1,5 @@
 import string
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from tests.llm.support import ODD_TEXTS, by_id, kept_their_values, prose, table,
 from tests.support import as_if_large, bag, rows
 from tillbook.llm.queries import simhash_groups
 from tillbook.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
-from tillbook.llm.vantage_tree import VantageTree
+from tillbook.llm.vantage_tree import VantageTree, covering_balls
 
 TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -48,22 +49,36 @@ def crowded_points(seed):
     return np.unique(np.array([0, 2**64 - 1, *points], np.uint64))
 
 
-@pytest.mark.parametrize("reach", [0, 1, 4, 9])
-def test_the_tree_finds_exactly_the_near_pairs(reach):
+def forest(points, reach):
+    return [VantageTree(points, 8, reach, ball) for ball in covering_balls(reach)]
+
+
+@pytest.mark.parametrize("reach", [0, 1, 2, 3, 4, 9])
+def test_the_trees_find_exactly_the_near_pairs(reach):
     points = crowded_points(1)
-    found = [
+    found = {
         pair
-        for queries, members in VantageTree(points, 8).pairs(points, reach)
+        for tree in forest(points, reach)
+        for queries, members in tree.pairs(points)
         for pair in zip(queries.tolist(), members.tolist(), strict=True)
-    ]
-    assert sorted(found) == sorted(near_pairs(points, reach))
+    }
+    assert found == near_pairs(points, reach)
+
+
+def test_no_difference_of_four_bits_escapes_all_the_balls():
+    flips = (np.uint64(1) << np.array(list(combinations(range(64), 4)), np.uint64)).sum(axis=1)
+    inside = [np.bitwise_count(flips & mask) <= reach for mask, reach in covering_balls(4)]
+    assert np.any(inside, axis=0).all()
 
 
 def test_the_triangle_bounds_spare_most_comparisons():
     points = np.unique(np.random.default_rng(2).integers(2**64, size=8000, dtype=np.uint64))
-    tree = VantageTree(points, 8)
-    compared = sum(len(tree.leaves[leaf]) * len(asking) for leaf, asking in tree.visit(points, 4))
-    assert compared < 0.2 * len(points) ** 2
+    compared = sum(
+        len(tree.leaves[leaf]) * len(asking)
+        for tree in forest(points, 4)
+        for leaf, asking in tree.visit(points)
+    )
+    assert compared < 0.05 * len(points) ** 2
 
 
 @pytest.mark.parametrize("shard_size", [60, 10**6])

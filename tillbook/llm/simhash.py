@@ -1,9 +1,9 @@
 """Near-duplicate documents by SimHash, linked exactly through vantage-point trees.
 
-Equal fingerprints are reduced to one. The top of a tree, grown on a sample, gives each distinct
-fingerprint a home shard, and sends it to visit the shards whose boundary it lies near. Every shard
-grows the rest of the tree over its residents and searches it for them and for its visitors. The
-sample decides only how the work is spread: every link is found, whatever the tree.
+Equal fingerprints are reduced to one. The top of each tree, grown on a sample, gives every distinct
+fingerprint a home shard, and sends it to visit the shards whose boundary it lies near. A shard
+grows the rest of its tree over its residents and searches it for them and for its visitors. The
+sample decides only how the work is spread: every link is found, whatever the trees.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice, repeat
+from itertools import accumulate, chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +21,16 @@ from xxhash import xxh64_intdigest
 
 from tillbook.functions.names import spare_name
 from tillbook.llm.columns import text_bytes
-from tillbook.llm.vantage_tree import VantageTree
+from tillbook.llm.vantage_tree import VantageTree, covering_balls
 from tillbook.operators.components import component_roots
 from tillbook.operators.skew import attach, lookup
 from tillbook.storage.publish import materialize
 
 HASH_SEED = 42
 
-_MIN_SHARDS = 16
+_MIN_SHARDS = 8
 _SAMPLED_PER_SHARD = 16
-_LEAF_SIZE = 64
+_LEAF_SIZE = 256
 _QUERIES_AT_ONCE = 1 << 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
@@ -95,11 +95,12 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
     draw = F.xxhash64("fingerprint")
     thinned = fingerprints.where(draw % max(1, count // (2 * wanted)) == 0)
     sample = _unsigned(thinned.orderBy(draw).limit(wanted).toArrow()["fingerprint"])
-    top = VantageTree(sample, _SAMPLED_PER_SHARD)
-    parcels = "shard int, visiting boolean, fingerprints array<long>"
+    balls = covering_balls(max_distance)
+    tops = [VantageTree(sample, _SAMPLED_PER_SHARD, max_distance, ball) for ball in balls]
+    parcels = "tree int, shard int, visiting boolean, fingerprints array<long>"
     return (
-        fingerprints.mapInArrow(partial(_route, top, max_distance), parcels)
-        .repartitionById(len(top.leaves), F.col("shard"))
+        fingerprints.mapInArrow(partial(_route, tops), parcels)
+        .repartitionById(sum(len(top.leaves) for top in tops), F.col("shard"))
         .sortWithinPartitions("visiting")
         .mapInArrow(partial(_link_shard, max_distance), "fingerprint long, other long")
     )
@@ -116,43 +117,53 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _route(
-    top: VantageTree, reach: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _route(tops: list[VantageTree], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of residents and of visitors for the shards, which are numbered through all trees."""
+    first_shards = list(accumulate((len(top.leaves) for top in tops), initial=0))
     for batch in batches:
         points = _unsigned(batch["fingerprint"])
-        homes = np.empty(len(points), int)
-        for shard, residents in top.visit(points, 0):
-            homes[residents] = shard
-        for shard, near in top.visit(points, reach):
-            home, signed = homes[near], points[near].view(np.int64)
-            # Of two shards only one need visit the other; taking turns evens out the load.
-            visits = (home != shard) & ((home < shard) == ((home + shard) % 2 == 0))
-            yield pa.record_batch(
-                {
-                    "shard": pa.array([shard, shard], pa.int32()),
-                    "visiting": [False, True],
-                    "fingerprints": [signed[home == shard], signed[visits]],
-                }
-            )
+        for tree, top in enumerate(tops):
+            for leaf, residents, visitors in _callers(top, points):
+                yield pa.record_batch(
+                    {
+                        "tree": pa.array([tree] * 2, pa.int32()),
+                        "shard": pa.array([first_shards[tree] + leaf] * 2, pa.int32()),
+                        "visiting": [False, True],
+                        "fingerprints": [residents.view(np.int64), visitors.view(np.int64)],
+                    }
+                )
+
+
+def _callers(top: VantageTree, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each leaf with the points that are at home in it and those that must visit it."""
+    homes = np.empty(len(points), int)
+    for leaf, residents in top.visit(points, overlap=False):
+        homes[residents] = leaf
+    for leaf, near in top.visit(points):
+        home = homes[near]
+        # Of two leaves only one need visit the other; taking turns evens out the load.
+        visits = (home != leaf) & ((home < leaf) == ((home + leaf) % 2 == 0))
+        yield leaf, points[near[home == leaf]], points[near[visits]]
 
 
 def _link_shard(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold the residents, which come first, and let the visitors stream past them."""
-    parts, visitors = [np.empty(0, np.uint64)], iter(())
+    parts, visitors = [], iter(())
     for batch in batches:
         residing = batch["visiting"].false_count
         parts.append(_unsigned(batch["fingerprints"][:residing].flatten()))
         if residing < len(batch):
             visitors = chain([batch[residing:]], batches)
             break
-    residents = np.concatenate(parts)
-    tree, count = VantageTree(residents, _LEAF_SIZE), len(residents)
+    if not parts:
+        return
+    residents, ball = np.concatenate(parts), covering_balls(reach)[batch["tree"][0].as_py()]
+    tree, count = VantageTree(residents, _LEAF_SIZE, reach, ball), len(residents)
     # The visitors of the moment take the places after the residents, so none is ever a root.
     parents = np.arange(count + _QUERIES_AT_ONCE)
 
     for start in range(0, count, _QUERIES_AT_ONCE):
-        for query, resident in tree.pairs(residents[start : start + _QUERIES_AT_ONCE], reach):
+        for query, resident in tree.pairs(residents[start : start + _QUERIES_AT_ONCE]):
             _unite(parents, start + query, resident)
     for batch in visitors:
         arrived = _unsigned(batch["fingerprints"].flatten())
@@ -160,7 +171,7 @@ def _link_shard(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             guests = arrived[start : start + _QUERIES_AT_ONCE]
             places = count + np.arange(len(guests))
             parents[places] = places
-            for query, resident in tree.pairs(guests, reach):
+            for query, resident in tree.pairs(guests):
                 _unite(parents, count + query, resident)
             linked = parents[places] != places
             yield _links(guests[linked], residents[_find(parents, places[linked])])

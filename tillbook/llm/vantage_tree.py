@@ -1,7 +1,11 @@
-"""A vantage-point tree over 64-bit fingerprints under Hamming distance.
+"""Vantage-point trees over 64-bit fingerprints under Hamming distance.
 
 See Yianilos, "Data Structures and Algorithms for Nearest Neighbor Search in General Metric Spaces"
 (SODA 1993). Queries descend in batches, so that every step is an operation on arrays.
+
+Over all 64 bits, distances crowd around 32, and a query with a reach of 4 must take both branches
+two times in three. So a few trees share the search. Each measures distances on its own part of the
+bits, where a reach of 1 or 0 is enough, and together they still find every pair.
 """
 
 from __future__ import annotations
@@ -11,34 +15,53 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ALL_BITS = np.uint64(2**64 - 1)
 _VANTAGE_TRIALS = 4
+# A split that leaves less than this on one side is not worth its level.
+_LEAST_SHARE = 0.1
+
+
+class Ball(NamedTuple):
+    """Around a query, the fingerprints that differ in at most ``reach`` of the bits of ``mask``."""
+
+    mask: np.uint64
+    reach: int
 
 
 class _Branch(NamedTuple):
     """Points within ``radius`` of ``vantage`` lie under ``inner``. A leaf is just its number."""
 
+    ball: Ball
     vantage: np.uint64
     radius: int
     inner: _Branch | int
     outer: _Branch | int
 
 
+def covering_balls(reach: int) -> list[Ball]:
+    """Balls on disjoint bits. To lie outside them all takes more than ``reach`` differing bits."""
+    count = reach // 2 + 1
+    masks = (np.uint64(sum(1 << bit for bit in range(part, 64, count))) for part in range(count))
+    return [Ball(mask, min(1, reach - 2 * part)) for part, mask in enumerate(masks)]
+
+
 class VantageTree:
     """Cuts the space of fingerprints into leaves with at most ``leaf_size`` of distinct ``points``.
 
-    ``leaves`` holds the indexes of each leaf's points.
+    It is sure to find a point that is within ``reach`` of a query and inside its ``ball``. Where
+    the ball's bits no longer tell the points apart, branches measure distances on all bits.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
-        self.points = points
+    def __init__(self, points: np.ndarray, leaf_size: int, reach: int, ball: Ball):
+        self.points, self.reach, self.ball = points, reach, ball
         self.leaves: list[np.ndarray] = []
         self._root = self._grow(np.arange(len(points)), leaf_size)
 
-    def visit(self, queries: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the indexes of the queries that may lie within ``reach`` of a point in it.
+    def visit(self, queries: np.ndarray, overlap: bool = True) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the indexes of the queries that may have a point to find in it.
 
-        By the triangle inequality, the distances of two such points to any vantage point differ by
-        at most ``reach``. With a reach of 0 every query comes to the one leaf that it belongs in.
+        By the triangle inequality, a query and such a point differ in their distances to a vantage
+        point by at most the reach. Without ``overlap`` a query comes only to its own leaf.
         """
         pending = [(self._root, np.arange(len(queries)))]
         while pending:
@@ -48,15 +71,16 @@ class VantageTree:
             if isinstance(node, int):
                 yield node, asking
                 continue
-            distances = np.bitwise_count(queries[asking] ^ node.vantage)
+            distances = np.bitwise_count((queries[asking] ^ node.vantage) & node.ball.mask)
+            reach = node.ball.reach if overlap else 0
             pending.append((node.outer, asking[distances > node.radius - reach]))
             pending.append((node.inner, asking[distances <= node.radius + reach]))
 
-    def pairs(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The indexes of all queries and points within ``reach`` of each other, leaf by leaf."""
-        for leaf, asking in self.visit(queries, reach):
+    def pairs(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The indexes of queries and of points within reach of them, leaf by leaf."""
+        for leaf, asking in self.visit(queries):
             members = self.leaves[leaf]
-            near = np.bitwise_count(self.points[members, None] ^ queries[asking]) <= reach
+            near = np.bitwise_count(self.points[members, None] ^ queries[asking]) <= self.reach
             member, query = np.divmod(np.flatnonzero(near), len(asking))
             if query.size:
                 yield asking[query], members[member]
@@ -65,13 +89,20 @@ class VantageTree:
         if len(members) <= leaf_size:
             self.leaves.append(members)
             return len(self.leaves) - 1
-        points = self.points[members]
-        trials = points[np.linspace(0, len(points) - 1, _VANTAGE_TRIALS).astype(int)]
-        distances = np.bitwise_count(trials[:, None] ^ points)
-        # The wider the distances are spread, the fewer queries lie near the boundary.
-        best = distances.var(axis=1).argmax()
-        inside = np.bincount(distances[best]).cumsum()[:-1]
-        radius = int(np.abs(2 * inside - len(points)).argmin())
-        is_inner = distances[best] <= radius
+        for ball in (self.ball, Ball(_ALL_BITS, self.reach)):
+            vantage, radius, is_inner = _split(self.points[members], ball.mask)
+            if _LEAST_SHARE <= is_inner.mean() <= 1 - _LEAST_SHARE:
+                break
         inner, outer = (self._grow(members[side], leaf_size) for side in (is_inner, ~is_inner))
-        return _Branch(trials[best], radius, inner, outer)
+        return _Branch(ball, vantage, radius, inner, outer)
+
+
+def _split(points: np.ndarray, mask: np.uint64) -> tuple[np.uint64, int, np.ndarray]:
+    """A vantage point, the radius that best halves the points, and which of them lie inside."""
+    trials = points[np.linspace(0, len(points) - 1, _VANTAGE_TRIALS).astype(int)]
+    distances = np.bitwise_count((trials[:, None] ^ points) & mask)
+    # The wider the distances are spread, the fewer queries lie near the boundary.
+    best = distances.var(axis=1).argmax()
+    inside = np.bincount(distances[best]).cumsum()
+    radius = int(np.abs(2 * inside - len(points)).argmin())
+    return trials[best], radius, distances[best] <= radius
