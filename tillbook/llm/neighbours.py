@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import with_fields
@@ -25,6 +25,7 @@ from tillbook.operators.ranking import greatest_per_key
 from tillbook.storage.publish import materialize
 
 _ESTIMATES_AT_ONCE = 1 << 20
+_FAVOURITES_PER_RESULT = 8
 _MIN_BLOCKS = 3
 _CODE = pa.struct({"bits": pa.binary(), "scale": pa.float64(), "error": pa.float64()})
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -116,22 +117,23 @@ def search(
         raise ValueError("k must be at least 1")
     quantiser = index.quantiser
     queries = _usable(queries).where(F.size("embedding") == len(quantiser.centre))
-    blocks = {
-        side: max(_MIN_BLOCKS, math.ceil(rows / block_rows))
-        for side, rows in (("index_block", index.size), ("query_block", queries.count()))
-    }
+    index_blocks, query_blocks = (
+        max(_MIN_BLOCKS, math.ceil(rows / block_rows)) for rows in (index.size, queries.count())
+    )
+    tile_count = index_blocks * query_blocks
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks[own])))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        return copied.repartition(math.prod(blocks.values()), *blocks).groupBy(*blocks)
+    def tiled(rows: DataFrame, blocks: int, stride: int, copies: range) -> GroupedData:
+        """Deal ``rows`` into blocks, and copy each block along its row or column of tiles."""
+        first = F.pmod(F.hash("vec_id"), F.lit(blocks)) * stride
+        tiles = F.explode(F.sequence(first, first + copies[-1], F.lit(copies.step)))
+        return rows.withColumn("tile", tiles).repartitionById(tile_count, "tile").groupBy("tile")
 
     def search_tile(entries: pa.Table, asking: pa.Table) -> pa.Table:
         return _search_tile(quantiser, entries, asking, k, confidence, skip_own_id)
 
     found = (
-        tiled(index.entries, "index_block", "query_block")
-        .cogroup(tiled(queries, "query_block", "index_block"))
+        tiled(index.entries, index_blocks, query_blocks, range(query_blocks))
+        .cogroup(tiled(queries, query_blocks, 1, range(0, tile_count, query_blocks)))
         .applyInArrow(search_tile, "query_id long, vec_id long, score double")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -156,24 +158,39 @@ def _search_tile(
         bits = np.frombuffer(b"".join(entries["bits"].to_pylist()), np.uint8).reshape(len(ids), -1)
         margins = confidence * entries["error"].to_numpy()
         estimates = quantiser.estimates(bits, entries["scale"].to_numpy(), queries)
-        # One more than k, as one of them may be the query's own row.
-        wanted, query_ids = min(len(ids), k + 1), asking["vec_id"].to_numpy()
+        query_ids = asking["vec_id"].to_numpy()
         for query_id, query, estimate in zip(query_ids, queries, estimates, strict=True):
-            favourites = np.argpartition(estimate, -wanted)[-wanted:]
-            bar = _scores(vectors[favourites], query).min()
-            within_reach = estimate + margins * np.linalg.norm(query) >= bar
-            within_reach[favourites] = True
-            rows = np.flatnonzero(within_reach & (ids != query_id) if skip_own_id else within_reach)
-            scores = _scores(vectors[rows], query)
-            best = np.lexsort((ids[rows], -scores))[:k]
+            bounds = estimate + margins * np.linalg.norm(query)
+            # One more than k, as one of them may be the query's own row.
+            rows, scores = _rerank(vectors, query, bounds, k + 1)
+            order = np.lexsort((ids[rows], -scores))
+            best = (order[ids[rows[order]] != query_id] if skip_own_id else order)[:k]
             columns = [np.full(len(best), query_id), ids[rows[best]], scores[best]]
             found.append(pa.record_batch(columns, _FOUND))
     return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
 
-def _scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _rerank(
+    vectors: np.ndarray, query: np.ndarray, bounds: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that hold the ``wanted`` best, with their scores, given upper ``bounds`` on all scores.
+
+    The rows with the highest bounds set a bar, and of the others only those that could clear it
+    are scored.
+    """
+    count = min(len(bounds), _FAVOURITES_PER_RESULT * wanted)
+    favourites = np.argpartition(bounds, -count)[-count:]
+    bar = np.sort(_scores(vectors, favourites, query))[-wanted:][0]
+    could_clear = bounds >= bar
+    could_clear[favourites] = True
+    rows = np.flatnonzero(could_clear)
+    scores = _scores(vectors, rows, query)
+    return rows[scores >= bar], scores[scores >= bar]
+
+
+def _scores(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Unlike a matrix product this rounds every row alike, so equal vectors tie exactly."""
-    return (vectors * query).sum(axis=1)
+    return np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
