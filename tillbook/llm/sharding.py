@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.names import spare_name
+from tillbook.functions.search import bounds_passed
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.hilbert import hilbert_index
 from tillbook.llm.ordering import with_offsets
-from tillbook.session import in_parallel
+from tillbook.session import in_parallel, task_bytes
 from tillbook.storage.folders import Folder
 from tillbook.storage.publish import materialize, staged
 
@@ -39,13 +40,14 @@ def assign_shards(
     shards: int,
     *,
     bits: int = 8,
-    file_bytes: int = 128 << 20,
+    file_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard``, and ``slot``, the row's gapless place in its shard from 0.
 
     Each of the ``dimensions``, columns of numbers, texts or dates, is cut into ``2 ** bits`` cells.
     A shard's bytes are within one document of the mean. The result has a partition for each run of
-    at most about ``file_bytes``, in curve order, so no task holds the whole of a large shard.
+    at most about ``file_bytes``, in curve order, so no task holds the whole of a large shard. By
+    default that is ``spark.sql.files.maxPartitionBytes``, what the session gives a task to read.
 
     Nulls come first in every dimension, and a null text has no bytes. Rows in one cell are ordered
     by a hash of id and text, so a crowded cell is cut like any other; only rows that repeat both
@@ -66,7 +68,7 @@ def assign_shards(
     keyed = docs.withColumn(key, sort_key(F.xxhash64("doc_id", "text"), *cells))
     sizes = materialize(keyed.select(F.col(key).alias("value"), text_size().alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 1
-    runs_per_shard = math.ceil(total / (shards * file_bytes))
+    runs_per_shard = math.ceil(total / (shards * (file_bytes or task_bytes(docs.sparkSession))))
     runs = _cuts(sizes, total, shards * runs_per_shard)
 
     first_keys, shard_of = runs["first"].to_numpy(), runs["part"].to_numpy() // runs_per_shard
@@ -125,13 +127,7 @@ def _cell(docs: DataFrame, dimension: str, bits: int) -> Column:
     if not len(cuts):
         return F.lit(0)
     edges, cells = F.lit(cuts["first"].to_pylist()), F.lit([0, *cuts["part"].to_pylist()])
-
-    def advance(passed: Column, step: Column) -> Column:
-        reaches = F.get(edges, passed + step - 1) <= F.col(dimension)
-        return F.when(reaches, passed + step).otherwise(passed)
-
-    steps = F.lit([1 << bit for bit in range(bits, -1, -1)])
-    return cells[F.aggregate(steps, F.lit(0), advance)]
+    return cells[bounds_passed(F.col(dimension), edges, len(cuts))]
 
 
 def _cuts(sizes: DataFrame, total: int, parts: int) -> pa.Table:
