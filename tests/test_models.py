@@ -327,8 +327,8 @@ class TestLoyaltyEffect:
 
 class TestJoiningEffect:
     def test_the_season_and_a_standing_difference_cancel_out(self, spark, make_shop):
-        """Account 1 always spends 20 more than 2 and 3 on average, and 5 more again once joined."""
-        spent = {1: [30, 40, 155, 65, 75], 2: [20, 40, 60, 80, 100], 4: [999] * 5, 5: [999] * 5}
+        """Account 1 always spends thrice the mean of 2 and 3, and 5 more once joined."""
+        spent = {1: [30, 60, 195, 125, 155], 2: [20, 40, 60, 80, 100], 4: [999] * 5, 5: [999] * 5}
         orders = [
             {"id": n, "customer_id": buyer, "purchase_ts": f"2021-0{n}-20", "usd_price": price}
             for buyer, prices in spent.items()
@@ -346,10 +346,10 @@ class TestJoiningEffect:
         )
         assert rows(loyalty_joining_effect(spark, shop, months=2)) == [
             (-2, 1, 30, 10, 0),
-            (-1, 1, 40, 20, 0),
-            (0, 1, 155, 30, 105),
-            (1, 1, 65, 40, 5),
-            (2, 1, 75, 50, 5),
+            (-1, 1, 60, 20, 0),
+            (0, 1, 195, 30, 105),
+            (1, 1, 125, 40, 5),
+            (2, 1, 155, 50, 5),
         ]
         assert loyalty_joining_effect(spark, shop, months=2, as_of="2021-06-29").isEmpty()
 

@@ -20,9 +20,10 @@ def loyalty_joining_effect(
     """Members' monthly revenue around their joining, against that of accounts that never joined.
 
     Each member is compared, in the same calendar months, with the non-members who signed up in the
-    same month. ``effect`` is the gap between the two less the mean gap before joining, so whatever
-    always set members apart cancels out. Effects far from 0 before joining warn that it does not.
-    Month 0 is inflated by those who join as they buy.
+    same month. ``effect`` is what members spend beyond the multiple of those accounts' revenue that
+    they spent before joining, so seasons, ageing and whatever always set them apart cancel out.
+    Effects far from 0 before joining warn that they do not. Month 0 is inflated by those who join
+    as they buy.
 
     A member counts if ``months`` whole months lie between signing up and joining, and as many
     between joining and ``as_of``. Members without a date of joining are on neither side.
@@ -58,9 +59,14 @@ def loyalty_joining_effect(
             (F.sum(like_peers) / F.sum("accounts")).alias("non_member_sales"),
         )
     )
-    gap = F.col("member_sales") - F.col("non_member_sales")
-    usual_gap = F.avg(F.when(F.col("months_since_joining") < 0, gap)).over(Window.partitionBy())
-    return compared.withColumn("effect", gap - usual_gap).orderBy("months_since_joining")
+    inside, outside = F.col("member_sales"), F.col("non_member_sales")
+    # The window holds one row per month.
+    before = (
+        F.sum(F.when(F.col("months_since_joining") < 0, side)).over(Window.partitionBy())
+        for side in (inside, outside)
+    )
+    effect = inside - outside * F.try_divide(*before)
+    return compared.withColumn("effect", effect).orderBy("months_since_joining")
 
 
 def _accounts(shop: Shop) -> DataFrame:
