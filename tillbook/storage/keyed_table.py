@@ -8,7 +8,7 @@ from collections.abc import Collection, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,11 +38,11 @@ class Range(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """One batch of changes: its ids, how many lie in each range, and the table before it."""
+    """A batch of changes: its ids, their number and span per range, and the table before it."""
 
     number: int
     keys: DataFrame
-    touched: dict[int, int]
+    touched: dict[int, Row]
     before: dict[int, Range]
 
 
@@ -85,15 +85,20 @@ class KeyedTable:
     def begin(self, changes: DataFrame, number: int) -> Batch:
         """Start the batch that changes the ids in ``changes``, which are not null."""
         before, keys = self._ranges(before=number), changes.select(self._key).distinct()
-        touched = dict(keys.groupBy(self._range_of(before)).count().collect())
-        return Batch(number, keys, touched, before)
+        spans = keys.groupBy(self._range_of(before)).agg(
+            F.count("*").alias("ids"), F.min(self._key).alias("low"), F.max(self._key).alias("high")
+        )
+        return Batch(number, keys, {row[_RANGE]: row for row in spans.collect()}, before)
 
     def old_rows(self, batch: Batch) -> DataFrame:
         """The rows of the batch's ids before it.
 
         A replayed batch gets the same rows again, so that tables derived from them can catch up.
         """
-        return self._current([batch.before[low] for low in batch.touched], batch.keys)
+        rows = self._current([batch.before[low] for low in batch.touched], batch.keys)
+        # Files are sorted by id, so these bounds let Parquet skip pages inside a range too.
+        ends = [end for span in batch.touched.values() for end in (span.low, span.high)]
+        return rows.where(F.col(self._key).between(min(ends, default=0), max(ends, default=0)))
 
     def commit(self, batch: Batch, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all the rows of the batch's ids, or only of ``replaced``.
@@ -109,7 +114,7 @@ class KeyedTable:
         ranges, worn = dict(batch.before), {}
         for low, path in self._write(layer.withColumn(_BATCH, F.lit(batch.number)), ranges).items():
             base, layers, changed = ranges[low]
-            ranges[low] = grown = Range(base, [*layers, path], changed + batch.touched[low])
+            ranges[low] = grown = Range(base, [*layers, path], changed + batch.touched[low].ids)
             if len(grown.layers) > MAX_LAYERS or grown.changed > self._range_rows:
                 worn[low] = grown
         if worn:

@@ -10,9 +10,16 @@ from tillbook.operators.skew import lookup
 from tillbook.plans import joins
 from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder, Output, job_folder
+from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize
 from tillbook.storage.totals_table import TotalsTable
-from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
+from tillbook.streaming.feeds import (
+    DEFAULT_BATCHES,
+    FeedFolder,
+    read_feed,
+    run_batches,
+    standing_table,
+)
 from tillbook.streaming.repeats import first_sightings
 
 _SCHEMA = (
@@ -32,16 +39,27 @@ def stream_daily_sales(
 
     A redelivered row counts once, however late it comes. Accounts are taken to stand still, and a
     buyer who reaches several regions is counted in the last of them by name. The result is stored
-    as ``daily_sales``.
+    as ``daily_sales``, and ``counted`` remembers the days and regions that each order counts in.
+    A batch reads only the accounts and the counted orders that it names.
     """
     job = job_folder(spark, output, "stream_daily_sales")
-    shop = Shop.from_folder(spark, source)
-    regions = joins.accounts(shop, "region").where(filled("region"))
-    regions = materialize(regions.groupBy("customer_id").agg(F.max("region").alias("region")))
-    orders = read_feed(source, "store_orders", job, batches)
-    located = lookup(orders, regions, "customer_id", sample_from=shop.orders)
+    reached = joins.accounts(Shop.from_folder(spark, source), "region").where(filled("region"))
+    last = reached.groupBy("customer_id").agg(F.max("region").alias("region"))
+    regions = standing_table(last, job / "regions", source, "store_customers", "geo_lookup")
+    counted = KeyedTable(job / "counted", "id bigint, purchase_ts date, region string", "id")
     table = daily_sales_table(job)
-    run_batches(first_sightings(_entries(located)), job, table.add, "update", reduce=_steps)
+
+    def take_in(orders: DataFrame, number: int) -> None:
+        buyers = regions.rows_of(orders.where(filled("customer_id")))
+        located = materialize(lookup(orders, buyers, "customer_id"))
+        placed = located.where(filled("id")).select(counted.columns)
+        batch = counted.begin(placed, number)
+        uncounted = materialize(placed.subtract(counted.old_rows(batch)))
+        counted.append(batch, uncounted)
+        table.add(_steps(located, uncounted), number)
+
+    feed = read_feed(source, "store_orders", job, batches)
+    run_batches(first_sightings(_entries(feed)).drop("digest"), job, take_in, "update")
     figures = table.read().drop("order_rows")
     return figures.withColumn("total_sales", F.col("total_sales").cast("double"))
 
@@ -52,21 +70,16 @@ def daily_sales_table(job: Folder) -> TotalsTable:
 
 
 def _entries(orders: DataFrame) -> DataFrame:
-    """A stream cannot count distinct ids, so each row is entered twice before repeats are dropped.
-
-    The entry with the row's details survives once per distinct row, and carries the price. The
-    one without them survives once per order, day and region. Entries stay in the stream's state,
-    so the other columns, which hold free text, enter the details only as a digest.
-    """
-    counted_by = ("purchase_ts", "region", "id")
-    others = F.struct(*(name for name in orders.columns if name not in (*counted_by, "usd_price")))
-    details = F.struct("usd_price", F.unhex(F.sha2(F.to_json(others), 256)).alias("digest"))
-    return orders.select(*counted_by, F.explode(F.array(details, F.lit(None))).alias("details"))
+    """Distinct rows stay in the stream's state, so their free text enters only as a digest."""
+    kept = ("id", "customer_id", "purchase_ts", "usd_price")
+    others = F.struct(*(name for name in orders.columns if name not in kept))
+    return orders.select(*kept, F.unhex(F.sha2(F.to_json(others), 256)).alias("digest"))
 
 
-def _steps(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("purchase_ts", "region").agg(
-        F.count("details").alias("order_rows"),
-        F.count(F.when(F.isnull("details"), F.col("id"))).alias("order_count"),
-        F.sum("details.usd_price").alias("total_sales"),
-    )
+def _steps(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every new row adds its price, and every order that is new to a day and region adds 1."""
+    one, zero = F.lit(1), F.lit(0)
+    sales = rows.withColumns({"order_rows": one, "order_count": zero})
+    counts = orders.withColumns({"order_rows": zero, "order_count": one})
+    steps = sales.unionByName(counts, allowMissingColumns=True)
+    return steps.withColumnRenamed("usd_price", "total_sales").drop("id", "customer_id")

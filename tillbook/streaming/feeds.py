@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.session import temporary_settings
-from tillbook.sources.schemas import conform
+from tillbook.sources.schemas import conform, ddl
 from tillbook.sources.shop import Shop, read_parquet, table_location
 from tillbook.storage.folders import Folder, scratch_scope
+from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize, staged
 
 FeedFolder = str | os.PathLike
@@ -67,6 +68,20 @@ def read_feed(source: FeedFolder, table: str, job: Folder, batches: int) -> Data
     return conform(reader.parquet(feed.path), table)
 
 
+def standing_table(rows: DataFrame, home: Folder, source: FeedFolder, *tables: str) -> KeyedTable:
+    """Store ``rows`` by their first column, for batches to look up only the ids that they name.
+
+    The rows are made from ``tables`` in ``source``, and are stored once for each state of those.
+    """
+    state = "-".join(table_location(home.spark, source, table).fingerprint() for table in tables)
+    schema = ddl({field.name: field.dataType for field in rows.schema})
+    stored = KeyedTable(home / state, schema, rows.columns[0])
+    if not stored.exists():
+        with scratch_scope():
+            stored.seed(materialize(rows))
+    return stored
+
+
 def run_batches(
     stream: DataFrame,
     job: Folder,

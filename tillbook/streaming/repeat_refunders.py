@@ -9,11 +9,17 @@ from tillbook.functions.dates import year_of
 from tillbook.functions.predicates import filled
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.skew import lookup
-from tillbook.sources.shop import Shop, table_location
+from tillbook.sources.shop import Shop
 from tillbook.storage.folders import Folder, Output, job_folder
 from tillbook.storage.keyed_table import KeyedTable
 from tillbook.storage.publish import materialize, publish
-from tillbook.streaming.feeds import DEFAULT_BATCHES, FeedFolder, read_feed, run_batches
+from tillbook.streaming.feeds import (
+    DEFAULT_BATCHES,
+    FeedFolder,
+    read_feed,
+    run_batches,
+    standing_table,
+)
 from tillbook.streaming.repeats import first_sightings
 
 _CUSTOMER_YEAR = ["customer_id", "refund_year"]
@@ -42,7 +48,9 @@ def stream_repeat_refunders(
     job = job_folder(spark, output, "stream_repeat_refunders")
     if job.settle("n.json", lambda: n) != n:
         raise ValueError(f"{job.path} was started with another n; use a new output folder")
-    owners, tally = _owners(source, job), tally_table(job)
+    orders = Shop.from_folder(spark, source).orders.where(filled("id", "customer_id"))
+    pairs = orders.select(F.col("id").alias("order_id"), "customer_id").distinct()
+    owners, tally = standing_table(pairs, job / "owners", source, "store_orders"), tally_table(job)
 
     def take_in(refunds: DataFrame, number: int) -> None:
         news = materialize(lookup(owners.rows_of(refunds), refunds, "order_id", "inner"))
@@ -63,15 +71,6 @@ def tally_table(job: Folder) -> KeyedTable:
     return KeyedTable(job / "tally", _TALLY_SCHEMA, "customer_id")
 
 
-def _owners(source: FeedFolder, job: Folder) -> KeyedTable:
-    """Each order's customers by ranges of ids, stored once for each state of the order table."""
-    orders = Shop.from_folder(job.spark, source).orders.where(filled("id", "customer_id"))
-    state = table_location(job.spark, source, "store_orders").fingerprint()
-    owners = KeyedTable(job / "owners" / state, "order_id bigint, customer_id bigint", "order_id")
-    owners.seed(orders.select(F.col("id").alias("order_id"), "customer_id").distinct())
-    return owners
-
-
 def _entries(status: DataFrame) -> DataFrame:
     """Each refund with its date and without. The undated entry is new once per order and year."""
     return status.where(filled("order_id", "refund_ts")).select(
