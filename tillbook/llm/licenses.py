@@ -28,6 +28,9 @@ class Banding:
 
     A window has ``window`` shingles and the next begins ``stride`` later. Templates are cut into
     pieces no longer than the overlap plus one, so that a copy of a piece lies whole in a window.
+
+    The number of bands follows from the least similar such pair. That is low for a notice of three
+    words, so a band has one row; with only long templates, more rows would propose fewer passages.
     """
 
     window: int = 8
