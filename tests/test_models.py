@@ -279,7 +279,7 @@ class TestLoyaltyEffect:
     def test_a_planted_effect_is_found_behind_a_confounder(self, spark, make_shop):
         """Email customers both join more often and spend 200 more; joining itself adds 30."""
         chance, signup = random.Random(8), day("2020-01-01")
-        accounts, orders = [], [{"id": 0, "customer_id": 0, "purchase_ts": "2022-06-01"}]
+        accounts, orders = [], []
         for number in range(1, 2_001):
             by_email = chance.random() < 0.5
             member = int(chance.random() < (0.8 if by_email else 0.2))
@@ -320,6 +320,23 @@ class TestLoyaltyEffect:
         assert found["households", "first_year_orders"].effect == 0
         assert found["all", "second_year_active"].effect == 0
 
+    def test_an_order_dated_ahead_lets_no_young_account_in(self, spark, make_shop):
+        signups = ["2022-01-01", "2022-01-01", "2022-01-02", "2022-01-02"]
+        shop = make_shop(
+            store_orders=[{"id": 1, "customer_id": 9, "purchase_ts": "2024-12-20"}],
+            store_customers=[
+                {"id": n, "created_on": when, "loyalty_program": n % 2}
+                for n, when in enumerate(signups)
+            ],
+        )
+
+        def compared(**settings):
+            estimates = loyalty_effect_estimate(spark, shop, **settings)
+            return set(rows(estimates.select("members", "non_members")))
+
+        assert compared() == {(1, 1)}
+        assert compared(as_of="2024-01-01") == {(2, 2)}
+
     def test_dirty_and_empty_tables_raise_nothing(self, spark, messy_shop, empty_shop):
         assert len(loyalty_effect_estimate(spark, messy_shop).collect()) == 8
         assert loyalty_effect_estimate(spark, empty_shop).collect() == []

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_between
 from tillbook.functions.predicates import filled
 from tillbook.models.features import located_account_features
+from tillbook.sources.schemas import WAREHOUSE_DAY
 from tillbook.sources.shop import Shop, Source, open_shop
 
 OUTCOMES = ("first_year_revenue", "first_year_orders", "second_year_revenue", "second_year_active")
@@ -20,13 +23,18 @@ _NORMAL_95 = 1.96
 
 
 def loyalty_effect_estimate(
-    spark: SparkSession, source: Source, *, household_orders: int = 100
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date | str = WAREHOUSE_DAY,
+    household_orders: int = 100,
 ) -> DataFrame:
     """The loyalty programme's effect on a member's revenue, orders and retention.
 
-    Accounts are followed for two years from sign-up. Each member is compared with the non-members
-    who signed up in the same quarter, region, channel and way, and ``effect`` is the mean of those
-    differences, with a 95% interval; ``raw_difference`` is what a plain comparison would claim.
+    Accounts are followed for two years from sign-up, and count once those are over on ``as_of``.
+    Each member is compared with the non-members who signed up in the same quarter, region, channel
+    and way, and ``effect`` is the mean of those differences, with a 95% interval;
+    ``raw_difference`` is what a plain comparison would claim.
 
     The rows whose ``population`` is ``all`` cover every account. A few shared and reseller accounts
     can widen their intervals greatly, so the rows for ``households`` repeat the estimate without
@@ -37,7 +45,7 @@ def loyalty_effect_estimate(
     is_household = F.col("orders") <= household_orders
     populations = F.array_compact(F.array(F.lit("all"), F.when(is_household, "households")))
     values = (
-        _followed_accounts(open_shop(spark, source))
+        _followed_accounts(open_shop(spark, source), F.lit(as_of).cast("date"))
         .withColumn("population", F.explode(populations))
         .unpivot(["population", *MATCHED_ON, "is_member"], list(OUTCOMES), "outcome", "value")
     )
@@ -63,7 +71,7 @@ def loyalty_effect_estimate(
     return estimates.withColumns(bounds).orderBy(*_ESTIMATE)
 
 
-def _followed_accounts(shop: Shop) -> DataFrame:
+def _followed_accounts(shop: Shop, last_day: Column) -> DataFrame:
     """The outcomes of each account of known membership whose first two years are over."""
     orders = shop.orders.where(filled("id", "customer_id", "purchase_ts"))
     # One row per buyer and day: the calendar bounds what the busiest account brings to the join.
@@ -73,7 +81,6 @@ def _followed_accounts(shop: Shop) -> DataFrame:
         .groupBy("customer_id", "day")
         .agg(F.count("*").alias("orders"), F.sum("price").alias("sales"))
     )
-    last_day = orders.agg(F.max("purchase_ts")).scalar()
     accounts = (
         located_account_features(shop)
         .where(filled("loyalty_program"))
