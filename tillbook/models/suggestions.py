@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.predicates import filled
 from tillbook.models.training import report_quality
 from tillbook.operators.ranking import top_k_per_group
+from tillbook.operators.sequences import Timeline
 from tillbook.operators.skew import is_small, lookup
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
@@ -55,12 +56,13 @@ def next_product_suggestions(
     popularity = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
     profiles, buyers, likelihoods = _fit_tastes(history, popularity, tastes, tolerance)
-    suggestions = publish(_best_unowned(buyers, profiles, history, k), job / "suggestions")
+    best = _best_unowned(buyers, _charts(profiles, tastes), history, k)
+    suggestions = publish(best, job / "suggestions")
 
     one_taste = F.lit(0).alias("taste")
     most_bought = _best_unowned(
         history.select("customer_id", "owned", one_taste).distinct(),
-        popularity.select("product_id", one_taste, F.col("buyers").alias("score")),
+        _charts(popularity.select("product_id", one_taste, F.col("buyers").alias("score")), 1),
         history,
         k,
     )
@@ -135,13 +137,18 @@ def _affinity(history: DataFrame, profiles: DataFrame, sizes: dict[str, float])
     return best.withColumns({taste: F.exp(F.col(taste) - F.col("best")) for taste in sizes})
 
 
-def _best_unowned(buyers: DataFrame, scores: DataFrame, history: DataFrame, k: int) -> DataFrame:
+def _charts(scores: DataFrame, tastes: int) -> DataFrame:
+    """Add each product's ``place`` under its taste, sorting the catalogue across many tasks."""
+    best_first = Timeline("taste", ["shortfall", "product_id"], totals={"place": "one"})
+    rows = scores.withColumns({"shortfall": -F.col("score"), "one": F.lit(1)})
+    return materialize(best_first.apply(rows, hot=range(tastes)))
+
+
+def _best_unowned(buyers: DataFrame, charts: DataFrame, history: DataFrame, k: int) -> DataFrame:
     """Each buyer's ``k`` best products under their taste, leaving out what they own.
 
     Someone who owns ``n`` products is sure to find them among their taste's first ``n + k``.
     """
-    best_first = Window.partitionBy("taste").orderBy(F.desc("score"), "product_id")
-    charts = scores.withColumn("place", F.row_number().over(best_first))
     wanted = buyers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + k)))
     candidates = lookup(
         wanted.select("customer_id", "place", _slot()),
