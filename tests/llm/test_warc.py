@@ -1,6 +1,8 @@
 import base64
 import hashlib
+import random
 import struct
+from itertools import accumulate, islice, repeat
 
 import pytest
 import zstandard
@@ -9,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, prose, sql_rows, table, with_clashes
 from tests.support import as_if_large, bag, rows
 from tillbook.llm.queries import archive_round_trip
 from tillbook.llm.warc import read_warc, write_warc
-from tillbook.llm.warc_format import WarcError, read_archive
+from tillbook.llm.warc_format import FRAME_MAGIC, WarcError, format_record, read_archive
 from tillbook.storage.folders import Folder
 
 PAGES = "page_id long, url string, html string"
@@ -25,8 +27,21 @@ FRAME = zstandard.ZstdCompressor(write_checksum=True).compress(SOUND)
 
 
 def outcomes(data):
-    found = (record for _, record in read_archive(data, LIMIT))
-    return [str(record) if isinstance(record, WarcError) else record.payload for record in found]
+    """Every frame's payload or complaint, which must not depend on how the bytes arrive."""
+    whole, bytewise = (
+        [
+            (offset, str(record) if isinstance(record, WarcError) else record.payload)
+            for offset, record in read_archive(chunks, LIMIT)
+        ]
+        for chunks in ([data], [bytes([byte]) for byte in data])
+    )
+    assert whole == bytewise
+    return [outcome for _, outcome in whole]
+
+
+def frame_of(payload):
+    headers = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test:2>", "WARC-Date": "2024"}
+    return zstandard.compress(format_record(headers, payload))
 
 
 def round_trip(pages, folder, **settings):
@@ -42,7 +57,7 @@ def test_the_dictionary_is_loaded_whether_compressed_or_not(pack):
     opening = struct.pack("<II", 0x184D2A5D, len(stored)) + stored
     frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(SOUND)
     extension = struct.pack("<II", 0x184D2A51, 3) + b"abc"
-    (first, record), (second, _) = read_archive(opening + frame + extension + frame, LIMIT)
+    (first, record), (second, _) = read_archive([opening, frame, b"", extension, frame], LIMIT)
     assert (first, second) == (len(opening), len(opening + frame + extension))
     assert (record.payload, record.headers["note"]) == (b"hello", "folded line")
     assert "unreadable frame" in outcomes(frame)[0]
@@ -90,6 +105,28 @@ def test_damage_is_a_row_unless_strict(spark, tmp_path):
         read_warc(spark, str(tmp_path), strict=True).collect()
 
 
+def test_records_come_before_the_archive_ends():
+    endless = read_archive(repeat(FRAME), LIMIT)
+    assert [offset for offset, _ in islice(endless, 3)] == [0, len(FRAME), 2 * len(FRAME)]
+
+
+def test_magic_numbers_inside_a_record_start_no_new_one(spark, tmp_path):
+    # Noise does not compress, so the frames and magic numbers in it are stored as they are.
+    draw = random.Random(3)
+    marks = [FRAME, FRAME_MAGIC * 2, FRAME_MAGIC[:3], FRAME_MAGIC[:1] + FRAME_MAGIC] * 99
+    payloads = [draw.randbytes(9000) + mark + draw.randbytes(n) for n, mark in enumerate(marks)]
+    frames = list(map(frame_of, payloads))
+    assert FRAME in frames[0]
+    (tmp_path / "nested.warc.zst").write_bytes(b"".join(frames) + FRAME_MAGIC)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    *found, last = rows(read_warc(session, str(tmp_path)).select("offset", "payload", "error"))
+    *offsets, end = accumulate(map(len, frames), initial=0)
+    assert found == list(zip(offsets, payloads, repeat(None)))
+    assert last[:2] == (end, None)
+
+
 def test_archives_are_bounded_and_any_zstandard_reader_opens_them(spark, tmp_path):
     listed = [(i, f"https://example.org/{i}", prose(i, 200)) for i in range(400)]
     pages = table(spark, listed, PAGES).coalesce(1)

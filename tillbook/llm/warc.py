@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
+    FRAME_MAGIC,
     WarcError,
     dictionary_frame,
     format_record,
@@ -41,6 +42,17 @@ _RECORDS = pa.schema(
         "error": pa.string(),
     }
 )
+# With these, Spark's text reader streams an archive as it is stored, in a row for about each frame.
+# It would otherwise unpack the file by its suffix, and know nothing of the dictionary.
+_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": SUFFIX,
+    # The same setting, as it is named in the shaded Hadoop client that comes with Spark.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": SUFFIX,
+    "pathGlobFilter": f"*{SUFFIX}",
+    "lineSep": FRAME_MAGIC.decode("iso-8859-1"),
+    "encoding": "iso-8859-1",
+}
 _BATCH_BYTES = 8 << 20
 _TRAINING_BYTES = 1 << 20
 _DICTIONARY_BYTES = 32 << 10
@@ -60,11 +72,13 @@ def read_warc(
     false, ``payload_bytes``, and ``payload_digest``, a SHA-1 in base32. A damaged one has only an
     ``error``, or stops the job if ``strict``. Empty files and folders give no rows.
 
-    A task holds an archive in memory, still compressed, and Spark reads none larger than 2 GB.
+    An archive streams through one task, a batch of frames at a time, so it may be of any size.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    stored = spark.read.options(**_AS_STORED).format("text").load(path)
+    piece = F.col("value").cast("binary")
+    pieces = stored.select("_metadata.file_path", "_metadata.file_size", piece)
     read = partial(_read, strict, payloads, max_record_bytes)
-    return files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return pieces.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def write_warc(
@@ -114,9 +128,8 @@ def _read(
     strict: bool, payloads: bool, max_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for path, content in chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches):
-        archive = path.as_py()
-        for offset, record in read_archive(content.as_py(), max_bytes):
+    for archive, chunks in _archives(batches):
+        for offset, record in read_archive(chunks, max_bytes):
             row = {"archive": archive, "offset": offset}
             if not isinstance(record, WarcError):
                 row |= record._asdict() if payloads else record._replace(payload=None)._asdict()
@@ -132,6 +145,21 @@ def _read(
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each archive's path and its bytes, from rows of its path, its size and a piece of it."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for (path, size), members in groupby(rows, key=lambda row: row[:2]):
+        yield path, _rejoined((piece for *_, piece in members), size)
+
+
+def _rejoined(pieces: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Put back the magic numbers at which a file of ``size`` bytes was cut."""
+    for piece in pieces:
+        chunk = (piece + FRAME_MAGIC)[:size]
+        size -= len(chunk)
+        yield chunk
+
+
 def _write(
     date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

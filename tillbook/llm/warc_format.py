@@ -10,7 +10,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import zstandard
@@ -50,6 +50,32 @@ class Record(NamedTuple):
     payload_digest: str | None
 
 
+class _Unread:
+    """An archive from ``offset`` on. Its chunks are fetched only as far as they are looked at."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self.offset = filter(None, chunks), bytearray(), 0
+
+    def peek(self, start: int, count: int) -> bytes:
+        self.holds(start + count)
+        return bytes(self._held[start : start + count])
+
+    def holds(self, count: int) -> bool:
+        while len(self._held) < count and (chunk := next(self._chunks, None)):
+            self._held += chunk
+        return len(self._held) >= count
+
+    def skip(self, count: int) -> None:
+        del self._held[:count]
+        self.offset += count
+
+    def skip_to(self, mark: bytes) -> None:
+        """Go on to the next ``mark``, or else to the end."""
+        while self.holds(len(mark)) and mark not in self._held:
+            self.skip(len(self._held) - len(mark) + 1)
+        self.skip(self._held.index(mark) if mark in self._held else len(self._held))
+
+
 def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -66,34 +92,38 @@ def dictionary_frame(dictionary: bytes) -> bytes:
     return DICTIONARY_MAGIC + struct.pack("<I", len(packed)) + packed
 
 
-def read_archive(data: bytes, max_bytes: int) -> Iterator[tuple[int, Record | WarcError]]:
+def read_archive(
+    chunks: Iterable[bytes], max_bytes: int
+) -> Iterator[tuple[int, Record | WarcError]]:
     """Each frame's offset and its record, or what is wrong with it.
 
-    After a damaged frame the reading resumes at the next. Nothing inflates beyond ``max_bytes``.
+    The archive may be cut into ``chunks`` anywhere, and only the frame being read is held. After a
+    damaged frame the reading resumes at the next. No frame may exceed ``max_bytes``, packed or not.
     """
+    unread = _Unread(chunks)
     try:
-        decompressor = _decompressor(data, max_bytes)
+        decompressor = _decompressor(unread, max_bytes)
     except (WarcError, zstandard.ZstdError) as error:
         yield 0, WarcError(f"unreadable dictionary: {error}")
         return
-    offset = 0
-    while offset < len(data):
-        if end := _skippable_end(data, offset):
-            offset = end
-            continue
+    while unread.holds(1):
+        offset = unread.offset
         try:
-            end = _frame_end(data, offset)
-            raw = _inflate(decompressor, data[offset:end], max_bytes)
+            if length := _skippable_length(unread, max_bytes):
+                unread.skip(length)
+                continue
+            length = _frame_length(unread, max_bytes)
+            raw = _inflate(decompressor, unread.peek(0, length), max_bytes)
         except (WarcError, zstandard.ZstdError) as error:
             yield offset, WarcError(f"unreadable frame: {error}")
-            following = data.find(FRAME_MAGIC, offset + 1)
-            offset = following if following > 0 else len(data)
+            unread.skip(1)
+            unread.skip_to(FRAME_MAGIC)
             continue
+        unread.skip(length)
         try:
             yield offset, parse_record(raw)
         except WarcError as error:
             yield offset, error
-        offset = end
 
 
 def parse_record(raw: bytes) -> Record:
@@ -145,40 +175,46 @@ def _check_digest(headers: dict[str, str], name: str, data: bytes) -> None:
             raise WarcError(f"the content does not match its {name}")
 
 
-def _decompressor(data: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+def _decompressor(unread: _Unread, max_bytes: int) -> zstandard.ZstdDecompressor:
     plain = zstandard.ZstdDecompressor()
-    if not data.startswith(DICTIONARY_MAGIC):
+    if unread.peek(0, 4) != DICTIONARY_MAGIC:
         return plain
-    end = _skippable_end(data, 0)
-    if not end:
-        raise WarcError("it is cut off")
-    dictionary = data[8:end]
+    _require(unread, 8, max_bytes)
+    dictionary = unread.peek(8, _skippable_length(unread, max_bytes) - 8)
     if dictionary.startswith(FRAME_MAGIC):
         dictionary = _inflate(plain, dictionary, max_bytes)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
 
 
-def _skippable_end(data: bytes, offset: int) -> int | None:
-    """Where the skippable frame at ``offset`` ends, if a whole one starts there."""
-    header = _SKIPPABLE.match(data, offset)
-    end = header.end() + int.from_bytes(header[1], "little") if header else None
-    return end if end and end <= len(data) else None
+def _skippable_length(unread: _Unread, max_bytes: int) -> int:
+    """The length of the next frame if it is a skippable one, and otherwise 0."""
+    header = _SKIPPABLE.match(unread.peek(0, 8))
+    length = 8 + int.from_bytes(header[1], "little") if header else 0
+    _require(unread, length, max_bytes)
+    return length
 
 
-def _frame_end(data: bytes, offset: int) -> int:
-    """Where the frame at ``offset`` ends, from the headers of its blocks."""
-    if not data.startswith(FRAME_MAGIC, offset):
+def _frame_length(unread: _Unread, max_bytes: int) -> int:
+    """The length of the next frame, from the headers of its blocks."""
+    header = unread.peek(0, 18)
+    if not header.startswith(FRAME_MAGIC):
         raise WarcError("it has no Zstandard magic number")
-    header = data[offset : offset + 18]
-    end, is_last = offset + zstandard.frame_header_size(header), False
-    while not is_last and end <= len(data):
-        block = int.from_bytes(data[end : end + 3], "little")
+    length, is_last = zstandard.frame_header_size(header), False
+    while not is_last:
+        _require(unread, length + 3, max_bytes)
+        block = int.from_bytes(unread.peek(length, 3), "little")
         is_last, is_one_byte_repeated = block & 1, (block >> 1) & 3 == 1
-        end += 3 + (1 if is_one_byte_repeated else block >> 3)
-    end += 4 * zstandard.get_frame_parameters(header).has_checksum
-    if end > len(data):
+        length += 3 + (1 if is_one_byte_repeated else block >> 3)
+    length += 4 * zstandard.get_frame_parameters(header).has_checksum
+    _require(unread, length, max_bytes)
+    return length
+
+
+def _require(unread: _Unread, length: int, max_bytes: int) -> None:
+    if length > max_bytes:
+        raise WarcError(f"it holds more than {max_bytes} bytes")
+    if not unread.holds(length):
         raise WarcError("it is cut off")
-    return end
 
 
 def _inflate(decompressor: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
