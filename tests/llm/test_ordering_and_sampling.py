@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def test_the_stored_order_is_recovered_from_files_of_unequal_size(spark, tmp_pat
     assert by_id(with_stored_order(table(spark, [(1, "")])), "sequence") == {1: None}
 
 
+def test_the_stored_order_holds_beyond_the_padded_digits(spark, tmp_path):
+    numbers = [(7, 0), (20_000, 999), (20_000, 1_000), (99_999, 0), (100_000, 0)]
+    for doc_id, (task, file) in enumerate(numbers):
+        name = f"part-{task:05}-job-c{file:03}.parquet"
+        pq.write_table(pa.table({"doc_id": [doc_id]}), tmp_path / name)
+    stored = spark.read.parquet(str(tmp_path))
+    assert by_id(with_stored_order(stored), "sequence") == {i: i for i in range(5)}
+
+
 def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "if(id < 7, 'rare', 'usual') AS lang")
     chosen = sorted(row.doc_id for row in sample_ids(docs, 40, 0, by="lang").collect())

@@ -22,7 +22,7 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: Column) -
     part, start = spare_name(rows, "part"), spare_name(rows, "start")
     ranged = materialize(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
     # One row per shuffle partition.
-    starts = F.broadcast(_starts(ranged, part, size, start))
+    starts = F.broadcast(_starts(ranged, part, [part], size, start))
     spread = ranged.repartitionById(shuffle_partitions(rows.sparkSession), F.col(part))
     within = _total_before(size, Window.partitionBy(part).orderBy(*order))
     return spread.join(starts, part).withColumn("offset", F.col(start) + within).drop(part, start)
@@ -31,7 +31,7 @@ def with_offsets(rows: DataFrame, order: Sequence[Column | str], size: Column) -
 def with_stored_order(rows: DataFrame) -> DataFrame:
     """Add ``sequence``, the place of each row in the Parquet table that ``rows`` reads whole.
 
-    Spark writes a sorted table to files in the order of their names, but reads them in any order.
+    Spark numbers the files of a sorted table in order, but reads them in any order.
     The sequence is null for rows that do not come straight from files.
     """
     file, row, start = (spare_name(rows, stem) for stem in ("file", "row", "start"))
@@ -41,14 +41,22 @@ def with_stored_order(rows: DataFrame) -> DataFrame:
     except AnalysisException:
         return rows.withColumn("sequence", F.lit(None).cast("long"))
     # One row per file, of which Spark already holds a list.
-    starts = F.broadcast(_starts(located, file, F.lit(1), start))
+    starts = F.broadcast(_starts(located, file, _as_written(file), F.lit(1), start))
     numbered = located.join(starts, file).withColumn("sequence", F.col(start) + F.col(row))
     return numbered.drop(file, row, start)
 
 
-def _starts(rows: DataFrame, part: str, size: Column, name: str) -> DataFrame:
+def _as_written(path: str) -> list[Column]:
+    """The order of files. A large table outgrows the digits to which Spark pads their numbers."""
+    task = F.regexp_extract(path, r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    return [F.regexp_extract(path, "^.*/", 0), task, F.length(path), F.col(path)]
+
+
+def _starts(
+    rows: DataFrame, part: str, order: Sequence[Column | str], size: Column, name: str
+) -> DataFrame:
     totals = rows.groupBy(part).agg(F.sum(size).alias(name))
-    return totals.withColumn(name, _total_before(F.col(name), Window.orderBy(part)))
+    return totals.withColumn(name, _total_before(F.col(name), Window.orderBy(*order)))
 
 
 def _total_before(size: Column, window: WindowSpec) -> Column:
