@@ -17,6 +17,7 @@ from tillbook.llm.byte_network import ByteNetwork
 from tillbook.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from tillbook.llm.queries import language_predictions
 from tillbook.llm.tables import in_fold, read_table
+from tillbook.storage.folders import Folder
 
 LABELLED = f"{TEXTS}, lang string"
 
@@ -29,6 +30,16 @@ def model(spark):
     return fit_language_model(table(spark, docs, LABELLED), sample_size=60, steps=100)
 
 
+def test_a_stored_model_gives_the_same_predictions(spark, model, tmp_path):
+    file = Folder(spark, tmp_path / "languages.json")
+    texts = [prose(1, 300, language).encode() for language in SYLLABLES]
+    other_layout = LanguageModel(("a", "b"), ByteNetwork(2, widths=(1, 5), seed=4))
+    for fitted in (model, other_layout, LanguageModel((), ByteNetwork(0))):
+        fitted.save(file)
+        loaded = LanguageModel.load(file)
+        assert list(map(loaded.predict, texts)) == list(map(fitted.predict, texts))
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(1)
     windows, labels = draw.integers(256, size=(6, 20), dtype=np.uint8), np.arange(6) % 3

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, kept_their_values, prose, table, with_clashes
 from tillbook.llm.quality_classifier import (
+    QualityModel,
     estimate_prior,
     fit_quality_model,
     minimise_risk,
@@ -12,6 +13,7 @@ from tillbook.llm.quality_classifier import (
 )
 from tillbook.llm.queries import quality_scores
 from tillbook.llm.tables import in_fold, read_table
+from tillbook.storage.folders import Folder
 
 
 def spoiled(seed):
@@ -33,6 +35,14 @@ def test_new_texts_are_told_apart_without_any_bad_example(model):
     assert max(model.score(spoiled(seed).encode()) for seed in range(1000, 1100)) < 0.3
 
 
+def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
+    file = Folder(spark, tmp_path / "quality.json")
+    model.save(file)
+    loaded, texts = QualityModel.load(file), (prose(1).encode(), spoiled(2).encode())
+    assert list(map(loaded.score, texts)) == list(map(model.score, texts))
+    assert loaded.prior == model.prior
+
+
 def test_the_end_of_a_long_text_counts(model):
     assert model.score(f"{prose(1, 2000)} {'BUY NOW!! ' * 50_000}".encode()) < 0.3
 

@@ -31,6 +31,12 @@ class ByteNetwork:
         embedding_size: int = 8,
         seed: int = 0,
     ):
+        self._layout = {
+            "classes": classes,
+            "widths": widths,
+            "filters_per_width": filters_per_width,
+            "embedding_size": embedding_size,
+        }
         self._random = np.random.default_rng(seed)
         self._span = max(widths)
         filter_widths = np.repeat(widths, filters_per_width)
@@ -45,6 +51,16 @@ class ByteNetwork:
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
 
+    def to_json(self) -> dict:
+        return {"layout": self._layout, "parameters": [each.tolist() for each in self.parameters]}
+
+    @classmethod
+    def from_json(cls, stored: dict) -> ByteNetwork:
+        network = cls(**stored["layout"])
+        for parameter, values in zip(network.parameters, stored["parameters"], strict=True):
+            parameter[...] = values
+        return network
+
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For each row of bytes, the probability of every class."""
         _, _, responses = self._convolve(windows)

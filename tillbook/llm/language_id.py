@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.byte_network import PAD, ByteNetwork
 from tillbook.llm.columns import text_bytes, with_fields
 from tillbook.llm.training import sample_ids
+from tillbook.storage.folders import Folder
+from tillbook.storage.publish import publish_json
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -37,6 +39,15 @@ class LanguageModel:
             votes += (batch != PAD).sum(axis=1) @ self.network.probabilities(batch)
         return self.languages[votes.argmax()], votes.max() / votes.sum()
 
+    def save(self, file: Folder) -> None:
+        """Store the model as JSON, so that it can be applied to a corpus without labels."""
+        publish_json({"languages": self.languages, "network": self.network.to_json()}, file)
+
+    @classmethod
+    def load(cls, file: Folder) -> LanguageModel:
+        stored = file.parent.read_json(file.name)
+        return cls(tuple(stored["languages"]), ByteNetwork.from_json(stored["network"]))
+
 
 def fit_language_model(
     docs: DataFrame,

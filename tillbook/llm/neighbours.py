@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import with_fields
 from tillbook.operators.ranking import greatest_per_key
-from tillbook.storage.publish import materialize
+from tillbook.storage.folders import Folder
+from tillbook.storage.publish import materialize, staged
 
 _ESTIMATES_AT_ONCE = 1 << 20
 _FAVOURITES_PER_RESULT = 8
@@ -65,6 +66,20 @@ class BitIndex:
     entries: DataFrame
     size: int
 
+    def save(self, target: Folder) -> None:
+        """Store the index, which otherwise lasts only as long as the application."""
+        arrays = {name: values.tolist() for name, values in vars(self.quantiser).items()}
+        with staged(target) as draft:
+            folder = Folder(target.spark, draft)
+            self.entries.write.parquet((folder / "entries").path)
+            folder.write_json("index.json", {**arrays, "size": self.size})
+
+    @classmethod
+    def load(cls, folder: Folder) -> BitIndex:
+        stored = folder.read_json("index.json")
+        quantiser = Quantiser(np.array(stored["centre"]), np.array(stored["rotation"]))
+        return cls(quantiser, folder.spark.read.parquet((folder / "entries").path), stored["size"])
+
 
 def build_index(vectors: DataFrame, *, seed: int = 0) -> BitIndex:
     """Encode every usable ``embedding``, under its integer ``vec_id``.

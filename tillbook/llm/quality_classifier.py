@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.training import Adam, sample_ids
+from tillbook.storage.folders import Folder
+from tillbook.storage.publish import publish_json
 
 _BYTE_CLASSES = (
     string.ascii_uppercase,
@@ -57,6 +59,15 @@ class QualityModel:
             return 0.0
         return float(_sigmoid((text_features(text) * self.weights).sum() + self.bias))
 
+    def save(self, file: Folder) -> None:
+        """Store the model as JSON, so that later runs can score new texts by the same measure."""
+        publish_json(vars(self) | {"weights": self.weights.tolist()}, file)
+
+    @classmethod
+    def load(cls, file: Folder) -> QualityModel:
+        stored = file.parent.read_json(file.name)
+        return cls(np.array(stored["weights"]), stored["bias"], stored["prior"])
+
 
 def fit_quality_model(
     docs: DataFrame,
