@@ -6,16 +6,22 @@ given, extra ones included, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import curriculum, host_rules, queries, simhash
 from tillbook.llm.ordering import with_stored_order
 from tillbook.llm.tables import read_table
+from tillbook.session import build_session
+from tillbook.sources.shop import table_location
 from tillbook.storage.folders import Folder, Output, scratch_folder, scratch_scope
 from tillbook.storage.publish import publish
 
 _INPUTS = ("doc_id", "text", "source")
+_MADE_FROM = "_made_from.json"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,19 +78,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: Output = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: Output = None, *, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, storing each result for the next.
 
     Results lie under their stages' names in ``output``, or else last as long as the application.
+    With ``resume``, a stored result is used again if the files that it was made from are unchanged.
+    A change of code or of the token ranks is not noticed.
     """
     folder = scratch_folder(spark) if output is None else Folder(spark, output)
     docs = read_table(spark, sf_dir, "documents")
+    inputs = [table_location(spark, sf_dir, table) for table in ("documents", "labels")]
     for name, stage in STAGES:
-        with scratch_scope():
-            docs = publish(stage(spark, docs, sf_dir), folder / name)
+        target, state = folder / name, [each.fingerprint() for each in inputs]
+        if resume and (target / _MADE_FROM).exists() and target.read_json(_MADE_FROM) == state:
+            docs = spark.read.parquet(target.path)
+        else:
+            with scratch_scope():
+                docs = publish(stage(spark, docs, sf_dir), target)
+            target.write_json(_MADE_FROM, state)
+        inputs = [target]
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with the documents and labels")
+    parser.add_argument("--output", required=True, help="folder to store every stage's result in")
+    parser.add_argument("--resume", action="store_true", help="go on where a stopped run left off")
+    parser.add_argument("--master", help="Spark master, if not given to spark-submit")
+    options = parser.parse_args(arguments)
+    run(build_session(options.master), options.input, options.output, resume=options.resume)
+
+
 def _wrap(docs: DataFrame) -> DataFrame:
     """Rename the columns that no operator reads, so that no operator's result replaces one."""
     return docs.toDF(*_safe_names(docs))
@@ -99,3 +126,7 @@ def _safe_names(docs: DataFrame) -> list[str]:
         name if name.lower() in _INPUTS else f"carried_{place}"
         for place, name in enumerate(docs.columns)
     ]
+
+
+if __name__ == "__main__":
+    main()
