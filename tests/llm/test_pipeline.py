@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, SOURCED, kept_their_values, prose, table, with_clashes
-from tests.support import side_by_side
+from tests.support import rows, side_by_side
 from tillbook.llm.tables import read_table
 from tillbook.storage.publish import materialize
 
@@ -64,6 +64,41 @@ def test_a_whole_run_encodes_the_mix_in_its_order(spark, corpus, outputs):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_a_resumed_run_repeats_only_what_is_missing_or_out_of_date(spark, tmp_path, monkeypatch):
+    ran, broken = [], {"second"}
+
+    def stage_named(name):
+        def stage(spark, docs, folder):
+            ran.append(name)
+            if name in broken:
+                raise InterruptedError
+            return docs.withColumn("id", docs.id + 1)
+
+        return name, stage
+
+    def stages_run(*flags):
+        ran.clear()
+        corpus_pipeline.main(["--input", str(tmp_path), "--output", str(tmp_path / "out"), *flags])
+        return ran
+
+    def add_row(name):
+        spark.range(1, numPartitions=1).write.parquet(str(tmp_path / f"{name}.parquet"), "append")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named("first"), stage_named("second")])
+    add_row("documents")
+    add_row("labels")
+    with pytest.raises(InterruptedError):
+        stages_run()
+    broken.clear()
+    assert stages_run("--resume") == ["second"]
+    assert stages_run("--resume") == []
+    assert stages_run() == ["first", "second"]
+    for changed in ("labels", "documents"):
+        add_row(changed)
+        assert stages_run("--resume") == ["first", "second"]
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "second"))) == [(2,), (2,)]
+
+
 @pytest.fixture(scope="module")
 def odd_outputs(spark, corpus):
     listed = [(i, text, None) for i, text in enumerate(ODD_TEXTS)]
