@@ -27,7 +27,7 @@ def model(spark):
     """One language has a hundred times the texts of the others."""
     languages = ["north"] * 500 + ["south", "east"] * 5
     docs = [(i, prose(i, 60, language), language) for i, language in enumerate(languages)]
-    return fit_language_model(table(spark, docs, LABELLED), sample_size=60, steps=100)
+    return fit_language_model(table(spark, docs, LABELLED), sample_size=60)
 
 
 def test_a_stored_model_gives_the_same_predictions(spark, model, tmp_path):
@@ -38,6 +38,7 @@ def test_a_stored_model_gives_the_same_predictions(spark, model, tmp_path):
         fitted.save(file)
         loaded = LanguageModel.load(file)
         assert list(map(loaded.predict, texts)) == list(map(fitted.predict, texts))
+        assert loaded.steps == fitted.steps
 
 
 def test_gradients_equal_finite_differences():
@@ -50,7 +51,8 @@ def test_gradients_equal_finite_differences():
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(6), labels]).mean()
 
-    gradients = network.gradients(windows, labels)
+    value, gradients = network.loss_and_gradients(windows, labels)
+    assert value == pytest.approx(loss())
     for values, gradient in zip(network.parameters, gradients, strict=True):
         nudge = draw.normal(0, 1e-7, values.shape)
         if values is network.filters:
@@ -95,7 +97,7 @@ def test_odd_rows(spark, model):
     listed = [(i, text, "north" if i % 2 else None) for i, text in enumerate(ODD_TEXTS)]
     listed += [(20, "12 + 3 = 🙂", "maths"), *[(21, "kaki", "north")] * 2, (None, "kaki", "other")]
     docs = with_clashes(table(spark, listed, LABELLED), "lang_pred", "lang_score", "example")
-    own = fit_language_model(docs, steps=2)
+    own = fit_language_model(docs)
     assert own.languages == ("north",)
     for fitted in (model, own):
         result = identify_languages(docs, fitted)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, table
 from tillbook.llm.ordering import with_offsets, with_stored_order
-from tillbook.llm.training import sample_ids
+from tillbook.llm.training import converge, sample_ids
 
 
 def test_offsets_are_the_running_total(spark):
@@ -43,3 +43,17 @@ def test_a_sample_is_bounded_balanced_and_repeatable(spark):
     assert sorted(row.doc_id for row in again.collect()) == chosen
     with pytest.raises(ValueError, match="more values than"):
         sample_ids(docs, 1, 0, by="lang")
+
+
+def test_a_fit_takes_as_many_steps_as_its_goal_needs():
+    def steps_to(goal):
+        point = np.zeros(1)
+
+        def evaluate():
+            return ((point - goal) ** 2).sum(), [2 * (point - goal)]
+
+        steps = converge([point], evaluate, rate=0.1, tolerance=1e-6, round_steps=25)
+        assert point[0] == pytest.approx(goal, abs=0.01)
+        return steps
+
+    assert steps_to(200) > 10 * steps_to(1)

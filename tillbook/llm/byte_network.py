@@ -10,13 +10,14 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillbook.llm.training import Adam
+from tillbook.llm.training import converge
 
 # Fills up short windows. It never occurs in UTF-8.
 PAD = 0xFF
 
 _BATCH = 48
 _RATE = 0.02
+_ROUND_STEPS = 100
 
 
 class ByteNetwork:
@@ -66,21 +67,30 @@ class ByteNetwork:
         _, _, responses = self._convolve(windows)
         return self._classify(responses.max(axis=0))[1]
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int) -> None:
-        """Minimise the cross-entropy on batches in which all classes are equally likely."""
-        odds = 1 / np.bincount(labels)[labels]
-        batches = self._random.choice(len(labels), (steps, _BATCH), p=odds / odds.sum())
-        optimiser = Adam(self.parameters)
-        for step, chosen in enumerate(batches):
-            gradients = self.gradients(windows[chosen], labels[chosen])
-            optimiser.step(gradients, _RATE * (1 - step / steps))
-
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy. Only the place where a filter peaks passes anything back."""
+    def fit(self, windows: np.ndarray, labels: np.ndarray, tolerance: float) -> int:
+        """Minimise the cross-entropy on batches in which all classes are equally likely.
+
+        Returns the number of steps after which it no longer fell by ``tolerance``.
+        """
+        odds = np.cumsum(1 / np.bincount(labels)[labels])
+
+        def on_a_batch() -> tuple[float, list[np.ndarray]]:
+            chosen = np.searchsorted(odds, self._random.random(_BATCH) * odds[-1])
+            return self.loss_and_gradients(windows[chosen], labels[chosen])
+
+        return converge(
+            self.parameters, on_a_batch, rate=_RATE, tolerance=tolerance, round_steps=_ROUND_STEPS
+        )
+
+    def loss_and_gradients(
+        self, windows: np.ndarray, labels: np.ndarray
+    ) -> tuple[float, list[np.ndarray]]:
+        """The mean cross-entropy. Only the place where a filter peaks passes a gradient back."""
         grams, patches, responses = self._convolve(windows)
         rows = np.arange(len(windows))
         peaks = (responses.argmax(axis=0), rows[:, None])
         hidden, errors = self._classify(responses.max(axis=0))
+        loss = -np.log(np.maximum(errors[rows, labels], np.finfo(errors.dtype).tiny)).mean()
         errors[rows, labels] -= 1
         errors /= len(windows)
 
@@ -89,7 +99,7 @@ class ByteNetwork:
         by_byte = (blame[:, :, None] * self.filters.T).reshape(-1, self.embedding.shape[1])
         peak_bytes = grams[peaks].ravel()
         embedding = np.stack([np.bincount(peak_bytes, part, 256) for part in by_byte.T], axis=1)
-        return [embedding, filters, blame.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
+        return loss, [embedding, filters, blame.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes, their embeddings and the filters' responses, by position and then window."""

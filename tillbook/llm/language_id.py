@@ -25,8 +25,11 @@ _WINDOWS_AT_ONCE = 32
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A network with a class for each of the ``languages``, and the ``steps`` that its fit took."""
+
     languages: tuple[str, ...]
     network: ByteNetwork
+    steps: int = 0
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The language with the highest probability, averaged over all windows by their bytes."""
@@ -41,12 +44,13 @@ class LanguageModel:
 
     def save(self, file: Folder) -> None:
         """Store the model as JSON, so that it can be applied to a corpus without labels."""
-        publish_json({"languages": self.languages, "network": self.network.to_json()}, file)
+        publish_json(vars(self) | {"network": self.network.to_json()}, file)
 
     @classmethod
     def load(cls, file: Folder) -> LanguageModel:
         stored = file.parent.read_json(file.name)
-        return cls(tuple(stored["languages"]), ByteNetwork.from_json(stored["network"]))
+        network = ByteNetwork.from_json(stored["network"])
+        return cls(**stored | {"languages": tuple(stored["languages"]), "network": network})
 
 
 def fit_language_model(
@@ -55,13 +59,15 @@ def fit_language_model(
     sample_size: int = 8_000,
     windows_per_text: int = 8,
     filters_per_width: int = 16,
-    steps: int = 600,
+    tolerance: float = 0.005,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``sample_size`` documents.
 
     The sample is shared equally between the languages, and from each text ``windows_per_text``
-    evenly spread windows leave the executors. Many languages call for more filters and steps.
+    evenly spread windows leave the executors. The fit goes on until the cross-entropy no longer
+    falls by ``tolerance``. Many languages call for more filters.
+
     Documents with a null id, a null language or no letter are not learned from. If there are no
     others, the model calls every text undetermined.
     """
@@ -85,14 +91,15 @@ def fit_language_model(
     examples = sorted((lang, bytes(packed)) for lang, packed in sample if packed)
     languages = tuple(sorted({lang for lang, _ in examples}))
     network = ByteNetwork(len(languages), filters_per_width=filters_per_width, seed=seed)
-    if examples:
-        windows = np.frombuffer(b"".join(packed for _, packed in examples), np.uint8)
-        labels = np.repeat(
-            [languages.index(lang) for lang, _ in examples],
-            [len(packed) // WINDOW_BYTES for _, packed in examples],
-        )
-        network.fit(windows.reshape(-1, WINDOW_BYTES), labels, steps)
-    return LanguageModel(languages, network)
+    if not examples:
+        return LanguageModel(languages, network)
+    windows = np.frombuffer(b"".join(packed for _, packed in examples), np.uint8)
+    labels = np.repeat(
+        [languages.index(lang) for lang, _ in examples],
+        [len(packed) // WINDOW_BYTES for _, packed in examples],
+    )
+    steps = network.fit(windows.reshape(-1, WINDOW_BYTES), labels, tolerance)
+    return LanguageModel(languages, network, steps)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

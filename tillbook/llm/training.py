@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 52
+_RATE_HALVINGS = 6
 
 
 def sample_ids(docs: DataFrame, size: int, seed: int, by: str | None = None) -> DataFrame:
@@ -34,16 +35,45 @@ def sample_ids(docs: DataFrame, size: int, seed: int, by: str | None = None) ->
     return chosen.select("doc_id").distinct()
 
 
+def converge(
+    parameters: Sequence[np.ndarray],
+    evaluate: Callable[[], tuple[float, Sequence[np.ndarray]]],
+    *,
+    rate: float,
+    tolerance: float,
+    round_steps: int,
+) -> int:
+    """Descend on the loss and gradients from ``evaluate`` until it settles; return the steps taken.
+
+    The rate is halved after each round whose mean loss is not ``tolerance`` below the best so far,
+    and the fit ends when even a small rate gains nothing, as it must for a loss with a lower bound.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be above 0")
+    optimiser, best, halvings = Adam(parameters), np.inf, 0
+    while halvings < _RATE_HALVINGS:
+        mean = 0.0
+        for _ in range(round_steps):
+            loss, gradients = evaluate()
+            optimiser.step(gradients, rate / 2**halvings)
+            mean += float(loss) / round_steps
+        if mean < best - tolerance:
+            best = mean
+        else:
+            halvings += 1
+    return optimiser.steps
+
+
 class Adam:
     """Updates arrays in place; see Kingma and Ba, "Adam" (ICLR 2015)."""
 
     def __init__(self, parameters: Sequence[np.ndarray]):
         self._state = [(value, np.zeros_like(value), np.zeros_like(value)) for value in parameters]
-        self._steps = 0
+        self.steps = 0
 
     def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
-        self._steps += 1
-        rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.steps += 1
+        rate *= (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for (value, mean, square), gradient in zip(self._state, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
