@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, kept_their_values, prose, table, with_clashes
 from tillbook.llm.quality_classifier import (
+    PriorEstimator,
     QualityModel,
-    estimate_prior,
     fit_quality_model,
     minimise_risk,
     score_quality,
@@ -40,7 +40,7 @@ def test_a_stored_model_gives_the_same_scores(spark, model, tmp_path):
     model.save(file)
     loaded, texts = QualityModel.load(file), (prose(1).encode(), spoiled(2).encode())
     assert list(map(loaded.score, texts)) == list(map(model.score, texts))
-    assert loaded.prior == model.prior
+    assert (loaded.prior, loaded.steps) == (model.prior, model.steps)
 
 
 def test_the_end_of_a_long_text_counts(model):
@@ -61,12 +61,21 @@ def test_the_prior_is_recovered(share):
     positives, unlabelled = draw.normal(size=(2, 4000, 4))
     unlabelled[draw.random(4000) > share, 1] += 5
     positives[:, 0] = unlabelled[:, 0] = 1
-    assert estimate_prior(positives, unlabelled) == pytest.approx(share, abs=0.04)
+    estimator = PriorEstimator(positives, unlabelled)
+    histogram = np.unique(estimator.bins(unlabelled), return_counts=True)
+    assert estimator.estimate(*histogram) == pytest.approx(share, abs=0.04)
+
+
+def test_the_prior_counts_documents_that_no_sample_holds(spark):
+    sampled = [(i, prose(i) if i % 4 else spoiled(i)) for i in range(600)]
+    docs = table(spark, [*sampled, *((None, spoiled(i)) for i in range(600, 900))])
+    fitted = fit_quality_model(docs, docs.where("doc_id % 4 = 1"))
+    assert fitted.prior == pytest.approx(0.5, abs=0.05)
 
 
 def test_a_model_that_could_memorise_is_held_at_zero_risk():
     positives, unlabelled = np.random.default_rng(2).normal(size=(2, 60, 500))
-    weights = minimise_risk(positives, unlabelled, 0.8)
+    weights, _ = minimise_risk(positives, unlabelled, 0.8)
     good, mixed = ((1 / (1 + np.exp(-rows @ weights))).mean() for rows in (positives, unlabelled))
     assert mixed - 0.8 * good > -0.1
 

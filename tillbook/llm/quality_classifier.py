@@ -3,7 +3,7 @@
 The model is linear in statistics of a text and its hashed words. It minimises the non-negative risk
 of Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (NeurIPS 2017). The
 share of good texts that this needs is the best-bin estimate of Garg et al., "Mixture Proportion
-Estimation and PU Learning" (NeurIPS 2021).
+Estimation and PU Learning" (NeurIPS 2021), counted over all documents.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import text_bytes
-from tillbook.llm.training import Adam, sample_ids
+from tillbook.llm.training import converge, sample_ids
 from tillbook.storage.folders import Folder
 from tillbook.storage.publish import publish_json
 
@@ -37,22 +36,25 @@ _IN_CLASS = np.array([[chr(byte) in kind for kind in _BYTE_CLASSES] for byte in
 _STATISTICS = len(_BYTE_CLASSES) + 8
 _WORD_BUCKETS = 256
 
-_STEPS = 300
-_RATE = 0.1
+_RATE, _TOLERANCE, _ROUND_STEPS = 0.1, 1e-4, 25
 # How hard weights are pulled to zero, in trusted examples. Words are many and easy to overfit.
 _STATISTIC_SHRINKAGE, _WORD_SHRINKAGE = 0.3, 5.0
 # The model behind the prior only has to rank, so it is kept much smoother.
-_RANKING_STEPS, _RANKING_DECAY = 60, 0.05
+_RANKING_DECAY = 0.05
 _LEAST_SPREAD = 0.05
 
+# A loss, and its slopes by the margin of each trusted and of each unlabelled row.
+_Loss = tuple[float, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights for ``text_features``, and the share of good texts that the fit assumed."""
+    """Weights for ``text_features``, the share of good texts assumed, and the steps of the fit."""
 
     weights: np.ndarray
     bias: float
     prior: float
+    steps: int = 0
 
     def score(self, text: bytes) -> float:
         if not text or text.isspace():
@@ -66,7 +68,54 @@ class QualityModel:
     @classmethod
     def load(cls, file: Folder) -> QualityModel:
         stored = file.parent.read_json(file.name)
-        return cls(np.array(stored["weights"]), stored["bias"], stored["prior"])
+        return cls(**stored | {"weights": np.array(stored["weights"])})
+
+
+class PriorEstimator:
+    """Estimates the share of rows that are like the positive ones, from a histogram of scores.
+
+    Above a score that no bad row reaches, it is the share of all rows over that of positive ones.
+    The score with the least upper bound on that ratio is used. Rows fall into two halves by their
+    content, and each half is scored by a logistic regression that tells the two samples apart in
+    the other, so that no row is scored by a model that has seen it or a copy of it.
+    """
+
+    def __init__(
+        self, positives: np.ndarray, unlabelled: np.ndarray, decay: np.ndarray | float = 0.0
+    ):
+        def loss(good: np.ndarray, mixed: np.ndarray) -> _Loss:
+            value = np.logaddexp(0, -good).mean() + np.logaddexp(0, mixed).mean()
+            return value, _sigmoid(good) - 1, _sigmoid(mixed)
+
+        self._weights = np.zeros((2, positives.shape[1]))
+        trusted_halves, unlabelled_halves = _halves(positives), _halves(unlabelled)
+        for half in (0, 1):
+            seen = positives[trusted_halves != half], unlabelled[unlabelled_halves != half]
+            if min(map(len, seen)):
+                self._weights[half], _ = _descend(*seen, loss, decay + _RANKING_DECAY)
+        scores = self._scores(positives, trusted_halves)
+        self._edges = [np.sort(scores[trusted_halves == half]) for half in (0, 1)]
+
+    def bins(self, rows: np.ndarray) -> np.ndarray:
+        """For each row its half, plus twice the number of positive rows there that it matches."""
+        halves = _halves(rows)
+        scores = self._scores(rows, halves)
+        matched = [np.searchsorted(edges, scores, side="right") for edges in self._edges]
+        return halves + 2 * np.choose(halves, matched)
+
+    def estimate(self, bins: np.ndarray, counts: np.ndarray) -> float:
+        """The share among rows with these ``counts`` in the ``bins``; 0.5 if they tell nothing."""
+        estimates = []
+        for half, edges in enumerate(self._edges):
+            own = bins % 2 == half
+            if edges.size and own.any():
+                histogram = np.bincount(bins[own] // 2, counts[own], len(edges) + 1)
+                estimates.append(_best_bin(edges, histogram))
+        return float(np.mean(estimates)) if estimates else 0.5
+
+    def _scores(self, rows: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        """Rounded, so that a copy of a positive row ties with it on any machine."""
+        return (rows * self._weights[halves]).sum(axis=1).round(6)
 
 
 def fit_quality_model(
@@ -79,10 +128,12 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``docs`` whose ``doc_id`` is in ``trusted``, against all ``docs`` unlabelled.
 
-    At most ``sample_size`` documents of each kind are used, and only their features leave the
-    executors. ``prior`` is the share of good documents, and is estimated unless given. Documents
-    with a null id are not sampled, and a repeated id counts once. With fewer than two trusted
-    documents nothing can be learned, and the model gives every text with a word the score 0.5.
+    The weights are fitted, until they converge, on at most ``sample_size`` documents of each kind,
+    and only their features leave the executors. ``prior`` is the share of good documents; unless
+    given, it is estimated in a pass over every row of ``docs``.
+
+    Documents with a null id are not sampled, and a repeated id is sampled once. With fewer than two
+    trusted documents nothing can be learned, and every text with a word gets the score 0.5.
     """
     if prior is not None and not 0 < prior <= 1:
         raise ValueError("prior must be above 0 and at most 1")
@@ -93,15 +144,17 @@ def fit_quality_model(
     centre, spread = positives.mean(axis=0), np.maximum(unlabelled.std(axis=0), _LEAST_SPREAD)
     # The words form one vector of length 1, and together weigh as much as one statistic.
     spread[_STATISTICS:] = 1
-    positives, unlabelled = (
-        np.insert((rows - centre) / spread, 0, 1, axis=1) for rows in (positives, unlabelled)
-    )
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        return np.insert((rows - centre) / spread, 0, 1, axis=1)
+
+    positives, unlabelled = scaled(positives), scaled(unlabelled)
     shrinkage = [0, *[_STATISTIC_SHRINKAGE] * _STATISTICS, *[_WORD_SHRINKAGE] * _WORD_BUCKETS]
     decay = np.array(shrinkage) / len(positives)
-    prior = prior or estimate_prior(positives, unlabelled, decay)
-    fitted = minimise_risk(positives, unlabelled, prior, decay).astype(float)
-    weights = fitted[1:] / spread
-    return QualityModel(weights, float(fitted[0] - weights @ centre), prior)
+    prior = prior or _corpus_prior(docs, PriorEstimator(positives, unlabelled, decay), scaled)
+    fitted, steps = minimise_risk(positives, unlabelled, prior, decay)
+    weights = fitted[1:].astype(float) / spread
+    return QualityModel(weights, float(fitted[0] - weights @ centre), prior, steps)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -144,8 +197,8 @@ def text_features(text: bytes) -> np.ndarray:
 
 def minimise_risk(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: np.ndarray | float = 0.0
-) -> np.ndarray:
-    """The linear weights with the least non-negative risk.
+) -> tuple[np.ndarray, int]:
+    """The linear weights with the least non-negative risk, and the steps taken to find them.
 
     Rejecting a good text costs the logarithmic loss, so that no kind of trusted text is ever given
     up on. Accepting a bad one costs its score, which is bounded and so can be estimated without bad
@@ -153,66 +206,71 @@ def minimise_risk(
     that overfits can push this estimate below zero, and the step is then taken to raise it again.
     """
 
-    def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def risk(good_margins: np.ndarray, mixed_margins: np.ndarray) -> _Loss:
+        good, mixed = _sigmoid(good_margins), _sigmoid(mixed_margins)
+        rejecting = prior * np.logaddexp(0, -good_margins).mean()
+        accepting = mixed.mean() - prior * good.mean()
         by_good, by_mixed = -prior * good * (1 - good), mixed * (1 - mixed)
-        if mixed.mean() < prior * good.mean():
-            return -by_good, -by_mixed
-        return by_good + prior * (good - 1), by_mixed
+        if accepting < 0:
+            return rejecting, -by_good, -by_mixed
+        return rejecting + accepting, by_good + prior * (good - 1), by_mixed
 
-    return _descend(positives, unlabelled, slopes, decay, _STEPS)
+    return _descend(positives, unlabelled, risk, decay)
 
 
-def estimate_prior(
-    positives: np.ndarray, unlabelled: np.ndarray, decay: np.ndarray | float = 0.0
+def _corpus_prior(
+    docs: DataFrame, estimator: PriorEstimator, scaled: Callable[[np.ndarray], np.ndarray]
 ) -> float:
-    """The share of the unlabelled rows that are like the positive ones.
+    """Count all documents into the estimator's bins, about one for each sampled trusted text."""
 
-    Above a score that no bad row reaches, it is the share of unlabelled rows over that of positive
-    ones. The score with the least upper bound on that ratio is used. Each half of the rows is
-    scored by a logistic regression that tells the two samples apart in the other half.
-    """
-
-    def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return good - 1, mixed
+    @F.arrow_udf("long")
+    def bin_of(texts: pa.Array) -> pa.Array:
+        return pa.array(estimator.bins(scaled(_feature_rows(texts))), pa.int64())
 
-    estimates = []
-    for seen, unseen in permutations((slice(0, None, 2), slice(1, None, 2))):
-        halves = positives[seen], unlabelled[seen]
-        weights = _descend(*halves, slopes, decay + _RANKING_DECAY, _RANKING_STEPS)
-        estimates.append(_best_bin(positives[unseen] @ weights, unlabelled[unseen] @ weights))
-    return float(np.mean(estimates))
+    counts = docs.select(bin_of(text_bytes()).alias("bin")).groupBy("bin").count().toArrow()
+    return estimator.estimate(counts["bin"].to_numpy(), counts["count"].to_numpy())
 
 
 def _descend(
     positives: np.ndarray,
     unlabelled: np.ndarray,
-    slopes: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    loss: Callable[[np.ndarray, np.ndarray], _Loss],
     decay: np.ndarray | float,
-    steps: int,
-) -> np.ndarray:
-    """Fit weights to a loss, given its ``slopes`` by each row's margin for the rows' scores."""
-    weights = np.zeros(positives.shape[1], positives.dtype)
-    optimiser, samples = Adam([weights]), (positives, unlabelled)
-    for step in range(steps):
-        scores = (_sigmoid(np.einsum("ij,j->i", rows, weights)) for rows in samples)
+) -> tuple[np.ndarray, int]:
+    """Weights that minimise a ``loss`` of the rows' margins, and the steps taken."""
+    weights, samples = np.zeros(positives.shape[1], positives.dtype), (positives, unlabelled)
+
+    def evaluate() -> tuple[float, list[np.ndarray]]:
+        value, *slopes = loss(*(np.einsum("ij,j->i", rows, weights) for rows in samples))
         gradient = decay * weights
-        for rows, slope in zip(samples, slopes(*scores), strict=True):
+        for rows, slope in zip(samples, slopes, strict=True):
             gradient += np.einsum("i,ij->j", slope, rows) / len(rows)
-        optimiser.step([gradient], _RATE * (1 - step / steps))
-    return weights
+        return value + (decay * weights**2).sum() / 2, [gradient]
 
-
-def _best_bin(good: np.ndarray, mixed: np.ndarray) -> float:
-    thresholds = np.unique(good)
-    good_above, mixed_above = (
-        1 - np.searchsorted(np.sort(scores), thresholds) / len(scores) for scores in (good, mixed)
+    return weights, converge(
+        [weights], evaluate, rate=_RATE, tolerance=_TOLERANCE, round_steps=_ROUND_STEPS
     )
+
+
+def _best_bin(good: np.ndarray, histogram: np.ndarray) -> float:
+    """From the sorted scores of positive rows, and counts of all rows below, between and above."""
+    good_above = 1 - np.searchsorted(good, good) / len(good)
+    mixed_above = 1 - histogram.cumsum()[:-1] / histogram.sum()
     # With probability 0.9 neither share is off by more than its term, at any threshold.
-    slack = sum((np.log(40) / (2 * len(scores))) ** 0.5 for scores in (good, mixed))
+    slack = sum((np.log(40) / (2 * rows)) ** 0.5 for rows in (len(good), histogram.sum()))
     best = ((mixed_above + slack) / good_above).argmin()
     return float(np.clip(mixed_above[best] / good_above[best], 0.01, 1))
 
 
+def _halves(rows: np.ndarray) -> np.ndarray:
+    return np.fromiter((crc32(row.tobytes()) % 2 for row in rows), int, len(rows))
+
+
+def _feature_rows(texts: pa.Array) -> np.ndarray:
+    rows = (text_features(text.as_py()) for text in texts)
+    return np.fromiter(rows, (np.float32, _STATISTICS + _WORD_BUCKETS), len(texts))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
@@ -224,8 +282,7 @@ def _sample_features(
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        rows = (text_features(text.as_py()).astype(np.float32) for text in texts)
-        return pa.array([row.tobytes() for row in rows], pa.binary())
+        return pa.array([row.tobytes() for row in _feature_rows(texts)], pa.binary())
 
     known = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi")
     positives = sample_ids(known, size, seed).withColumn("trusted", F.lit(True))
