@@ -13,6 +13,7 @@ from tillbook.llm.hilbert import hilbert_index
 from tillbook.llm.queries import hilbert_shards
 from tillbook.llm.sharding import assign_shards, file_ranges, write_shards
 from tillbook.storage.folders import Folder
+from tillbook.storage.publish import materialize
 
 PLACED = f"{TEXTS}, x double, y string"
 
@@ -69,6 +70,14 @@ def test_one_crowded_cell_of_equal_texts_is_still_cut_evenly(spark):
     assert np.bincount(shards).tolist() == [50] * 8
 
 
+@pytest.mark.parametrize("from_files", [False, True])
+def test_a_row_repeated_through_half_the_table_is_cut_evenly_too(spark, from_files):
+    docs = scattered(spark, 400).union(table(spark, [(None, "t" * 19, 1.0, "0.5")] * 400, PLACED))
+    found = assign_shards(materialize(docs) if from_files else docs, ["x", "y"], 8).collect()
+    assert np.bincount([row.shard for row in found]).tolist() == [100] * 8
+    assert_gapless_and_in_curve_order(found)
+
+
 def test_the_layout_of_the_input_does_not_matter(spark):
     docs = scattered(spark, 300)
     first = by_id(assign_shards(docs, ["x", "y"], 5), "shard", "slot")
@@ -81,7 +90,7 @@ def test_odd_rows(spark, tmp_path):
     listed += [(None, "again", 2.0, None, date(2024, 2, 29))] * 40
     listed += [(50, "long " * 200_000, 1.0, None, date(1999, 1, 1))]
     docs = table(spark, listed, f"{PLACED}, day date")
-    docs = with_clashes(docs, "shard", "slot", "value", "size", "_run")
+    docs = with_clashes(docs, "shard", "slot", "value", "size", "_run", "_origin", "_metadata")
     sharded = assign_shards(docs, ["x", "y", "day"], 6)
     stored = write_shards(sharded, Folder(spark, tmp_path / "shards"))
     assert bag(stored.select("doc_id", "text")) == bag(doc[:2] for doc in listed)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,13 +51,14 @@ def assign_shards(
     default that is ``spark.sql.files.maxPartitionBytes``, what the session gives a task to read.
 
     Nulls come first in every dimension, and a null text has no bytes. Rows in one cell are ordered
-    by a hash of id and text, so a crowded cell is cut like any other; only rows that repeat both
-    always stay together. A text longer than a shard's share leaves other shards empty, as do tables
-    with few or no rows.
+    by a hash of id and text, and repeated rows by where they are stored, so a crowded cell is cut
+    like any other, even if it holds copies of one row. A text longer than a shard's share leaves
+    other shards empty, as do tables with few or no rows.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"needs a shard, and from 1 to {_MAX_CURVE_BITS} bits over all dimensions")
-    key, run = spare_name(docs, "key"), spare_name(docs, "run")
+    key, origin, run = (spare_name(docs, stem) for stem in ("key", "origin", "run"))
+    docs = _with_origin(docs, origin)
     cells = in_parallel(docs.sparkSession, lambda name: _cell(docs, name, bits), dimensions)
     hash_bits = _KEY_BITS - bits * len(dimensions)
 
@@ -66,22 +68,23 @@ def assign_shards(
         return pa.array(index << hash_bits | hashes.to_numpy() & ((1 << hash_bits) - 1))
 
     keyed = docs.withColumn(key, sort_key(F.xxhash64("doc_id", "text"), *cells))
-    sizes = materialize(keyed.select(F.col(key).alias("value"), text_size().alias("size")))
+    order = F.struct(key, origin)
+    sizes = materialize(keyed.select(order.alias("value"), text_size().alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 1
     runs_per_shard = math.ceil(total / (shards * (file_bytes or task_bytes(docs.sparkSession))))
     runs = _cuts(sizes, total, shards * runs_per_shard)
 
-    first_keys, shard_of = runs["first"].to_numpy(), runs["part"].to_numpy() // runs_per_shard
+    first_keys, shard_of = _records(runs["first"]), runs["part"].to_numpy() // runs_per_shard
     first_rows = runs["rows"].to_numpy().cumsum() - runs["rows"].to_numpy()
     first_slots = first_rows - first_rows[np.searchsorted(shard_of, shard_of)]
 
     @F.arrow_udf("number int, shard int, first_slot long")
     def run_of(keys: pa.Array) -> pa.Array:
-        number = np.searchsorted(first_keys, keys.to_numpy(), side="right").astype(np.int32) - 1
+        number = np.searchsorted(first_keys, _records(keys), side="right").astype(np.int32) - 1
         fields = [number, shard_of[number], first_slots[number]]
         return pa.StructArray.from_arrays(fields, ["number", "shard", "first_slot"])
 
-    located = keyed.withColumn(run, run_of(key)).withColumns(
+    located = keyed.withColumn(run, run_of(order)).withColumns(
         {
             "curve_index": F.shiftright(key, hash_bits),
             "shard": F.col(run)["shard"],
@@ -89,11 +92,11 @@ def assign_shards(
             run: F.col(run)["number"],
         }
     )
-    place = F.row_number().over(Window.partitionBy("shard", run).orderBy(key, "doc_id")) - 1
+    place = F.row_number().over(Window.partitionBy("shard", run).orderBy(key, origin)) - 1
     return (
         located.repartitionById(max(len(runs), 1), F.col(run))
         .withColumn("slot", F.col("slot") + place)
-        .drop(key, run)
+        .drop(key, origin, run)
     )
 
 
@@ -117,6 +120,27 @@ def file_ranges(stored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return stored.groupBy("shard", file).agg(F.count("*").alias("rows"), *ranges)
 
 
+def _with_origin(docs: DataFrame, name: str) -> DataFrame:
+    """Add a hash of each row's file and place in it, which every pass and every retry finds alike.
+
+    Rows that do not come from Parquet files are stored first.
+    """
+
+    def located(rows: DataFrame) -> DataFrame:
+        stored = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.xxhash64(stored["file_path"], stored["row_index"]))
+
+    try:
+        return located(docs)
+    except AnalysisException:
+        return located(materialize(docs))
+
+
+def _records(structs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """As numpy records, which compare field by field like Spark's structs."""
+    return np.rec.fromarrays([field.to_numpy() for field in structs.flatten()])
+
+
 def _cell(docs: DataFrame, dimension: str, bits: int) -> Column:
     """The cell of a value, by a binary search among the least values of the cells in use."""
     counts = materialize(
