@@ -97,15 +97,34 @@ def test_odd_rows(spark):
     assert by_id(plan, "size", "source_size", "target", "taken") == {
         1: (0, 0, 0, 0),
         2: (0, 4, 12, 0),
-        3: (4, 4, 12, 12),
+        3: (2, 4, 12, 6),
         None: (100_000, 100_000, 149_992, 100_000),
         5: (50_000, 50_000, 0, 0),
     }
+    assert by_id(plan, "rows") == {1: 1, 2: 1, 3: 2, None: 1, 5: 1}
     mixed = apply_curriculum(docs, plan)
     assert Counter(row.doc_id for row in mixed.collect()) == {3: 6, None: 1}
     assert kept_their_values(mixed)
 
 
+def test_texts_without_an_id_are_placed_one_by_one(spark):
+    docs = table(spark, [(None, f"text {i}", "ab"[i % 2]) for i in range(120)], SOURCED)
+    mixed = apply_curriculum(docs, plan_curriculum(docs, rotating_schedules(docs, [[1], [3]])))
+    places = {(row.source, row.position) for row in mixed.collect()}
+    assert Counter(source for source, _ in places) == {"a": 30, "b": 90}
+    assert mixed.count() == 120
+
+
+def test_the_report_has_each_repeated_row_with_the_size_of_its_own_text(spark, tmp_path):
+    listed = [*[(1, "a b", "only")] * 3, (1, "a b c", "only"), (2, None, "only")]
+    table(spark, listed, SOURCED).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(row[:5] for row in curriculum_mix(spark, tmp_path).collect()) == [
+        *[(1, 2, 9, 9, 2)] * 3,
+        (1, 3, 9, 9, 3),
+        (2, 0, 9, 9, 0),
+    ]
+
+
 def test_an_empty_table(spark):
     docs = corpus(spark)
     assert apply_curriculum(docs, plan_curriculum(docs, rotating_schedules(docs, [[1]]))).isEmpty()

@@ -81,6 +81,12 @@ def test_odd_rows(spark):
     assert find_licenses(table(spark, [])).isEmpty()
 
 
+def test_the_report_keeps_the_license_of_a_text_without_an_id(spark, tmp_path):
+    docs = table(spark, [(None, "All rights reserved"), (1, prose(1))])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(license_scan(spark, tmp_path), "license") == {None: "all-rights-reserved", 1: None}
+
+
 @pytest.mark.parametrize(("shingle_count", "similarity"), [(1, 1 / 8), (3, 3 / 8), (40, 4 / 9)])
 @pytest.mark.parametrize("rows_per_band", [1, 2])
 def test_the_bands_are_the_fewest_that_keep_the_promise(shingle_count, similarity, rows_per_band):

@@ -23,6 +23,7 @@ from tillbook.llm import (
 )
 from tillbook.llm.columns import text_bytes
 from tillbook.llm.tables import Corpus, in_fold, read_table
+from tillbook.operators.sequences import count_up
 from tillbook.storage.folders import Folder, Output, scratch_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -37,11 +38,11 @@ def license_scan(spark: SparkSession, corpus: Corpus) -> DataFrame:
     best = F.max(F.struct("containment", "shared_shingles", "license")).alias("best")
     found = (
         licenses.find_licenses(docs)
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("found_in"))
         .agg(best, F.sort_array(F.collect_list("license")).alias("licenses"))
     )
     matched = F.coalesce("licenses", F.array()).alias("licenses")
-    scanned = docs.select("doc_id").join(found, "doc_id", "left")
+    scanned = docs.select("doc_id").join(found, F.equal_null("doc_id", "found_in"), "left")
     return scanned.select("doc_id", "best.license", "best.containment", matched)
 
 
@@ -60,7 +61,7 @@ def simhash_groups(spark: SparkSession, corpus: Corpus) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, corpus: Corpus) -> DataFrame:
     """How many of every document's words the mix takes, and at which moments of training."""
-    plan = plan_mix(read_table(spark, corpus, "documents"))
+    plan = count_up(plan_mix(read_table(spark, corpus, "documents")), "rows")
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
