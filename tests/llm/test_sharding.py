@@ -78,6 +78,13 @@ def test_a_row_repeated_through_half_the_table_is_cut_evenly_too(spark, from_fil
     assert_gapless_and_in_curve_order(found)
 
 
+def test_only_rows_that_could_differ_between_passes_are_stored_first(spark):
+    stored = materialize(scattered(spark, 50))
+    for docs, in_place in ((stored.where("x > 0.1"), True), (stored.limit(20), False)):
+        read = assign_shards(docs, ["x"], 2).inputFiles()
+        assert (set(read) == set(stored.inputFiles())) == in_place
+
+
 def test_the_layout_of_the_input_does_not_matter(spark):
     docs = scattered(spark, 300)
     first = by_id(assign_shards(docs, ["x", "y"], 5), "shard", "slot")

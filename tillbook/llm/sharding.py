@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -123,17 +124,21 @@ def file_ranges(stored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def _with_origin(docs: DataFrame, name: str) -> DataFrame:
     """Add a hash of each row's file and place in it, which every pass and every retry finds alike.
 
-    Rows that do not come from Parquet files are stored first.
+    Rows that do not come straight from Parquet files are stored first: a step such as keeping one
+    of several copies may choose another each time it runs.
     """
 
     def located(rows: DataFrame) -> DataFrame:
         stored = rows.metadataColumn("_metadata")
         return rows.withColumn(name, F.xxhash64(stored["file_path"], stored["row_index"]))
 
-    try:
-        return located(docs)
-    except AnalysisException:
-        return located(materialize(docs))
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    if plan.children().isEmpty():
+        with suppress(AnalysisException):
+            return located(docs)
+    return located(materialize(docs))
 
 
 def _records(structs: pa.Array | pa.ChunkedArray) -> np.ndarray:
