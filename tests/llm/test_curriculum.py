@@ -125,6 +125,16 @@ def test_the_report_has_each_repeated_row_with_the_size_of_its_own_text(spark, t
     ]
 
 
+def test_the_report_gives_each_copy_its_place_in_the_sorted_mix(spark, tmp_path):
+    corpus(spark, a=40, b=15, c=5).write.parquet(str(tmp_path / "documents.parquet"))
+    session = as_if_large(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    report = curriculum_mix(session, tmp_path).collect()
+    copies = [pair for row in report for pair in zip(row.positions, row.sequences, strict=True)]
+    assert [sequence for _, sequence in sorted(copies)] == list(range(60))
+    assert {(row.taken, len(row.sequences)) for row in report} == {(10 * n, n) for n in range(4)}
+
+
 def test_an_empty_table(spark):
     docs = corpus(spark)
     assert apply_curriculum(docs, plan_curriculum(docs, rotating_schedules(docs, [[1]]))).isEmpty()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.names import spare_name
 from tillbook.llm.columns import let, text_or_empty, words_of
-from tillbook.llm.ordering import with_offsets
+from tillbook.llm.ordering import with_offsets, with_stored_order
 from tillbook.operators.skew import attach, lookup
 from tillbook.storage.publish import materialize
 
@@ -89,6 +89,27 @@ def apply_curriculum(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return mixed.orderBy("position", "source", "doc_id")
 
 
+def audit_curriculum(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``plan`` with ``taken`` and ``positions`` as they are read back from the sorted mix.
+
+    ``sequences`` holds each copy's place in training, from 0; for repeated rows, which follow one
+    another, it is that of the first. The mix is stored without its texts.
+    """
+    key = F.struct(*_IDENTITY).alias("key")
+    mixed = apply_curriculum(docs.select(*_identity(), "text"), plan).drop("text")
+    copies = with_stored_order(materialize(mixed)).groupBy(*_IDENTITY, "epoch", "position")
+    epochs = copies.agg(F.count("*").alias("copies"), F.min("sequence").alias("sequence"))
+    seen = epochs.groupBy(key).agg(
+        F.sum("copies").alias("copies"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+        F.sort_array(F.collect_list("sequence")).alias("sequences"),
+    )
+    found = {name: F.coalesce(name, F.array()) for name in ("positions", "sequences")}
+    found["taken"] = (F.zeroifnull("copies") / F.col("rows")).cast("long") * F.col("size")
+    planned = plan.drop("taken", "positions").select("*", key)
+    return attach(planned, seen, "key").withColumns(found).select(*plan.columns, "sequences")
+
+
 def rotating_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
     """Hand the schedules of ``cycle`` round the sources, in code point order with null last."""
     sources = materialize(docs.select("source").distinct())

@@ -60,9 +60,11 @@ def simhash_groups(spark: SparkSession, corpus: Corpus) -> DataFrame:
 
 
 def curriculum_mix(spark: SparkSession, corpus: Corpus) -> DataFrame:
-    """How many of every document's words the mix takes, and at which moments of training."""
-    plan = count_up(plan_mix(read_table(spark, corpus, "documents")), "rows")
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    """Sort the mix into training order, and say from it how often and when each document comes."""
+    docs = read_table(spark, corpus, "documents")
+    return count_up(curriculum.audit_curriculum(docs, plan_mix(docs)), "rows").select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions", "sequences"
+    )
 
 
 def quality_scores(spark: SparkSession, corpus: Corpus) -> DataFrame:
