@@ -314,3 +314,16 @@ def test_an_account_change_rewrites_its_own_orders_and_no_others(spark, make_sho
     facts = refresh_order_facts(spark, shop, tmp_path, batches=1).select("id", "region")
     assert sorted(rows(facts)) == [(0, "APAC"), (1, None), (2, "APAC"), (3, None)]
     assert rows(last_layer(spark, tmp_path / "order_facts", 0).select("id")) == [(0,), (2,)]
+
+
+def test_an_account_change_leaves_the_stored_inputs_of_its_orders(spark, make_shop, tmp_path):
+    change = {"update_id": 1, "op": "upsert", "changed_at": "2024-01-01"}
+    shop = make_shop(
+        store_orders=[{"id": number, "customer_id": 7} for number in range(3)],
+        customer_updates=[{"customer_id": 7, "country_code": "JP", **change}],
+        status_updates=[{"order_id": 1, "refund_ts": "2024-01-01", **change}],
+    )
+    facts = refresh_order_facts(as_if_large(spark), shop, tmp_path, batches=1)
+    found = rows(facts.select("id", "country_code", "is_refund"))
+    assert sorted(found) == [(0, "JP", 0), (1, "JP", 1), (2, "JP", 0)]
+    assert rows(last_layer(spark, tmp_path / "order_inputs", 0).select("id")) == [(1,)]

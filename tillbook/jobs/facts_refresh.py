@@ -11,6 +11,7 @@ from tillbook.functions.predicates import filled, is_delete
 from tillbook.jobs.order_export import quarantine_table
 from tillbook.jobs.order_facts import ACCOUNT_FACTS, FACTS_SCHEMA, widen
 from tillbook.operators.ranking import greatest_per_key
+from tillbook.operators.skew import spread
 from tillbook.sources.export_lines import accepted_orders, parse_export_lines, rejected_lines
 from tillbook.sources.schemas import ACCOUNT_VALUES, FEED_TABLES, STATUS_VALUES, TABLES, ddl
 from tillbook.sources.shop import Shop
@@ -79,8 +80,9 @@ class _FactStore:
             rows.withColumns(unversioned) for rows in (shop.orders, shop.status, shop.customers)
         )
         customers = customers.withColumnRenamed("id", "customer_id")
-        self._inputs.seed(_latest("id", _sales(orders), _statuses(status)))
-        self._accounts.seed(_latest("customer_id", _accounts(customers)))
+        inputs = spread(_stacked(_sales(orders), _statuses(status)), "id")
+        self._inputs.seed(_latest("id", inputs))
+        self._accounts.seed(_latest("customer_id", spread(_accounts(customers), "customer_id")))
         self._buyers.seed(_buyers(self._inputs.read()))
         self.facts.seed(self._widen(self._inputs.read(), self._accounts.read()))
 
@@ -94,10 +96,13 @@ class _FactStore:
         reached = self._buyers.old_rows(self._buyers.begin(altered, number)).select("id")
         self._buyers.append(self._buyers.begin(_buyers(sales), number), _buyers(sales).distinct())
 
-        changes = materialize(_stacked(sales, _statuses(feeds["status_updates"]), reached))
-        batch = self._inputs.begin(changes, number)
-        inputs = materialize(_latest("id", self._inputs.old_rows(batch), changes))
-        self._inputs.commit(batch, inputs)
+        changes = _stacked(sales, _statuses(feeds["status_updates"]))
+        wanted = materialize(changes.select("id").union(reached))
+        old = self._inputs.old_rows(self._inputs.begin(wanted, number))
+        versions = _stacked(old, changes.withColumn("is_named", F.lit(True)))
+        inputs = materialize(_latest("id", spread(versions, "id", sample_from=changes)))
+        # An order that is reached only through its account keeps the inputs that it has.
+        self._inputs.commit(self._inputs.begin(changes, number), inputs.where("is_named"))
         facts = self._widen(inputs, self._accounts.rows_of(_buyers(inputs)))
         self.facts.commit(self.facts.begin(inputs, number), facts)
 
