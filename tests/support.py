@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -127,5 +128,20 @@ def scans_of(spark: SparkSession, work: Callable[[], object], name: str) -> int:
     return sum(len(re.findall(rf"Location: .*/{name}\.parquet", plan)) for plan in plans)
 
 
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's figures for each stage that ``work`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 def read_json(path: Path):
     return json.loads(path.read_text())
