@@ -58,3 +58,7 @@ def rows_per_task(stages):
 )
 def test_the_business_figures_count_orders_in_small_tasks(narrow, shop, name):
     assert rows_per_task(checked_stages(narrow, name, shop)) < ORDERS / 5
+
+
+def test_the_customer_summary_runs_in_small_tasks(narrow, shop):
+    assert rows_per_task(checked_stages(narrow, "customer_summary", shop)) < ORDERS / 5

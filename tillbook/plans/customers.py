@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import order_count, revenue
 from tillbook.functions.predicates import filled, like_any
 from tillbook.operators import ranking
-from tillbook.operators.skew import attach, lookup
+from tillbook.operators.skew import attach, lookup, spread_lookup, totals_per_key
 from tillbook.plans import joins
 from tillbook.sources.shop import Shop, Source, open_shop
 from tillbook.storage.publish import materialize
@@ -80,45 +80,52 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     orders = shop.orders.where(filled("customer_id"))
+    accounts = shop.customers.where(filled("id")).select(F.col("id").alias("customer_id"))
+    parts = _order_figures(shop, orders)
+    for more in (
+        orders.select("customer_id", "product_name", F.lit(1).alias("bought")),
+        accounts.withColumn("has_account", F.lit(True)),
+    ):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    totals = totals_per_key(
+        parts,
+        ["customer_id", "product_name"],
+        orders.select("customer_id").union(accounts),
+        **dict.fromkeys(("orders", "sales", "refunded", "bought"), F.sum),
+        first=F.min,
+        last=F.max,
+        has_account=F.max,
+    )
+    named = F.when(filled("product_name"), F.col("bought")).otherwise(0)
     summary = (
-        joins.accounts(shop)
-        .join(_lifetime_figures(shop, orders), "customer_id", "left")
-        .join(_favourite_products(orders), "customer_id", "left")
-        .select(
-            "customer_id",
-            F.zeroifnull("order_count").alias("order_count"),
-            F.zeroifnull("total_sales").alias("total_sales"),
-            "first_purchase",
-            "last_purchase",
-            F.zeroifnull("refunded_orders").alias("refunded_orders"),
-            "top_product",
+        totals.withColumn("bought", named)
+        .groupBy("customer_id")
+        .agg(
+            F.zeroifnull(F.sum("orders")).alias("order_count"),
+            F.zeroifnull(F.sum("sales")).alias("total_sales"),
+            F.min("first").alias("first_purchase"),
+            F.max("last").alias("last_purchase"),
+            F.zeroifnull(F.sum("refunded")).alias("refunded_orders"),
+            ranking.most_frequent("product_name", "bought").alias("top_product"),
+            F.max("has_account").alias("has_account"),
         )
+        .where("has_account")
+        .drop("has_account")
     )
     ranked = ranking.with_rank(materialize(summary), "total_sales", "sales_rank")
     return ranked.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
-def _lifetime_figures(shop: Shop, orders: DataFrame) -> DataFrame:
-    per_order = (
-        lookup(orders, joins.first_refunds(shop), "id")
+def _order_figures(shop: Shop, orders: DataFrame) -> DataFrame:
+    """What each order adds to the figures of its buyer."""
+    return (
+        spread_lookup(orders, joins.first_refunds(shop), "id")
         .groupBy("customer_id", "id")
         .agg(
+            filled("id").cast("int").alias("orders"),
             revenue().alias("sales"),
             F.min("purchase_ts").alias("first"),
             F.max("purchase_ts").alias("last"),
-            F.max("refund_ts").alias("refund_ts"),
+            F.max(filled("refund_ts").cast("int")).alias("refunded"),
         )
     )
-    return per_order.groupBy("customer_id").agg(
-        F.count("id").alias("order_count"),
-        F.sum("sales").alias("total_sales"),
-        F.min("first").alias("first_purchase"),
-        F.max("last").alias("last_purchase"),
-        F.count("refund_ts").alias("refunded_orders"),
-    )
-
-
-def _favourite_products(orders: DataFrame) -> DataFrame:
-    counts = orders.where(filled("product_name")).groupBy("customer_id", "product_name").count()
-    favourite = ranking.most_frequent("product_name", "count")
-    return counts.groupBy("customer_id").agg(favourite.alias("top_product"))
