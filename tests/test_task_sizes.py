@@ -62,3 +62,10 @@ def test_the_business_figures_count_orders_in_small_tasks(narrow, shop, name):
 
 def test_the_customer_summary_runs_in_small_tasks(narrow, shop):
     assert rows_per_task(checked_stages(narrow, "customer_summary", shop)) < ORDERS / 5
+
+
+def test_a_fit_caches_its_examples_in_small_tasks(narrow, shop, monkeypatch):
+    monkeypatch.setattr("tillbook.models.training.EXAMPLES_PER_TASK", 1_000)
+    stages = stages_of(narrow, lambda: catalog.commands()["refund_risk_model"](narrow, shop))
+    steps = [stage for stage in stages if "RDDLossFunction" in stage.name() and stage.inputBytes()]
+    assert min(stage.numCompleteTasks() for stage in steps) >= 10
