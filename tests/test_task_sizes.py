@@ -69,3 +69,7 @@ def test_a_fit_caches_its_examples_in_small_tasks(narrow, shop, monkeypatch):
     stages = stages_of(narrow, lambda: catalog.commands()["refund_risk_model"](narrow, shop))
     steps = [stage for stage in stages if "RDDLossFunction" in stage.name() and stage.inputBytes()]
     assert min(stage.numCompleteTasks() for stage in steps) >= 10
+
+
+def test_deliveries_are_averaged_in_small_tasks(narrow, shop):
+    assert rows_per_task(checked_stages(narrow, "delivery_by_country", shop)) < ORDERS / 5

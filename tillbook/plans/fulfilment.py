@@ -17,7 +17,7 @@ from tillbook.functions.predicates import any_of, filled
 from tillbook.functions.ratios import ratio
 from tillbook.operators.intervals import open_per_day
 from tillbook.operators.ranking import sort_evenly
-from tillbook.operators.skew import attach, lookup
+from tillbook.operators.skew import attach, lookup, totals_per_key
 from tillbook.plans import joins
 from tillbook.sources.shop import Shop, Source, open_shop
 
@@ -175,9 +175,7 @@ def _with_delivery_spans(shop: Shop, counted: Column) -> DataFrame:
 
 
 def _mean_days_by_place(shop: Shop, orders: DataFrame, place: str, name: str) -> DataFrame:
-    buyers = orders.groupBy("customer_id").agg(
-        _total("days").alias("days"), _total("spans").alias("spans")
-    )
+    buyers = totals_per_key(orders, ["customer_id"], shop.orders, days=_total, spans=_total)
     mean = ratio(joins.weighted_sum("days"), joins.weighted_sum("spans"))
     located = attach(buyers, joins.accounts(shop, place), "customer_id")
     return located.groupBy(place).agg(mean.alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import priced_rows, revenue
 from tillbook.functions.predicates import filled
 from tillbook.functions.ratios import ratio
-from tillbook.operators.skew import lookup
+from tillbook.operators.skew import lookup, spread
 from tillbook.sources.schemas import STATUS_VALUES, TABLES
 from tillbook.sources.shop import Shop
 
@@ -52,7 +52,8 @@ def from_region(shop: Shop, orders: DataFrame, region: str) -> DataFrame:
 
 def status_per_order(status: DataFrame, *figures: Column) -> DataFrame:
     """One row per order ``id`` with ``figures`` aggregated over its rows in ``status``."""
-    return status.where(filled("order_id")).groupBy(F.col("order_id").alias("id")).agg(*figures)
+    rows = spread(status.where(filled("order_id")), "order_id")
+    return rows.groupBy(F.col("order_id").alias("id")).agg(*figures)
 
 
 def first_refunds(shop: Shop) -> DataFrame:
