@@ -73,3 +73,8 @@ def test_a_fit_caches_its_examples_in_small_tasks(narrow, shop, monkeypatch):
 
 def test_deliveries_are_averaged_in_small_tasks(narrow, shop):
     assert rows_per_task(checked_stages(narrow, "delivery_by_country", shop)) < ORDERS / 5
+
+
+def test_delivery_examples_are_put_together_in_small_tasks(narrow, shop):
+    stages = stages_of(narrow, lambda: catalog.commands()["delivery_days_model"](narrow, shop))
+    assert rows_per_task(stages) < ORDERS / 5
