@@ -128,6 +128,16 @@ class TestKeyedTable:
         assert session.read.parquet(str(written)).count() == 2
         assert (table.read().count(), rows(table.read().dropna())) == (1_000, [(0, "x")])
 
+    def test_appended_rows_are_written_once_and_read_without_a_join(self, ranged, tmp_path):
+        session, table = ranged
+        for number, keys in enumerate([range(1, 301), [-1]]):
+            added = self.frame(session, *((key, "new") for key in keys))
+            table.append(table.begin(added, number), added)
+        assert "Join" not in plan_of(table.read())
+        assert table.read().distinct().count() == table.read().count() == 1_301
+        written = session.read.parquet(*map(str, tmp_path.glob("data/*/*/*.parquet")))
+        assert written.where("value = 'new'").count() == 301
+
     def test_a_range_that_grows_is_split(self, ranged, tmp_path):
         session, table = ranged
         self.upsert(session, table, 0, *((key, "new") for key in range(1, 1_001)))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import days_between
 from tillbook.functions.predicates import filled
-from tillbook.operators.skew import lookup
+from tillbook.operators.skew import lookup, spread
 from tillbook.sources.schemas import TABLES, ddl
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.keyed_table import KeyedTable
@@ -39,9 +39,10 @@ def stream_refunded_orders(
     seen, matches = KeyedTable(job / "seen", _SEEN_SCHEMA, "id"), job / "refunded_orders"
 
     def take_in(arrivals: DataFrame, number: int) -> None:
-        batch = seen.begin(arrivals, number)
+        batch, ids = seen.begin(arrivals, number), arrivals.select("id")
         sightings = seen.old_rows(batch).withColumn("is_new", F.lit(False))
         sightings = sightings.unionByName(arrivals.withColumn("is_new", F.lit(True)))
+        sightings = spread(sightings, "id", sample_from=seen.stored_ids(batch).union(ids))
         known = materialize(sightings.groupBy(seen.columns).agg(F.every("is_new").alias("is_new")))
         seen.append(batch, known.where("is_new"))
         publish(new_matches(known), matches / f"batch={number}")
