@@ -78,3 +78,8 @@ def test_deliveries_are_averaged_in_small_tasks(narrow, shop):
 def test_delivery_examples_are_put_together_in_small_tasks(narrow, shop):
     stages = stages_of(narrow, lambda: catalog.commands()["delivery_days_model"](narrow, shop))
     assert rows_per_task(stages) < ORDERS / 5
+
+
+def test_latest_orders_are_picked_in_small_tasks(narrow, shop):
+    stages = checked_stages(narrow, "latest_order_of_repeat_buyers", shop)
+    assert rows_per_task(stages) < BUYERS / 3

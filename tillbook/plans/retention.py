@@ -13,7 +13,7 @@ from tillbook.functions.ratios import percent
 from tillbook.operators.intervals import open_per_day
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.sequences import Timeline
-from tillbook.operators.skew import attach, hot_keys
+from tillbook.operators.skew import attach, hot_keys, totals_per_key
 from tillbook.sources.shop import Source, open_shop
 
 
@@ -70,9 +70,9 @@ def latest_order_of_repeat_buyers(
         "product_name",
         "purchase_ts",
     )
+    each = orders.withColumns({"orders": filled("id").cast("int"), "latest": newest_first})
     return (
-        orders.groupBy("customer_id")
-        .agg(F.count("id").alias("orders"), F.min(newest_first).alias("latest"))
+        totals_per_key(each, ["customer_id"], orders=F.sum, latest=F.min)
         .where(F.col("orders") >= min_orders)
         .select("customer_id", "latest.id", "latest.product_name", "latest.purchase_ts")
         .withColumn("order_ranking", F.lit(1).cast("long"))
