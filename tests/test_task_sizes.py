@@ -83,3 +83,11 @@ def test_delivery_examples_are_put_together_in_small_tasks(narrow, shop):
 def test_latest_orders_are_picked_in_small_tasks(narrow, shop):
     stages = checked_stages(narrow, "latest_order_of_repeat_buyers", shop)
     assert rows_per_task(stages) < BUYERS / 3
+
+
+def test_buyers_of_the_same_products_are_fitted_as_one(narrow, shop):
+    def suggest():
+        found = catalog.commands()["next_product_suggestions"](narrow, shop, k=2, tastes=2)
+        assert found.count() == 2 * (BUYERS - 1)
+
+    assert sum(stage.shuffleWriteRecords() for stage in stages_of(narrow, suggest)) < 4 * ORDERS

@@ -3,6 +3,7 @@
 Buyers are modelled as a mixture of a few tastes, each with its own chances of buying the
 products, and fitted by expectation-maximisation. The work grows with the purchase history alone:
 no two products of a buyer are paired, and no buyer is scored against the whole catalogue.
+Buyers who own the same products look alike to the model, so one of them stands for all.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tillbook.functions.predicates import filled
 from tillbook.models.training import report_quality
 from tillbook.operators.ranking import top_k_per_group
 from tillbook.operators.sequences import Timeline
-from tillbook.operators.skew import is_small, lookup
+from tillbook.operators.skew import is_small, lookup, spread_lookup, totals_per_key
 from tillbook.sources.shop import Source, open_shop
 from tillbook.storage.folders import Output, job_folder
 from tillbook.storage.publish import materialize, publish
@@ -50,14 +51,12 @@ def next_product_suggestions(
     job = job_folder(spark, output, "next_product_suggestions")
     orders = open_shop(spark, source).orders.where(filled(*_PAIR))
     is_past = F.col("purchase_ts") < F.lit(cutoff).cast("date")
-    # One row per buyer and product, so the catalogue bounds the rows of the busiest account.
-    history = orders.where(is_past).select(_PAIR).distinct()
-    history = materialize(history.withColumn("owned", F.count("*").over(_buyer())))
-    popularity = materialize(history.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    history, peers = _baskets(orders.where(is_past))
+    popularity = materialize(history.groupBy("product_id").agg(F.sum("peers").alias("buyers")))
 
     profiles, buyers, likelihoods = _fit_tastes(history, popularity, tastes, tolerance)
-    best = _best_unowned(buyers, _charts(profiles, tastes), history, k)
-    suggestions = publish(best, job / "suggestions")
+    best = materialize(_best_unowned(buyers, _charts(profiles, tastes), history, k))
+    suggestions = publish(_for_all(peers, best), job / "suggestions")
 
     one_taste = F.lit(0).alias("taste")
     most_bought = _best_unowned(
@@ -66,12 +65,40 @@ def next_product_suggestions(
         history,
         k,
     )
-    later = orders.where(~is_past).select(_PAIR).distinct()
-    hits = {"hits": _hits(suggestions, later), "hits_of_most_bought": _hits(most_bought, later)}
+    later = totals_per_key(orders.where(~is_past), _PAIR)
+    later = materialize(later.join(peers, "customer_id"))
+    hits = {"hits": _hits(best, later), "hits_of_most_bought": _hits(most_bought, later)}
     report_quality(job, {**hits, "steps": len(likelihoods), "log_likelihoods": likelihoods})
     return suggestions
 
 
+def _baskets(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The history of one buyer per set of products, and every buyer's ``proxy`` among those.
+
+    The history has a row per product, with the number ``owned`` and the number of ``peers`` who
+    own just the same. The catalogue bounds the basket of the busiest account.
+    """
+    basket = F.sort_array(F.collect_list("product_id")).alias("basket")
+    buyers = materialize(totals_per_key(orders, _PAIR).groupBy("customer_id").agg(basket))
+    buyers = buyers.withColumn("contents", F.to_json("basket"))
+    counted = buyers.withColumns({"proxy": F.col("customer_id"), "peers": F.lit(1)})
+    alike = materialize(totals_per_key(counted, ["contents", "basket"], proxy=F.min, peers=F.sum))
+    history = alike.withColumn("owned", F.size("basket").cast("long")).select(
+        F.col("proxy").alias("customer_id"),
+        F.explode("basket").alias("product_id"),
+        "owned",
+        "peers",
+    )
+    peers = spread_lookup(buyers, alike.select("contents", "proxy"), "contents")
+    return materialize(history), materialize(peers.select("customer_id", "proxy"))
+
+
+def _for_all(peers: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Hand each proxy's ``suggestions`` to the buyers that it stands for."""
+    offers = suggestions.withColumnRenamed("customer_id", "proxy")
+    return spread_lookup(peers, offers, "proxy", "inner").drop("proxy")
+
+
 def _fit_tastes(
     history: DataFrame, popularity: DataFrame, count: int, tolerance: float
 ) -> tuple[DataFrame, DataFrame, list[float]]:
@@ -107,11 +134,11 @@ def _profiles(affinity: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[s
     A buyer weighs as the root of their number of products, or a shared account that has bought
     everything would flatten its taste.
     """
-    total = reduce(add, map(F.col, tastes))
-    weighted = affinity.withColumn("weight", F.try_divide(1 / F.sqrt("owned"), total))
+    total, peers = reduce(add, map(F.col, tastes)), F.col("peers")
+    weighted = affinity.withColumn("weight", F.try_divide(peers / F.sqrt("owned"), total))
     mass = weighted.groupBy("product_id").agg(
-        F.count("*").alias("buyers"),
-        F.sum((F.col("best") + F.log(total)) / F.col("owned") ** 1.5).alias("fit"),
+        F.sum(peers).alias("buyers"),
+        F.sum(peers * (F.col("best") + F.log(total)) / F.col("owned") ** 1.5).alias("fit"),
         *(F.zeroifnull(F.sum(F.col(taste) * F.col("weight"))).alias(taste) for taste in tastes),
     )
     mass = materialize(mass)
@@ -128,8 +155,8 @@ def _profiles(affinity: DataFrame, tastes: list[str]) -> tuple[DataFrame, dict[s
 def _affinity(history: DataFrame, profiles: DataFrame, sizes: dict[str, float]) -> DataFrame:
     """``history`` with how likely each taste is for the row's buyer, the likeliest being 1."""
     if is_small(profiles):
-        # Shuffle for the window now, before the broadcast join makes each row much wider.
-        history = history.repartition("customer_id")
+        # Sort for the window now, before the broadcast join makes each row much wider.
+        history = history.repartition("customer_id").sortWithinPartitions("customer_id")
     evidence = lookup(history, profiles, "product_id", "inner").withColumns(
         {taste: F.sum(taste).over(_buyer()) + F.log(F.lit(size)) for taste, size in sizes.items()}
     )
@@ -162,7 +189,9 @@ def _best_unowned(buyers: DataFrame, charts: DataFrame, history: DataFrame, k: i
 
 
 def _hits(suggestions: DataFrame, later: DataFrame) -> int:
-    return suggestions.join(later, _PAIR, "left_semi").select("customer_id").distinct().count()
+    offers = suggestions.withColumnRenamed("customer_id", "proxy")
+    taken = later.join(offers, ["proxy", "product_id"], "left_semi")
+    return taken.select("customer_id").distinct().count()
 
 
 def _slot() -> Column:
