@@ -91,3 +91,9 @@ def test_buyers_of_the_same_products_are_fitted_as_one(narrow, shop):
         assert found.count() == 2 * (BUYERS - 1)
 
     assert sum(stage.shuffleWriteRecords() for stage in stages_of(narrow, suggest)) < 4 * ORDERS
+
+
+def test_the_facts_and_their_quarantine_share_one_shuffle_by_id(narrow, shop):
+    narrow.conf.set("spark.tillbook.hotKeyRows", str(ORDERS))
+    stages = checked_stages(narrow, "build_order_facts", shop)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 6 * ORDERS
