@@ -97,3 +97,9 @@ def test_the_facts_and_their_quarantine_share_one_shuffle_by_id(narrow, shop):
     narrow.conf.set("spark.tillbook.hotKeyRows", str(ORDERS))
     stages = checked_stages(narrow, "build_order_facts", shop)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 6 * ORDERS
+
+
+def test_the_dashboard_shuffles_no_copy_of_a_buyer_per_subtotal(narrow, shop):
+    stages = checked_stages(narrow, "dashboard_totals", shop)
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= ORDERS
+    assert rows_per_task(stages) < ORDERS / 5
