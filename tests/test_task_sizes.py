@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import as_if_large, assert_matches_sql, stages_of, write_shop
 from tillbook import catalog
+from tillbook.operators.skew import DEFAULT_HOT_KEY_ROWS
 
 ORDERS, BUYERS = 12_000, 3_000
 
@@ -34,7 +35,7 @@ def shop(tmp_path_factory):
 @pytest.fixture
 def narrow(spark, shop):
     """A session of two shuffle partitions, for which the status table is worth sixteen tasks."""
-    session = as_if_large(spark, hot_key_rows=500)
+    session = as_if_large(spark, DEFAULT_HOT_KEY_ROWS)
     session.conf.set("spark.sql.shuffle.partitions", "2")
     share = (shop / "order_status.parquet").stat().st_size // 16
     session.conf.set("spark.tillbook.taskBytes", str(share))
@@ -94,7 +95,6 @@ def test_buyers_of_the_same_products_are_fitted_as_one(narrow, shop):
 
 
 def test_the_facts_and_their_quarantine_share_one_shuffle_by_id(narrow, shop):
-    narrow.conf.set("spark.tillbook.hotKeyRows", str(ORDERS))
     stages = checked_stages(narrow, "build_order_facts", shop)
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 6 * ORDERS
 
