@@ -89,7 +89,8 @@ def test_latest_orders_are_picked_in_small_tasks(narrow, shop):
 def test_buyers_of_the_same_products_are_fitted_as_one(narrow, shop):
     def suggest():
         found = catalog.commands()["next_product_suggestions"](narrow, shop, k=2, tastes=2)
-        assert found.count() == 2 * (BUYERS - 1)
+        # The busy account owns all but one of the products sold before the cutoff.
+        assert found.count() == 2 * (BUYERS - 1) + 1
 
     assert sum(stage.shuffleWriteRecords() for stage in stages_of(narrow, suggest)) < 4 * ORDERS
 
